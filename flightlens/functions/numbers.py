@@ -1,4 +1,4 @@
-"""Exact integer arithmetic, for cuts and buckets that floating point could misplace."""
+"""Arithmetic on counts. Cuts and buckets use integers, since floating point can misplace them."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def floor_share(count: Column, fraction: float) -> Column:
         raise ValueError(f"fraction must be between 0 and 1, not {fraction}")
     exact = Fraction(fraction).limit_denominator(1_000_000)
     return floor_div(count.cast("long") * exact.numerator, exact.denominator)
+
+
+def shrunk_ratio(observed: Column, expected: Column, prior: float) -> Column:
+    """``observed / expected``, pulled towards 1 while the counts are small beside ``prior``."""
+    return (observed + prior) / (expected + prior)

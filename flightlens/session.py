@@ -53,7 +53,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Measured size up to which a table is broadcast rather than shuffled."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def task_count(spark: SparkSession) -> int:
