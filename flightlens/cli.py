@@ -1,53 +1,175 @@
-"""The command line: ``python -m flightlens COMMAND``, or ``spark-submit`` on ``__main__.py``."""
+"""Flight analytics on Spark. Every command exits with 0 on success and 1 on failure."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
-from typing import get_args
+import sys
+from collections.abc import Callable, Sequence
+from typing import NoReturn, get_args
 
 from pyspark.sql import SparkSession
 
+from flightlens.jobs.loading import load_flight_lines
 from flightlens.jobs.runner import run_jobs
-from flightlens.jobs.standard import JOBS, JobOptions, Target
+from flightlens.jobs.standard import JOBS, SERVING_JOBS, JobOptions, Target
 from flightlens.operators.malformed import OnMalformed
 from flightlens.operators.ranking import Ties
+from flightlens.plans.catalog import all_plans
 from flightlens.session import build_session
 from flightlens.sinks.remote import DEFAULT_KEYSPACE, RemoteStore
+from flightlens.sinks.serving import ITINERARIES
+from flightlens.sources.flight_files import read_lines, stream_lines
+from flightlens.sources.tables import SCHEMAS
+from flightlens.streaming import bursts, itineraries, leaderboards, loading, once, totals
 
 log = logging.getLogger(__name__)
 
+_SERVING_TABLES = {job.table.name: job.table for job in SERVING_JOBS}
+_STREAMS = {
+    "load_flight_files": loading.FlightLoader,
+    "top_airports": leaderboards.TopAirports,
+    "origin_carrier_rankings": leaderboards.OriginCarrierRankings,
+    "weekly_carrier_leaders": leaderboards.WeeklyCarrierLeaders,
+    "route_carrier_means": totals.RouteCarrierMeans,
+    "hourly_departures": totals.HourlyDepartures,
+    "itineraries": itineraries.Itineraries,
+    "delay_bursts": bursts.DelayBursts,
+    "distinct_flights": once.DistinctFlights,
+    "trip_lookups": once.TripLookups,
+}
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+_Session = Callable[[], SparkSession]
+
+
+def _run(session: _Session, args: argparse.Namespace) -> None:
+    """Run standard jobs on raw flight files; the same command resumes a stopped run."""
     remote = RemoteStore(args.host, args.keyspace) if args.host else None
     options = JobOptions(args.n, args.ties, args.on_malformed)
-    failed = run_jobs(spark, args.jobs, args.input, Target(args.output, remote), options)
+    failed = run_jobs(session(), args.jobs, args.input, Target(args.output, remote), options)
     if failed:
         raise RuntimeError(f"failed jobs: {', '.join(failed)}")
 
 
+def _load(session: _Session, args: argparse.Namespace) -> None:
+    """Load raw flight files into a typed Parquet table."""
+    load_flight_lines(read_lines(session(), args.input), args.table, args.quarantine)
+
+
+def _import(session: _Session, args: argparse.Namespace) -> None:
+    """Make a plain Parquet table the content of a serving table."""
+    table = _SERVING_TABLES[args.name].open(session(), args.served)
+    table.replace(table.spark.read.parquet(args.input))
+
+
+def _export(session: _Session, args: argparse.Namespace) -> None:
+    """Write the current rows of a serving table as plain files."""
+    table = _SERVING_TABLES[args.name].open(session(), args.served)
+    table.read().write.format(args.format).save(args.output)
+
+
+def _list(session: _Session, args: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, plan in all_plans().items():
+        print(f"{name:<33}{plan.summary}")
+
+
+def _query(session: _Session, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of stored tables."""
+    plan = all_plans().get(args.name)
+    if plan is None:
+        raise ValueError(f"there is no query {args.name!r}; the list command names them all")
+    result = plan.run(session(), args.tables)
+    if args.output:
+        result.write.format(args.format).save(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _stream(session: _Session, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    spark, job_type = session(), _STREAMS[args.name]
+    if job_type is not once.TripLookups:
+        job = job_type(spark, args.output)
+    elif args.served:
+        job = job_type(spark, args.output, ITINERARIES.open(spark, args.served).read())
+    else:
+        raise ValueError("trip_lookups needs --served")
+    if job.source == "flight_lines":
+        stream = stream_lines(spark, args.inbox)
+    else:
+        stream = spark.readStream.schema(SCHEMAS[job.source]).parquet(args.inbox)
+    job.start(stream, args.interval).awaitTermination()
+
+
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str) -> NoReturn:
+        """Wrong usage is a failure like any other, so it exits with 1 rather than 2."""
+        self.print_usage(sys.stderr)
+        self.exit(1, f"{self.prog}: error: {message}\n")
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flightlens")
+    parser = _Parser(prog="flightlens", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    run = commands.add_parser("run", help="run the standard jobs on raw flight files")
-    run.set_defaults(command=_run)
-    run.add_argument("--jobs", nargs="+", choices=list(JOBS), default=list(JOBS))
-    run.add_argument("--input", nargs="+", required=True)
-    run.add_argument("--output", required=True)
-    run.add_argument("--host")
-    run.add_argument("--keyspace", default=DEFAULT_KEYSPACE)
-    run.add_argument("-n", type=int)
-    run.add_argument("--ties", choices=get_args(Ties), default=JobOptions.ties)
-    run.add_argument("--on-malformed", choices=get_args(OnMalformed), default="bucket")
+
+    def command(name: str, action: Callable) -> Callable:
+        sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        sub.set_defaults(action=action)
+        return sub.add_argument
+
+    flight_files = {"nargs": "+", "required": True, "help": "files, folders or glob patterns"}
+    served = {"help": "the output folder of the run command"}
+    file_format = {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"}
+
+    option = command("run", _run)
+    option("--input", **flight_files)
+    option("--output", required=True, help="the folder for reports and serving tables")
+    option("--jobs", nargs="+", choices=list(JOBS), default=list(JOBS), help="default: all")
+    option("-n", type=int, help="the length of the rankings, in place of 1000 and 10")
+    option("--ties", choices=get_args(Ties), default=JobOptions.ties)
+    option("--on-malformed", choices=get_args(OnMalformed), default=JobOptions.on_malformed)
+    option("--host", help="send the serving tables to this database instead of the folder")
+    option("--keyspace", default=DEFAULT_KEYSPACE)
+
+    option = command("load", _load)
+    option("--input", **flight_files)
+    option("--table", required=True, help="a new folder for the typed flights")
+    option("--quarantine", required=True, help="a new folder for the useless lines")
+
+    option = command("import", _import)
+    option("name", choices=list(_SERVING_TABLES))
+    option("--input", required=True)
+    option("--served", required=True, **served)
+
+    option = command("export", _export)
+    option("name", choices=list(_SERVING_TABLES))
+    option("--served", required=True, **served)
+    option("--output", required=True, help="a new folder")
+    option("--format", **file_format)
+
+    command("list", _list)
+
+    option = command("query", _query)
+    option("name")
+    option("--tables", required=True, help="the folder that holds flights.parquet and the rest")
+    option("--output", help="a new folder for the result; without it, the first rows are shown")
+    option("--format", **file_format)
+
+    option = command("stream", _stream)
+    option("name", choices=list(_STREAMS))
+    option("--inbox", required=True, help="receives Parquet files, or text for the loader")
+    option("--output", required=True, help="the folder for the job's results and progress")
+    option("--interval", help='such as "1 minute"; without it, the job catches up and stops')
+    option("--served", **served)
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status: 0 on success, 1 on failure."""
+    """Run one command, in ``spark`` if a session is given, and return its exit status."""
     args = _parser().parse_args(argv)
     try:
-        args.command(spark or build_session(), args)
+        args.action(lambda: spark or build_session(), args)
     except Exception:
         log.exception("the command failed")
         return 1

@@ -1,111 +1,17 @@
-"""Shortest paths through the route network, regardless of the timetable."""
+"""The cheapest paths from one airport through the route network, regardless of the timetable."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.predicates import links_two_airports, present
-from flightlens.network.routes import busiest_origin, numbered_network
+from flightlens.network.routes import busiest_origin
 from flightlens.operators.iteration import until_settled
-from flightlens.operators.joins import Measured, join_expanding, pin
-from flightlens.session import task_count
+from flightlens.operators.joins import Measured
 from flightlens.storage.workspace import checkpoint
 
 
-def fewest_legs(flights: DataFrame) -> DataFrame:
-    """For every airport and each other airport that it can reach, the fewest ``legs`` needed.
-
-    This is a breadth-first search from all airports at once. The searches of 64 origins share one
-    row, with a bit each, so the loop handles a 64th of the rows that it reports.
-    """
-    airports, routes = numbered_network(flights)
-    origins = airports.df.select(
-        F.col("airport").alias("origin"),
-        "node",
-        F.shiftright("node", 6).alias("word"),
-        F.expr("shiftleft(1L, int(node & 63))").alias("bit"),
-    )
-    fresh, seen = F.col("fresh"), F.col("seen")
-    state = origins.select("word", "node", F.col("bit").alias("seen"), F.col("bit").alias("fresh"))
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        arriving = state.where(fresh != 0).join(routes.join_side, "node")
-        state = checkpoint(
-            state.withColumn("fresh", F.lit(0))
-            .union(arriving.select("word", "next", F.lit(0), "fresh"))
-            .groupBy("word", "node")
-            .agg(
-                F.bit_or(seen.bitwiseOR(fresh)).alias("seen"),
-                F.bit_or(fresh).bitwiseAND(F.bitwise_not(F.bit_or(seen))).alias("fresh"),
-            )
-        )
-        levels.append(state.where(fresh != 0).withColumn("legs", F.lit(len(levels) + 1)))
-
-    reached = reduce(DataFrame.union, levels).join(airports.join_side, "node")
-    return (
-        join_expanding(reached, origins.drop("node"), ["word"])
-        .where(fresh.bitwiseAND(F.col("bit")) != 0)
-        .select("origin", F.col("airport").alias("dest"), "legs")
-    )
-
-
-def _send_along(moving: DataFrame, resting: DataFrame, routes: DataFrame) -> DataFrame:
-    """Pass the ``amount`` of each moving row to the next nodes, within the search of its ``start``.
-
-    Returns per start and node the amount ``received`` and the one ``held`` by a resting row. The
-    rows are partitioned by start before they multiply, so the messages are never shuffled.
-    """
-    rows = moving.select("start", "node", F.col("amount").alias("sent")).unionByName(
-        resting.select("start", "node", F.col("amount").alias("held")), allowMissingColumns=True
-    )
-    is_sent = (F.col("node") == F.col("from")) & F.col("sent").isNotNull()
-    return (
-        rows.repartition(task_count(rows.sparkSession), "start")
-        .join(routes.toDF("from", "to"), is_sent, "left")
-        .where(present("to") | present("held"))
-        .groupBy("start", F.coalesce("to", "node").alias("node"))
-        .agg(F.sum("sent").alias("received"), F.max("held").alias("held"))
-    )
-
-
-def airport_betweenness(flights: DataFrame) -> DataFrame:
-    """Per airport, its summed share of the fewest-leg paths between all other airports.
-
-    This is Brandes' algorithm (2001) from all airports at once, one level per pass: paths are
-    counted outwards, and then credit flows back along them.
-    """
-    airports, routes = numbered_network(flights)
-    levels = [airports.df.select(F.col("node").alias("start"), "node", F.lit(1.0).alias("amount"))]
-    while not levels[-1].isEmpty():
-        visited = reduce(DataFrame.union, levels)
-        arrivals = _send_along(levels[-1], visited, routes.join_side).where(F.col("held").isNull())
-        levels.append(checkpoint(arrivals.drop("held").withColumnRenamed("received", "amount")))
-
-    backwards = routes.join_side.select("next", "node")
-    paths, credit_per_path = F.col("held"), F.zeroifnull("received")
-    credited = levels.pop()
-    shares = [airports.df.select("node", F.lit(0.0).alias("share"))]
-    for level in reversed(levels[1:]):
-        credited = checkpoint(
-            _send_along(credited, level, backwards)
-            .where(paths.isNotNull())
-            .select(
-                "start",
-                "node",
-                (1 / paths + credit_per_path).alias("amount"),
-                (paths * credit_per_path).alias("share"),
-            )
-        )
-        shares.append(credited.select("node", "share"))
-    totals = reduce(DataFrame.union, shares).groupBy("node").agg(F.sum("share").alias("total"))
-    return totals.join(airports.join_side, "node").select(
-        "airport", F.col("total").alias("betweenness")
-    )
-
-
 def least_delay_paths(flights: DataFrame) -> DataFrame:
     """From the busiest airport, the least expected ``total_delay`` to each reachable airport.
 

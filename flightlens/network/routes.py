@@ -2,41 +2,19 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.analytics.traffic import flight_endpoints
 from flightlens.functions.predicates import links_two_airports
-from flightlens.operators.joins import Measured, pin
 from flightlens.storage.workspace import checkpoint
 
 
-class NumberedNetwork(NamedTuple):
-    """``airports`` (airport, node) and directed ``routes`` (node, next) between their numbers."""
-
-    airports: Measured
-    routes: Measured
-
-
 def route_counts(flights: DataFrame) -> DataFrame:
     """``flights`` per directed route between two different airports, checkpointed."""
     routes = flights.where(links_two_airports()).groupBy("origin", "dest")
     return checkpoint(routes.agg(F.count("*").alias("flights")))
 
 
-def numbered_network(flights: DataFrame) -> NumberedNetwork:
-    """The network with numbers for codes, which halves the state of all-pairs searches."""
-    routes = route_counts(flights)
-    codes = flight_endpoints(routes).distinct()
-    airports = pin(codes.withColumn("node", F.monotonically_increasing_id()))
-    numbered = routes.join(airports.join_side.toDF("origin", "node"), "origin").join(
-        airports.join_side.toDF("dest", "next"), "dest"
-    )
-    return NumberedNetwork(airports, pin(numbered.select("node", "next")))
-
-
 def busiest_origin(counts: DataFrame) -> DataFrame:
     """At most one row: the ``airport`` with the most departing ``flights``, ties by code."""
     totals = counts.groupBy(F.col("origin").alias("airport")).agg(F.sum("flights").alias("flights"))

@@ -12,13 +12,15 @@ from flightlens.functions.schedule import flight_month
 from flightlens.network.routes import both_directions
 from flightlens.operators.iteration import until_settled
 from flightlens.operators.joins import Measured
+from flightlens.operators.partitioning import colocation
+from flightlens.storage.workspace import checkpoint
 
 _CORE_STEPS_PER_PASS = 4
 
 
 def _monthly_links(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct undirected links of each month, with ``airport`` above ``neighbour``."""
-    return (
+    return checkpoint(
         flights.where(links_two_airports() & present("flight_date", *by))
         .select(
             *by,
@@ -39,14 +41,16 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
     """
     network = ["carrier", "flight_month"]
     airport, neighbour, lowest = F.col("airport"), F.col("neighbour"), F.col("lowest")
-    around = Window.partitionBy(*network, "airport")
+    around = Window.partitionBy("airport", *network)
+    flown = _monthly_links(flights, ["carrier"])
+    by_network = colocation(flown, network)
 
     def contract(links: DataFrame, changed: Measured) -> DataFrame:
         lowest_nearby = F.least(airport, F.min(neighbour).over(around))
         # In a finished star, every airport but the centre has the centre as its only neighbour.
         unfinished = (lowest_nearby < airport) & (F.count("*").over(around) > 1)
         large_star = (
-            both_directions(links, "airport", "neighbour")
+            both_directions(by_network(links), "airport", "neighbour")
             .withColumns({"lowest": lowest_nearby, "changed": unfinished})
             .where(neighbour > airport)
             .select(*network, neighbour.alias("airport"), lowest.alias("neighbour"), "changed")
@@ -61,8 +65,7 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
             F.max("changed").alias("changed")
         )
 
-    links = _monthly_links(flights, ["carrier"]).withColumn("changed", F.lit(True))
-    members = until_settled(links, contract).select(
+    members = until_settled(flown.withColumn("changed", F.lit(True)), contract).select(
         *network,
         F.explode(F.array(airport, neighbour)).alias("airport"),
         neighbour.alias("component"),
@@ -78,7 +81,9 @@ def airport_core_numbers(flights: DataFrame) -> DataFrame:
     at least h. Applying that rule over and over to upper bounds settles on the exact values
     (Montresor et al., 2013). The bounds travel on the links, so a step is one window and no join.
     """
-    strongest_first = Window.partitionBy("flight_month", "airport").orderBy(F.desc("theirs"))
+    flown = both_directions(_monthly_links(flights), "airport", "neighbour")
+    by_month = colocation(flown, ["flight_month"])
+    strongest_first = Window.partitionBy("airport", "flight_month").orderBy(F.desc("theirs"))
     whole = strongest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     support = F.least(F.row_number().over(strongest_first), "theirs")
     h_index = F.max("support").over(whole)
@@ -92,15 +97,14 @@ def airport_core_numbers(flights: DataFrame) -> DataFrame:
     ]
 
     def tighten(links: DataFrame, changed: Measured) -> DataFrame:
+        links = by_month(links)
         for _ in range(_CORE_STEPS_PER_PASS):
             bounded = links.withColumn("support", support).withColumn("bound", h_index)
             links = bounded.select(*sent_to_neighbour)
         return links
 
     unbounded = F.lit(2**62)
-    links = both_directions(_monthly_links(flights), "airport", "neighbour").withColumns(
-        {"own": unbounded, "theirs": unbounded, "changed": F.lit(True)}
-    )
+    links = flown.withColumns({"own": unbounded, "theirs": unbounded, "changed": F.lit(True)})
     return (
         until_settled(links, tighten)
         .groupBy("flight_month", "airport")

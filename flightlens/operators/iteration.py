@@ -15,13 +15,13 @@ _STEPS_PER_PASS = 8
 
 
 def until_settled(state: DataFrame, step: Callable[[DataFrame, Measured], DataFrame]) -> DataFrame:
-    """Repeat ``step(state, changed_rows)`` until no row of the state is marked ``changed``."""
-    while True:
-        state = checkpoint(state)
-        changed = measure(state.where("changed"))
-        if not changed.rows:
-            return state.drop("changed")
-        state = step(state, changed)
+    """Repeat ``step(state, changed_rows)`` until no row of the state is marked ``changed``.
+
+    The first state is read more than once, so it should be stored or cheap to derive.
+    """
+    while (changed := measure(state.where("changed"))).rows:
+        state = checkpoint(step(state, changed))
+    return state.drop("changed")
 
 
 def _best_mix(gram: np.ndarray) -> tuple[np.ndarray, float]:

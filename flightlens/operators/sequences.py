@@ -15,7 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightlens.session import max_group_rows, task_count
+from flightlens.operators.partitioning import has_large_group
+from flightlens.session import task_count
 from flightlens.storage.workspace import checkpoint
 
 _GROUP, _SLICE, _PLACE, _CARRIED = "_group", "_slice", "_place", "_carried"
@@ -94,11 +95,6 @@ class Sequences:
         )
 
 
-def _has_large_group(df: DataFrame, keys: Sequence[str]) -> bool:
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > max_group_rows(df.sparkSession)).isEmpty()
-
-
 def in_sequence(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,7 +106,7 @@ def in_sequence(
     Group sizes are measured on ``census``. It defaults to ``df``, and may be any table that is
     cheaper to count and has at least as many rows per key.
     """
-    if not _has_large_group(df if census is None else census, keys):
+    if not has_large_group(df if census is None else census, keys):
         return Sequences(df, keys, order, is_sliced=False)
     sliced = (
         df.repartitionByRange(task_count(df.sparkSession), *keys, *order)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.network import communities, journeys, pagerank, paths, structure
+from flightlens.network import all_pairs, communities, journeys, pagerank, paths, structure
 from flightlens.sources.tables import read_flights
 
 
@@ -25,12 +25,12 @@ def airport_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fewest_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest flights needed from every airport to every other."""
-    return paths.fewest_legs(read_flights(spark, data_dir))
+    return all_pairs.fewest_legs(read_flights(spark, data_dir))
 
 
 def airport_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the network depends on each airport as a transfer point."""
-    return paths.airport_betweenness(read_flights(spark, data_dir))
+    return all_pairs.airport_betweenness(read_flights(spark, data_dir))
 
 
 def least_delay_paths(spark: SparkSession, data_dir: str) -> DataFrame:
