@@ -28,6 +28,25 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def ten_flights_dir(tmp_path_factory):
+    """A folder with one made-up flight file, short enough to work every answer out by hand."""
+    folder = tmp_path_factory.mktemp("ten-flights")
+    (folder / "flights.csv").write_text(
+        '2008-03-08,,AA,,JFK,,ORD,,"0800",,0,,0,0\n'
+        '2008-03-08,,UA,,JFK,,ORD,,"1159",,0,,30,30\n'
+        '2008-03-10,,AA,,ORD,,LAX,,"1200",,0,,-5,0\n'
+        '2008-03-10,,UA,,ORD,,LAX,,"1800",,20,,25,25\n'
+        '2008-03-10,,AA,,ORD,,JFK,,"1500",,0,,10,10\n'
+        '2008-03-09,,AA,,ORD,,LAX,,"1300",,0,,0,0\n'
+        '2008-03-10,,DL,,ORD,,ATL,,"0900",,-3,,0,0\n'
+        '2008-03-12,,DL,,ATL,,SFO,,"2400",,0,,0,0\n'
+        '2008-03-12,,UA,,ORD,,LAX,,"0600",,0,,5,5\n'
+        '2008-03-12,,UA,,SEA,,ORD,,"0700",,15,,12,12\n'
+    )
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Lower the size limits so far that small tables take the paths meant for huge ones."""

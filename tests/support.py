@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from flightlens.sources.tables import SCHEMAS
 
@@ -83,3 +85,14 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert got.equals(wanted), name
+
+
+def stored_flights(folder: str) -> list[Row]:
+    """Every row of a folder's flight table, for brute-force checks in plain Python."""
+    return [Row(**row) for row in pq.read_table(f"{folder}/flights.parquet").to_pylist()]
+
+
+def text_lines(folder: Path) -> list[str]:
+    """The lines of the text files that Spark wrote into a folder."""
+    parts = sorted(Path(folder).glob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").split("\n")[:-1]]
