@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.functions import schedule
 from flightlens.functions.predicates import is_cancelled, present
-from flightlens.operators.ranges import Frame, count_lower_in_range, sliding_sums
+from flightlens.operators.ranges import Frame, count_lower_in_range, over_axis
 from flightlens.operators.sequences import in_sequence
 from flightlens.storage.workspace import spool
 
@@ -38,39 +38,6 @@ def _hub_movements(flights: DataFrame) -> DataFrame:
     )
 
 
-def _scheduled_connections(movements: DataFrame, min_gap: int, max_gap: int) -> DataFrame:
-    per_minute = movements.groupBy(*_HUB_CARRIER, "minute").agg(
-        F.sum(F.when(F.col("inbound"), F.col("weight"))).alias("arriving"),
-        F.sum(F.when(~F.col("inbound"), F.col("weight"))).alias("leaving"),
-    )
-    frames = {"onward": Frame("leaving", min_gap, max_gap)}
-    return (
-        sliding_sums(per_minute, _HUB_CARRIER, "minute", frames)
-        .where(present("arriving", "onward"))
-        .groupBy(*_HUB_CARRIER)
-        .agg(F.sum(F.col("arriving") * F.col("onward")).alias("connections"))
-    )
-
-
-def _broken_connections(
-    movements: DataFrame, min_gap: int, max_gap: int, transfer_minutes: int
-) -> DataFrame:
-    minute, actual = F.col("minute"), F.col("minute") + F.col("delay")
-    outbound = movements.where(~F.col("inbound"))
-    departures = outbound.withColumns({"position": minute, "value": actual})
-    # Nothing scheduled later than this can leave too early, so most arrivals get an empty range.
-    ready = actual + transfer_minutes
-    last_at_risk = ready - (outbound.agg(F.min("delay")).first()[0] or 0)
-    arrivals = movements.where("inbound").withColumns(
-        {
-            "first": minute + min_gap,
-            "last": F.least(minute + max_gap, F.floor(last_at_risk)),
-            "value": ready,
-        }
-    )
-    return count_lower_in_range(departures, arrivals, _HUB_CARRIER, max_gap - min_gap + 1)
-
-
 def missed_connections(
     flights: DataFrame, min_gap: int = 45, max_gap: int = 180, transfer_minutes: int = 30
 ) -> DataFrame:
@@ -80,11 +47,40 @@ def missed_connections(
     minutes apart. It is missed if less than ``transfer_minutes`` were really left. Both figures
     are exact, yet come from running sums rather than from pairing flights.
     """
-    movements = spool(_hub_movements(flights), "hub-movements")
-    scheduled = _scheduled_connections(movements, min_gap, max_gap)
-    broken = _broken_connections(movements, min_gap, max_gap, transfer_minutes)
+    inbound, minute = F.col("inbound"), F.col("minute")
+    # When an arrival's passengers are ready to board, or when a departure really leaves.
+    value = minute + F.col("delay") + F.when(inbound, transfer_minutes).otherwise(0)
+    movements = _hub_movements(flights).withColumns(
+        {"value": value, "leaving": F.when(~inbound, F.col("weight"))}
+    )
+
+    def surroundings(axis: WindowSpec) -> dict[str, Column]:
+        feeders = axis.rangeBetween(Window.unboundedPreceding, -min_gap)
+        return {
+            "onward": Frame("leaving", min_gap, max_gap).total(axis),
+            "last_ready": F.max(F.when(inbound, F.col("value"))).over(feeders),
+        }
+
+    # Arrivals without a connection, and departures that waited for everyone, are done with here.
+    matters = F.when(inbound, F.col("onward") > 0).otherwise(F.col("value") < F.col("last_ready"))
+    seen = over_axis(movements, _HUB_CARRIER, "minute", (max_gap, max_gap), surroundings)
+    relevant = spool(seen.where(matters).drop("leaving", "last_ready"), "hub-movements")
+    arrivals, departures = relevant.where(inbound), relevant.where(~inbound)
+
+    # Nothing scheduled after this can leave too early, so most arrivals get an empty range.
+    last_at_risk = F.floor(F.col("value") - (departures.agg(F.min("delay")).first()[0] or 0))
+    at_risk = {"first": minute + min_gap, "last": F.least(minute + max_gap, last_at_risk)}
+    broken = count_lower_in_range(
+        departures.withColumn("position", minute),
+        arrivals.withColumns(at_risk),
+        _HUB_CARRIER,
+        longest_range=max_gap - min_gap + 1,
+    )
+    scheduled = arrivals.groupBy(*_HUB_CARRIER).agg(
+        F.sum(F.col("weight") * F.col("onward")).alias("connections")
+    )
     missed = F.zeroifnull("pairs")
-    return scheduled.join(broken, list(_HUB_CARRIER), "left").select(
+    return scheduled.join(broken.hint("merge"), list(_HUB_CARRIER), "left").select(
         *_HUB_CARRIER,
         "connections",
         missed.alias("missed"),

@@ -6,7 +6,7 @@ Each join here emits its result rows directly from legs that were reduced first;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flightlens.analytics.legs import (
@@ -31,6 +31,10 @@ def exclude_round_trips(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("origin") != F.col("dest"))
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _best_pairs(legs: DataFrame) -> DataFrame:
     best = best_legs(legs)
     return join_expanding(
@@ -47,18 +51,20 @@ def _ranked_pairs(legs: DataFrame, n: int) -> DataFrame:
     pairs ahead of it, which needs only each flight's place among its own leg's flights.
     """
     merit = per_leg(F.col("dep_time").cast("double"), F.col("leg_delay"))
-    kept = first_n_per_group(legs.withColumn("merit", merit), LEG_GROUP, ["merit", "dep_time"], n)
-    by_merit = Window.partitionBy(*LEG_GROUP).orderBy("merit")
-    placed = kept.withColumns(
-        {
-            "better": F.rank().over(by_merit) - 1,
-            "equal": F.count("*").over(by_merit.rangeBetween(0, 0)),
-            "all": F.count("*").over(
-                by_merit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    ).withColumn("equal_ahead", F.col("rank") - 1 - F.col("better"))
-    placed = placed.withColumn("place", F.struct("better", "equal", "equal_ahead", "all"))
+    group = ["_hash", *LEG_GROUP]
+    scored = legs.withColumns({"merit": merit, "_hash": F.xxhash64(*LEG_GROUP)})
+    by_merit = Window.partitionBy(*group).orderBy("merit")
+    better = F.rank().over(by_merit) - 1
+    place = F.struct(
+        better.alias("better"),
+        F.count("*").over(by_merit.rangeBetween(0, 0)).alias("equal"),
+        (F.col("rank") - 1 - better).alias("equal_ahead"),
+        F.count("*").over(_whole(by_merit)).alias("all"),
+    )
+    # As in best_legs, "leg" is taken from an aggregate so that both sides share one scan.
+    placed = first_n_per_group(scored, group, ["merit", "dep_time"], n).withColumns(
+        {"place": place, "leg": F.max("leg").over(_whole(by_merit))}
+    )
     pairs = join_expanding(
         first_legs(placed, leg1_time="dep_time", first="place"),
         second_legs(placed, leg2_time="dep_time", delay="leg_delay", second="place"),
@@ -137,8 +143,7 @@ def lowest_total_delay_itineraries(flights: DataFrame) -> DataFrame:
 def single_carrier_trips(flights: DataFrame) -> DataFrame:
     """The best pair flown by one carrier, and its ``extra_delay`` over the best pair of any."""
     route_day = Window.partitionBy(*LEG_GROUP).orderBy("delay", "carrier")
-    whole = route_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ahead = route_day.rowsBetween(Window.unboundedPreceding, -1)
+    whole, ahead = _whole(route_day), route_day.rowsBetween(Window.unboundedPreceding, -1)
     # Each list holds a carrier at most once.
     offers = best_legs(keyed_legs(flights), by=["carrier"]).withColumns(
         {

@@ -1,35 +1,26 @@
-"""Figures as earlier reports computed them, quirks included, for checking a migration."""
+"""Figures as earlier reports computed them, quirks included, for checking a migration.
+
+Those reports split lines at every comma, kept one row per distinct score and had the two sides of
+the Pareto report swapped.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.analytics.traffic import airport_pareto
-from flightlens.sources.flight_files import LAYOUT
-
-# Earlier reports trimmed every character up to and including the space.
-_CONTROL_AND_SPACE = "".join(map(chr, range(0x21)))
-
-
-def legacy_routes(lines: DataFrame) -> DataFrame:
-    """Origin and destination of every line, blank ones too, split at every comma.
-
-    Quotes mean nothing and stay in the codes. An empty code is a code, unless only empty fields
-    follow it.
-    """
-    fields = F.split(F.rtrim("raw_line", F.lit(",")), ",", LAYOUT["dest"].position + 2)
-    codes = [
-        F.btrim(F.get("fields", LAYOUT[name].position), F.lit(_CONTROL_AND_SPACE)).alias(name)
-        for name in ("origin", "dest")
-    ]
-    return lines.select(fields.alias("fields")).select(*codes)
+from flightlens.analytics.delays import ROUTE
+from flightlens.analytics.punctuality import top_carriers_by_origin
+from flightlens.analytics.traffic import airport_pareto, flight_endpoints
+from flightlens.operators.upsert import latest_by_key
+from flightlens.sinks.serving import origin_carrier_rows
+from flightlens.sources.flight_files import parse_flights, parse_legacy_flights
 
 
 def legacy_pareto_summary(lines: DataFrame) -> DataFrame:
     """The old Pareto figures: airports of equal traffic count once, and the sides are swapped."""
-    summary = airport_pareto(legacy_routes(lines), ties="collapse", on_malformed="bucket")
-    return summary.select(
+    routes = parse_legacy_flights(lines, ROUTE)
+    return airport_pareto(routes, ties="collapse", on_malformed="bucket").select(
         "airports",
         "total",
         F.col("tail_total").alias("sum_top20"),
@@ -37,3 +28,25 @@ def legacy_pareto_summary(lines: DataFrame) -> DataFrame:
         F.col("tail_share").alias("top_share"),
         F.col("head_share").alias("bottom_share"),
     )
+
+
+def legacy_origin_carriers(lines: DataFrame, n: int = 10) -> DataFrame:
+    """What a table keyed by airport alone keeps: the last of each origin's ``n`` carriers."""
+    flights = parse_legacy_flights(lines, ["origin", "carrier", "dep_delay"])
+    ranking = top_carriers_by_origin(flights, n, ties="collapse", on_malformed="bucket")
+    return origin_carrier_rows(latest_by_key(ranking, ["origin"], ["rank"]))
+
+
+def airport_count_differences(lines: DataFrame) -> DataFrame:
+    """The codes whose movements differ between the old and the current way of reading lines."""
+    legacy = parse_legacy_flights(lines, ROUTE).withColumn("is_legacy", F.lit(True))
+    current = parse_flights(lines, ROUTE).withColumn("is_legacy", F.lit(False))
+    return (
+        flight_endpoints(legacy.union(current), keep=["is_legacy"], on_malformed="bucket")
+        .groupBy("airport")
+        .agg(
+            F.count_if("is_legacy").alias("legacy_movements"),
+            F.count_if(~F.col("is_legacy")).alias("movements"),
+        )
+        .where(F.col("legacy_movements") != F.col("movements"))
+    )

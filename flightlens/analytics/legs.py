@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions import schedule
+from flightlens.functions.keys import hash_first
 from flightlens.operators.malformed import drop_malformed
 
 LEG_FIELDS = ("flight_date", "origin", "dest", "dep_time", "leg_delay")
@@ -70,7 +71,7 @@ def best_legs(
     """
     delay = F.col("leg_delay") if score_first_leg else per_leg(F.lit(0.0), F.col("leg_delay"))
     details = F.struct(delay.alias("delay"), "dep_time", *tiebreak, "leg")
-    best = legs.groupBy(*LEG_GROUP, *by).agg(
+    best = legs.groupBy(*hash_first(*LEG_GROUP, *by)).agg(
         F.count("*").alias("flights"), F.min(details).alias("best")
     )
     # With "leg" taken from the aggregate, a filter on it stays above the shuffle. The two sides of

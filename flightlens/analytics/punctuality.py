@@ -200,7 +200,7 @@ def rolling_airport_punctuality(flights: DataFrame) -> DataFrame:
         "departures",
         "week_departures",
         (F.col("week_ontime") / F.col("week_departures")).alias("week_ontime_rate"),
-        (F.col("earlier_ontime") / F.col("earlier_departures")).alias("previous_week_rate"),
+        F.try_divide("earlier_ontime", "earlier_departures").alias("previous_week_rate"),
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.keys import hash_first
 from flightlens.functions.predicates import present
+from flightlens.operators.joins import pin
 from flightlens.operators.upsert import latest_by_key
 
 FLIGHT_IDENTITY = ("flight_date", "carrier", "flight_number", "origin", "dest", "dep_time")
@@ -21,7 +23,7 @@ def latest_flight_reports(flights: DataFrame) -> DataFrame:
     """
     own_id = F.when(~present(*FLIGHT_IDENTITY), F.col("flight_id"))
     details = F.struct(*[name for name in flights.columns if name not in FLIGHT_IDENTITY])
-    latest = flights.groupBy(*FLIGHT_IDENTITY, own_id).agg(
+    latest = flights.groupBy(*hash_first(*FLIGHT_IDENTITY, own_id)).agg(
         F.max_by(details, F.struct("reported_at", "flight_id")).alias("latest"),
         F.count("*").alias("reports"),
     )
@@ -31,7 +33,7 @@ def latest_flight_reports(flights: DataFrame) -> DataFrame:
 
 def uncorrected(flights: DataFrame) -> DataFrame:
     """One row per ``flight_id``, in the form that :func:`corrected_rows` takes and returns."""
-    return flights.dropDuplicates(["flight_id"]).withColumns(
+    return flights.distinct().withColumns(
         {
             "issued_at": F.lit(None).cast("timestamp"),
             "correction_id": F.lit(None).cast("long"),
@@ -46,13 +48,16 @@ def corrected_rows(table: DataFrame, corrections: DataFrame) -> DataFrame:
     A correction sets all three delays, nulls too, and the one issued last wins. Each row remembers
     its correction, so a feed that is repeated or overtaken by a newer one changes nothing.
     """
-    winners = latest_by_key(corrections, ["flight_id"], _CORRECTION_ORDER)
+    winners = pin(latest_by_key(corrections, ["flight_id"], _CORRECTION_ORDER))
+    if winners.is_small:
+        # A small feed picks its flights out during the scan, and only those are shuffled.
+        table = table.join(winners.join_side, "flight_id", "left_semi")
     applied = F.struct(*_CORRECTION_ORDER).alias("applied")
     stored = table.select("*", applied).drop(*DELAYS, *_CORRECTION_ORDER)
     is_newer = F.col("applied").isNull() | (F.struct(*_CORRECTION_ORDER) > F.col("applied"))
     was_reported = F.col("action").isin("kept", "replaced")
     return (
-        winners.join(stored.hint("merge"), "flight_id", "left")
+        winners.df.join(stored.hint("merge"), "flight_id", "left")
         .where(is_newer)
         .withColumn("action", F.when(was_reported, "replaced").otherwise("inserted"))
         .select(*table.columns)

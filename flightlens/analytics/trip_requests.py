@@ -2,71 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.itineraries import TRIP
-from flightlens.analytics.legs import LAYOVER_DAYS, best_legs, first_legs, keyed_legs, second_legs
-from flightlens.operators.joins import Measured, join_lookup, measure
-from flightlens.storage.workspace import checkpoint
+from flightlens.analytics.legs import LAYOVER_DAYS, LEG_GROUP, best_legs, keyed_legs
+from flightlens.operators.joins import join_lookup, pin
+
 
-_FIRST_LEG = ("origin", "hub", "leg1_date")
-_SECOND_LEG = ("hub", "dest", "leg2_date")
-_REQUEST = ("request_id",)
+def _wanted_legs(requests: DataFrame, layovers: Sequence[int]) -> DataFrame:
+    """One row for a request's first leg, and one for its second leg after each layover."""
 
+    def wanted(leg: int, airport: str, days: int) -> Column:
+        return F.struct(
+            F.lit(leg).alias("leg"),
+            F.col(airport).alias("airport"),
+            F.date_add("leg1_date", days).alias("leg1_date"),
+            F.lit(days).alias("layover_days"),
+        )
 
-def _leg_lookups(flights: DataFrame) -> tuple[Measured, Measured]:
-    """The best first and second leg of every route, each under the date on which it flies."""
-    best = checkpoint(best_legs(keyed_legs(flights, layover_days=0)))
-    first = first_legs(best, leg1_time="dep_time", leg1_flights="flights")
-    second = second_legs(best, leg2_time="dep_time", delay="delay", leg2_flights="flights")
-    return measure(first), measure(second.withColumnRenamed("leg1_date", "leg2_date"))
+    legs = [wanted(1, "origin", 0), *(wanted(2, "dest", days) for days in layovers)]
+    return requests.select("request_id", "hub", F.inline(F.array(*legs)))
 
 
-def _distinct_requests(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", *TRIP).distinct()
+def _answers(requests: DataFrame, flights: DataFrame, layovers: Sequence[int]) -> DataFrame:
+    """Per request, its number of ``choices`` and the ``best`` of them, which may be null."""
+    # Without a layover, every leg is keyed by the date on which it flies.
+    flown = pin(best_legs(keyed_legs(flights, layover_days=0)))
+    wanted = _wanted_legs(requests.select("request_id", *TRIP).distinct(), layovers)
+    found = join_lookup(
+        wanted, flown, LEG_GROUP, "left", ["request_id"], census=_wanted_legs(requests, layovers)
+    )
+
+    def of_leg(leg: int, value: Column) -> Column:
+        return F.when((F.col("leg") == leg) & F.col("flights").isNotNull(), value)
+
+    choices = F.sum(of_leg(1, F.col("flights"))) * F.sum(of_leg(2, F.col("flights")))
+    second = F.min(of_leg(2, F.struct("delay", "layover_days", "dep_time")))
+    best = F.struct(
+        second["layover_days"].alias("layover_days"),
+        F.min(of_leg(1, F.col("dep_time"))).alias("leg1_time"),
+        second["dep_time"].alias("leg2_time"),
+        second["delay"].alias("delay"),
+    )
+    return found.groupBy("request_id").agg(
+        F.zeroifnull(choices).alias("choices"), F.when(choices > 0, best).alias("best")
+    )
 
 
 def answer_trip_requests(
     requests: DataFrame, flights: DataFrame, layover_days: int = LAYOVER_DAYS
 ) -> DataFrame:
     """For every request, its number of ``choices`` and the best pair, or nulls without one."""
-    first, second = _leg_lookups(flights)
-    asked = _distinct_requests(requests).withColumn(
-        "leg2_date", F.date_add("leg1_date", layover_days)
-    )
-    started = join_lookup(asked, first, _FIRST_LEG, "left", _REQUEST)
-    answered = join_lookup(started, second, _SECOND_LEG, "left", _REQUEST, census=asked)
-    choices = F.col("leg1_flights") * F.col("leg2_flights")
-    best_pair = [
-        F.when(choices > 0, F.col(name)).alias(name) for name in ("leg1_time", "leg2_time", "delay")
-    ]
-    return answered.select("request_id", F.zeroifnull(choices).alias("choices"), *best_pair)
+    answers = _answers(requests, flights, [layover_days])
+    return answers.select("request_id", "choices", "best.*").drop("layover_days")
 
 
 def flexible_layover_trips(
-    requests: DataFrame, flights: DataFrame, min_days: int = 1, max_days: int = 4
+    requests: DataFrame, flights: DataFrame, layovers: Sequence[int] = (1, 2, 3, 4)
 ) -> DataFrame:
-    """The best pair for each request that has one, over all stopovers of an allowed length.
+    """The best pair for each request that has one, over stopovers of any of the given days.
 
     The lowest delay on the second leg wins, then the shortest stopover.
     """
-    if min_days > max_days:
-        raise ValueError(f"min_days {min_days} exceeds max_days {max_days}")
-
-    def with_stopovers(df: DataFrame) -> DataFrame:
-        lengths = F.explode(F.sequence(F.lit(min_days), F.lit(max_days)))
-        return df.withColumn("layover_days", lengths).withColumn(
-            "leg2_date", F.date_add("leg1_date", "layover_days")
-        )
-
-    first, second = _leg_lookups(flights)
-    asked = _distinct_requests(requests)
-    started = with_stopovers(join_lookup(asked, first, _FIRST_LEG, "inner", _REQUEST, requests))
-    options = join_lookup(started, second, _SECOND_LEG, "inner", _REQUEST, with_stopovers(requests))
-    best = F.min(F.struct("delay", "layover_days", "leg1_time", "leg2_time"))
-    return (
-        options.groupBy("request_id")
-        .agg(best.alias("best"))
-        .select("request_id", "best.layover_days", "best.leg1_time", "best.leg2_time", "best.delay")
-    )
+    answers = _answers(requests, flights, layovers)
+    return answers.where(F.col("choices") > 0).select("request_id", "best.*")

@@ -45,7 +45,8 @@ _Session = Callable[[], SparkSession]
 def _run(session: _Session, args: argparse.Namespace) -> None:
     """Run standard jobs on raw flight files; the same command resumes a stopped run."""
     remote = RemoteStore(args.host, args.keyspace) if args.host else None
-    options = JobOptions(args.n, args.ties, args.on_malformed)
+    ties = args.ties or ("collapse" if args.legacy else "break")
+    options = JobOptions(args.n, ties, args.on_malformed, args.legacy)
     failed = run_jobs(session(), args.jobs, args.input, Target(args.output, remote), options)
     if failed:
         raise RuntimeError(f"failed jobs: {', '.join(failed)}")
@@ -53,7 +54,7 @@ def _run(session: _Session, args: argparse.Namespace) -> None:
 
 def _load(session: _Session, args: argparse.Namespace) -> None:
     """Load raw flight files into a typed Parquet table."""
-    load_flight_lines(read_lines(session(), args.input), args.table, args.quarantine)
+    load_flight_lines(read_lines(session(), args.input), args.output)
 
 
 def _import(session: _Session, args: argparse.Namespace) -> None:
@@ -127,15 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="the folder for reports and serving tables")
     option("--jobs", nargs="+", choices=list(JOBS), default=list(JOBS), help="default: all")
     option("-n", type=int, help="the length of the rankings, in place of 1000 and 10")
-    option("--ties", choices=get_args(Ties), default=JobOptions.ties)
+    option("--ties", choices=get_args(Ties), help="default: break, or collapse with --legacy")
+    option("--legacy", action="store_true", help="reproduce the quirks of earlier reports")
     option("--on-malformed", choices=get_args(OnMalformed), default=JobOptions.on_malformed)
     option("--host", help="send the serving tables to this database instead of the folder")
     option("--keyspace", default=DEFAULT_KEYSPACE)
 
     option = command("load", _load)
     option("--input", **flight_files)
-    option("--table", required=True, help="a new folder for the typed flights")
-    option("--quarantine", required=True, help="a new folder for the useless lines")
+    option("--output", required=True, help="a new folder, which gets flights/ and quarantine/")
 
     option = command("import", _import)
     option("name", choices=list(_SERVING_TABLES))

@@ -13,6 +13,7 @@ _FIELD = r'[ \t]*+"?+((?<=")[^"]*+|[^,]*+)[^,]*+,?'
 _QUOTED_COMMA = r'"(?<![^, \t]")[^",]*+,'
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_CONTROL_AND_SPACE = "".join(map(chr, range(ord(" ") + 1)))
 
 
 def is_blank(line: Column) -> Column:
@@ -37,6 +38,15 @@ def field_text(fields: Column, position: int) -> Column:
     return F.btrim(F.get(fields, position), F.lit(' \t"'))
 
 
+def legacy_field_text(line: Column, position: int, width: int) -> Column:
+    """One of a line's first ``width`` fields as earlier reports read it: cut at every comma.
+
+    Quotes stay in the text, and an empty field is absent only if nothing but commas follows it.
+    """
+    text = F.get(F.split(F.rtrim(line, F.lit(",")), ",", width + 1), position)
+    return F.btrim(text, F.lit(_CONTROL_AND_SPACE))
+
+
 def as_code(text: Column) -> Column:
     """An airport or carrier code: any text that is not empty, with its case kept."""
     return F.when(text != "", text)

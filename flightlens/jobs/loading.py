@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.functions.predicates import present
@@ -30,24 +30,22 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_flight_lines(lines: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write the typed table as Parquet and the quarantined lines, unchanged, as text.
+def load_flight_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Load lines into the new folder ``path`` in one pass, and return the written table.
 
-    Both folders must be new. The input is read and parsed once, and the table appears last, so a
-    load is complete exactly when its table exists.
+    The typed table goes to ``flights/`` as Parquet, and the quarantined lines go to
+    ``quarantine/`` as unchanged text. Both appear together or not at all.
     """
     spark = lines.sparkSession
-    folders.require_absent(spark, table_path, quarantine_path)
-    staged = folders.staging_path(spark, table_path)
-    triage_lines(lines).write.partitionBy("status").parquet(staged)
-    loaded, quarantined = (f"{staged}/status={status}" for status in (LOADED, QUARANTINED))
-    for folder in (loaded, quarantined):
-        folders.make_folder(spark, folder)
-    with folders.staged_folder(spark, quarantine_path) as quarantine:
-        read_loaded_flights(spark, quarantined).select("raw_line").write.text(quarantine)
-    folders.publish(spark, loaded, table_path)
-
-
-def read_loaded_flights(spark: SparkSession, table_path: str) -> DataFrame:
-    """Read a table that :func:`load_flight_lines` wrote."""
-    return spark.read.schema(LOADED_SCHEMA).parquet(table_path)
+    reader = spark.read.schema(LOADED_SCHEMA)
+    with (
+        folders.staged_folder(spark, path) as staged,
+        folders.temporary_path(spark, staged, "triage") as triaged,
+    ):
+        triage_lines(lines).write.partitionBy("status").parquet(triaged)
+        loaded, quarantined = (f"{triaged}/status={status}" for status in (LOADED, QUARANTINED))
+        for folder in (loaded, quarantined):
+            folders.make_folder(spark, folder)
+        reader.parquet(quarantined).select("raw_line").write.text(f"{staged}/quarantine")
+        folders.publish(spark, loaded, f"{staged}/flights")
+    return reader.parquet(f"{path}/flights")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightlens.jobs.standard import JOBS, JobOptions, Target
 from flightlens.sources.flight_files import FLIGHT_FIELDS, read_flight_files
-from flightlens.storage.workspace import spool
+from flightlens.storage.workspace import temporary_scratch, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -44,17 +44,17 @@ def run_jobs(
         return []
 
     fields = [name for name in FLIGHT_FIELDS if any(name in job.fields for job in pending)]
-    flights = read_flight_files(spark, paths, fields)
-    if len(pending) > 1:
-        # Parsing dominates every job, so it is done once and the jobs read typed columns.
-        flights = spool(flights, "typed-flights")
-
+    flights = read_flight_files(spark, paths, fields, options.legacy)
     failed = []
-    for job in pending:
-        try:
-            job.run(flights, target, options, label)
-            log.info("%s finished", job.name)
-        except Exception:
-            log.exception("%s failed", job.name)
-            failed.append(job.name)
+    with temporary_scratch(spark, "typed-flights") as typed_flights:
+        if len(pending) > 1:
+            # Parsing dominates every job, so it is done once and the jobs read typed columns.
+            flights = write_and_read(flights, typed_flights)
+        for job in pending:
+            try:
+                job.run(flights, target, options, label)
+                log.info("%s finished", job.name)
+            except Exception:
+                log.exception("%s failed", job.name)
+                failed.append(job.name)
     return failed

@@ -32,16 +32,14 @@ def _count_lines(totals: DataFrame) -> DataFrame:
     )
 
 
-def merge_airport_counts(
-    saved_lines: DataFrame, flights: DataFrame, totals_path: str, rejects_path: str
-) -> DataFrame:
+def merge_airport_counts(saved_lines: DataFrame, flights: DataFrame, path: str) -> DataFrame:
     """Add the movements of new ``flights`` to saved ``airport<TAB>movements`` lines.
 
-    Writes the new totals in the same format and the unreadable lines as they came, each to a new
-    folder. Returns airport, saved_movements, new_movements and movements.
+    The new folder ``path`` gets ``totals/``, in the same format, and ``rejected/``, with the
+    unreadable lines as they came. Returns airport, saved_movements, new_movements and movements.
     """
     spark, line = flights.sparkSession, F.col("raw_line")
-    folders.require_absent(spark, totals_path, rejects_path)
+    folders.require_absent(spark, path)
     key, value = split_key_value(line)
     saved = saved_lines.where(line.rlike(_COUNT_LINE)).select(
         key.alias("airport"), value.cast("long").alias("saved"), F.lit(0).alias("new")
@@ -53,7 +51,7 @@ def merge_airport_counts(
         .agg(F.sum("saved").alias("saved_movements"), F.sum("new").alias("new_movements"))
         .withColumn("movements", F.col("saved_movements") + F.col("new_movements"))
     )
-    with folders.staged_folder(spark, rejects_path) as rejects:
-        saved_lines.where(~line.rlike(_COUNT_LINE)).select(line).write.text(rejects)
-    write_key_value_text(_count_lines(totals), "airport", "movements", totals_path)
+    with folders.staged_folder(spark, path) as staged:
+        saved_lines.where(~line.rlike(_COUNT_LINE)).select(line).write.text(f"{staged}/rejected")
+        write_key_value_text(_count_lines(totals), "airport", "movements", f"{staged}/totals")
     return totals

@@ -20,11 +20,17 @@ from flightlens.storage import folders
 
 @dataclass(frozen=True)
 class JobOptions:
-    """``n`` overrides the length of every ranking. By default, bad lines count as ``error``."""
+    """The options of a run.
+
+    ``n`` overrides the length of every ranking. By default, bad lines count as ``error``.
+    ``legacy`` reads lines and labels the Pareto report as earlier reports did; together with
+    ``ties="collapse"`` it reproduces their figures.
+    """
 
     n: int | None = None
     ties: Ties = "break"
     on_malformed: OnMalformed = "bucket"
+    legacy: bool = False
 
     def __post_init__(self) -> None:
         if self.n is not None:
@@ -110,7 +116,8 @@ def _top_airports(flights: DataFrame, options: JobOptions) -> DataFrame:
 
 def _pareto_report(flights: DataFrame, options: JobOptions) -> DataFrame:
     summary = traffic.airport_pareto(flights, ties=options.ties, on_malformed=options.on_malformed)
-    return traffic.pareto_report(summary, value_type="string").toDF("position", "key", "value")
+    lines = traffic.pareto_report(summary, swapped_labels=options.legacy, value_type="string")
+    return lines.toDF("position", "key", "value")
 
 
 def _top_ontime_carriers(flights: DataFrame, options: JobOptions) -> DataFrame:

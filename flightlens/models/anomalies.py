@@ -17,8 +17,8 @@ from flightlens.storage.workspace import checkpoint
 _LATE_MINUTES = 15
 _PRIOR_EVENTS = 30.0
 _SERIES = ("airport", "measure")
-# Scores are capped at this before an airport's usual spread is taken, so outliers hardly widen it.
-_SPREAD_CAP = 3.0
+# Days are capped at this many deviations while the normal is learned, lest they distort it.
+_OUTLIER_SCORE = 3.0
 
 
 def _daily_counts(flights: DataFrame) -> DataFrame:
@@ -55,42 +55,54 @@ def _daily_counts(flights: DataFrame) -> DataFrame:
     )
 
 
-def _rescaled(counts: DataFrame, *by: str, prior: float) -> DataFrame:
-    """Correct ``expected`` by how the airport's other days of the same kind turned out."""
-    alike = Window.partitionBy(*_SERIES, *by)
-    observed, expected = (F.sum(name).over(alike) - F.col(name) for name in ("observed", "expected"))
-    return counts.withColumn("expected", F.col("expected") * shrunk_ratio(observed, expected, prior))
-
-
 def _poisson_score(observed: Column, expected: Column) -> Column:
     """The signed root of the Poisson deviance."""
     surprise = F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
     return F.signum(observed - expected) * F.sqrt(2 * F.abs(surprise - observed + expected))
 
 
-def unusual_airport_days(flights: DataFrame, threshold: float = 4.0) -> DataFrame:
+def _network_normal(counts: DataFrame) -> DataFrame:
+    """Add ``expected``: the exposure times the network's rate, by weekday and by month."""
+
+    def rate(*by: str) -> Column:
+        alike = Window.partitionBy("measure", *by)
+        return (F.sum("observed").over(alike) + 0.5) / F.sum("exposure").over(alike)
+
+    cell = ["measure", "weekday", "month"]
+    totals = counts.groupBy(*cell).agg(*[F.sum(c).alias(c) for c in ("observed", "exposure")])
+    rates = totals.select(*cell, (rate("weekday") * rate("month") / rate()).alias("rate"))
+    # There are at most 3 measures x 7 weekdays x 12 months of rates.
+    rated = counts.join(F.broadcast(rates), cell)
+    return rated.withColumn("expected", F.col("exposure") * F.col("rate"))
+
+
+def _rescaled(counts: DataFrame, seen: Column, *by: str, prior: float) -> DataFrame:
+    """Correct ``expected`` by what was ``seen`` on the airport's other days of the same kind."""
+    alike, expected = Window.partitionBy(*_SERIES, *by), F.col("expected")
+    others = (F.sum(value).over(alike) - value for value in (seen, expected))
+    return counts.withColumn("expected", expected * shrunk_ratio(*others, prior))
+
+
+def unusual_airport_days(
+    flights: DataFrame, threshold: float = 4.0, min_difference: float = 5.0
+) -> DataFrame:
     """The airport, date and measure of every ``score`` of ``threshold`` or more either way.
 
     The measures are ``departures``, ``late_departures`` (by 15 minutes or more) and
-    ``cancellations``; each row gives the ``observed`` and the ``expected`` count.
+    ``cancellations``. Each row gives the ``observed`` and the ``expected`` count, which must lie
+    ``min_difference`` flights apart: one visiting aircraft is no event, however quiet the airport.
     """
-    counts = _daily_counts(flights)
-    # At most 3 measures x 7 weekdays x 12 months.
-    network = counts.groupBy("measure", "weekday", "month").agg(
-        ((F.sum("observed") + 0.5) / F.sum("exposure")).alias("rate")
-    )
-    normal = counts.join(F.broadcast(network), ["measure", "weekday", "month"]).withColumn(
-        "expected", F.col("exposure") * F.col("rate")
-    )
-    normal = _rescaled(normal, prior=1.0)
-    normal = _rescaled(normal, "weekday", prior=_PRIOR_EVENTS)
-    normal = _rescaled(normal, "month", prior=_PRIOR_EVENTS)
-
-    raw = F.col("raw_score")
-    variance = F.avg(F.least(raw * raw, F.lit(_SPREAD_CAP**2))).over(Window.partitionBy(*_SERIES))
+    observed, expected, raw = F.col("observed"), F.col("expected"), F.col("raw_score")
+    ordinary = F.least(observed, expected + _OUTLIER_SCORE * F.sqrt(expected + 1))
+    normal = _rescaled(_network_normal(_daily_counts(flights)), observed, prior=1.0)
+    normal = _rescaled(normal, ordinary, "weekday", prior=_PRIOR_EVENTS)
+    normal = _rescaled(normal, ordinary, "month", prior=_PRIOR_EVENTS)
+
+    capped_square = F.least(raw * raw, F.lit(_OUTLIER_SCORE**2))
+    variance = F.greatest(F.avg(capped_square).over(Window.partitionBy(*_SERIES)), F.lit(1.0))
     return (
-        normal.withColumn("raw_score", _poisson_score(F.col("observed"), F.col("expected")))
-        .withColumn("score", raw / F.sqrt(F.greatest(variance, F.lit(1.0))))
-        .where(F.abs("score") >= threshold)
+        normal.withColumn("raw_score", _poisson_score(observed, expected))
+        .withColumn("score", raw / F.sqrt(variance))
+        .where((F.abs("score") >= threshold) & (F.abs(observed - expected) >= min_difference))
         .select("airport", "flight_date", "measure", "observed", "expected", "score")
     )

@@ -36,7 +36,9 @@ def _history_sums(start: date) -> list[Column]:
     ]
 
 
-def _network_forecast(per_weekday: list[int], recent: float, first: date, start: date) -> list:
+def _network_forecast(
+    per_weekday: list[int], recent: float, first: date, start: date
+) -> list[float]:
     """The network's expected departures on each weekday, with days without flights counted."""
     ages = np.arange(1, (start - first).days + 1)
     weekdays = (start.weekday() - ages) % 7
@@ -65,9 +67,8 @@ def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> Data
     expected = _network_forecast(network.per_weekday, network.recent, network.first, start)
     share = F.col("total") / network.total
     trend = shrunk_ratio(F.col("recent"), share * network.recent, _PRIOR_DEPARTURES)
-    rhythm = shrunk_ratio(
-        F.col("per_weekday")[weekday], share * F.lit(network.per_weekday)[weekday], _PRIOR_DEPARTURES
-    )
+    usual_on_weekday = share * F.lit(network.per_weekday)[weekday]
+    rhythm = shrunk_ratio(F.col("per_weekday")[weekday], usual_on_weekday, _PRIOR_DEPARTURES)
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
         history.groupBy("origin")

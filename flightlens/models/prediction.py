@@ -50,18 +50,23 @@ def _arrival_features() -> dict[str, Column]:
 
 
 def _training_rows(
-    flights: DataFrame, features: Mapping[str, Column], label: Column, *split_by: Column
+    flights: DataFrame, features: Mapping[str, Column], label: Column, is_class: bool
 ) -> tuple[DataFrame, int]:
-    """The weighted rows (features, label, weight) and the number of flights behind them."""
+    """The weighted rows (features, label, weight) and their total weight.
+
+    As in Laplace's rule of succession, a row without features stands for each neutral outcome. The
+    fit is then finite even if the history is one-sided or empty.
+    """
     keys = [value.alias(name) for name, value in features.items()]
-    merged = flights.groupBy(*keys, *split_by).agg(
+    merged = flights.groupBy(*keys, *([label] if is_class else [])).agg(
         F.avg(label).alias("label"), F.count("*").alias("weight")
     )
-    rows = checkpoint(merged.select(*features, "label", "weight"))
-    count = rows.agg(F.sum("weight")).first()[0]
-    if not count:
-        raise ValueError("there are no flights to learn from")
-    return rows, count
+    neutral = flights.sparkSession.range(2 if is_class else 1, numPartitions=1).select(
+        F.col("id").cast("double").alias("label"), F.lit(1).alias("weight")
+    )
+    observed = merged.select(*features, "label", "weight")
+    rows = checkpoint(observed.unionByName(neutral, allowMissingColumns=True))
+    return rows, rows.agg(F.sum("weight")).first()[0]
 
 
 def _fit(rows: DataFrame, estimator: Estimator, path: str) -> None:
@@ -74,8 +79,8 @@ def _fit(rows: DataFrame, estimator: Estimator, path: str) -> None:
 def train_ontime_model(flights: DataFrame, path: str) -> None:
     """Learn the chance of an on-time departure from the schedule alone; save it to a new path."""
     known = flights.where(present("dep_delay")).select(*ONTIME_INPUTS, "dep_delay").distinct()
-    ontime = left_on_time()
-    rows, count = _training_rows(known, _ontime_features(), ontime.cast("double"), ontime)
+    ontime = left_on_time().cast("double")
+    rows, count = _training_rows(known, _ontime_features(), ontime, is_class=True)
     # A flight adds at most a quarter to the curvature of the log loss.
     _fit(rows, LogisticRegression(family="binomial", regParam=_PRIOR_FLIGHTS / 4 / count), path)
 
@@ -91,8 +96,8 @@ def score_ontime(flights: DataFrame, path: str) -> DataFrame:
 def train_arrival_model(flights: DataFrame, path: str) -> None:
     """Learn the minutes lost or made up between departure and arrival; save it to a new path."""
     known = flights.where(present("dep_delay", "leg_delay")).select(*ARRIVAL_INPUTS, "leg_delay")
-    minutes_lost = F.col("leg_delay") - F.col("dep_delay")
-    rows, count = _training_rows(known.distinct(), _arrival_features(), minutes_lost)
+    lost = F.col("leg_delay") - F.col("dep_delay")
+    rows, count = _training_rows(known.distinct(), _arrival_features(), lost, is_class=False)
     # Spark divides a linear regression's penalty by the spread of the label.
     spread = rows.agg(F.stddev_pop("label")).first()[0]
     _fit(rows, LinearRegression(solver="l-bfgs", regParam=_PRIOR_FLIGHTS * spread / count), path)

@@ -33,7 +33,7 @@ def _monthly_links(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def carrier_network_components(flights: DataFrame) -> DataFrame:
-    """Per carrier, month and airport: its ``component`` (the lowest code in it) and that one's size.
+    """Per carrier, month and airport: its ``component``, named by the lowest code, and its size.
 
     All networks are solved together by alternating large-star and small-star steps (Kiveris et
     al., 2014). These turn each component into a star around its lowest code in a number of passes
@@ -45,7 +45,7 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
     flown = _monthly_links(flights, ["carrier"])
     by_network = colocation(flown, network)
 
-    def contract(links: DataFrame, changed: Measured) -> DataFrame:
+    def form_stars(links: DataFrame, changed: Measured) -> DataFrame:
         lowest_nearby = F.least(airport, F.min(neighbour).over(around))
         # In a finished star, every airport but the centre has the centre as its only neighbour.
         unfinished = (lowest_nearby < airport) & (F.count("*").over(around) > 1)
@@ -65,7 +65,7 @@ def carrier_network_components(flights: DataFrame) -> DataFrame:
             F.max("changed").alias("changed")
         )
 
-    members = until_settled(flown.withColumn("changed", F.lit(True)), contract).select(
+    members = until_settled(flown.withColumn("changed", F.lit(True)), form_stars).select(
         *network,
         F.explode(F.array(airport, neighbour)).alias("airport"),
         neighbour.alias("component"),

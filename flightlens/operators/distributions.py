@@ -38,7 +38,7 @@ def _histogram(df: DataFrame, group: Sequence[str], value: str, descending: bool
 def exact_percentiles(
     df: DataFrame, group: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per group: ``rows`` and, for each percent K, ``pK``, the value at ``ceil(K * rows / 100)``."""
+    """Per group: ``rows`` and, per percent K, ``pK``, the value at ``ceil(K * rows / 100)``."""
     reached = (F.col("rows_before") + F.col("rows")) * 100
     percentiles = [
         F.min(F.when(reached >= F.col("group_rows") * percent, F.col(value))).alias(f"p{percent}")

@@ -97,6 +97,18 @@ def join_lookup(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not in ``other``. Both are stored, with few rows per key.
+
+    Neither is shuffled if either one's keys are measured to be small.
+    """
+    unwanted = measure(other.select(*keys))
+    if unwanted.is_small or not (own := measure(rows.select(*keys))).is_small:
+        return rows.join(unwanted.join_side, list(keys), "left_anti")
+    shared = unwanted.df.join(own.join_side, list(keys), "left_semi")
+    return rows.join(F.broadcast(shared), list(keys), "left_anti")
+
+
 def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 

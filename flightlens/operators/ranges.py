@@ -6,46 +6,66 @@ length of the axis and not on how many events it had.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from flightlens.functions.keys import hash_first
 from flightlens.functions.numbers import floor_div
 
-_BLOCKS_PER_REACH = 100
+_REACHES_PER_BLOCK = 100
 _FAN_OUT = 6
 
 
 class Frame(NamedTuple):
-    """The sum of ``column`` from ``first`` to ``last`` positions away, both included."""
+    """The sum of an integer ``column`` from ``first`` to ``last`` positions away, inclusive."""
 
     column: str
     first: int
     last: int
 
-
-def sliding_sums(
-    df: DataFrame, keys: Sequence[str], position: str, frames: Mapping[str, Frame]
+    def total(self, axis: WindowSpec) -> Column:
+        """The sum as a difference of running totals, whose cost is the same for any width."""
+        through_last, before_first = (
+            F.zeroifnull(F.sum(self.column).over(axis.rangeBetween(Window.unboundedPreceding, end)))
+            for end in (self.last, self.first - 1)
+        )
+        return through_last - before_first
+
+
+def over_axis(
+    df: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    reach: tuple[int, int],
+    columns: Callable[[WindowSpec], Mapping[str, Column]],
 ) -> DataFrame:
-    """Add a sliding sum for each frame; it is null where the frame holds no row.
+    """Add window ``columns`` that need to see only ``reach`` positions behind and ahead of a row.
 
     Each key's axis is cut into blocks that different tasks can take. Rows near an edge are also
     lent to the neighbouring block, which adds about one percent to the shuffle.
     """
-    behind = max(0, *(-frame.first for frame in frames.values()))
-    ahead = max(0, *(frame.last for frame in frames.values()))
-    width = _BLOCKS_PER_REACH * (behind + ahead + 1)
+    behind, ahead = (max(0, distance) for distance in reach)
+    width = _REACHES_PER_BLOCK * (behind + ahead + 1)
     at = F.col(position)
     readers = F.sequence(floor_div(at - ahead, width), floor_div(at + behind, width))
-    axis = Window.partitionBy(*keys, "_block").orderBy(position)
-    sums = {
-        name: F.sum(frame.column).over(axis.rangeBetween(frame.first, frame.last))
-        for name, frame in frames.items()
-    }
-    blocks = df.withColumn("_block", F.explode(readers)).withColumns(sums)
-    return blocks.where(F.col("_block") == floor_div(at, width)).drop("_block")
+    blocks = df.withColumn("_block", F.explode(readers))
+    hashed = blocks.withColumn("_hash", F.xxhash64("_block", *keys))
+    axis = Window.partitionBy("_hash", "_block", *keys).orderBy(position)
+    own_rows = hashed.withColumns(columns(axis)).where(F.col("_block") == floor_div(at, width))
+    return own_rows.drop("_hash", "_block")
+
+
+def sliding_sums(
+    df: DataFrame, keys: Sequence[str], position: str, frames: Mapping[str, Frame]
+) -> DataFrame:
+    """Add a sliding sum for each frame; an empty frame sums to 0."""
+    reach = max(-f.first for f in frames.values()), max(f.last for f in frames.values())
+    return over_axis(
+        df, keys, position, reach, lambda axis: {name: f.total(axis) for name, f in frames.items()}
+    )
 
 
 def count_lower_in_range(
@@ -87,7 +107,7 @@ def count_lower_in_range(
     )
     # Probes carry no points, so they sort before the points of equal value.
     lower = (
-        Window.partitionBy("_block", "_size", *keys)
+        Window.partitionBy(*hash_first("_block", "_size", *keys))
         .orderBy("value", "_points")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

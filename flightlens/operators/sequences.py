@@ -20,6 +20,8 @@ from flightlens.session import task_count
 from flightlens.storage.workspace import checkpoint
 
 _GROUP, _SLICE, _PLACE, _CARRIED = "_group", "_slice", "_place", "_carried"
+# Slices are hashed to tasks, so several per task are needed for an even load.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def in_sequence(
     if not has_large_group(df if census is None else census, keys):
         return Sequences(df, keys, order, is_sliced=False)
     sliced = (
-        df.repartitionByRange(task_count(df.sparkSession), *keys, *order)
+        df.repartitionByRange(_SLICES_PER_TASK * task_count(df.sparkSession), *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightlens.functions.keys import hash_first
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``sequence``; the other columns settle ties.
@@ -14,7 +16,8 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -
     This is an aggregation, not a window, so a much-written key shrinks before the shuffle.
     """
     others = [name for name in df.columns if name not in (*keys, *sequence)]
-    latest = df.groupBy(*keys).agg(F.max(F.struct(*sequence, *others)).alias("_latest"))
+    greatest = F.max(F.struct(*sequence, *others)).alias("_latest")
+    latest = df.groupBy(*hash_first(*keys)).agg(greatest)
     return latest.select(*keys, "_latest.*").select(*df.columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flightlens.analytics.traffic import airport_traffic
-from flightlens.jobs.loading import load_flight_lines, read_loaded_flights
+from flightlens.jobs.loading import load_flight_lines
 from flightlens.jobs.saved_counts import merge_airport_counts
 from flightlens.plans.shared_sql import MOVEMENTS_SQL, PARSED_LINES_SQL, SPLIT_LINES_SQL
 from flightlens.sinks.text import write_key_value_text
@@ -43,10 +43,8 @@ WHERE concat(flight_date, carrier, origin, dest, dep_time, dep_delay, leg_delay,
 def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from a folder of flight files, useless lines quarantined."""
     files = restore_text_files(spark, data_dir, "flight_lines")
-    output = scratch_path(spark, "load")
-    table, quarantine = f"{output}/flights", f"{output}/quarantine"
-    load_flight_lines(flight_files.read_lines(spark, files), table, quarantine)
-    return read_loaded_flights(spark, table).select(*flight_files.FLIGHT_FIELDS)
+    table = load_flight_lines(flight_files.read_lines(spark, files), scratch_path(spark, "load"))
+    return table.select(*flight_files.FLIGHT_FIELDS)
 
 
 SCAN_KEY_VALUE_TEXT_SQL = r"""
@@ -88,10 +86,5 @@ GROUP BY airport
 def merge_saved_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport counts saved by earlier runs plus those of the new flights."""
     files = restore_text_files(spark, data_dir, "saved_count_lines")
-    output = scratch_path(spark, "airport-counts")
-    return merge_airport_counts(
-        flight_files.read_lines(spark, files),
-        read_flights(spark, data_dir),
-        totals_path=f"{output}/totals",
-        rejects_path=f"{output}/rejected",
-    )
+    saved, flights = flight_files.read_lines(spark, files), read_flights(spark, data_dir)
+    return merge_airport_counts(saved, flights, scratch_path(spark, "airport-counts"))

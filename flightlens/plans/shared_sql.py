@@ -28,6 +28,28 @@ PARSED_LINES_SQL = f"""(
     )
 )"""
 
+LINE_TRAFFIC_SQL = f"""(
+    SELECT airport, count(*) AS movements
+    FROM (SELECT unnest([origin, dest, if(origin IS NULL OR dest IS NULL, 'error', NULL)]) airport
+          FROM {PARSED_LINES_SQL})
+    WHERE airport IS NOT NULL GROUP BY airport
+)"""
+
+# Every line as earlier reports read it.
+LEGACY_LINES_SQL = r"""(
+    SELECT f[3] AS carrier, f[5] AS origin, f[7] AS dest, delays[1] AS dep_delay,
+           delays[2] AS arr_delay
+    FROM (
+        SELECT [regexp_replace(field, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+                FOR field IN string_split(rtrim(raw_line, ','), ',')] AS f,
+               [try_cast(regexp_replace(d, '([0-9.])[dDfF]$', '\1') AS DOUBLE)
+                FOR d IN [f[11], f[14]]] AS delays
+        FROM flight_lines
+    )
+)"""
+
+LEGACY_TRAFFIC_SQL = LINE_TRAFFIC_SQL.replace(PARSED_LINES_SQL, LEGACY_LINES_SQL)
+
 # Flights with a date and a valid time; "leaves" is the scheduled departure in epoch minutes.
 SCHEDULED_FLIGHTS_SQL = f"""(
     SELECT *, (flight_date - DATE '1970-01-01') * 1440 + try_cast(dep_time[1:2] AS INTEGER) * 60

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from flightlens import cli
 from flightlens.jobs import standard
 from flightlens.jobs.standard import JobOptions, ReportJob, ServingJob, Target
-from flightlens.plans.shared_sql import PARSED_LINES_SQL
+from flightlens.plans.shared_sql import (
+    LEGACY_LINES_SQL,
+    LEGACY_TRAFFIC_SQL,
+    LINE_TRAFFIC_SQL,
+    PARSED_LINES_SQL,
+)
 from flightlens.session import REMOTE_HOST
 from flightlens.sinks.remote import DryRunConnection, RemoteStore
 from flightlens.sources.archive import restore_text_files
@@ -19,6 +24,8 @@ from flightlens.sources.flight_files import read_flight_files
 from flightlens.sources.tables import read_table
 from flightlens.storage.workspace import scratch_path, spool
 
+_LEGACY = JobOptions(ties="collapse", legacy=True)
+
 
 def _new_target(spark: SparkSession, data_dir: str, jobs: Sequence[ServingJob]) -> Target:
     """A new output folder that holds a copy of each job's stored serving table."""
@@ -28,10 +35,15 @@ def _new_target(spark: SparkSession, data_dir: str, jobs: Sequence[ServingJob])
     return target
 
 
-def _run(spark: SparkSession, data_dir: str, job: ReportJob | ServingJob) -> DataFrame:
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    job: ReportJob | ServingJob,
+    options: JobOptions = JobOptions(),
+) -> DataFrame:
     files = restore_text_files(spark, data_dir, "flight_lines")
     target = _new_target(spark, data_dir, [job] if isinstance(job, ServingJob) else [])
-    job.run(read_flight_files(spark, files, job.fields), target, JobOptions())
+    job.run(read_flight_files(spark, files, job.fields, options.legacy), target, options)
     return job.read(spark, target)
 
 
@@ -41,13 +53,6 @@ def _ranking(report: DataFrame, key: str, count: str) -> DataFrame:
     )
 
 
-LINE_TRAFFIC_SQL = f"""(
-    SELECT airport, count(*) AS movements
-    FROM (SELECT unnest([origin, dest, if(origin IS NULL OR dest IS NULL, 'error', NULL)]) airport
-          FROM {PARSED_LINES_SQL})
-    WHERE airport IS NOT NULL GROUP BY airport
-)"""
-
 TOP_AIRPORTS_SQL = f"""
 SELECT *, row_number() OVER (ORDER BY movements, airport DESC) AS position
 FROM (SELECT * FROM {LINE_TRAFFIC_SQL} ORDER BY movements DESC, airport LIMIT 1000)
@@ -100,6 +105,35 @@ def top_ontime_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranking(_run(spark, data_dir, standard.TOP_CARRIERS), "carrier", "ontime_flights")
 
 
+LEGACY_TOP_AIRPORTS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY movements) AS position
+FROM (SELECT max(airport) AS airport, movements FROM {LEGACY_TRAFFIC_SQL}
+      GROUP BY movements ORDER BY movements DESC LIMIT 1000)
+"""
+
+
+def legacy_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the busiest airports with the quirks of earlier reports."""
+    return _ranking(_run(spark, data_dir, standard.TOP_AIRPORTS, _LEGACY), "airport", "movements")
+
+
+LEGACY_TOP_ONTIME_CARRIERS_SQL = f"""
+WITH counts AS (
+    SELECT if(dep_delay + arr_delay IS NULL, 'error', carrier) AS code, count(*) AS ontime_flights
+    FROM {LEGACY_LINES_SQL}
+    WHERE dep_delay + arr_delay IS NULL OR (dep_delay = 0 AND arr_delay = 0) GROUP BY code
+)
+SELECT *, row_number() OVER (ORDER BY ontime_flights) AS position
+FROM (SELECT max(code) AS carrier, ontime_flights FROM counts GROUP BY 2 ORDER BY 2 DESC LIMIT 10)
+"""
+
+
+def legacy_top_ontime_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the most punctual carriers with the quirks of earlier reports."""
+    report = _run(spark, data_dir, standard.TOP_CARRIERS, _LEGACY)
+    return _ranking(report, "carrier", "ontime_flights")
+
+
 FRESH_ORIGIN_CARRIERS_SQL = f"""(
     SELECT *, row_number() OVER (PARTITION BY airport ORDER BY fcount DESC, carier) AS rank
     FROM (SELECT if(bad, 'error', origin) AS airport, if(bad, 'error', carrier) AS carier,
@@ -236,8 +270,8 @@ def publish_to_remote_store(spark: SparkSession, data_dir: str) -> DataFrame:
         sent = spark.read.parquet(journal)
         return sent.select(
             F.lit(f"{store.keyspace}.{job.table.remote_name}").alias("remote_table"),
-            F.to_json(F.struct(*job.table.keys)).alias("row_key"),
-            F.to_json(F.struct(*sent.drop(*job.table.keys).columns)).alias("row_values"),
+            F.array(*job.table.keys).alias("row_key"),
+            F.array(*sent.drop(*job.table.keys).columns).alias("row_values"),
             F.lit(not host).alias("dry_run"),
         )
 

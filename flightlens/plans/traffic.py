@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.analytics import legacy, traffic
+from flightlens.analytics import traffic
 from flightlens.operators import distributions
 from flightlens.plans.shared_sql import FLIGHT_MONTH_SQL, MOVEMENTS_SQL, SCHEDULED_FLIGHTS_SQL
-from flightlens.sources.tables import read_flights, read_table
+from flightlens.sources.tables import read_flights
 
 FLIGHT_ENDPOINTS_SQL = f"SELECT airport FROM {MOVEMENTS_SQL}"
 
@@ -89,29 +89,6 @@ def pareto_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.pareto_report(airport_pareto(spark, data_dir))
 
 
-LEGACY_PARETO_SUMMARY_SQL = r"""
-WITH codes AS (
-    SELECT unnest([f[5], f[7], if(f[7] IS NULL, 'error', NULL)]) AS code
-    FROM (SELECT string_split(rtrim(raw_line, ','), ',') AS f FROM flight_lines)
-), totals AS (
-    SELECT DISTINCT count(*) AS movements FROM codes WHERE code IS NOT NULL
-    GROUP BY regexp_replace(code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
-), ranked AS (
-    SELECT *, row_number() OVER (ORDER BY movements DESC) <= count(*) OVER () // 5 AS head
-    FROM totals
-)
-SELECT count(*) AS airports, sum(movements)::BIGINT AS total,
-       sum(if(head, 0, movements))::BIGINT AS sum_top20, total - sum_top20 AS sum_bott80,
-       sum_top20 / total AS top_share, sum_bott80 / total AS bottom_share
-FROM ranked HAVING airports > 0
-"""
-
-
-def legacy_pareto_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Pareto figures with the quirks of earlier reports, to check a migration against."""
-    return legacy.legacy_pareto_summary(read_table(spark, data_dir, "flight_lines"))
-
-
 MONTHLY_TOP_AIRPORTS_SQL = f"""
 WITH ranked AS (
     SELECT {FLIGHT_MONTH_SQL} AS flight_month, airport, count(*) AS movements,

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flightlens.functions.keys import hash_first
+from flightlens.operators.joins import without_keys
 from flightlens.storage import folders
 
 _MARKER = "_COMMITTED"
@@ -50,11 +52,12 @@ class KeyedTable:
         snapshot = self.spark.read.schema(self.schema).parquet(*snapshots)
         if len(snapshots) == len(commits):
             return snapshot
-        changes = self._net_changes(commits[len(snapshots) :])
-        written = changes.where(~F.col(_REMOVED)).select(*snapshot.columns)
+        changes = self._changes(commits[len(snapshots) :])
+        latest = changes if len(commits) - len(snapshots) == 1 else self._last_per_key(changes)
+        written = latest.where(~F.col(_REMOVED)).select(*snapshot.columns)
         if not snapshots:
             return written
-        return written.unionByName(snapshot.join(changes, list(self.keys), "left_anti"))
+        return written.unionByName(without_keys(snapshot, changes, self.keys))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -107,11 +110,12 @@ class KeyedTable:
                     break
         return commits[::-1]
 
-    def _net_changes(self, commits: list[_Commit]) -> DataFrame:
-        """The last change of each key. No key can be hot: it has at most one row per commit."""
+    def _changes(self, commits: list[_Commit]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")
         changes = [reader.parquet(c.path).withColumn("_version", F.lit(c.version)) for c in commits]
-        if len(changes) == 1:
-            return changes[0]
-        is_last = F.col("_version") == F.max("_version").over(Window.partitionBy(*self.keys))
-        return reduce(DataFrame.union, changes).withColumn("_is_last", is_last).where("_is_last")
+        return reduce(DataFrame.union, changes)
+
+    def _last_per_key(self, changes: DataFrame) -> DataFrame:
+        """No key can be hot in this window, as it has at most one row per commit."""
+        last = F.max("_version").over(Window.partitionBy(*hash_first(*self.keys)))
+        return changes.withColumn("_last", last).where(F.col("_version") == F.col("_last"))

@@ -139,8 +139,8 @@ class RemoteStore:
         with closing(self.connect(self.host)) as connection:
             for batch in batches:
                 for start in range(0, batch.num_rows, self.chunk_rows):
-                    chunk = batch.slice(start, self.chunk_rows)
-                    rows = list(zip(*(column.to_pylist() for column in chunk.columns)))
+                    chunk = batch.slice(start, self.chunk_rows).columns
+                    rows = list(zip(*(texts.to_numpy(zero_copy_only=False) for texts in chunk)))
                     self._execute_with_retries(connection, statement, rows)
                 yield batch
 

@@ -6,7 +6,7 @@ folders, streams and archived lines, and so that a rejected line can be kept exa
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,12 @@ LAYOUT = {
 FLIGHT_FIELDS = tuple(LAYOUT)
 RECORD_WIDTH = 14
 
+_LEGACY_CONVERSIONS = {
+    fields.as_code: lambda text: text,
+    fields.as_delay: lambda text: text.try_cast("float").cast("double"),
+    fields.as_clock_time: lambda text: fields.as_clock_time(F.substring(text, 2, 4)),
+}
+
 
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
@@ -59,6 +65,16 @@ def _split_lines(lines: DataFrame, positions: dict[str, int], keep: Sequence[str
     return records.select(*keep, *texts)
 
 
+def _once(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """Select costly columns so that each is computed once per row.
+
+    Catalyst copies a projected expression into every later filter on it, but it does not push
+    filters through a generator.
+    """
+    row = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def split_fields(lines: DataFrame) -> DataFrame:
     """The untyped fields ``c0`` to ``c13`` of each non-blank line; empty ones are null."""
     positions = {f"c{position}": position for position in range(RECORD_WIDTH)}
@@ -75,14 +91,29 @@ def parse_flights(
     lines get no special treatment.
     """
     texts = _split_lines(lines, {name: LAYOUT[name].position for name in columns}, keep)
-    typed = F.struct(*[LAYOUT[name].convert(F.col(name)).alias(name) for name in columns])
-    # Catalyst would copy the whole parse into every later filter on a projected column. It does
-    # not push filters through a generator, so each line is parsed once.
-    return texts.select(*keep, F.inline(F.array(typed)))
+    return _once(texts, {name: LAYOUT[name].convert(F.col(name)) for name in columns}, keep)
+
+
+def parse_legacy_flights(lines: DataFrame, columns: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
+    """Read every line, blank ones too, as earlier reports did, cut at every comma.
+
+    Empty text is a code, a delay is any 32-bit float and a time must be quoted.
+    """
+    width = max(LAYOUT[name].position for name in columns) + 1
+
+    def read(field: Field) -> Column:
+        text = fields.legacy_field_text(F.col("raw_line"), field.position, width)
+        return _LEGACY_CONVERSIONS.get(field.convert, field.convert)(text)
+
+    return _once(lines, {name: read(LAYOUT[name]) for name in columns})
 
 
 def read_flight_files(
-    spark: SparkSession, path: str | list[str], columns: Sequence[str] = FLIGHT_FIELDS
+    spark: SparkSession,
+    path: str | list[str],
+    columns: Sequence[str] = FLIGHT_FIELDS,
+    legacy: bool = False,
 ) -> DataFrame:
-    """Read raw flight files as typed flights."""
-    return parse_flights(read_lines(spark, path), columns)
+    """Read raw flight files as typed flights; with ``legacy``, as earlier reports read them."""
+    parse = parse_legacy_flights if legacy else parse_flights
+    return parse(read_lines(spark, path), columns)

@@ -63,11 +63,17 @@ def publish(spark: SparkSession, staged: str, path: str) -> None:
         raise OSError(f"could not rename {staged} to {path}")
 
 
-def staging_path(spark: SparkSession, path: str) -> str:
-    """A new hidden sibling of ``path``; Spark's readers skip names that start with a dot."""
-    file_system, location = _resolve(spark, path)
-    location = file_system.makeQualified(location)
-    return f"{location.getParent().toString()}/.{location.getName()}-{unique_token()}"
+@contextmanager
+def temporary_path(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Yield a free path in a folder that is made for this block alone and removed after it."""
+    own_folder = f"{parent.rstrip('/')}/temporary-{unique_token()}"
+    require_absent(spark, own_folder)
+    file_system, location = _resolve(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        yield f"{own_folder}/{purpose}"
+    finally:
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -75,9 +81,11 @@ def staged_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write into, and rename it to ``path`` once the block succeeds.
 
     ``path`` therefore either holds a complete output or does not exist. What a stopped attempt
-    leaves behind is hidden and never read.
+    leaves behind has a name that starts with a dot, which Spark's readers skip.
     """
     require_absent(spark, path)
-    staged = staging_path(spark, path)
+    file_system, location = _resolve(spark, path)
+    location = file_system.makeQualified(location)
+    staged = f"{location.getParent().toString()}/.{location.getName()}-{unique_token()}"
     yield staged
     publish(spark, staged, path)

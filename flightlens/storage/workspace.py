@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightlens.storage.folders import unique_token
+from flightlens.storage.folders import temporary_path, unique_token
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -32,6 +33,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{unique_token()}"
 
 
+def temporary_scratch(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_path`, for data that nothing reads after the ``with`` block."""
+    return temporary_path(spark, shared_folder(spark), purpose)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)

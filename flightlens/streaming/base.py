@@ -11,12 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flightlens.session import overridden, task_count
 
-# For state that keeps growing: hold it on disk, and upload only each batch's changes.
+# For state that keeps growing: hold it on disk behind a bounded cache, and do not count its rows.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -16,6 +16,7 @@ from flightlens.analytics.legs import (
     keyed_legs,
     second_legs,
 )
+from flightlens.functions.keys import hash_first
 from flightlens.operators.joins import join_expanding
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.storage.workspace import checkpoint
@@ -62,7 +63,7 @@ class Itineraries(StreamJob):
         legs = checkpoint(
             known.withColumn("improved", F.lit(False))
             .unionByName(reported.withColumn("improved", F.lit(True)))
-            .groupBy(*LEG_GROUP)
+            .groupBy(*hash_first(*LEG_GROUP))
             .agg(F.min(F.struct("delay", "dep_time", "improved")).alias("best"))
             .select(*LEG_GROUP, "best.*")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.sources.tables import read_table
 from flightlens.storage import folders
-from flightlens.storage.workspace import scratch_path
+from flightlens.storage.workspace import temporary_scratch
 from flightlens.streaming.base import StreamJob
 
 # The column that gives each table's order of arrival.
@@ -27,15 +27,14 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
     rows = table.select(*job.columns, F.least(bucket, F.lit(deliveries)).alias("delivery"))
 
-    folder = scratch_path(spark, "replay")
-    rows.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    folders.make_folder(spark, f"{folder}/inbox")
-    stream = spark.readStream.schema(rows.drop("delivery").schema).parquet(
-        f"{folder}/inbox", recursiveFileLookup=True
-    )
-    for number in range(1, deliveries + 1):
-        waiting = f"{folder}/waiting/delivery={number}"
-        if folders.exists(spark, waiting):
-            folders.publish(spark, waiting, f"{folder}/inbox/{number}")
-        job.catch_up(stream)
+    with temporary_scratch(spark, "replay") as folder:
+        inbox = f"{folder}/inbox"
+        folders.make_folder(spark, inbox)
+        rows.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        reader = spark.readStream.schema(rows.drop("delivery").schema)
+        for number in range(1, deliveries + 1):
+            waiting = f"{folder}/waiting/delivery={number}"
+            if folders.exists(spark, waiting):
+                folders.publish(spark, waiting, f"{inbox}/{number}")
+            job.catch_up(reader.parquet(inbox, recursiveFileLookup=True))
     return job.result()

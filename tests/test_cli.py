@@ -10,7 +10,8 @@ from tests.support import data_dir, make_flights, text_lines, tuples
 @pytest.fixture
 def run(spark, ten_flights_dir):
     def run_into(output, *options):
-        return cli.main(["run", "--input", ten_flights_dir, "--output", str(output), *options], spark)
+        paths = ["--input", ten_flights_dir, "--output", str(output)]
+        return cli.main(["run", *paths, *options], spark)
 
     return run_into
 
@@ -32,6 +33,13 @@ def test_reports_as_written(run, tmp_path):
     ]
 
 
+def test_legacy_reports(run, tmp_path):
+    assert run(tmp_path, "--jobs", "top_airports", "airport_pareto_report", "--legacy") == 0
+    values = [line.split("\t")[1] for line in text_lines(tmp_path / "airport_pareto_report")]
+    assert values[:4] == ["5", "19", "10", "9"]
+    assert text_lines(tmp_path / "top_airports")[:2] == ["SFO\t1", "ATL\t2"]
+
+
 def test_a_stopped_run_resumes_to_the_same_outputs(spark, run, tmp_path, monkeypatch):
     serve = ServingJob.run
 
@@ -84,9 +92,8 @@ def test_import_upsert_export(spark, run, tmp_path):
 
 
 def test_load(spark, ten_flights_dir, tmp_path):
-    paths = ["--table", f"{tmp_path}/table", "--quarantine", f"{tmp_path}/quarantine"]
-    assert cli.main(["load", "--input", ten_flights_dir, *paths], spark) == 0
-    assert spark.read.parquet(f"{tmp_path}/table").count() == 10
+    assert cli.main(["load", "--input", ten_flights_dir, "--output", f"{tmp_path}/out"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/flights").count() == 10
 
 
 def test_list_and_query(spark, tmp_path, capsys):

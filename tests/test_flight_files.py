@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from flightlens.analytics import punctuality, traffic
-from flightlens.jobs.loading import load_flight_lines, read_loaded_flights
+from flightlens.jobs.loading import load_flight_lines
 from flightlens.sources.flight_files import parse_flights, read_flight_files, read_lines
 from tests.support import text_lines, tuples
 
@@ -31,7 +31,8 @@ PARSED = {
 
 
 def as_lines(spark, lines):
-    return spark.createDataFrame([("a.csv", line) for line in lines], "file_name string, raw_line string")
+    rows = [("a.csv", line) for line in lines]
+    return spark.createDataFrame(rows, "file_name string, raw_line string")
 
 
 def test_each_field_is_read_on_its_own(spark):
@@ -70,18 +71,16 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
 def test_loading_accounts_for_every_line(spark, tmp_path):
     useless = ["  garbage ", ",,,,", ",,,,"]
     lines = as_lines(spark, [CLEAN_LINE, CLEAN_LINE, ",,AA", "", *useless])
-    table, quarantine = tmp_path / "table", tmp_path / "quarantine"
-    load_flight_lines(lines, str(table), str(quarantine))
+    loaded = load_flight_lines(lines, f"{tmp_path}/load").select("carrier", "raw_line")
 
-    loaded = read_loaded_flights(spark, str(table)).select("carrier", "raw_line")
     assert tuples(loaded) == [("AA", None), ("AA", None), ("AA", ",,AA")]
-    assert sorted(text_lines(quarantine)) == useless
+    assert sorted(text_lines(tmp_path / "load" / "quarantine")) == useless
+    assert sorted(entry.name for entry in tmp_path.glob("*/*")) == ["flights", "quarantine"]
     with pytest.raises(FileExistsError):
-        load_flight_lines(lines, str(table), str(tmp_path / "elsewhere"))
+        load_flight_lines(lines, f"{tmp_path}/load")
 
 
 @pytest.mark.parametrize(("line", "loaded"), [(CLEAN_LINE, 1), ("garbage", 0)])
 def test_loading_writes_both_outputs_even_if_one_is_empty(spark, tmp_path, line, loaded):
-    load_flight_lines(as_lines(spark, [line]), f"{tmp_path}/table", f"{tmp_path}/quarantine")
-    assert read_loaded_flights(spark, f"{tmp_path}/table").count() == loaded
-    assert len(text_lines(tmp_path / "quarantine")) == 1 - loaded
+    assert load_flight_lines(as_lines(spark, [line]), f"{tmp_path}/load").count() == loaded
+    assert read_lines(spark, f"{tmp_path}/load/quarantine").count() == 1 - loaded

@@ -19,15 +19,15 @@ def test_saved_counts_can_be_carried_into_the_next_run(spark, tmp_path):
 
     def merge(source, run):
         lines = read_lines(spark, str(tmp_path / source))
-        return merge_airport_counts(lines, flights, f"{tmp_path}/{run}", f"{tmp_path}/{run}-bad")
+        return merge_airport_counts(lines, flights, f"{tmp_path}/{run}")
 
     merge("old.txt", "first")
-    totals = {row.airport: row[1:] for row in merge("first", "second").collect()}
+    totals = {row.airport: row[1:] for row in merge("first/totals", "second").collect()}
     assert totals["JFK"] == (19_999_999_999, 1, 20_000_000_000)
     assert totals["ORD"] == (1, 1, 2)
     assert totals["OLD"] == (0, 0, 0)
-    assert sorted(text_lines(tmp_path / "first-bad")) == bad
-    assert text_lines(tmp_path / "second-bad") == []
+    assert sorted(text_lines(tmp_path / "first" / "rejected")) == bad
+    assert text_lines(tmp_path / "second" / "rejected") == []
 
 
 def test_repeated_and_overtaken_corrections_change_nothing(spark, tmp_path):

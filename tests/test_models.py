@@ -46,7 +46,8 @@ def assert_exact_effects(flights, penalty):
     used = flights.select("carrier", "origin", "dest", "arr_delay").dropna().toPandas()
     design = pd.get_dummies(used.drop(columns="arr_delay"), prefix_sep="=", dtype=float)
     mean, x = used.arr_delay.mean(), design.to_numpy()
-    solution = np.linalg.solve(x.T @ x + penalty * np.eye(x.shape[1]), x.T @ (used.arr_delay - mean))
+    normal = x.T @ x + penalty * np.eye(x.shape[1])
+    solution = np.linalg.solve(normal, x.T @ (used.arr_delay - mean))
     assert tuples(effects.delay_effects(flights, penalty)) == sorted(
         (*name.split("="), design[name].sum(), pytest.approx(mean + effect, abs=1e-7))
         for name, effect in zip(design.columns, solution)
@@ -92,7 +93,7 @@ def test_arrival_model_beats_a_constant_correction(spark):
     assert error <= 0.96 * np.linalg.norm(baseline - later.leg_delay)
 
 
-@pytest.mark.parametrize("delays", [[0, 0], [0, 10, 20]])
+@pytest.mark.parametrize("delays", [[], [0, 0], [0, 10, 20]])
 def test_odd_flights_still_get_a_score(spark, tmp_path, delays):
     past = make_flights(spark, [{"dep_delay": delay} for delay in delays])
     unknown = {"carrier": None, "origin": None, "dest": None, "dep_time": None}
@@ -129,7 +130,8 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_the_future(spark):
     start = date(2024, 6, 3)
     mondays = [{"flight_date": start - timedelta(weeks=weeks)} for weeks in range(1, 9)] * 3
     future = [{"flight_date": start + timedelta(1)}] * 50 + [{"flight_date": start, "origin": "X"}]
-    days = tuples(forecast.forecast_departures(make_flights(spark, mondays + future), start, days=2))
+    flights = make_flights(spark, mondays + future)
+    days = tuples(forecast.forecast_departures(flights, start, days=2))
     assert days == [("JFK", start, 0, pytest.approx(3)), ("JFK", start + timedelta(1), 50, 0)]
 
 
@@ -147,7 +149,7 @@ def test_clusters_are_tight_and_stable(spark):
 
 @pytest.mark.parametrize("kinds", [0, 1, 2])
 def test_fewer_kinds_than_clusters(spark, kinds):
-    rows = [{"origin": f"{kind}{name}", "dep_delay": kind} for kind in range(kinds) for name in "ab"]
+    rows = [{"origin": f"{kind}{x}", "dep_delay": kind} for kind in range(kinds) for x in "ab"]
     clustered = clustering.cluster_airports(make_flights(spark, rows), min_departures=1).collect()
     assert len({(row.origin[0], row.cluster) for row in clustered}) == kinds
     assert {row.cluster for row in clustered} == set(range(kinds))

@@ -14,6 +14,7 @@ from tests.support import data_dir, make_flights, stored_flights, tuples
 
 VALID_TIMES = ["0000", "0045", "0130", "0900", "2315", "2400"]
 BAD_TIMES = ["930", None]
+DATES = [date(2024, 3, 27) + timedelta(days) for days in range(10)]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def flights(spark):
             "origin": origin,
             "dest": dest,
             "carrier": rng.choice(["AA", "AA", "UA", "DL", None]),
-            "flight_date": rng.choice([None, *(date(2024, 3, 27) + timedelta(n) for n in range(10))]),
+            "flight_date": rng.choice([None, *DATES]),
             "dep_time": rng.choice(VALID_TIMES * 2 + BAD_TIMES),
             "block_minutes": rng.choice([45, 45, 45, 90, 1440, 0, None]),
             "leg_delay": rng.choice([-1, 0, 0, 1, None]),
@@ -223,4 +224,4 @@ def test_communities_beat_the_listed_regions(spark):
 def test_communities_split_at_weak_links(spark, at_both_sizes):
     routes = ["AB", "BC", "CA", "DE", "EF", "FD"] * 5 + ["CD", "XY", "ZZ"]
     flights = make_flights(spark, [{"origin": a, "dest": b} for a, b in routes])
-    assert dict(tuples(communities.airport_communities(flights))) == dict(zip("ABCDEFXY", "AAADDDXX"))
+    assert tuples(communities.airport_communities(flights)) == list(zip("ABCDEFXY", "AAADDDXX"))

@@ -81,7 +81,7 @@ def test_sliding_sums_reach_across_block_edges(spark, cells):
     def total(key, at, frame):
         return sum(cells.get((key, at + step), 0) for step in range(frame.first, frame.last + 1))
 
-    expected = [(*row, *(total(*row[:2], f) or None for f in frames.values())) for row in rows]
+    expected = [(*row, *(total(*row[:2], f) for f in frames.values())) for row in rows]
     assert tuples(ranges.sliding_sums(df, ["key"], "at", frames)) == expected
 
 
@@ -140,7 +140,7 @@ def test_upsert_inserts_replaces_and_keeps(spark):
 
 
 def test_ordered_results_come_out_in_order(spark, at_both_sizes):
-    df = spark.range(40).select((F.col("id") % 2).alias("group"), (F.col("id") % 5).alias("s"), "id")
+    df = spark.range(40).withColumns({"group": F.col("id") % 2, "s": F.col("id") % 5})
     rows = ranking.ordered_results(df, ["group"], "s", ["id"], ascending=False).collect()
     assert rows == sorted(rows, key=lambda row: (row.group, -row.s, row.id))
     assert [row.position for row in rows] == [*range(1, 21)] * 2

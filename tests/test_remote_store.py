@@ -78,11 +78,7 @@ def test_a_dry_run_reports_every_fresh_row(spark):
     folder = data_dir("sf0.01")
     sent = standard_jobs.publish_to_remote_store(spark, folder).collect()
     fresh = f"SELECT * FROM {standard_jobs.FRESH_ORIGIN_CARRIERS_SQL} WHERE rank <= 10"
-    carriers = [
-        (*json.loads(row.row_key).values(), json.loads(row.row_values)["fcount"])
-        for row in sent
-        if row.remote_table == "aviation.q2_1"
-    ]
+    carriers = [(*r.row_key, *r.row_values) for r in sent if r.remote_table == "aviation.q2_1"]
     assert len({row.remote_table for row in sent}) == 4
     assert sorted(carriers) == sorted(
         (airport, carrier, str(count))

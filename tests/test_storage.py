@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.text import write_key_value_text, write_report
 from flightlens.sources.key_value import read_key_value_text, read_report
+from flightlens.storage.folders import temporary_path
 from flightlens.storage.workspace import scratch_path, shared_folder
 from tests.support import text_lines, tuples
 
@@ -23,6 +24,13 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_path_takes_only_its_own_folder_with_it(spark, tmp_path):
+    (tmp_path / "kept.txt").write_text("kept")
+    with temporary_path(spark, str(tmp_path), "table") as path:
+        spark.range(3).write.parquet(path)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

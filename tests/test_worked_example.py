@@ -19,7 +19,8 @@ def flights(spark, ten_flights_dir):
 def test_top_airports(flights):
     ranked = [("ORD", 9, 1), ("LAX", 4, 2), ("JFK", 3, 3), ("ATL", 2, 4)]
     assert tuples(traffic.top_airports(flights)) == sorted([*ranked, ("SEA", 1, 5), ("SFO", 1, 6)])
-    assert tuples(traffic.top_airports(flights, ties="collapse")) == sorted([*ranked, ("SFO", 1, 5)])
+    collapsed = traffic.top_airports(flights, ties="collapse")
+    assert tuples(collapsed) == sorted([*ranked, ("SFO", 1, 5)])
 
 
 def test_pareto_summary(flights):
@@ -53,7 +54,10 @@ def test_destinations_by_origin(flights):
 
 @pytest.mark.parametrize(
     ("order", "expected"),
-    [("worst", [("JFK", "UA", 30), ("ORD", "UA", 15)]), ("best", [("JFK", "AA", 0), ("ORD", "AA", 0)])],
+    [
+        ("worst", [("JFK", "UA", 30), ("ORD", "UA", 15)]),
+        ("best", [("JFK", "AA", 0), ("ORD", "AA", 0)]),
+    ],
 )
 def test_route_carriers(flights, order, expected):
     ranking = delays.route_carriers_by_delay(flights, n=1, order=order)
@@ -68,12 +72,13 @@ def test_best_itineraries(flights):
         ("ORD", "ATL", "SFO", MARCH_10, "0900", MARCH_12, "2400", 0, 1),
     ]
     assert tuples(itineraries.best_two_leg_itineraries(flights)) == trips
-    assert tuples(itineraries.best_two_leg_itineraries(flights, allow_round_trip=False)) == trips[1:]
+    one_way = itineraries.best_two_leg_itineraries(flights, allow_round_trip=False)
+    assert tuples(one_way) == trips[1:]
 
 
 def test_collapsed_itineraries_keep_the_latest_pair_of_each_delay(flights):
-    trips = itineraries.best_two_leg_itineraries(flights, n=5, ties="collapse").where("dest = 'LAX'")
-    assert tuples(trips.select("rank", "leg1_time", "leg2_time", "delay")) == [
+    trips = itineraries.best_two_leg_itineraries(flights, n=5, ties="collapse")
+    assert tuples(trips.where("dest = 'LAX'").select("rank", "leg1_time", "leg2_time", "delay")) == [
         (1, "1159", "1200", -5),
         (2, "1159", "1800", 25),
     ]
