@@ -11,9 +11,12 @@ from flightlens.analytics.legs import CONNECTION, keyed_legs
 from flightlens.functions import schedule
 from flightlens.functions.predicates import fully_on_time, present
 from flightlens.operators.ranking import number_rows
+from flightlens.storage.workspace import checkpoint
 
 # 2**13 entries per sketch give a standard error of about one percent.
 _SKETCH_BITS = 13
+# The scan's tasks merge their sketches into this many, so that no task has to merge them all.
+_MAX_SKETCHES = 1024
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -71,24 +74,35 @@ def delay_quantiles(flights: DataFrame, rank_error: float = 0.0005) -> DataFrame
 def heavy_routes(flights: DataFrame, share: float = 0.001) -> DataFrame:
     """Every route with at least ``share`` of all flights, and none with under half of that.
 
-    One pass fills a frequent-items sketch per task. With ``20 / share`` counters a count is off
-    by less than a quarter of ``share``, so the cut is made at three quarters of it.
+    One pass fills frequent-items sketches, whose counts are then added up. With ``20 / share``
+    counters a sum is off by under a quarter of ``share``, so the cut is made at three quarters.
     """
-    routes = flights.where(present("origin", "dest"))
     # The sketch takes one text per row; the origin's length keeps any two routes apart.
     route = F.concat(F.length("origin").cast("string"), F.lit(":"), "origin", "dest")
-    reported, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(20 / share))
-    candidates = routes.agg(
-        F.count("*").alias("total_flights"),
-        F.call_function("approx_top_k", route, reported, counters).alias("top"),
-    ).select("total_flights", F.inline("top"))
+    counters = F.lit(math.ceil(20 / share))
+    sketches = checkpoint(
+        flights.where(present("origin", "dest"))
+        .select(route.alias("route"), (F.spark_partition_id() % _MAX_SKETCHES).alias("sketch"))
+        .groupBy("sketch")
+        .agg(
+            F.count("*").alias("flights"),
+            F.call_function("approx_top_k", F.col("route"), counters, counters).alias("counts"),
+        )
+    )
+    total = sketches.agg(F.sum("flights")).first()[0] or 0
     parts = F.split("item", ":", 2)
     origin_length, codes = parts[0].cast("int"), parts[1]
-    return candidates.where(F.col("count") >= 0.75 * share * F.col("total_flights")).select(
-        F.left(codes, origin_length).alias("origin"),
-        F.substr(codes, origin_length + 1).alias("dest"),
-        F.col("count").alias("estimated_flights"),
-        "total_flights",
+    return (
+        sketches.select(F.inline("counts"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("estimated_flights"))
+        .where(F.col("estimated_flights") >= 0.75 * share * total)
+        .select(
+            F.left(codes, origin_length).alias("origin"),
+            F.substr(codes, origin_length + 1).alias("dest"),
+            "estimated_flights",
+            F.lit(total).cast("long").alias("total_flights"),
+        )
     )
 
 
@@ -100,15 +114,16 @@ def trip_reach(flights: DataFrame) -> DataFrame:
     spokes = (
         keyed_legs(flights)
         .groupBy(*CONNECTION, "airport")
-        .agg(F.bit_or("leg").alias("leg_bits"))
+        .agg(F.bit_or("leg").alias("legs"))
     )
+    has_first, has_second = (F.col("legs").bitwiseAND(leg) > 0 for leg in (1, 2))
     onward = (
-        spokes.where(F.col("leg_bits").bitwiseAND(2) > 0)
+        spokes.where(has_second)
         .groupBy(*CONNECTION)
         .agg(_distinct_sketch("airport").alias("sketch"))
     )
     per_hub = (
-        spokes.where(F.col("leg_bits").bitwiseAND(1) > 0)
+        spokes.where(has_first)
         .join(onward.hint("merge"), list(CONNECTION))
         .groupBy(
             F.col("airport").alias("origin"),
@@ -126,13 +141,16 @@ def trip_reach(flights: DataFrame) -> DataFrame:
 def carrier_overlap(flights: DataFrame) -> DataFrame:
     """For every two carriers, the estimated Jaccard similarity of the route-months they fly.
 
-    Flights are reduced to one theta sketch per carrier; only the result rows pair them up.
+    Flights are reduced to markets, which spreads a dominant carrier over all tasks, and those to
+    one theta sketch per carrier. Only the result rows pair carriers up.
     """
     market = F.xxhash64("origin", "dest", schedule.flight_month())
     sketches = (
         flights.where(present("carrier", "origin", "dest", "flight_date"))
+        .select("carrier", market.alias("market"))
+        .distinct()
         .groupBy("carrier")
-        .agg(F.theta_sketch_agg(market, _SKETCH_BITS).alias("sketch"))
+        .agg(F.theta_sketch_agg("market", _SKETCH_BITS).alias("sketch"))
     )
     numbered = number_rows(sketches, ["carrier"], "number")
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))

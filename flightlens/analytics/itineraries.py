@@ -67,7 +67,7 @@ def _ranked_pairs(legs: DataFrame, n: int) -> DataFrame:
     )
     pairs = join_expanding(
         first_legs(placed, leg1_time="dep_time", first="place"),
-        second_legs(placed, leg2_time="dep_time", delay="leg_delay", second="place"),
+        second_legs(placed, leg2_time="dep_time", delay="merit", second="place"),
         CONNECTION,
     )
     first, second = F.col("first"), F.col("second")

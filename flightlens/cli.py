@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 _SERVING_TABLES = {job.table.name: job.table for job in SERVING_JOBS}
 _STREAMS = {
     "load_flight_files": loading.FlightLoader,
-    "top_airports": leaderboards.TopAirports,
+    "top_airports": leaderboards.AirportLeaderboard,
     "origin_carrier_rankings": leaderboards.OriginCarrierRankings,
     "weekly_carrier_leaders": leaderboards.WeeklyCarrierLeaders,
     "route_carrier_means": totals.RouteCarrierMeans,
@@ -46,7 +46,7 @@ def _run(session: _Session, args: argparse.Namespace) -> None:
     """Run standard jobs on raw flight files; the same command resumes a stopped run."""
     remote = RemoteStore(args.host, args.keyspace) if args.host else None
     ties = args.ties or ("collapse" if args.legacy else "break")
-    options = JobOptions(args.n, ties, args.on_malformed, args.legacy)
+    options = JobOptions(args.n, ties, args.on_malformed, args.header, args.legacy)
     failed = run_jobs(session(), args.jobs, args.input, Target(args.output, remote), options)
     if failed:
         raise RuntimeError(f"failed jobs: {', '.join(failed)}")
@@ -54,7 +54,7 @@ def _run(session: _Session, args: argparse.Namespace) -> None:
 
 def _load(session: _Session, args: argparse.Namespace) -> None:
     """Load raw flight files into a typed Parquet table."""
-    load_flight_lines(read_lines(session(), args.input), args.output)
+    load_flight_lines(read_lines(session(), args.input, args.header), args.output)
 
 
 def _import(session: _Session, args: argparse.Namespace) -> None:
@@ -120,11 +120,13 @@ def _parser() -> argparse.ArgumentParser:
         return sub.add_argument
 
     flight_files = {"nargs": "+", "required": True, "help": "files, folders or glob patterns"}
+    header = {"action": "store_true", "help": "skip the first line of each file"}
     served = {"help": "the output folder of the run command"}
     file_format = {"choices": ["parquet", "orc", "json", "csv"], "default": "parquet"}
 
     option = command("run", _run)
     option("--input", **flight_files)
+    option("--header", **header)
     option("--output", required=True, help="the folder for reports and serving tables")
     option("--jobs", nargs="+", choices=list(JOBS), default=list(JOBS), help="default: all")
     option("-n", type=int, help="the length of the rankings, in place of 1000 and 10")
@@ -136,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("load", _load)
     option("--input", **flight_files)
+    option("--header", **header)
     option("--output", required=True, help="a new folder, which gets flights/ and quarantine/")
 
     option = command("import", _import)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.jobs.standard import JOBS, JobOptions, Target
+from flightlens.session import overridden
 from flightlens.sources.flight_files import FLIGHT_FIELDS, read_flight_files
 from flightlens.storage.workspace import temporary_scratch, write_and_read
 
@@ -19,7 +20,9 @@ log = logging.getLogger(__name__)
 def run_label(spark: SparkSession, paths: list[str], target: Target, options: JobOptions) -> str:
     """Identify a run by its options and by the names, sizes and ages of its input files."""
     listing = spark.read.format("binaryFile").load(paths)
-    files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    # No file is opened, so a task can take any number of them.
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1p"}):
+        files = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     remote = target.remote and (target.remote.host, target.remote.keyspace)
     return hashlib.sha256(repr((files, remote, options)).encode()).hexdigest()[:16]
 
@@ -44,7 +47,7 @@ def run_jobs(
         return []
 
     fields = [name for name in FLIGHT_FIELDS if any(name in job.fields for job in pending)]
-    flights = read_flight_files(spark, paths, fields, options.legacy)
+    flights = read_flight_files(spark, paths, fields, options.header, options.legacy)
     failed = []
     with temporary_scratch(spark, "typed-flights") as typed_flights:
         if len(pending) > 1:

@@ -23,13 +23,14 @@ class JobOptions:
     """The options of a run.
 
     ``n`` overrides the length of every ranking. By default, bad lines count as ``error``.
-    ``legacy`` reads lines and labels the Pareto report as earlier reports did; together with
-    ``ties="collapse"`` it reproduces their figures.
+    ``header`` skips each file's first line. ``legacy`` reads lines and labels the Pareto report as
+    earlier reports did; together with ``ties="collapse"`` it reproduces their figures.
     """
 
     n: int | None = None
     ties: Ties = "break"
     on_malformed: OnMalformed = "bucket"
+    header: bool = False
     legacy: bool = False
 
     def __post_init__(self) -> None:

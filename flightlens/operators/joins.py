@@ -113,6 +113,7 @@ def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 
     Adaptive execution sizes partitions by input and would run such a join in a handful of tasks.
+    The caller's aggregation must bound each key's rows, for example to one per airport.
     """
     tasks = task_count(left.sparkSession)
     return left.repartition(tasks, *keys).join(

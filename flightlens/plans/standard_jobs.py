@@ -43,7 +43,7 @@ def _run(
 ) -> DataFrame:
     files = restore_text_files(spark, data_dir, "flight_lines")
     target = _new_target(spark, data_dir, [job] if isinstance(job, ServingJob) else [])
-    job.run(read_flight_files(spark, files, job.fields, options.legacy), target, options)
+    job.run(read_flight_files(spark, files, job.fields, legacy=options.legacy), target, options)
     return job.read(spark, target)
 
 

@@ -14,8 +14,8 @@ from flightlens.storage.workspace import scratch_path
 from flightlens.streaming.bursts import DelayBursts
 from flightlens.streaming.itineraries import Itineraries
 from flightlens.streaming.leaderboards import (
+    AirportLeaderboard,
     OriginCarrierRankings,
-    TopAirports,
     WeeklyCarrierLeaders,
 )
 from flightlens.streaming.loading import FlightLoader
@@ -45,7 +45,7 @@ SELECT airport, movements, rank FROM ({AIRPORT_TRAFFIC_CURVE_SQL}) WHERE rank <=
 
 def stream_top_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of the 1000 busiest airports, kept current from a stream."""
-    return replay(TopAirports(spark, scratch_path(spark, "top-airports")), data_dir)
+    return replay(AirportLeaderboard(spark, scratch_path(spark, "top-airports")), data_dir)
 
 
 STREAM_ORIGIN_CARRIER_RANKINGS_SQL = TOP_CARRIERS_BY_ORIGIN_SQL

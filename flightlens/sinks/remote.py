@@ -56,6 +56,7 @@ class CassandraConnection:
         self._concurrency = concurrency
         self._cluster = None
         self._session = None
+        self._prepared = {}
 
     def execute_many(self, statement: str, rows: Sequence[TextRow]) -> None:
         client = self._client
@@ -69,8 +70,10 @@ class CassandraConnection:
             if self._session is None:
                 self._cluster = client.cluster.Cluster(self._hosts)
                 self._session = self._cluster.connect()
+            if statement not in self._prepared:
+                self._prepared[statement] = self._session.prepare(statement)
             client.concurrent.execute_concurrent_with_args(
-                self._session, self._session.prepare(statement), rows, concurrency=self._concurrency
+                self._session, self._prepared[statement], rows, concurrency=self._concurrency
             )
         except passing_faults as error:
             self.close()
@@ -80,6 +83,7 @@ class CassandraConnection:
         if self._cluster is not None:
             self._cluster.shutdown()
         self._cluster = self._session = None
+        self._prepared.clear()
 
 
 class DryRunConnection:

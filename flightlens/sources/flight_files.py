@@ -47,9 +47,15 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("raw_line"))
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read files, folders or glob patterns of text, plain or compressed: file_name, raw_line."""
-    return _named_lines(spark.read.text(path))
+def read_lines(spark: SparkSession, path: str | list[str], header: bool = False) -> DataFrame:
+    """Read files, folders or glob patterns of text, plain or compressed: file_name, raw_line.
+
+    With ``header``, the first line of each file is skipped.
+    """
+    if not header:
+        return _named_lines(spark.read.text(path))
+    # Only the CSV reader knows where files begin. No line holds its separator, so none is split.
+    return _named_lines(spark.read.csv(path, "value string", sep="\0\n", quote="", header=True))
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -112,8 +118,9 @@ def read_flight_files(
     spark: SparkSession,
     path: str | list[str],
     columns: Sequence[str] = FLIGHT_FIELDS,
+    header: bool = False,
     legacy: bool = False,
 ) -> DataFrame:
     """Read raw flight files as typed flights; with ``legacy``, as earlier reports read them."""
     parse = parse_legacy_flights if legacy else parse_flights
-    return parse(read_lines(spark, path), columns)
+    return parse(read_lines(spark, path, header), columns)

@@ -17,7 +17,7 @@ from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.streaming.base import StreamJob
 
 
-class TopAirports(StreamJob):
+class AirportLeaderboard(StreamJob):
     """Publishes the ``n`` busiest airports anew after every batch."""
 
     columns = ("origin", "dest")

@@ -21,11 +21,12 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     as it does when it is run on a schedule.
     """
     spark = job.spark
-    table = read_table(spark, data_dir, job.source)
-    arrival = F.col(_ARRIVAL[job.source]).cast("double")
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
-    rows = table.select(*job.columns, F.least(bucket, F.lit(deliveries)).alias("delivery"))
+    table = read_table(spark, data_dir, job.source).withColumn(
+        "arrival", F.col(_ARRIVAL[job.source]).cast("double")
+    )
+    cuts = table.approxQuantile("arrival", [n / deliveries for n in range(1, deliveries)], 0.01)
+    delivery = sum(((F.col("arrival") > cut).cast("int") for cut in cuts), F.lit(1))
+    rows = table.select(*job.columns, delivery.alias("delivery"))
 
     with temporary_scratch(spark, "replay") as folder:
         inbox = f"{folder}/inbox"

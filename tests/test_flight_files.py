@@ -68,6 +68,13 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     assert tuples(names) == [("a.csv.gz",), ("b.csv",), ("b.csv",)]
 
 
+def test_headers_can_be_skipped(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join(["Date,,Carrier", *PARSED]))
+    lines = read_lines(spark, str(tmp_path), header=True)
+    assert tuples(lines) == sorted((name, line) for name in ("a.csv", "b.csv") for line in PARSED)
+
+
 def test_loading_accounts_for_every_line(spark, tmp_path):
     useless = ["  garbage ", ",,,,", ",,,,"]
     lines = as_lines(spark, [CLEAN_LINE, CLEAN_LINE, ",,AA", "", *useless])

@@ -10,8 +10,8 @@ from flightlens.sources.tables import SCHEMAS
 from flightlens.streaming.bursts import DelayBursts
 from flightlens.streaming.itineraries import Itineraries
 from flightlens.streaming.leaderboards import (
+    AirportLeaderboard,
     OriginCarrierRankings,
-    TopAirports,
     WeeklyCarrierLeaders,
 )
 from flightlens.streaming.loading import FlightLoader
@@ -44,7 +44,7 @@ def path(tmp_path):
 
 
 def test_airports_that_fall_out_are_gone(spark, path):
-    job = TopAirports(spark, path, n=1)
+    job = AirportLeaderboard(spark, path, n=1)
     assert tuples(deliver(job, [{"dest": None}])) == [("JFK", 1, 1)]
     assert tuples(deliver(job, [{"origin": "LAX", "dest": "LAX"}])) == [("LAX", 2, 1)]
 

@@ -78,7 +78,8 @@ def test_best_itineraries(flights):
 
 def test_collapsed_itineraries_keep_the_latest_pair_of_each_delay(flights):
     trips = itineraries.best_two_leg_itineraries(flights, n=5, ties="collapse")
-    assert tuples(trips.where("dest = 'LAX'").select("rank", "leg1_time", "leg2_time", "delay")) == [
+    to_lax = trips.where("dest = 'LAX'")
+    assert tuples(to_lax.select("rank", "leg1_time", "leg2_time", "delay")) == [
         (1, "1159", "1200", -5),
         (2, "1159", "1800", 25),
     ]
