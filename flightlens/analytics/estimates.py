@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics.legs import CONNECTION, keyed_legs
 from flightlens.functions import schedule
+from flightlens.functions.keys import hash_first
 from flightlens.functions.predicates import fully_on_time, present
 from flightlens.operators.ranking import number_rows
 from flightlens.storage.workspace import checkpoint
@@ -26,14 +27,11 @@ def _distinct_sketch(column: str) -> Column:
 
 def monthly_aircraft_sketches(flights: DataFrame) -> DataFrame:
     """Per origin and ``period`` (``yyyy-MM``), its flights and a ``sketch`` of their aircraft."""
-    # A plain hash aggregate first leaves the slower sketch aggregate one row per aircraft.
-    visits = (
+    months = (
         flights.where(present("origin", "flight_date", "tail_number"))
-        .groupBy("origin", schedule.flight_month(), "tail_number")
-        .agg(F.count("*").alias("flights"))
-    )
-    months = visits.groupBy("origin", "flight_month").agg(
-        F.sum("flights").alias("flights"), _distinct_sketch("tail_number").alias("sketch")
+        .select("origin", schedule.flight_month(), "tail_number")
+        .groupBy(*hash_first("origin", "flight_month"))
+        .agg(F.count("*").alias("flights"), _distinct_sketch("tail_number").alias("sketch"))
     )
     period = F.date_format("flight_month", "yyyy-MM").alias("period")
     return months.select("origin", period, "flights", "sketch")

@@ -20,6 +20,7 @@ from flightlens.analytics.legs import (
     per_leg,
     second_legs,
 )
+from flightlens.functions.keys import hash_first
 from flightlens.operators.joins import join_expanding
 from flightlens.operators.ranking import Ties, first_n_per_group, is_collapsed
 
@@ -142,7 +143,7 @@ def lowest_total_delay_itineraries(flights: DataFrame) -> DataFrame:
 
 def single_carrier_trips(flights: DataFrame) -> DataFrame:
     """The best pair flown by one carrier, and its ``extra_delay`` over the best pair of any."""
-    route_day = Window.partitionBy(*LEG_GROUP).orderBy("delay", "carrier")
+    route_day = Window.partitionBy(*hash_first(*LEG_GROUP)).orderBy("delay", "carrier")
     whole, ahead = _whole(route_day), route_day.rowsBetween(Window.unboundedPreceding, -1)
     # Each list holds a carrier at most once.
     offers = best_legs(keyed_legs(flights), by=["carrier"]).withColumns(

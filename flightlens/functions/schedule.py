@@ -31,15 +31,14 @@ def departure_hour() -> Column:
     return F.substring("dep_time", 1, 2).try_cast("int")
 
 
-def day_start_minute(date: Column | str) -> Column:
-    """The instant at which a date begins."""
-    return F.unix_date(date).cast("long") * MINUTES_PER_DAY
+def departure_minute_of_day() -> Column:
+    """A valid ``dep_time`` as minutes since midnight, from 0 to 1440."""
+    return departure_hour() * 60 + F.substring("dep_time", 3, 2).try_cast("long")
 
 
 def departure_minute() -> Column:
     """The instant of a flight's scheduled departure; see :func:`is_scheduled`."""
-    minute_of_hour = F.substring("dep_time", 3, 2).try_cast("int")
-    return day_start_minute("flight_date") + departure_hour() * 60 + minute_of_hour
+    return F.unix_date("flight_date").cast("long") * MINUTES_PER_DAY + departure_minute_of_day()
 
 
 def minute_to_timestamp(minute: Column) -> Column:

@@ -55,10 +55,17 @@ def _daily_counts(flights: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_score(observed: Column, expected: Column) -> Column:
-    """The signed root of the Poisson deviance."""
+def _deviance(observed: Column, expected: Column) -> Column:
     surprise = F.when(observed > 0, observed * F.ln(observed / expected)).otherwise(0.0)
-    return F.signum(observed - expected) * F.sqrt(2 * F.abs(surprise - observed + expected))
+    return 2 * F.abs(surprise - observed + expected)
+
+
+def _raw_score(observed: Column, expected: Column) -> Column:
+    """The signed root of the deviance: Poisson for departures, binomial for shares of them."""
+    exposure = F.col("exposure")
+    unaffected = _deviance(exposure - observed, F.greatest(exposure - expected, 0.01 * exposure))
+    remainder = F.when(F.col("measure") == "departures", 0.0).otherwise(unaffected)
+    return F.signum(observed - expected) * F.sqrt(_deviance(observed, expected) + remainder)
 
 
 def _network_normal(counts: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def unusual_airport_days(
     capped_square = F.least(raw * raw, F.lit(_OUTLIER_SCORE**2))
     variance = F.greatest(F.avg(capped_square).over(Window.partitionBy(*_SERIES)), F.lit(1.0))
     return (
-        normal.withColumn("raw_score", _poisson_score(observed, expected))
+        normal.withColumn("raw_score", _raw_score(observed, expected))
         .withColumn("score", raw / F.sqrt(variance))
         .where((F.abs("score") >= threshold) & (F.abs(observed - expected) >= min_difference))
         .select("airport", "flight_date", "measure", "observed", "expected", "score")

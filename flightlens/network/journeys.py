@@ -9,72 +9,83 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics.legs import LAYOVER_DAYS
 from flightlens.functions import schedule
-from flightlens.functions.numbers import floor_div
+from flightlens.functions.keys import hash_first
 from flightlens.functions.predicates import links_two_airports, present
 from flightlens.functions.schedule import MINUTES_PER_DAY
 from flightlens.network.routes import busiest_origin
 from flightlens.operators.iteration import until_settled
 from flightlens.operators.joins import Measured
-from flightlens.storage.workspace import checkpoint
+from flightlens.storage.workspace import checkpoint, spool
 
 
-def earliest_arrivals(flights: DataFrame, days: int = 3, change_minutes: int = 45) -> DataFrame:
-    """From the busiest airport at 00:00 of each date, the fewest minutes to every other airport.
+def _timetable(flights: DataFrame) -> DataFrame:
+    """Per route and departure: its ``flights``, and when it ``leaves`` and first ``lands``.
 
-    Journeys may change planes any number of times but must land within ``days``. All start dates
-    are searched together, and each pass extends only the journeys that the last one improved.
+    Both are minutes since the start of ``flight_date``.
     """
-    timetable = checkpoint(
+    leaves = schedule.departure_minute_of_day()
+    departures = (
         flights.where(links_two_airports() & schedule.is_scheduled() & (F.col("block_minutes") > 0))
-        .groupBy("origin", "dest", "flight_date", schedule.departure_minute().alias("leaves"))
-        .agg(F.min("block_minutes").alias("block_minutes"), F.count("*").alias("flights"))
+        .groupBy("origin", "dest", "flight_date", leaves.alias("leaves"))
+        .agg(F.min(leaves + F.col("block_minutes")).alias("lands"), F.count("*").alias("flights"))
     )
-    busiest = busiest_origin(timetable).first()
-    source = busiest.airport if busiest else None
+    return spool(departures, "timetable")
+
 
-    # Each flight as seen from the start dates that can use it, in minutes since their midnight.
-    day = floor_div(F.col("leaves"), MINUTES_PER_DAY)
-    leaves = F.col("leaves") - F.col("start_day") * MINUTES_PER_DAY
-    usable = (
-        timetable.withColumn("start_day", F.explode(F.array(*[day - ago for ago in range(days)])))
+def _onward(timetable: DataFrame, arrivals: Measured, days: int, change_minutes: int) -> DataFrame:
+    """The arrivals that one more flight can add to the given ones."""
+    if arrivals.is_small:
+        # Late passes start from a handful of airports, and drop all other flights on sight.
+        origins = arrivals.df.select(F.col("airport").alias("origin")).distinct()
+        timetable = timetable.join(F.broadcast(origins), "origin", "left_semi")
+    elapsed = F.col("day") * MINUTES_PER_DAY
+    return (
+        timetable.withColumn("day", F.explode(F.lit(list(range(days)))))
         .select(
-            "start_day",
+            F.date_sub("flight_date", "day").alias("start_date"),
             F.col("origin").alias("airport"),
             "dest",
-            leaves.alias("leaves"),
-            (leaves + F.col("block_minutes")).alias("lands"),
+            (elapsed + F.col("leaves")).alias("leaves"),
+            (elapsed + F.col("lands")).alias("lands"),
         )
         .where(F.col("lands") <= days * MINUTES_PER_DAY)
+        .join(arrivals.join_side, ["start_date", "airport"])
+        .where(F.col("leaves") >= F.col("arrival_minutes") + change_minutes)
+        .select("start_date", "dest", "lands", "changed")
     )
-    arrival = F.col("arrival_minutes")
-    arrival_before = F.min(F.when(~F.col("changed"), arrival))
+
+
+def earliest_arrivals(flights: DataFrame, days: int = 3, change_minutes: int = 45) -> DataFrame:
+    """From the busiest airport at 00:00 of each date, the fewest minutes to every other airport.
+
+    Journeys may change planes any number of times but must land within ``days``. All start dates
+    are searched together, and each pass extends only the journeys that the last one improved.
+    """
+    timetable = _timetable(flights)
+    busiest = busiest_origin(timetable).first()
+    source = busiest.airport if busiest else None
+    earliest = F.min("arrival_minutes")
+    earliest_before = F.min(F.when(~F.col("changed"), F.col("arrival_minutes")))
 
     def extend(arrivals: DataFrame, changed: Measured) -> DataFrame:
-        onward = (
-            usable.join(changed.join_side, ["start_day", "airport"])
-            .where(F.col("leaves") >= arrival + change_minutes)
-            .select("start_day", "dest", "lands", "changed")
-        )
         return (
             arrivals.withColumn("changed", F.lit(False))
-            .union(onward)
-            .groupBy("start_day", "airport")
+            .union(_onward(timetable, changed, days, change_minutes))
+            .groupBy("start_date", "airport")
             .agg(
-                F.min(arrival).alias("arrival_minutes"),
-                (~F.min(arrival).eqNullSafe(arrival_before)).alias("changed"),
+                earliest.alias("arrival_minutes"),
+                (~earliest.eqNullSafe(earliest_before)).alias("changed"),
             )
         )
 
     # Landing one change before midnight makes the traveller ready at midnight.
     starts = timetable.where(F.col("origin") == source).select(
-        F.unix_date("flight_date").cast("long").alias("start_day"),
+        F.col("flight_date").alias("start_date"),
         F.col("origin").alias("airport"),
         F.lit(-change_minutes).cast("long").alias("arrival_minutes"),
         F.lit(True).alias("changed"),
     )
-    start_date = F.date_from_unix_date(F.col("start_day").cast("int")).alias("start_date")
-    reached = until_settled(starts.distinct(), extend).where(F.col("airport") != source)
-    return reached.select(start_date, "airport", arrival)
+    return until_settled(checkpoint(starts.distinct()), extend).where(F.col("airport") != source)
 
 
 def multi_city_tours(
@@ -96,12 +107,11 @@ def multi_city_tours(
 
     def best_tours(candidates: DataFrame) -> DataFrame:
         best = F.min(F.struct((F.col("delay") + F.col("onward_delay")).alias("delay"), "onward"))
-        return checkpoint(
-            candidates.groupBy("origin", "start_date").agg(
-                best["delay"].alias("total_delay"),
-                F.array_prepend(best["onward"], F.col("origin")).alias("stops"),
-            )
+        tours = candidates.groupBy(*hash_first("origin", "start_date")).agg(
+            best["delay"].alias("total_delay"),
+            F.array_prepend(best["onward"], F.col("origin")).alias("stops"),
         )
+        return checkpoint(tours.select("origin", "start_date", "total_delay", "stops"))
 
     tours = best_tours(hops.withColumns({"onward_delay": F.lit(0.0), "onward": F.array("dest")}))
     by_length = []
