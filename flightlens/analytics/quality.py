@@ -9,7 +9,7 @@ from flightlens.analytics.delays import ROUTE_DELAY_FIELDS, route_carriers_by_de
 from flightlens.analytics.legs import LEG_FIELDS
 from flightlens.functions.predicates import present
 from flightlens.sinks.serving import ROUTE_CARRIERS, route_carrier_rows
-from flightlens.sources.flight_files import parse_flights
+from flightlens.sources.flight_files import is_record, type_lines
 
 # The fields without which a line is of no use to each kind of job.
 NEEDED_FIELDS = {
@@ -24,13 +24,14 @@ NEEDED_FIELDS = {
 
 def malformed_line_audit(lines: DataFrame) -> DataFrame:
     """Per input file and kind of job, how many of the ``records`` are ``malformed`` for it."""
+    malformed = [
+        F.count_if(F.col("is_record") & ~present(*needed)).alias(job)
+        for job, needed in NEEDED_FIELDS.items()
+    ]
     per_file = (
-        parse_flights(lines, keep=["file_name"])
+        type_lines(lines.withColumn("is_record", is_record()), keep=["file_name", "is_record"])
         .groupBy("file_name")
-        .agg(
-            F.count("*").alias("records"),
-            *[F.count_if(~present(*needed)).alias(job) for job, needed in NEEDED_FIELDS.items()],
-        )
+        .agg(F.count_if("is_record").alias("records"), *malformed)
     )
     audit = per_file.unpivot(["file_name", "records"], list(NEEDED_FIELDS), "job", "malformed")
     return audit.select("file_name", "job", "records", "malformed")

@@ -21,12 +21,13 @@ from flightlens.storage.workspace import checkpoint, spool
 def _timetable(flights: DataFrame) -> DataFrame:
     """Per route and departure: its ``flights``, and when it ``leaves`` and first ``lands``.
 
-    Both are minutes since the start of ``flight_date``.
+    Both are minutes since the start of ``leaves_on``, which for 2400 is the day after flight_date.
     """
-    leaves = schedule.departure_minute_of_day()
+    leaves_on = schedule.minute_to_date(schedule.departure_minute()).alias("leaves_on")
+    leaves = schedule.departure_minute_of_day() % MINUTES_PER_DAY
     departures = (
         flights.where(links_two_airports() & schedule.is_scheduled() & (F.col("block_minutes") > 0))
-        .groupBy("origin", "dest", "flight_date", leaves.alias("leaves"))
+        .groupBy("origin", "dest", "flight_date", leaves_on, leaves.alias("leaves"))
         .agg(F.min(leaves + F.col("block_minutes")).alias("lands"), F.count("*").alias("flights"))
     )
     return spool(departures, "timetable")
@@ -42,7 +43,7 @@ def _onward(timetable: DataFrame, arrivals: Measured, days: int, change_minutes:
     return (
         timetable.withColumn("day", F.explode(F.lit(list(range(days)))))
         .select(
-            F.date_sub("flight_date", "day").alias("start_date"),
+            F.date_sub("leaves_on", "day").alias("start_date"),
             F.col("origin").alias("airport"),
             "dest",
             (elapsed + F.col("leaves")).alias("leaves"),

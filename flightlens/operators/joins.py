@@ -8,12 +8,14 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from flightlens.session import max_broadcast_bytes, max_group_rows, task_count
 from flightlens.storage.workspace import checkpoint
 
+# A row takes one word, plus one per column, plus the padded content of its other values.
 _WORD_BYTES = 8
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 @dataclass(frozen=True)
@@ -35,18 +37,15 @@ class Measured:
         return F.broadcast(self.df) if self.is_small else self.df.hint("merge")
 
 
-def _size_bytes(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, (StringType, BinaryType)):
-        return F.zeroifnull(F.octet_length(value)) + 2 * _WORD_BYTES
-    if isinstance(data_type, (ArrayType, StructType)):
-        return 4 * _size_bytes(value.cast("string"), StringType())
-    return _WORD_BYTES
-
-
 def measure(df: DataFrame) -> Measured:
     """Count the rows and in-memory bytes of a table that is cheap to read again."""
-    row_bytes = sum((_size_bytes(df[f.name], f.dataType) for f in df.schema), _WORD_BYTES)
-    rows, size_bytes = df.agg(F.count("*"), F.sum(F.lit(row_bytes))).first()
+    lengths = [
+        F.zeroifnull(F.octet_length(df[column.name].cast("string"))) + _WORD_BYTES
+        for column in df.schema
+        if not isinstance(column.dataType, _FIXED_WIDTH)
+    ]
+    row_bytes = sum(lengths, F.lit(_WORD_BYTES * (len(df.columns) + 1)))
+    rows, size_bytes = df.agg(F.count("*"), F.sum(row_bytes)).first()
     return Measured(df, rows, size_bytes or 0)
 
 
@@ -58,8 +57,8 @@ def pin(df: DataFrame) -> Measured:
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the ``_salts`` to spread each over.
 
-    Only the largest few per partition are listed, which bounds the list for broadcasting. Any
-    other key has less than a tenth of an average partition's rows and needs no salt.
+    Only the largest keys are listed, ten per partition, which bounds the list for broadcasting.
+    Any other key has less than a tenth of an average partition's rows and needs no salt.
     """
     spark = rows.sparkSession
     limit, tasks = max_group_rows(spark), task_count(spark)

@@ -42,16 +42,17 @@ def drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MALFORMED_LINE_AUDIT_SQL = f"""
-SELECT file_name, job, count(*) AS records, count(*) - count(needed) AS malformed
+SELECT file_name, job, count(record) AS records, count(record) - count(needed) AS malformed
 FROM (
-    SELECT file_name,
+    SELECT file_name, record,
            unnest(['traffic', 'carriers', 'origin_carriers', 'origin_destinations',
                    'route_carriers', 'itineraries']) AS job,
            unnest([origin || dest, carrier || dep_delay || arr_delay,
                    carrier || origin || dep_delay, origin || dest || dep_delay,
                    carrier || origin || dest || arr_delay,
                    origin || dest || flight_date || dep_time || leg_delay]) AS needed
-    FROM {PARSED_LINES_SQL}
+    FROM (SELECT DISTINCT file_name FROM flight_lines)
+    LEFT JOIN (SELECT *, 1 AS record FROM {PARSED_LINES_SQL}) USING (file_name)
 )
 GROUP BY file_name, job
 """

@@ -37,7 +37,10 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``, with a DDL ``schema`` and one row per non-null key."""
+    """The table at ``path``, with a DDL ``schema`` and one row per non-null key.
+
+    An upsert that leaves more than ``compact_after`` subfolders to read folds them into one.
+    """
 
     spark: SparkSession
     path: str
@@ -72,7 +75,8 @@ class KeyedTable:
         changes = self._conform(rows).withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             changes = changes.union(self._conform(removed).withColumn(_REMOVED, F.lit(True)))
-        if self._commit(changes, "changes", label) > self.compact_after:
+        self._commit(changes, "changes", label)
+        if len(self._live_commits()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
@@ -88,8 +92,7 @@ class KeyedTable:
         columns = StructType.fromDDL(self.schema)
         return rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> int:
-        """Write the next subfolder and return how many commits were live before it, plus one."""
+    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"\w*", label):
             raise ValueError(f"a label may hold only letters, digits and underscores: {label!r}")
         commits = self._live_commits()
@@ -97,7 +100,6 @@ class KeyedTable:
         folder = f"{self.path}/{version:010d}-{kind}-{label}-{folders.unique_token()}"
         rows.write.parquet(folder)
         folders.touch(self.spark, f"{folder}/{_MARKER}")
-        return len(commits) + 1
 
     def _live_commits(self) -> list[_Commit]:
         """The latest snapshot, if there is one, and the changes after it, oldest first."""

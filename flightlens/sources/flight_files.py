@@ -63,12 +63,15 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _named_lines(spark.readStream.text(path))
 
 
+def is_record() -> Column:
+    """Whether ``raw_line`` is a record, which any line is unless it is blank."""
+    return ~fields.is_blank(F.col("raw_line"))
+
+
 def _split_lines(lines: DataFrame, positions: dict[str, int], keep: Sequence[str]) -> DataFrame:
-    line = F.col("raw_line")
-    record = fields.split_record(line, max(positions.values()) + 1)
+    record = fields.split_record(F.col("raw_line"), max(positions.values()) + 1)
     texts = [fields.field_text(F.col("_record"), at).alias(name) for name, at in positions.items()]
-    records = lines.where(~fields.is_blank(line)).select(*keep, record.alias("_record"))
-    return records.select(*keep, *texts)
+    return lines.select(*keep, record.alias("_record")).select(*keep, *texts)
 
 
 def _once(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
@@ -84,22 +87,28 @@ def _once(df: DataFrame, columns: Mapping[str, Column], keep: Sequence[str] = ()
 def split_fields(lines: DataFrame) -> DataFrame:
     """The untyped fields ``c0`` to ``c13`` of each non-blank line; empty ones are null."""
     positions = {f"c{position}": position for position in range(RECORD_WIDTH)}
-    texts = _split_lines(lines, positions, keep=())
+    texts = _split_lines(lines.where(is_record()), positions, keep=())
     return texts.select(*[fields.as_code(F.col(name)).alias(name) for name in positions])
 
 
-def parse_flights(
+def type_lines(
     lines: DataFrame, columns: Sequence[str] = FLIGHT_FIELDS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Type the wanted ``columns`` of each non-blank ``raw_line`` and pass ``keep`` through.
+    """Type the wanted ``columns`` of every ``raw_line`` and pass ``keep`` through.
 
-    A field that is empty, absent or unreadable becomes null without spoiling the others. Header
-    lines get no special treatment.
+    A field that is empty, absent or unreadable becomes null without spoiling the others.
     """
     texts = _split_lines(lines, {name: LAYOUT[name].position for name in columns}, keep)
     return _once(texts, {name: LAYOUT[name].convert(F.col(name)) for name in columns}, keep)
 
 
+def parse_flights(
+    lines: DataFrame, columns: Sequence[str] = FLIGHT_FIELDS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One typed flight per non-blank line; see :func:`type_lines`."""
+    return type_lines(lines.where(is_record()), columns, keep)
+
+
 def parse_legacy_flights(lines: DataFrame, columns: Sequence[str] = FLIGHT_FIELDS) -> DataFrame:
     """Read every line, blank ones too, as earlier reports did, cut at every comma.
 

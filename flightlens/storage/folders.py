@@ -27,11 +27,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def require_absent(spark: SparkSession, *paths: str) -> None:
-    """Raise ``FileExistsError`` if any output path is taken, before work is spent on it."""
-    for path in paths:
-        if exists(spark, path):
-            raise FileExistsError(f"output path already exists: {path}")
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if an output path is taken, before work is spent on it."""
+    if exists(spark, path):
+        raise FileExistsError(f"output path already exists: {path}")
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:

@@ -106,7 +106,10 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
     saved += ["", "\t3", "AAA", "AAA\t", "AAA\t1\t2", "AAA\t-1", "AAA\t 1", "AAA\t١", "error\t4"]
     return {
         "flights": _with_repeats(rng, [_flight(rng, at) for at in range(1500)]),
-        "flight_lines": [(at, f"file{at % 3}.csv", _raw_line(rng)) for at in range(1500)],
+        "flight_lines": [
+            *((at, f"file{at % 3}.csv", _raw_line(rng)) for at in range(1500)),
+            (1500, "blank.csv", " "),
+        ],
         "saved_count_lines": [(at, "counts.txt", rng.choice(saved)) for at in range(60)],
         "flight_corrections": _with_repeats(
             rng,
@@ -130,8 +133,12 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
             (f"{x}/{y}/{z}/{day}", x, day, "0100", y, None, rng.choice([None, "1300"]), z, -99.0)
             for x, y, z, day in product(codes, codes, codes, DATES[:3])
         ],
-        "airports": [("HUB", "Hubton", "R1"), ("AAA", None, None), ("BBB", "B", "R1")]
-        + [("OLD", "Oldtown", "R2")],
+        "airports": [
+            ("HUB", "Hubton", "R1"),
+            ("AAA", None, None),
+            ("BBB", "Beeton", "R1"),
+            ("OLD", "Oldtown", "R2"),
+        ],
         "carriers": [("C0", "First Air"), ("C1", None), ("ZZ", "Gone Air")],
     }
 

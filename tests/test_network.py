@@ -188,6 +188,14 @@ def test_earliest_arrivals(flights, at_both_sizes):
     assert tuples(journeys.earliest_arrivals(flights)) == sorted(expected)
 
 
+def test_a_midnight_departure_also_starts_the_next_day(spark):
+    flights = make_flights(spark, [{"dep_time": "2400"}, {"flight_date": date(2024, 3, 9)}])
+    assert tuples(journeys.earliest_arrivals(flights)) == [
+        (date(2024, 3, 8), "ORD", 1500),
+        (date(2024, 3, 9), "ORD", 60),
+    ]
+
+
 def test_multi_city_tours(flights):
     rows = linking(flights.collect(), "flight_date", "leg_delay")
     tours, best = {(r.flight_date, r.leg_delay, (r.origin, r.dest)) for r in rows}, {}
