@@ -17,7 +17,9 @@ from flightlens.storage.workspace import checkpoint
 _LATE_MINUTES = 15
 _PRIOR_EVENTS = 30.0
 _SERIES = ("airport", "measure")
-# Days are capped at this many deviations while the normal is learned, lest they distort it.
+# So that unusual days do not distort the normal, it is learned with the network's days capped at a
+# multiple of their median, and an airport's days at a number of standard deviations.
+_FLOOD_RATIO = 3
 _OUTLIER_SCORE = 3.0
 
 
@@ -70,13 +72,21 @@ def _raw_score(observed: Column, expected: Column) -> Column:
 
 def _network_normal(counts: DataFrame) -> DataFrame:
     """Add ``expected``: the exposure times the network's rate, by weekday and by month."""
+    cell = ["measure", "weekday", "month"]
+    sums = [F.sum(name).alias(name) for name in ("observed", "exposure")]
+    usual = F.median(F.nullifzero("observed")).over(Window.partitionBy("measure"))
+    totals = (
+        counts.groupBy(*cell, "flight_date")
+        .agg(*sums)
+        .withColumn("observed", F.least("observed", _FLOOD_RATIO * usual))
+        .groupBy(*cell)
+        .agg(*sums)
+    )
 
     def rate(*by: str) -> Column:
         alike = Window.partitionBy("measure", *by)
         return (F.sum("observed").over(alike) + 0.5) / F.sum("exposure").over(alike)
 
-    cell = ["measure", "weekday", "month"]
-    totals = counts.groupBy(*cell).agg(*[F.sum(c).alias(c) for c in ("observed", "exposure")])
     rates = totals.select(*cell, (rate("weekday") * rate("month") / rate()).alias("rate"))
     # There are at most 3 measures x 7 weekdays x 12 months of rates.
     rated = counts.join(F.broadcast(rates), cell)
@@ -102,6 +112,7 @@ def unusual_airport_days(
     observed, expected, raw = F.col("observed"), F.col("expected"), F.col("raw_score")
     ordinary = F.least(observed, expected + _OUTLIER_SCORE * F.sqrt(expected + 1))
     normal = _rescaled(_network_normal(_daily_counts(flights)), observed, prior=1.0)
+    normal = _rescaled(normal, ordinary, prior=1.0)
     normal = _rescaled(normal, ordinary, "weekday", prior=_PRIOR_EVENTS)
     normal = _rescaled(normal, ordinary, "month", prior=_PRIOR_EVENTS)
 

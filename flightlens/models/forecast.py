@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import shrunk_ratio
@@ -19,6 +19,16 @@ from flightlens.storage.workspace import checkpoint
 
 _HALF_LIFE_DAYS = 7
 _PRIOR_DEPARTURES = 200.0
+_FLOOD_RATIO = 3
+
+
+def _without_floods(daily: DataFrame) -> DataFrame:
+    """Scale any day with several times the usual traffic, such as a placeholder date, to usual."""
+    totals = daily.groupBy("flight_date").agg(F.sum("departures").alias("total"))
+    usual = F.lit(totals.agg(F.median("total")).first()[0])
+    ratio = F.sum("departures").over(Window.partitionBy("flight_date")) / usual
+    excess = F.when(ratio > _FLOOD_RATIO, ratio).otherwise(1)
+    return daily.withColumn("departures", F.col("departures") / excess)
 
 
 def _history_sums(start: date) -> list[Column]:
@@ -37,7 +47,7 @@ def _history_sums(start: date) -> list[Column]:
 
 
 def _network_forecast(
-    per_weekday: list[int], recent: float, first: date, start: date
+    per_weekday: list[float], recent: float, first: date, start: date
 ) -> list[float]:
     """The network's expected departures on each weekday, with days without flights counted."""
     ages = np.arange(1, (start - first).days + 1)
@@ -58,10 +68,11 @@ def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> Data
         .groupBy("origin", "flight_date")
         .agg(F.count("*").alias("departures"))
     )
-    history, sums = daily.where(F.col("flight_date") < start), _history_sums(start)
+    past = daily.where(F.col("flight_date") < start)
+    if past.isEmpty():
+        return past.withColumn("forecast", F.lit(0.0))
+    history, sums = _without_floods(past), _history_sums(start)
     network = history.agg(*sums, F.min("flight_date").alias("first")).first()
-    if network.total is None:
-        return history.withColumn("forecast", F.lit(0.0))
 
     weekday = F.weekday("flight_date")
     expected = _network_forecast(network.per_weekday, network.recent, network.first, start)
@@ -69,12 +80,13 @@ def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> Data
     trend = shrunk_ratio(F.col("recent"), share * network.recent, _PRIOR_DEPARTURES)
     usual_on_weekday = share * F.lit(network.per_weekday)[weekday]
     rhythm = shrunk_ratio(F.col("per_weekday")[weekday], usual_on_weekday, _PRIOR_DEPARTURES)
+    flown = daily.where(F.col("flight_date") >= start)
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     return (
         history.groupBy("origin")
         .agg(*sums)
         .withColumn("flight_date", F.explode(dates))
         .withColumn("forecast", F.lit(expected)[weekday] * share * trend * rhythm)
-        .join(daily.where(F.col("flight_date") >= start), ["origin", "flight_date"], "left")
+        .join(flown.hint("merge"), ["origin", "flight_date"], "left")
         .select("origin", "flight_date", F.zeroifnull("departures").alias("departures"), "forecast")
     )

@@ -135,6 +135,25 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_the_future(spark):
     assert days == [("JFK", start, 0, pytest.approx(3)), ("JFK", start + timedelta(1), 50, 0)]
 
 
+@pytest.fixture(scope="module")
+def flooded(spark):
+    """200 flights on each of 140 days, and half as many again on 10 January."""
+    day = F.when(F.col("id") < 28_000, F.col("id") % 140).otherwise(9).cast("int")
+    flights = spark.range(42_000).withColumn("flight_date", F.date_add(F.lit("2024-01-01"), day))
+    delays = dict.fromkeys(("dep_delay", "leg_delay", "arr_delay"), F.lit(0.0))
+    return flights.withColumns({"origin": F.lit("JFK"), **delays})
+
+
+def test_one_flooded_day_does_not_bend_the_forecast(flooded):
+    days = forecast.forecast_departures(flooded, date(2024, 5, 1), days=7).collect()
+    assert [row.forecast for row in days] == pytest.approx([200] * 7)
+
+
+def test_one_flooded_day_does_not_make_the_others_unusual(flooded):
+    flagged = anomalies.unusual_airport_days(flooded).select("flight_date", "measure")
+    assert tuples(flagged) == [(date(2024, 1, 10), "departures")]
+
+
 def test_clusters_are_tight_and_stable(spark):
     airports = plans.cluster_airports(spark, data_dir("sf0.1")).toPandas()
     points = airports[["ontime_share", "morning_share"]]
