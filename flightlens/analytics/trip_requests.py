@@ -47,6 +47,8 @@ def _answers(requests: DataFrame, flights: DataFrame, layovers: Sequence[int]) -
         second["dep_time"].alias("leg2_time"),
         second["delay"].alias("delay"),
     )
+    # The first leg's row alone keeps an unanswered request in the result.
+    found = found.where((F.col("leg") == 1) | F.col("flights").isNotNull())
     return found.groupBy("request_id").agg(
         F.zeroifnull(choices).alias("choices"), F.when(choices > 0, best).alias("best")
     )

@@ -11,10 +11,20 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from flightlens.sources.tables import SCHEMAS
 
+# Every example is a Spark job, so a property gets a few, and always the same.
+few_examples = settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
+
 _FLIGHT_DEFAULTS = {
     "flight_date": date(2024, 3, 8),
     "tail_number": "T1",

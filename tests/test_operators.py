@@ -3,22 +3,15 @@
 from itertools import product
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlens.operators import distributions, joins, ranges, ranking
 from flightlens.operators.sequences import in_sequence
 from flightlens.operators.upsert import upsert_by_key
-from tests.support import tuples
-
-few_examples = settings(
-    max_examples=6,
-    deadline=None,
-    derandomize=True,
-    database=None,
-    suppress_health_check=list(HealthCheck),
-)
+from tests.support import few_examples, tuples
+
 keys = st.sampled_from(["hot", "hot", "hot", "cold"])
 weights = st.integers(1, 3)
 

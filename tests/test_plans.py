@@ -4,6 +4,7 @@ import pytest
 
 from flightlens.plans.catalog import all_plans
 from flightlens.session import overridden
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_matches_sql, data_dir
 
 PLANS = {name: plan for name, plan in all_plans().items() if plan.sql}
@@ -19,3 +20,9 @@ def test_matches_sql_on_stored_tables(spark, name):
 def test_matches_sql_on_odd_rows_with_hot_keys_split(spark, odd_dir, as_if_huge, name):
     with overridden(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
         assert_matches_sql(PLANS[name].run(spark, odd_dir), PLANS[name].sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in all_plans() if name not in PLANS])
+def test_queries_without_sql_accept_empty_tables(spark, tmp_path, name):
+    write_odd_tables(tmp_path, empty=True)
+    assert all_plans()[name].run(spark, str(tmp_path)).collect() == []
