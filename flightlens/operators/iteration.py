@@ -67,7 +67,7 @@ def propagate(nodes: DataFrame, links: DataFrame, tolerance: float) -> DataFrame
         mix, left = _best_mix(gram)
         # GMRES can stall. Plain iteration, which takes every step once, always converges.
         accelerate = accelerate and left < 0.5
-        weights = [*mix.tolist(), 0.0] if accelerate else [1.0] * _STEPS_PER_PASS + [0.0]
+        weights = mix.tolist() if accelerate else [1.0] * _STEPS_PER_PASS
         added = sum(weight * F.col(name) for weight, name in zip(weights, names))
         passed_on = sum(weight * F.col(name) for weight, name in zip(weights, names[1:]))
         state = state.select(

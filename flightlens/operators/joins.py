@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from flightlens.functions.keys import hash_first
 from flightlens.session import max_broadcast_bytes, max_group_rows, task_count
 from flightlens.storage.workspace import checkpoint
 
@@ -96,16 +97,22 @@ def join_lookup(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``other``. Both are stored, with few rows per key.
+def drop_superseded(
+    rows: DataFrame, writes: DataFrame, keys: Sequence[str], version: str
+) -> DataFrame:
+    """The ``rows`` whose key has no higher ``version`` among the ``writes``.
 
-    Neither is shuffled if either one's keys are measured to be small.
+    Both are stored tables with few rows per key. Neither is shuffled if the keys of either one are
+    measured to be small.
     """
-    unwanted = measure(other.select(*keys))
-    if unwanted.is_small or not (own := measure(rows.select(*keys))).is_small:
-        return rows.join(unwanted.join_side, list(keys), "left_anti")
-    shared = unwanted.df.join(own.join_side, list(keys), "left_semi")
-    return rows.join(F.broadcast(shared), list(keys), "left_anti")
+    later = measure(writes.select(*keys, version))
+    other = later.join_side
+    if not later.is_small and (own := measure(rows.select(*keys))).is_small:
+        other = F.broadcast(later.df.join(own.join_side, list(keys), "left_semi"))
+    left, right = ([F.col(f"{side}.{key}") for key in keys] for side in ("row", "write"))
+    same_key = [a == b for a, b in zip(hash_first(*left), hash_first(*right))]
+    is_later = F.col(f"write.{version}") > F.col(f"row.{version}")
+    return rows.alias("row").join(other.alias("write"), [*same_key, is_later], "left_anti")
 
 
 def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flightlens.functions.keys import hash_first
 from flightlens.functions.numbers import floor_div
 
-_REACHES_PER_BLOCK = 100
+_REACHES_PER_BLOCK = 20
 _FAN_OUT = 6
 
 
@@ -45,17 +45,16 @@ def over_axis(
     """Add window ``columns`` that need to see only ``reach`` positions behind and ahead of a row.
 
     Each key's axis is cut into blocks that different tasks can take. Rows near an edge are also
-    lent to the neighbouring block, which adds about one percent to the shuffle.
+    lent to the neighbouring block, which adds about five percent to the shuffle.
     """
     behind, ahead = (max(0, distance) for distance in reach)
     width = _REACHES_PER_BLOCK * (behind + ahead + 1)
     at = F.col(position)
     readers = F.sequence(floor_div(at - ahead, width), floor_div(at + behind, width))
     blocks = df.withColumn("_block", F.explode(readers))
-    hashed = blocks.withColumn("_hash", F.xxhash64("_block", *keys))
-    axis = Window.partitionBy("_hash", "_block", *keys).orderBy(position)
-    own_rows = hashed.withColumns(columns(axis)).where(F.col("_block") == floor_div(at, width))
-    return own_rows.drop("_hash", "_block")
+    axis = Window.partitionBy(*hash_first("_block", *keys)).orderBy(position)
+    own_rows = blocks.withColumns(columns(axis)).where(F.col("_block") == floor_div(at, width))
+    return own_rows.drop("_block")
 
 
 def sliding_sums(

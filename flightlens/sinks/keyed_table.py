@@ -15,16 +15,15 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightlens.functions.keys import hash_first
-from flightlens.operators.joins import without_keys
+from flightlens.operators.joins import drop_superseded
 from flightlens.storage import folders
 
 _MARKER = "_COMMITTED"
-_REMOVED = "_removed"
+_CHANGE, _VERSION = "_change", "_version"
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-(\w*)-\w+")
 
 
@@ -51,30 +50,37 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows as of the latest commit; later writes do not alter the DataFrame."""
         commits = self._live_commits()
-        snapshots = [commit.path for commit in commits if commit.kind == "snapshot"]
-        snapshot = self.spark.read.schema(self.schema).parquet(*snapshots)
-        if len(snapshots) == len(commits):
-            return snapshot
-        changes = self._changes(commits[len(snapshots) :])
-        latest = changes if len(commits) - len(snapshots) == 1 else self._last_per_key(changes)
-        written = latest.where(~F.col(_REMOVED)).select(*snapshot.columns)
-        if not snapshots:
-            return written
-        return written.unionByName(without_keys(snapshot, changes, self.keys))
+        if not commits:
+            return self.spark.read.schema(self.schema).parquet()
+        parts = [self._read_commit(commit) for commit in commits]
+        rows = parts[-1]
+        if len(parts) > 1:
+            older = reduce(DataFrame.union, parts[:-1])
+            rewrites = reduce(DataFrame.union, parts[1:]).where(F.col(_CHANGE) != "insert")
+            rows = rows.unionByName(drop_superseded(older, rewrites, self.keys, _VERSION))
+        return rows.where(F.col(_CHANGE) != "delete").drop(_CHANGE, _VERSION)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._conform(rows), "snapshot", label)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, label: str = "") -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        is_new: Column | bool = False,
+        label: str = "",
+    ) -> None:
         """Insert or replace ``rows`` and delete the ``removed`` rows, all in one commit.
 
         Between them the two may name a key only once. Keys that they do not name stay as they
-        are. A ``label`` names the write, so that a restarted job can see that it was made.
+        are. ``is_new`` marks rows whose key is certainly not in the table yet, which spares readers
+        looking for it. A ``label`` names the write, so that a restarted job can see it was made.
         """
-        changes = self._conform(rows).withColumn(_REMOVED, F.lit(False))
+        change = F.when(F.lit(is_new), "insert").otherwise("upsert")
+        changes = self._conform(rows, change.alias(_CHANGE))
         if removed is not None:
-            changes = changes.union(self._conform(removed).withColumn(_REMOVED, F.lit(True)))
+            changes = changes.union(self._conform(removed, F.lit("delete")))
         self._commit(changes, "changes", label)
         if len(self._live_commits()) > self.compact_after:
             self.compact()
@@ -88,9 +94,9 @@ class KeyedTable:
         commits = self._live_commits()
         return commits[-1].label if commits else None
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self.schema)
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
+    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields], *extra)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"\w*", label):
@@ -112,12 +118,7 @@ class KeyedTable:
                     break
         return commits[::-1]
 
-    def _changes(self, commits: list[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_REMOVED} boolean")
-        changes = [reader.parquet(c.path).withColumn("_version", F.lit(c.version)) for c in commits]
-        return reduce(DataFrame.union, changes)
-
-    def _last_per_key(self, changes: DataFrame) -> DataFrame:
-        """No key can be hot in this window, as it has at most one row per commit."""
-        last = F.max("_version").over(Window.partitionBy(*hash_first(*self.keys)))
-        return changes.withColumn("_last", last).where(F.col("_version") == F.col("_last"))
+    def _read_commit(self, commit: _Commit) -> DataFrame:
+        """A subfolder's rows with their kind of change, which a snapshot does not store."""
+        rows = self.spark.read.schema(f"{self.schema}, {_CHANGE} string").parquet(commit.path)
+        return rows.fillna("insert", [_CHANGE]).withColumn(_VERSION, F.lit(commit.version))

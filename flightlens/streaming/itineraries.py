@@ -31,8 +31,8 @@ _TRIPS = (
 
 def _trips(first: DataFrame, second: DataFrame) -> DataFrame:
     return join_expanding(
-        first_legs(first, leg1_time="dep_time"),
-        second_legs(second, leg2_time="dep_time", delay="delay"),
+        first_legs(first, leg1_time="dep_time", leg1_is_new="is_new"),
+        second_legs(second, leg2_time="dep_time", delay="delay", leg2_is_new="is_new"),
         CONNECTION,
     )
 
@@ -60,16 +60,22 @@ class Itineraries(StreamJob):
         if first_date is None:
             return
         known = self.legs.read().where(F.col("leg1_date").between(first_date, last_date))
+        # On a tie the known leg wins, so "improved" holds only for new and strictly better legs.
+        best = F.min(F.struct("delay", "dep_time", F.col("in_batch").alias("improved")))
         legs = checkpoint(
-            known.withColumn("improved", F.lit(False))
-            .unionByName(reported.withColumn("improved", F.lit(True)))
+            known.withColumn("in_batch", F.lit(False))
+            .unionByName(reported.withColumn("in_batch", F.lit(True)))
             .groupBy(*hash_first(*LEG_GROUP))
-            .agg(F.min(F.struct("delay", "dep_time", "improved")).alias("best"))
-            .select(*LEG_GROUP, "best.*")
+            .agg(best.alias("best"), F.bool_and("in_batch").alias("is_new"))
+            .select(*LEG_GROUP, "best.*", "is_new")
         )
         improved, unchanged = legs.where("improved"), legs.where(~F.col("improved"))
-        # Trips go first: until the legs are saved too, a repeated batch finds the same trips.
-        self.trips.upsert(_trips(improved, legs).union(_trips(unchanged, improved)))
+        # Trips go first: until the legs are saved too, a repeated batch finds the same ones.
+        label = f"batch{batch_id}"
+        if self.trips.last_label() != label:
+            trips = _trips(improved, legs).union(_trips(unchanged, improved))
+            is_new = F.col("leg1_is_new") | F.col("leg2_is_new")
+            self.trips.upsert(trips, is_new=is_new, label=label)
         self.legs.upsert(improved)
 
     def result(self) -> DataFrame:

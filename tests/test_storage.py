@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.session import MAX_BROADCAST_BYTES, overridden
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.text import write_key_value_text, write_report
 from flightlens.sources.key_value import read_key_value_text, read_report
@@ -69,7 +70,7 @@ def table(spark, tmp_path):
     return table
 
 
-def test_the_last_write_of_a_key_wins(spark, table):
+def test_the_last_write_of_a_key_wins(spark, table, at_both_sizes):
     table.upsert(spark.createDataFrame([("b", 9), ("c", 7)], SCHEMA))
     table.upsert(spark.createDataFrame([("b", None)], SCHEMA))
     assert tuples(table.read()) == [("a", 1), ("b", None), ("c", 7), ("n", None)]
@@ -83,6 +84,19 @@ def test_removed_keys_are_gone_until_written_again(spark, table):
     assert tuples(table.read()) == [("a", 5), ("b", 2), ("n", None)]
 
 
+def test_rows_marked_as_new_can_be_replaced_later(spark, table):
+    table.upsert(spark.createDataFrame([("a", 5), ("c", 5)], SCHEMA), is_new=F.col("key") == "c")
+    table.upsert(spark.createDataFrame([("c", 6)], SCHEMA))
+    assert tuples(table.read()) == [("a", 5), ("b", 2), ("c", 6), ("n", None)]
+
+
+def test_large_changes_over_a_small_snapshot(spark, table):
+    rows = [("a", 0), *((f"k{number:03d}", number) for number in range(1000))]
+    table.upsert(spark.createDataFrame(rows, SCHEMA))
+    with overridden(spark, {MAX_BROADCAST_BYTES: "1000"}):
+        assert tuples(table.read()) == sorted([*rows, ("b", 2), ("n", None)])
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     with pytest.raises(Exception, match="stopped"):
@@ -93,7 +107,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
 
 def test_files_without_a_commit_marker_are_ignored(spark, table):
     orphan = f"{table.path}/0000000001-changes--orphan"
-    spark.createDataFrame([("a", 99, False)], f"{SCHEMA}, _removed boolean").write.parquet(orphan)
+    spark.createDataFrame([("a", 99)], SCHEMA).write.parquet(orphan)
     table.upsert(spark.createDataFrame([("b", 3)], SCHEMA))
     assert tuples(table.read()) == [("a", 1), ("b", 3), ("n", None)]
 

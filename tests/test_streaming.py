@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sources.tables import SCHEMAS
 from flightlens.streaming.bursts import DelayBursts
 from flightlens.streaming.itineraries import Itineraries
@@ -97,6 +98,22 @@ def test_legs_match_in_either_order_and_only_improve(spark, path):
     assert tuples(improved) == [(*trip, "0800", "2400", 1)]
 
 
+def test_a_crash_between_saving_trips_and_legs(spark, path, monkeypatch):
+    job, upsert = Itineraries(spark, path), KeyedTable.upsert
+
+    def fail_on_legs(table, *arguments, **options):
+        if table is job.legs:
+            raise OSError("disk gone")
+        upsert(table, *arguments, **options)
+
+    onward = {"origin": "ORD", "flight_date": MARCH_10, "dep_time": "1500"}
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        patch.setattr(KeyedTable, "upsert", fail_on_legs)
+        deliver(job, [{}, {**onward, "dest": "LAX"}])
+    trips = deliver(job, [{**onward, "dest": "SFO"}])
+    assert tuples(trips.select("origin", "dest")) == [("JFK", "LAX"), ("JFK", "SFO")]
+
+
 def test_a_late_report_joins_two_bursts(spark, path):
     def bursts_after(*times):
         bursts = deliver(job, [{"dep_time": time, "dep_delay": 10} for time in times])
