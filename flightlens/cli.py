@@ -6,12 +6,16 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import NoReturn, get_args
 
 from pyspark.sql import SparkSession
 
+from flightlens.jobs.flight_table import apply_corrections, create_flight_table, open_flight_table
 from flightlens.jobs.loading import load_flight_lines
+from flightlens.jobs.route_rankings import RouteRankings
 from flightlens.jobs.runner import run_jobs
+from flightlens.jobs.saved_counts import merge_airport_counts
 from flightlens.jobs.standard import JOBS, SERVING_JOBS, JobOptions, Target
 from flightlens.operators.malformed import OnMalformed
 from flightlens.operators.ranking import Ties
@@ -20,7 +24,7 @@ from flightlens.session import build_session
 from flightlens.sinks.remote import DEFAULT_KEYSPACE, RemoteStore
 from flightlens.sinks.serving import ITINERARIES
 from flightlens.sources.flight_files import read_lines, stream_lines
-from flightlens.sources.tables import SCHEMAS
+from flightlens.sources.tables import SCHEMAS, read_parquet
 from flightlens.streaming import bursts, itineraries, leaderboards, loading, once, totals
 
 log = logging.getLogger(__name__)
@@ -57,6 +61,28 @@ def _load(session: _Session, args: argparse.Namespace) -> None:
     load_flight_lines(read_lines(session(), args.input, args.header), args.output)
 
 
+def _merge_counts(session: _Session, args: argparse.Namespace) -> None:
+    """Add new flights to the airport counts that an earlier run saved."""
+    flights = read_parquet(session(), args.flights, "flights")
+    merge_airport_counts(read_lines(session(), args.saved), flights, args.output)
+
+
+def _correct(session: _Session, args: argparse.Namespace) -> None:
+    """Upsert a feed of corrections into a keyed flight table."""
+    table = open_flight_table(session(), args.table)
+    if table.last_label() is None:
+        if not args.flights:
+            raise ValueError(f"{args.table} holds no table yet; give --flights to create it")
+        create_flight_table(read_parquet(session(), args.flights, "flights"), args.table)
+    apply_corrections(table, read_parquet(session(), args.corrections, "flight_corrections"))
+
+
+def _refresh_rankings(session: _Session, args: argparse.Namespace) -> None:
+    """Add closed quarters to the saved route rankings; those applied before are skipped."""
+    flights = read_parquet(session(), args.flights, "flights")
+    RouteRankings(session(), args.state).apply_quarters(flights, args.quarters)
+
+
 def _import(session: _Session, args: argparse.Namespace) -> None:
     """Make a plain Parquet table the content of a serving table."""
     table = _SERVING_TABLES[args.name].open(session(), args.served)
@@ -141,6 +167,21 @@ def _parser() -> argparse.ArgumentParser:
     option("--header", **header)
     option("--output", required=True, help="a new folder, which gets flights/ and quarantine/")
 
+    option = command("merge-counts", _merge_counts)
+    option("--saved", required=True, help="airport<TAB>movements text, such as an earlier totals/")
+    option("--flights", required=True, help="the new flights, as Parquet")
+    option("--output", required=True, help="a new folder, which gets totals/ and rejected/")
+
+    option = command("correct", _correct)
+    option("--table", required=True, help="the folder of the keyed flight table")
+    option("--corrections", required=True, help="the feed, as Parquet")
+    option("--flights", help="Parquet flights to create the table from, if it does not exist")
+
+    option = command("refresh-rankings", _refresh_rankings)
+    option("--flights", required=True, help="the flights, as Parquet")
+    option("--state", required=True, help="the folder of saved totals and rankings")
+    option("--quarters", nargs="+", required=True, type=date.fromisoformat, help="first days")
+
     option = command("import", _import)
     option("name", choices=list(_SERVING_TABLES))
     option("--input", required=True)

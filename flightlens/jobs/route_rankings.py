@@ -28,6 +28,8 @@ def quarters_of(flights: DataFrame) -> list[date]:
 
 def reported_in(quarter: date) -> Column:
     """Whether a report belongs to a quarter, as a range that Parquet statistics can skip by."""
+    if quarter.day != 1 or quarter.month % 3 != 1:
+        raise ValueError(f"{quarter} is not the first day of a quarter")
     following = (quarter + timedelta(days=92)).replace(day=1)
     start, end = (datetime.combine(day, time(), timezone.utc) for day in (quarter, following))
     return (F.col("reported_at") >= start) & (F.col("reported_at") < end)

@@ -72,7 +72,7 @@ def _training_rows(
 def _fit(rows: DataFrame, estimator: Estimator, path: str) -> None:
     features = rows.drop("label", "weight").columns
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
-    estimator.setParams(weightCol="weight", standardization=False, tol=1e-5)
+    estimator.setParams(weightCol="weight", standardization=False, tol=1e-4, maxIter=20)
     Pipeline(stages=[hasher, estimator]).fit(rows).save(path)
 
 

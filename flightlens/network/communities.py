@@ -71,6 +71,6 @@ def airport_communities(flights: DataFrame) -> DataFrame:
         if not mergers.rows:
             break
         links = _merged(_merged(links, "community", mergers), "target", mergers)
-        members = checkpoint(_merged(members, "community", mergers))
+        members = _merged(members, "community", mergers)
     lowest_code = F.min("airport").over(Window.partitionBy("community"))
     return members.select("airport", lowest_code.alias("community"))

@@ -39,9 +39,14 @@ SCHEMAS = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet by the named table's schema, which spares Spark a pass over the footers."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a stored table by its declared schema, which spares Spark a pass over the footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one of the stored tables in ``data_dir``."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", name)
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:

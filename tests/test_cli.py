@@ -96,6 +96,24 @@ def test_load(spark, ten_flights_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/flights").count() == 10
 
 
+def test_jobs_with_saved_state(spark, odd_dir, tmp_path):
+    flights = ["--flights", f"{odd_dir}/flights.parquet"]
+    (tmp_path / "saved.txt").write_text("OLD\t5\n")
+    counts = ["--saved", f"{tmp_path}/saved.txt", "--output", f"{tmp_path}/counts"]
+    assert cli.main(["merge-counts", *flights, *counts], spark) == 0
+    assert "OLD\t5" in text_lines(tmp_path / "counts" / "totals")
+
+    corrections = f"{odd_dir}/flight_corrections.parquet"
+    feed = ["--table", f"{tmp_path}/table", "--corrections", corrections]
+    assert cli.main(["correct", *feed], spark) == 1
+    assert cli.main(["correct", *feed, *flights], spark) == cli.main(["correct", *feed], spark) == 0
+
+    refresh = ["refresh-rankings", *flights, "--state", f"{tmp_path}/routes", "--quarters"]
+    assert cli.main([*refresh, "2024-02-01"], spark) == 1
+    assert cli.main([*refresh, "2024-01-01"], spark) == 0
+    assert [entry.name for entry in (tmp_path / "routes").iterdir()] == ["2024-01-01"]
+
+
 def test_list_and_query(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "airport_pareto " in capsys.readouterr().out
