@@ -24,7 +24,7 @@ from flightlens.session import build_session
 from flightlens.sinks.remote import DEFAULT_KEYSPACE, RemoteStore
 from flightlens.sinks.serving import ITINERARIES
 from flightlens.sources.flight_files import read_lines, stream_lines
-from flightlens.sources.tables import SCHEMAS, read_parquet
+from flightlens.sources.tables import read_parquet, stream_parquet
 from flightlens.streaming import bursts, itineraries, leaderboards, loading, once, totals
 
 log = logging.getLogger(__name__)
@@ -123,10 +123,12 @@ def _stream(session: _Session, args: argparse.Namespace) -> None:
     else:
         raise ValueError("trip_lookups needs --served")
     if job.source == "flight_lines":
-        stream = stream_lines(spark, args.inbox)
+        stream = stream_lines(spark, args.inbox, args.files_per_batch)
     else:
-        stream = spark.readStream.schema(SCHEMAS[job.source]).parquet(args.inbox)
+        stream = stream_parquet(spark, args.inbox, job.source, args.files_per_batch)
     job.start(stream, args.interval).awaitTermination()
+    if args.export:
+        job.result().write.parquet(args.export)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -206,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--inbox", required=True, help="receives Parquet files, or text for the loader")
     option("--output", required=True, help="the folder for the job's results and progress")
     option("--interval", help='such as "1 minute"; without it, the job catches up and stops')
+    option("--files-per-batch", type=int, default=1000, help="bounds the batches of a backlog")
+    option("--export", help="a new folder for the result as plain Parquet, once caught up")
     option("--served", **served)
     return parser
 

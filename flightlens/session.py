@@ -15,6 +15,10 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Size estimates from compressed files can be far too low, so Spark may broadcast of its own
+    # accord only what a shuffle has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Recording a Python call site for every column expression slows iterative jobs noticeably.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

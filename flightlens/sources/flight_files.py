@@ -58,9 +58,9 @@ def read_lines(spark: SparkSession, path: str | list[str], header: bool = False)
     return _named_lines(spark.read.csv(path, "value string", sep="\0\n", quote="", header=True))
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files that arrive in a folder."""
-    return _named_lines(spark.readStream.text(path))
+    return _named_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
 
 
 def is_record() -> Column:

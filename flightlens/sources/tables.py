@@ -44,6 +44,12 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def stream_parquet(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+    """Like :func:`read_parquet`, as a stream of the files that arrive in a folder."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the stored tables in ``data_dir``."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", name)

@@ -53,7 +53,7 @@ def as_if_huge(spark):
     limits = {
         MAX_GROUP_ROWS: "5",
         MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     }
     with overridden(spark, limits):
         yield
