@@ -3,21 +3,24 @@
 Most airports have too few flights to show a pattern of their own. The forecast therefore starts
 from the whole network's recent level and weekly rhythm, gives each airport its long-run share, and
 lets an airport's own trend and rhythm count to the extent that it has the flights to prove them.
+Last week's deviation from that pattern is carried forward as far as such deviations have lasted.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import shrunk_ratio
 from flightlens.functions.predicates import present
 from flightlens.storage.workspace import checkpoint
 
-_HALF_LIFE_DAYS = 7
+# The level of traffic moves from week to week, and the weekly rhythm with the season.
+_LEVEL_HALF_LIFE_DAYS = 7
+_RHYTHM_HALF_LIFE_DAYS = 21
 _PRIOR_DEPARTURES = 200.0
 _FLOOD_RATIO = 3
 
@@ -31,31 +34,61 @@ def _without_floods(daily: DataFrame) -> DataFrame:
     return daily.withColumn("departures", F.col("departures") / excess)
 
 
-def _history_sums(start: date) -> list[Column]:
-    """Aggregates for departures in all, with recent ones weighing more, and per weekday."""
-    departures = F.col("departures")
-    recency = F.pow(0.5, F.datediff(F.lit(start), "flight_date") / _HALF_LIFE_DAYS)
-    per_weekday = [
-        F.sum(F.when(F.weekday("flight_date") == weekday, departures).otherwise(0))
-        for weekday in range(7)
-    ]
-    return [
-        F.sum(departures).alias("total"),
-        F.sum(departures * recency).alias("recent"),
-        F.array(*per_weekday).alias("per_weekday"),
-    ]
+def _fading(start: date, half_life_days: int) -> Column:
+    """A day's departures, weighing less the longer before ``start`` it lies."""
+    age = F.datediff(F.lit(start), "flight_date")
+    return F.col("departures") * F.pow(0.5, age / half_life_days)
+
+
+def _per_weekday(value: Column) -> Column:
+    """An aggregate with seven sums, from Monday."""
+    weekday = F.weekday("flight_date")
+    return F.array(*[F.sum(F.when(weekday == day, value).otherwise(0)) for day in range(7)])
 
 
-def _network_forecast(
-    per_weekday: list[float], recent: float, first: date, start: date
-) -> list[float]:
+def _network_forecast(network: Row, start: date) -> list[float]:
     """The network's expected departures on each weekday, with days without flights counted."""
-    ages = np.arange(1, (start - first).days + 1)
+    ages = np.arange(1, (start - network.first).days + 1)
     weekdays = (start.weekday() - ages) % 7
-    days = np.bincount(weekdays, minlength=7)
-    usual = np.where(days > 0, per_weekday / np.maximum(days, 1), sum(per_weekday) / len(ages))
-    usual_recent = usual[weekdays] @ 0.5 ** (ages / _HALF_LIFE_DAYS)
-    return (usual * recent / usual_recent).tolist()
+    days = np.bincount(weekdays, 0.5 ** (ages / _RHYTHM_HALF_LIFE_DAYS), minlength=7)
+    usual = np.full(7, sum(network.rhythm) / days.sum())
+    np.divide(network.rhythm, days, out=usual, where=days > 0)
+    usual_recent = usual[weekdays] @ 0.5 ** (ages / _LEVEL_HALF_LIFE_DAYS)
+    return (usual * (network.recent + 1) / (usual_recent + 1)).tolist()
+
+
+def _usual_week(history: DataFrame, start: date) -> DataFrame:
+    """Per origin and ``weekday``, the ``usual`` departures as of ``start``."""
+    sums = [
+        F.sum("departures").alias("total"),
+        F.sum(_fading(start, _LEVEL_HALF_LIFE_DAYS)).alias("recent"),
+        _per_weekday(F.col("departures")).alias("per_weekday"),
+    ]
+    recent_rhythm = _per_weekday(_fading(start, _RHYTHM_HALF_LIFE_DAYS)).alias("rhythm")
+    network = history.agg(*sums, recent_rhythm, F.min("flight_date").alias("first")).first()
+
+    weekday, share = F.col("weekday"), F.col("total") / network.total
+    trend = shrunk_ratio(F.col("recent"), share * network.recent, _PRIOR_DEPARTURES)
+    even_share = share * F.lit(network.per_weekday)[weekday]
+    rhythm = shrunk_ratio(F.col("on_weekday"), even_share, _PRIOR_DEPARTURES)
+    usual = F.lit(_network_forecast(network, start))[weekday] * share * trend * rhythm
+    return (
+        history.groupBy("origin")
+        .agg(*sums)
+        .select("*", F.posexplode("per_weekday").alias("weekday", "on_weekday"))
+        .select("origin", "weekday", usual.alias("usual"))
+    )
+
+
+def _with_surprises(week: DataFrame, history: DataFrame, start: date) -> DataFrame:
+    """Add by how much the ``last`` week and the one ``before`` it exceeded the usual."""
+    weeks_ago = F.ceil(F.datediff(F.lit(start), "flight_date") / 7)
+    weeks = {"last": 1, "before": 2}
+    flown = history.groupBy("origin", F.weekday("flight_date").alias("weekday")).agg(
+        *[F.sum(F.when(weeks_ago == n, F.col("departures"))).alias(key) for key, n in weeks.items()]
+    )
+    surprises = {key: F.zeroifnull(key) - F.col("usual") for key in weeks}
+    return week.join(flown.hint("merge"), ["origin", "weekday"], "left").withColumns(surprises)
 
 
 def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -68,25 +101,21 @@ def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> Data
         .groupBy("origin", "flight_date")
         .agg(F.count("*").alias("departures"))
     )
-    past = daily.where(F.col("flight_date") < start)
+    is_past = F.col("flight_date") < start
+    past, flown = daily.where(is_past), daily.where(~is_past)
     if past.isEmpty():
         return past.withColumn("forecast", F.lit(0.0))
-    history, sums = _without_floods(past), _history_sums(start)
-    network = history.agg(*sums, F.min("flight_date").alias("first")).first()
+    history = checkpoint(_without_floods(past))
+    week = checkpoint(_with_surprises(_usual_week(history, start), history, start))
 
-    weekday = F.weekday("flight_date")
-    expected = _network_forecast(network.per_weekday, network.recent, network.first, start)
-    share = F.col("total") / network.total
-    trend = shrunk_ratio(F.col("recent"), share * network.recent, _PRIOR_DEPARTURES)
-    usual_on_weekday = share * F.lit(network.per_weekday)[weekday]
-    rhythm = shrunk_ratio(F.col("per_weekday")[weekday], usual_on_weekday, _PRIOR_DEPARTURES)
-    flown = daily.where(F.col("flight_date") >= start)
-    dates = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
+    repeated = F.try_divide(F.sum(F.col("last") * F.col("before")), F.sum(F.pow("before", 2)))
+    persistence = min(max(week.agg(repeated).first()[0] or 0.0, 0.0), 1.0)
+    weeks_ahead = F.floor(F.col("day") / 7) + 1
     return (
-        history.groupBy("origin")
-        .agg(*sums)
-        .withColumn("flight_date", F.explode(dates))
-        .withColumn("forecast", F.lit(expected)[weekday] * share * trend * rhythm)
+        week.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("flight_date", F.date_add(F.lit(start), "day"))
+        .where(F.weekday("flight_date") == F.col("weekday"))
+        .withColumn("forecast", F.col("usual") + F.pow(persistence, weeks_ahead) * F.col("last"))
         .join(flown.hint("merge"), ["origin", "flight_date"], "left")
         .select("origin", "flight_date", F.zeroifnull("departures").alias("departures"), "forecast")
     )

@@ -10,7 +10,7 @@ from flightlens.jobs.saved_counts import merge_airport_counts
 from flightlens.plans.shared_sql import MOVEMENTS_SQL, PARSED_LINES_SQL, SPLIT_LINES_SQL
 from flightlens.sinks.text import write_key_value_text
 from flightlens.sources import flight_files
-from flightlens.sources.archive import restore_text_files
+from flightlens.sources.archive import restore_text_files, temporary_text_files
 from flightlens.sources.key_value import read_key_value_text
 from flightlens.sources.tables import read_flights, read_table
 from flightlens.storage.workspace import scratch_path
@@ -42,8 +42,9 @@ WHERE concat(flight_date, carrier, origin, dest, dep_time, dep_delay, leg_delay,
 
 def load_flight_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table loaded from a folder of flight files, useless lines quarantined."""
-    files = restore_text_files(spark, data_dir, "flight_lines")
-    table = load_flight_lines(flight_files.read_lines(spark, files), scratch_path(spark, "load"))
+    with temporary_text_files(spark, data_dir, "flight_lines") as files:
+        lines = flight_files.read_lines(spark, files)
+        table = load_flight_lines(lines, scratch_path(spark, "load"))
     return table.select(*flight_files.FLIGHT_FIELDS)
 
 
@@ -85,6 +86,6 @@ GROUP BY airport
 
 def merge_saved_airport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport counts saved by earlier runs plus those of the new flights."""
-    files = restore_text_files(spark, data_dir, "saved_count_lines")
-    saved, flights = flight_files.read_lines(spark, files), read_flights(spark, data_dir)
-    return merge_airport_counts(saved, flights, scratch_path(spark, "airport-counts"))
+    with temporary_text_files(spark, data_dir, "saved_count_lines") as files:
+        saved, flights = flight_files.read_lines(spark, files), read_flights(spark, data_dir)
+        return merge_airport_counts(saved, flights, scratch_path(spark, "airport-counts"))

@@ -19,7 +19,7 @@ from flightlens.plans.shared_sql import (
 )
 from flightlens.session import REMOTE_HOST
 from flightlens.sinks.remote import DryRunConnection, RemoteStore
-from flightlens.sources.archive import restore_text_files
+from flightlens.sources.archive import temporary_text_files
 from flightlens.sources.flight_files import read_flight_files
 from flightlens.sources.tables import read_table
 from flightlens.storage.workspace import scratch_path, spool
@@ -41,9 +41,9 @@ def _run(
     job: ReportJob | ServingJob,
     options: JobOptions = JobOptions(),
 ) -> DataFrame:
-    files = restore_text_files(spark, data_dir, "flight_lines")
     target = _new_target(spark, data_dir, [job] if isinstance(job, ServingJob) else [])
-    job.run(read_flight_files(spark, files, job.fields, legacy=options.legacy), target, options)
+    with temporary_text_files(spark, data_dir, "flight_lines") as files:
+        job.run(read_flight_files(spark, files, job.fields, legacy=options.legacy), target, options)
     return job.read(spark, target)
 
 
@@ -241,11 +241,11 @@ def run_flight_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The run stops after its fourth job. Starting it again completes the other three.
     """
-    files = restore_text_files(spark, data_dir, "flight_lines")
     target = _new_target(spark, data_dir, standard.SERVING_JOBS)
-    command = ["run", "--input", files, "--output", target.folder, "-n", "3"]
-    first_status = cli.main([*command, "--jobs", *list(standard.JOBS)[:4]], spark)
-    status = cli.main(command, spark) or first_status
+    with temporary_text_files(spark, data_dir, "flight_lines") as files:
+        command = ["run", "--input", files, "--output", target.folder, "-n", "3"]
+        first_status = cli.main([*command, "--jobs", *list(standard.JOBS)[:4]], spark)
+        status = cli.main(command, spark) or first_status
     sizes = [
         job.read(spark, target).agg(F.lit(name).alias("job"), F.count("*").alias("output_rows"))
         for name, job in standard.JOBS.items()
@@ -261,8 +261,8 @@ def publish_to_remote_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     host = spark.conf.get(REMOTE_HOST, None)
     store = RemoteStore(host) if host else RemoteStore("dry-run", connect=DryRunConnection)
-    files = restore_text_files(spark, data_dir, "flight_lines")
-    flights = spool(read_flight_files(spark, files), "typed-flights")
+    with temporary_text_files(spark, data_dir, "flight_lines") as files:
+        flights = spool(read_flight_files(spark, files), "typed-flights")
 
     def publish(job: ServingJob) -> DataFrame:
         journal = scratch_path(spark, "published")

@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from flightlens.sources.tables import read_table
-from flightlens.storage.workspace import scratch_path
+from flightlens.storage.workspace import scratch_path, temporary_scratch
 
 
-def restore_text_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Write every line of an archive table, unchanged, to a new shared folder; return its path.
+def restore_text_files(
+    spark: SparkSession, data_dir: str, table: str, folder: str | None = None
+) -> str:
+    """Write every line of an archive table, unchanged, to a new folder and return its path.
 
     Each task writes the lines that it reads, so the original file boundaries are not kept.
     """
-    folder = scratch_path(spark, table)
+    folder = folder or scratch_path(spark, table)
     read_table(spark, data_dir, table).select("raw_line").write.text(folder)
     return folder
+
+
+@contextmanager
+def temporary_text_files(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    """Like :func:`restore_text_files`, for files that are needed only in a ``with`` block."""
+    with temporary_scratch(spark, table) as folder:
+        yield restore_text_files(spark, data_dir, table, folder)

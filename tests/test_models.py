@@ -135,6 +135,14 @@ def test_forecast_keeps_the_weekly_rhythm_and_ignores_the_future(spark):
     assert days == [("JFK", start, 0, pytest.approx(3)), ("JFK", start + timedelta(1), 50, 0)]
 
 
+def test_forecast_follows_a_new_weekly_rhythm(spark):
+    start = date(2024, 6, 3)
+    tuesdays_then_mondays = [start - timedelta(7 * ago - (ago > 12)) for ago in range(1, 50)]
+    flights = make_flights(spark, [{"flight_date": day} for day in tuesdays_then_mondays] * 10)
+    monday, tuesday = tuples(forecast.forecast_departures(flights, start, days=2))
+    assert monday[-1] > 9 and tuesday[-1] < 1
+
+
 @pytest.fixture(scope="module")
 def flooded(spark):
     """200 flights on each of 140 days, and half as many again on 10 January."""
