@@ -1,9 +1,8 @@
 import pytest
 
-from flightlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session, overridden
+from flightlens.session import build_session, overridden
 from tests.odd_tables import write_odd_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -50,12 +49,7 @@ def ten_flights_dir(tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Lower the size limits so far that small tables take the paths meant for huge ones."""
-    limits = {
-        MAX_GROUP_ROWS: "5",
-        MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, limits):
+    with overridden(spark, TINY_LIMITS):
         yield
 
 

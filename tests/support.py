@@ -14,8 +14,16 @@ import pyarrow.parquet as pq
 from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from flightlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from flightlens.sources.tables import SCHEMAS
 
+# With these settings nothing is broadcast and nearly every key counts as hot.
+TINY_LIMITS = {
+    MAX_GROUP_ROWS: "5",
+    MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
+
 # Every example is a Spark job, so a property gets a few, and always the same.
 few_examples = settings(
     max_examples=6,

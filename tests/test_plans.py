@@ -1,28 +1,48 @@
 """Every query that SQL can state must return exactly what its SQL returns in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flightlens.plans.catalog import all_plans
 from flightlens.session import overridden
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir
+from tests.support import TINY_LIMITS, assert_matches_sql, data_dir
+
+PLANS = all_plans()
+STATED = [name for name, plan in PLANS.items() if plan.sql]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, run several at a time because none of them fills the cores.
 
-PLANS = {name: plan for name, plan in all_plans().items() if plan.sql}
+    The odd rows are queried with every hot key split and in a time zone far from UTC.
+    """
+    setups = {
+        "stored": (data_dir("sf0.01"), {}),
+        "odd": (odd_dir, {**TINY_LIMITS, "spark.sql.session.timeZone": "America/St_Johns"}),
+    }
 
+    def compare(name, tables):
+        session, (folder, settings) = spark.newSession(), setups[tables]
+        with overridden(session, settings):
+            assert_matches_sql(PLANS[name].run(session, folder), PLANS[name].sql, folder)
 
-@pytest.mark.parametrize("name", PLANS)
-def test_matches_sql_on_stored_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(PLANS[name].run(spark, folder), PLANS[name].sql, folder)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_matches_sql_on_odd_rows_with_hot_keys_split(spark, odd_dir, as_if_huge, name):
-    with overridden(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert_matches_sql(PLANS[name].run(spark, odd_dir), PLANS[name].sql, odd_dir)
+@pytest.mark.parametrize("tables", ["stored", "odd"])
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in all_plans() if name not in PLANS])
+@pytest.mark.parametrize("name", [name for name in PLANS if name not in STATED])
 def test_queries_without_sql_accept_empty_tables(spark, tmp_path, name):
     write_odd_tables(tmp_path, empty=True)
-    assert all_plans()[name].run(spark, str(tmp_path)).collect() == []
+    assert PLANS[name].run(spark, str(tmp_path)).collect() == []
