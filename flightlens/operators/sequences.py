@@ -24,6 +24,11 @@ _GROUP, _SLICE, _PLACE, _CARRIED = "_group", "_slice", "_place", "_carried"
 _SLICES_PER_TASK = 4
 
 
+def _group(keys: Sequence[str]) -> Column:
+    """The keys as one value, which also matches when a key is null or there are no keys."""
+    return F.struct(*keys) if keys else F.lit(0)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that are ordered within groups. Build one with :func:`in_sequence`."""
@@ -31,7 +36,13 @@ class Sequences:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column | str]
-    is_sliced: bool
+    # One row per slice with the group that it ends in, or None if the rows are not sliced.
+    _open_groups: DataFrame | None = None
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether a group was too large for one task."""
+        return self._open_groups is not None
 
     @property
     def rows(self) -> DataFrame:
@@ -60,31 +71,26 @@ class Sequences:
             stitched = {name: F.col(name) + F.zeroifnull(carried[name]) for name in totals}
             stitched |= {name: F.coalesce(name, carried[name]) for name in latest}
             rows = (
-                rows.withColumn(_GROUP, self._group())
+                rows.withColumn(_GROUP, _group(self._keys))
                 .join(F.broadcast(self._carried_in(totals, latest)), [_SLICE, _GROUP], "left")
                 .withColumns(stitched)
                 .drop(_GROUP, _CARRIED)
             )
         return replace(self, _rows=rows)
 
-    def _group(self) -> Column:
-        """The keys as one value, which also matches when a key is null or there are no keys."""
-        return F.struct(*self._keys) if self._keys else F.lit(0)
-
     def _carried_in(self, totals: Mapping[str, Column], latest: Mapping[str, Column]) -> DataFrame:
         """At most one row per slice: the state of the group that was open when the slice began."""
-        parts = self._rows.groupBy(_SLICE, self._group().alias(_GROUP)).agg(
-            F.max(_PLACE).alias(_PLACE),
-            *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[
-                F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))).alias(name)
-                for name, value in latest.items()
-            ],
-        )
         open_ends = (
-            parts.groupBy(_SLICE)
-            .agg(F.max_by(F.struct(_GROUP, *totals, *latest), _PLACE).alias("end"))
-            .select(_SLICE, "end.*")
+            self._rows.withColumn(_GROUP, _group(self._keys))
+            .join(F.broadcast(self._open_groups), [_SLICE, _GROUP], "left_semi")
+            .groupBy(_SLICE, _GROUP)
+            .agg(
+                *[F.sum(value).alias(name) for name, value in totals.items()],
+                *[
+                    F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE))).alias(name)
+                    for name, value in latest.items()
+                ],
+            )
         )
         so_far = Window.partitionBy(_GROUP).orderBy(_SLICE)
         state = F.struct(
@@ -109,11 +115,13 @@ def in_sequence(
     cheaper to count and has at least as many rows per key.
     """
     if not has_large_group(df if census is None else census, keys):
-        return Sequences(df, keys, order, is_sliced=False)
+        return Sequences(df, keys, order)
     sliced = (
         df.repartitionByRange(_SLICES_PER_TASK * task_count(df.sparkSession), *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
     # Range bounds come from a sample. The checkpoint makes every reader see the same slices.
-    return Sequences(checkpoint(sliced), keys, [_PLACE], is_sliced=True)
+    sliced = checkpoint(sliced)
+    open_groups = sliced.groupBy(_SLICE).agg(F.max_by(_group(keys), _PLACE).alias(_GROUP))
+    return Sequences(sliced, keys, [_PLACE], checkpoint(open_groups))
