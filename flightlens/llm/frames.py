@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
+from fractions import Fraction
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ from flightlens.storage.workspace import checkpoint
 LAST_RANK = 2**63 - 1
 
 
+def exact_share(threshold: float) -> Fraction:
+    """A similarity threshold as a fraction, so that a value right on it is never rounded away."""
+    if not 0 < threshold <= 1:
+        raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def document_key(docs: DataFrame) -> Column:
     """What tells documents apart even if ids are null or reused; it sorts in order of id."""
     return F.struct(
@@ -39,6 +48,22 @@ def settle(df: DataFrame) -> DataFrame:
         return checkpoint(df)
 
 
+def most_frequent(counted: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``hash`` and ``count`` of a stored table's most frequent rows, most frequent first.
+
+    There are ``limit`` at most, and rows with equal counts are taken or left together. The cut is
+    read off a histogram with 32 steps for each doubling of the count.
+    """
+    step = F.floor(F.log2("count") * 32)
+    taken, lowest = 0, None
+    for level, rows in sorted(counted.groupBy(step).agg(F.count("*")).collect(), reverse=True):
+        if (taken := taken + rows) <= limit:
+            lowest = level
+    chosen = counted.where(step >= F.lit(lowest)).select("hash", "count").toArrow()
+    chosen = chosen.sort_by([("count", "descending"), ("hash", "ascending")])
+    return chosen["hash"].to_numpy().view(np.uint64), chosen["count"].to_numpy()
+
+
 def balanced_sample(examples: DataFrame, content: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct examples, about equally many for each non-null ``label``.
 

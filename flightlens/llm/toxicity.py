@@ -1,8 +1,10 @@
 """Toxicity scoring with a linear classifier over character n-grams.
 
-A feature is the presence of a hashed n-gram, scaled by its naive Bayes log-count ratio (Wang and
+A feature is the damped count of an n-gram, scaled by its naive Bayes log-count ratio (Wang and
 Manning, 2012). The scaling lets a few labelled texts go a long way: n-grams that are known to
-separate the classes need only small weights.
+separate the classes need only small weights. N-grams lie within a lower-cased word and the spaces
+around it, so they find a stem whatever its ending. One more feature is the text's length, since a
+long text holds a few suspect n-grams by chance.
 """
 
 from __future__ import annotations
@@ -15,80 +17,97 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightlens.llm.arrays import owners, sums, tally
+from flightlens.llm.arrays import HashIndex, RangeHashes, bounds_of, owners, ranges, sums, tally
 from flightlens.llm.batches import Columns, annotate, flat_values, lists, map_batches, text_column
-from flightlens.llm.frames import balanced_sample
+from flightlens.llm.frames import balanced_sample, most_frequent, settle
 from flightlens.llm.optimize import minimize
-from flightlens.llm.words import SPACE, code_points, lower_alphanumeric, map_characters
-from flightlens.storage.workspace import checkpoint
+from flightlens.llm.words import SPACE, lower_alphanumeric, split_words
 
-_BUCKET_BITS = 20
-_BUCKETS = 1 << _BUCKET_BITS
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_SLICE_BYTES = 1 << 20
+_SHORT_TEXT_WORDS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier: what the presence of each of ``buckets`` adds to the log-odds."""
+    """A trained classifier: log-odds per unit of each hashed n-gram's feature, and of length."""
 
     sizes: tuple[int, ...]
-    buckets: np.ndarray
+    grams: np.ndarray
     weights: np.ndarray
+    length_weight: float
     bias: float
 
 
-def _present_grams(
-    texts: pa.Array, sizes: Sequence[int], wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of each text's n-grams, and their bounds; only those ``wanted``."""
-    points, bounds = code_points(texts)
-    points = map_characters(np.append(np.uint32(SPACE), points), lower_alphanumeric)
-    text_of = owners(bounds)
-    hashes = np.zeros(len(points), np.uint32)
-    found = []
-    for size in range(1, max(sizes) + 1):
-        hashes = hashes[: max(len(points) - size + 1, 0)]
-        hashes = (hashes ^ (hashes >> np.uint32(15)) ^ points[size - 1 :]) * _MULTIPLIER
-        if size in sizes:
-            buckets = hashes[: len(text_of)] >> np.uint32(32 - _BUCKET_BITS)
-            at = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
-            at = at[at + size - 1 <= bounds[1:][text_of[at]]]
-            found.append(text_of[at] << _BUCKET_BITS | buckets[at])
-    pairs, _ = tally(np.concatenate(found))
-    return pairs % _BUCKETS, np.searchsorted(pairs, np.arange(len(bounds)) << _BUCKET_BITS)
-
-
-def _document_counts(examples: DataFrame, sizes: Sequence[int]) -> np.ndarray:
-    """``counts[label, bucket]``: the number of texts with that label and such an n-gram."""
+class _Grams:
+    """The n-grams of a batch of texts. ``hashes`` lists those of each distinct word in turn."""
+
+    def __init__(self, texts: pa.Array, sizes: Sequence[int]) -> None:
+        words = split_words(texts, lower_alphanumeric)
+        encoded = pa.array(words.hashes).dictionary_encode()
+        self._word_ids, self._text_bounds = encoded.indices.to_numpy(), words.bounds
+        example = np.zeros(len(encoded.dictionary), np.intp)
+        example[self._word_ids] = np.arange(len(self._word_ids))
+        padded_lengths = (words.ends - words.starts)[example] + 2
+        counts = np.maximum(padded_lengths[:, None] - np.array(sizes) + 1, 0)
+        starts = ranges(np.repeat(words.starts[example], len(sizes)), counts.ravel())
+        ends = starts + np.repeat(np.tile(sizes, len(example)), counts.ravel())
+        self.hashes = RangeHashes(np.append(np.uint32(SPACE), words.points)).of(starts, ends)
+        self._word_bounds = bounds_of(counts.sum(axis=1))
+        self.damped_lengths = np.log1p(np.diff(words.bounds) / _SHORT_TEXT_WORDS)
+
+    def per_text(self, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Given a number or -1 for each hash: every text's numbers, damped counts and bounds."""
+        wanted = numbers >= 0
+        per_word = sums(wanted, self._word_bounds)
+        lengths = per_word[self._word_ids]
+        found = numbers[wanted][ranges(bounds_of(per_word)[self._word_ids], lengths)]
+        text_floors = np.arange(len(self._text_bounds)) << 32
+        pairs, counts = tally(np.repeat(text_floors[:-1], sums(lengths, self._text_bounds)) | found)
+        return pairs & 0xFFFFFFFF, np.log1p(counts), np.searchsorted(pairs, text_floors)
+
+
+def _toxic_gram_counts(toxic: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """For the ``hash`` of each n-gram, the ``count`` of the texts that have it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2 * _BUCKETS, np.int64)
         for batch in batches:
-            buckets, bounds = _present_grams(batch["text"], sizes)
-            np.add.at(counts, batch["label"].to_numpy()[owners(bounds)] * _BUCKETS + buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield cells, counts[cells]
+            grams = _Grams(batch["text"], sizes)
+            encoded = pa.array(grams.hashes.view(np.int64)).dictionary_encode()
+            yield encoded.dictionary, np.bincount(grams.per_text(encoded.indices.to_numpy())[0])
 
-    partial = map_batches(examples, count, "cell int, texts long")
-    totals = partial.groupBy("cell").agg(F.sum("texts").alias("texts")).toArrow()
-    counts = np.zeros(2 * _BUCKETS)
-    counts[totals["cell"].to_numpy()] = totals["texts"].to_numpy()
-    return counts.reshape(2, _BUCKETS)
+    partial = map_batches(toxic, count, "hash long, count long", _SLICE_BYTES)
+    return settle(partial.groupBy("hash").agg(F.sum("count").alias("count")))
 
 
-def _telling_buckets(counts: np.ndarray, min_evidence: float, max_features: int) -> np.ndarray:
-    """The buckets whose counts differ most surely between the classes, by the G-test."""
+def _clean_gram_counts(clean: DataFrame, sizes: Sequence[int], known: np.ndarray) -> np.ndarray:
+    """For each ``known`` n-gram, the number of texts that have it."""
+    index, size = HashIndex(known), len(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            grams = _Grams(batch["text"], sizes)
+            counts += np.bincount(grams.per_text(index.find(grams.hashes))[0], minlength=size)
+        yield np.flatnonzero(counts), counts[counts > 0]
+
+    partial = map_batches(clean, count, "gram int, count long", _SLICE_BYTES)
+    totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
+    return np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), size)
+
+
+def _telling_grams(counts: np.ndarray, min_evidence: float, max_features: int) -> np.ndarray:
+    """The n-grams that are most surely more common in toxic texts, by the G-test."""
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
-    surprise = np.divide(counts, expected, out=np.ones_like(counts), where=counts > 0)
-    evidence = 2 * (counts * np.log(surprise)).sum(axis=0)
+    surprise = np.divide(counts, expected, out=np.ones_like(expected), where=counts > 0)
+    evidence = 2 * (counts * np.log(surprise)).sum(axis=0) * (counts[1] > expected[1])
     strongest = np.argsort(-evidence, kind="stable")[:max_features]
-    return np.sort(strongest[evidence[strongest] >= min_evidence])
+    return strongest[evidence[strongest] >= min_evidence]
 
 
-def _log_count_ratios(counts: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """``log((p / |p|) / (q / |q|))``, with one pseudo-count shared out by the classes' sizes."""
+def log_count_ratios(counts: np.ndarray) -> np.ndarray:
+    """``log((p / |p|) / (q / |q|))`` for counts ``[q, p]``, smoothed towards zero."""
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    clean, toxic = np.log((counts[:, buckets] + shares) / shares)
+    clean, toxic = np.log((counts + shares) / shares)
     return toxic - clean
 
 
@@ -96,62 +115,70 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on features that are ``ratios`` or zero."""
-    features, bounds = flat_values(sample["content"].combine_chunks())
+def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
+    """Logistic regression on the scaled features: n-gram weights, length weight and bias."""
+    features, bounds = flat_values(sample["features"].combine_chunks())
+    values = flat_values(sample["counts"].combine_chunks())[0] * ratios[features]
     example_of = owners(bounds)
-    # Both classes count as having one more example without any n-gram, which keeps the bias finite.
+    # One clean and half a toxic empty text keep the bias finite and break ties.
     labels = np.append(sample["label"].to_numpy(), [0, 1])
     importance = np.append(sample["weight"].to_numpy(), [1, 0.5])
+    lengths = np.append(sample["length"].to_numpy(), [0, 0])
     bounds = np.append(bounds, [bounds[-1]] * 2)
+    penalties = np.append(np.full(len(ratios), penalty), [0.1, 0])
 
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, bias = parameters[:-1], parameters[-1]
-        margins = sums((weights * ratios)[features], bounds) + bias
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = sums(weights[features] * values, bounds) + weights[-2] * lengths + weights[-1]
         loss = importance @ (np.logaddexp(0, margins) - labels * margins)
         errors = importance * (_sigmoid(margins) - labels)
-        gradient = ratios * np.bincount(features, errors[example_of], len(ratios))
-        loss += penalty * (weights @ weights) / 2
-        return loss, np.append(gradient + penalty * weights, errors.sum())
-
-    parameters = minimize(objective, len(ratios) + 1, tolerance=1e-5)
-    return parameters[:-1], float(parameters[-1])
+        by_gram = np.bincount(features, values * errors[example_of], len(ratios))
+        gradient = np.append(by_gram, [errors @ lengths, errors.sum()])
+        return loss + penalties @ weights**2 / 2, gradient + penalties * weights
 
-
-def _mask(buckets: np.ndarray) -> np.ndarray:
-    return np.bincount(buckets, minlength=_BUCKETS) > 0
+    weights = minimize(objective, len(penalties), tolerance=1e-5)
+    return weights[:-2] * ratios, float(weights[-2]), float(weights[-1])
 
 
 def train_toxicity_model(
     labelled: DataFrame,
-    sizes: Sequence[int] = (3, 4, 5),
-    min_evidence: float = 15.0,
-    max_features: int = 4096,
-    penalty: float = 10.0,
+    sizes: Sequence[int] = (4, 5, 6, 7, 8),
+    max_vocabulary: int = 1 << 18,
+    min_evidence: float = 7.0,
+    max_features: int = 2048,
+    penalty: float = 3.0,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Train a classifier on ``text`` and ``toxic`` (0 or 1); rows with other labels are left out.
 
-    The log-count ratios of the n-grams of the given ``sizes`` are counted over all rows. Those
-    n-grams that reach ``min_evidence`` in a G-test become features, the strongest
-    ``max_features`` at most. Their weights are fitted on at most ``max_examples`` rows, under an
-    L2 ``penalty``. Without any labelled row, no text is called toxic.
+    The vocabulary is the ``max_vocabulary`` n-grams of the given ``sizes`` that most toxic texts
+    have. Their log-count ratios are counted over all rows, repeated ones included. Those that reach
+    ``min_evidence`` in a G-test become features, the strongest ``max_features`` at most. Their
+    weights are fitted on at most ``max_examples`` rows, under an L2 ``penalty``. Without any
+    labelled row, no text is called toxic.
     """
     label = F.col("toxic").cast("int")
     examples = labelled.where(label.isin(0, 1)).select(label.alias("label"), text_column())
-    counts = _document_counts(examples, sizes)
-    buckets = _telling_buckets(counts, min_evidence, max_features)
-    ratios, wanted = _log_count_ratios(counts, buckets), _mask(buckets)
+    in_toxic = _toxic_gram_counts(examples.where("label = 1"), sizes)
+    known, toxic_counts = most_frequent(in_toxic, max_vocabulary)
+    counts = np.stack([_clean_gram_counts(examples.where("label = 0"), sizes, known), toxic_counts])
+    telling = _telling_grams(counts, min_evidence, max_features)
+    ratios, index = log_count_ratios(counts)[telling], HashIndex(known[telling])
 
     def find_features(batch: pa.RecordBatch) -> Columns:
-        present, bounds = _present_grams(batch["text"], sizes, wanted)
-        return [lists(np.searchsorted(buckets, present), bounds)]
-
-    identified = examples.withColumn("text_hash", F.xxhash64("text"))
-    described = annotate(identified, find_features, "features array<int>", ["label", "text_hash"])
-    sample = balanced_sample(checkpoint(described), F.struct("text_hash", "features"), max_examples)
-    weights, bias = _fit(sample.withColumn("content", F.col("content.features")).toArrow(), ratios, penalty)
-    return ToxicityModel(tuple(sizes), buckets, weights * ratios, bias)
+        grams = _Grams(batch["text"], sizes)
+        features, damped, bounds = grams.per_text(index.find(grams.hashes))
+        return lists(features, bounds), lists(damped, bounds), grams.damped_lengths
+
+    described = annotate(
+        examples.withColumn("text_hash", F.xxhash64("text")),
+        find_features,
+        "features array<int>, counts array<float>, length double",
+        keep=["label", "text_hash"],
+    )
+    content = F.struct("text_hash", "features", "counts", "length")
+    sample = balanced_sample(settle(described), content, max_examples)
+    fitted = _fit(sample.select("content.*", "label", "weight").toArrow(), ratios, penalty)
+    return ToxicityModel(tuple(sizes), known[telling], *fitted)
 
 
 def score_toxicity(
@@ -162,12 +189,13 @@ def score_toxicity(
     A null or empty text has no n-gram and scores by the bias alone. ``keep`` names the columns to
     carry along, by default all. Nothing is shuffled.
     """
-    wanted = _mask(model.buckets)
+    index = HashIndex(model.grams)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        present, bounds = _present_grams(batch["text"], model.sizes, wanted)
-        margins = sums(model.weights[np.searchsorted(model.buckets, present)], bounds)
-        scores = _sigmoid(margins + model.bias)
+        grams = _Grams(batch["text"], model.sizes)
+        features, damped, bounds = grams.per_text(index.find(grams.hashes))
+        margins = sums(model.weights[features] * damped, bounds)
+        scores = _sigmoid(margins + model.length_weight * grams.damped_lengths + model.bias)
         return scores, (scores >= 0.5).astype(np.int32)
 
-    return annotate(docs, score, "score double, predicted int", keep)
+    return annotate(docs, score, "score double, predicted int", keep, slice_bytes=_SLICE_BYTES)
