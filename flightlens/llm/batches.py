@@ -86,7 +86,7 @@ def annotate(
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
     keep: Sequence[str] | None = None,
-    inputs: Sequence[Column] | None = None,
+    inputs: Sequence[Column | str] | None = None,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from batches of ``inputs``.

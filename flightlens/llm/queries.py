@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightlens.llm import archive, language_id, quality, toxicity, warc
+from flightlens.llm import (
+    archive,
+    decontamination,
+    jaccard_join,
+    language_id,
+    language_model,
+    line_dedup,
+    quality,
+    segmentation,
+    toxicity,
+    warc,
+)
 from flightlens.llm.vocabularies import Vocabulary, read_vocabulary
 from flightlens.operators.joins import pin
 from flightlens.storage.workspace import checkpoint, temporary_scratch
@@ -42,6 +53,42 @@ def _held_out(folds: int, fold: int) -> Column:
     return remainder.eqNullSafe(fold).alias("held_out")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks a benchmark item, and where."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return decontamination.flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a model that has not seen a tenth of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = _held_out(folds=10, fold=0)
+    model = language_model.train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier line of the corpus."""
+    cleaned = line_dedup.remove_duplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", "text", n_removed, "removed_lines")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sampled SentencePiece encodings of every document, each decoded as a check."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    vocabulary = read_vocabulary(SENTENCEPIECE_MODEL)
+    return segmentation.sample_segmentations(docs, vocabulary, keep=["doc_id"])
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return jaccard_join.jaccard_join(read_corpus_table(spark, data_dir, "documents")).drop("key")
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, rebuild the records and report what each of them holds."""
     pages = read_corpus_table(spark, data_dir, "pages")
