@@ -64,12 +64,15 @@ class Slots:
 
 @dataclass(frozen=True)
 class Predictor:
-    """The two softmaxes. ``weights[factor, feature, row]`` adds to the logits of the prior."""
+    """The two softmaxes, as prior probabilities and what each feature multiplies them by.
+
+    ``gains[factor, feature, row]`` are exponentiated weights, so no token needs an exponential.
+    """
 
     features: Sequence[Sequence[int]]
     class_prior: np.ndarray
     slot_prior: np.ndarray
-    weights: np.ndarray
+    gains: np.ndarray
 
     def _contexts(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """``contexts[feature, token]``: a hash of the slots that the feature looks back at."""
@@ -85,17 +88,16 @@ class Predictor:
         """Per factor and run of tokens: factor, run, weight rows, true choices, probabilities."""
         contexts = self._contexts(slots, bounds)
         classes, members = np.divmod(slots, len(self.class_prior))
-        row_mask = self.weights.shape[2] - 1
+        row_mask = self.gains.shape[2] - 1
         ones = np.ones(len(self.class_prior), np.float32)
         for factor, truth in enumerate((classes, members)):
             rows = (combine(contexts, classes) if factor else contexts).view(np.int64) & row_mask
             for start in range(0, len(slots), _TOKENS_AT_ONCE):
                 run = slice(start, start + _TOKENS_AT_ONCE)
-                logits = self.weights[factor, 0].take(rows[0, run], axis=0)
-                for table, wanted in zip(self.weights[factor, 1:], rows[1:, run]):
-                    logits += table.take(wanted, axis=0)
-                logits += self.slot_prior.take(classes[run], axis=0) if factor else self.class_prior
-                shares = np.exp(logits, out=logits)
+                shares = self.gains[factor, 0].take(rows[0, run], axis=0)
+                for table, wanted in zip(self.gains[factor, 1:], rows[1:, run]):
+                    shares *= table.take(wanted, axis=0)
+                shares *= self.slot_prior.take(classes[run], axis=0) if factor else self.class_prior
                 shares *= (1 / (shares @ ones))[:, None]
                 yield factor, run, rows[:, run], truth[run], shares
 
@@ -110,10 +112,12 @@ class Predictor:
         """Add how often each weight was right to ``totals[0]``, and was expected to ``totals[1]``."""
         width = len(self.class_prior)
         for factor, _, rows, truth, shares in self.predictions(slots, bounds):
+            # Taken as complex numbers, two floats are added at each scattered step.
+            pairs = shares.view(np.complex64).ravel()
             for observed, expected, wanted in zip(*totals[:, factor], rows):
                 np.add.at(observed.ravel(), wanted * width + truth, np.float32(1))
-                cells = (wanted * width)[:, None] + np.arange(width)
-                np.add.at(expected.ravel(), cells.ravel(), shares.ravel())
+                cells = (wanted * (width // 2))[:, None] + np.arange(width // 2)
+                np.add.at(expected.view(np.complex64).ravel(), cells.ravel(), pairs)
 
 
 @dataclass(frozen=True)
@@ -170,7 +174,7 @@ def _assign_slots(vocabulary: DataFrame, slots: int, max_cached: int) -> Slots:
 
 def _summed_statistics(texts: DataFrame, slots: Slots, predictor: Predictor) -> np.ndarray:
     """The observed and expected counts of all weights; their difference is the gradient."""
-    shape = (2, *predictor.weights.shape)
+    shape = (2, *predictor.gains.shape)
     block_size = math.gcd(_BLOCK_ROWS, shape[-2]) * shape[-1]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -214,6 +218,8 @@ def train_language_model(
     the gradient, and every weight moves by it divided by its curvature so far. Tasks hold the
     counts of at most ``max_cached`` tokens. Without any row, all tokens are equally likely.
     """
+    if classes % 2:
+        raise ValueError(f"the number of classes must be even, not {classes}")
     texts = docs.select(text_column())
     partial = map_batches(
         texts, _count_tokens, "hash long, spelling int, count long", _COUNTING_SLICE_BYTES
@@ -225,17 +231,17 @@ def train_language_model(
     masses = slots.masses.reshape(classes, classes)
     predictor = Predictor(
         features,
-        np.log(masses.sum(axis=1) / masses.sum()).astype(np.float32),
-        np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.zeros((2, len(features), 1 << hash_bits, classes), np.float32),
+        (masses.sum(axis=1) / masses.sum()).astype(np.float32),
+        (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32),
+        np.ones((2, len(features), 1 << hash_bits, classes), np.float32),
     )
-    curvature = np.full_like(predictor.weights, _PRIOR_CURVATURE)
+    curvature = np.full_like(predictor.gains, _PRIOR_CURVATURE)
     for update in range(updates):
         dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)
         observed, expected = _summed_statistics(dealt, slots, predictor)
         curvature += (observed + expected) / 2
         step = _LEARNING_RATE * (observed - expected) / curvature
-        predictor = replace(predictor, weights=predictor.weights + step)
+        predictor = replace(predictor, gains=predictor.gains * np.exp(step))
     return LanguageModel(vocabulary.drop("spelling"), tokens, distinct_tokens, slots, predictor)
 
 
