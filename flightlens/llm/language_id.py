@@ -68,7 +68,7 @@ def _lower_case_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat_bytes(pa.array([text.lower() for text in strings(texts)], pa.large_string()))
 
 
-def _gradients(
+def loss_gradients(
     network: LanguageNetwork, windows: np.ndarray, targets: np.ndarray
 ) -> list[np.ndarray]:
     """Gradients of the mean cross-entropy by the filters, their bias, the output and its bias."""
@@ -111,7 +111,7 @@ def _fit(
         starts = random.integers(bounds[drawn], bounds[drawn + 1])
         lengths = random.integers(window // 4, 2 * window, _TRAINING_BATCH)
         windows = network.cut(content, starts, np.minimum(starts + lengths, bounds[drawn + 1]))
-        gradients = _gradients(network, windows, targets[drawn])
+        gradients = loss_gradients(network, windows, targets[drawn])
         gradients[0] *= in_use
         rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):

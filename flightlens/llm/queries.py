@@ -106,6 +106,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload,
+           max(page_id) OVER (PARTITION BY coalesce(html, '')) AS last_id
+    FROM pages
+), marked AS (
+    SELECT *, strlen(payload) >= 1000 AND page_id IS DISTINCT FROM last_id AS revisits FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(revisits, 'revisit', 'response') AS record_type, if(revisits, last_id, NULL) AS refers_to
+FROM marked
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and tokeniser fertility, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
