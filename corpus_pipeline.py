@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flightlens.llm import decontamination, jaccard_join, line_dedup, quality, segmentation
 from flightlens.llm.queries import SENTENCEPIECE_MODEL, fertility_vocabularies, read_corpus_table
 from flightlens.llm.vocabularies import read_vocabulary
-from flightlens.storage.workspace import spool, temporary_scratch, write_and_read
+from flightlens.storage.workspace import scratch_path, temporary_scratch, write_and_read
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,4 +67,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with temporary_scratch(spark, "corpus") as folder:
         for name, stage in filters:
             docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return spool(last_stage(spark, docs, sf_dir), last_name)
+        return write_and_read(last_stage(spark, docs, sf_dir), scratch_path(spark, last_name))
