@@ -17,9 +17,8 @@ from flightlens.storage.workspace import checkpoint
 _LATE_MINUTES = 15
 _PRIOR_EVENTS = 30.0
 _SERIES = ("airport", "measure")
-# So that unusual days do not distort the normal, it is learned with the network's days capped at a
-# multiple of their median, and an airport's days at a number of standard deviations.
-_FLOOD_RATIO = 3
+# So that an airport's unusual days do not distort its normal, they count in it only up to this
+# many standard deviations.
 _OUTLIER_SCORE = 3.0
 
 
@@ -71,16 +70,17 @@ def _raw_score(observed: Column, expected: Column) -> Column:
 
 
 def _network_normal(counts: DataFrame) -> DataFrame:
-    """Add ``expected``: the exposure times the network's rate, by weekday and by month."""
+    """Add ``expected``: the exposure times the network's rate, by weekday and by month.
+
+    The rate of a weekday within a month is that of its median day.
+    """
     cell = ["measure", "weekday", "month"]
-    sums = [F.sum(name).alias(name) for name in ("observed", "exposure")]
-    usual = F.median(F.nullifzero("observed")).over(Window.partitionBy("measure"))
+    usual = F.median(F.col("observed") / F.col("exposure")) * F.sum("exposure")
     totals = (
         counts.groupBy(*cell, "flight_date")
-        .agg(*sums)
-        .withColumn("observed", F.least("observed", _FLOOD_RATIO * usual))
+        .agg(*(F.sum(name).alias(name) for name in ("observed", "exposure")))
         .groupBy(*cell)
-        .agg(*sums)
+        .agg(usual.alias("observed"), F.sum("exposure").alias("exposure"))
     )
 
     def rate(*by: str) -> Column:

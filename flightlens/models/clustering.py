@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ def cluster_airports(flights: DataFrame, k: int = 4, min_departures: int = 20) -
     """Give each airport with enough departures a ``cluster`` from 0, by k-means on its two shares.
 
     K-means can settle on a poor grouping. It is started afresh until one fills every cluster and
-    explains half of the variance; failing that, the best attempt is kept.
+    explains half of the variance; failing that, the best attempt is kept with a warning.
     """
     airports = checkpoint(
         flights.where(present("origin", "dep_delay") & is_clock_time(F.col("dep_time")))
@@ -46,4 +48,9 @@ def cluster_airports(flights: DataFrame, k: int = 4, min_departures: int = 20) -
         attempts.append((unfilled, model.summary.trainingCost, seed, model))
         if not unfilled and model.summary.trainingCost <= total_scatter / 2:
             break
+    else:
+        warnings.warn(
+            f"none of {_MAX_STARTS} starts gave {k} clusters that explain half of the variance",
+            stacklevel=2,
+        )
     return min(attempts)[-1].transform(points).drop("features")

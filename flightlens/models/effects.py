@@ -1,19 +1,18 @@
 """Separating the delay due to carriers from that due to the airports they serve.
 
-The model is a ridge regression with one coefficient per carrier, origin and destination. It is
-fitted the way Spark ML fits linear models: the cluster reduces the flights to the normal
-equations, and only vectors with one entry per coefficient are held locally. Spark ML's own solver
-would build those equations densely and stop at 4096 coefficients; here they stay sparse.
+The model is a ridge regression with one coefficient per carrier, origin and destination. The
+cluster reduces the flights to sparse normal equations, where Spark ML's own solver would build
+dense ones and stop at 4096 coefficients. Conjugate gradients solve them: on arrays if they are
+measured to be small, and otherwise on tables that never leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.delays import ROUTE_CARRIER, route_carrier_totals
@@ -21,15 +20,8 @@ from flightlens.operators.joins import Measured, pin
 from flightlens.operators.ranking import number_rows
 from flightlens.storage.workspace import checkpoint
 
-_MAX_COEFFICIENTS = 5_000_000
 _RELATIVE_RESIDUAL = 1e-14
 
-_Product = Callable[[np.ndarray], np.ndarray]
-
-
-def _as_table(spark: SparkSession, vector: np.ndarray) -> DataFrame:
-    return spark.createDataFrame(pa.table({"index": np.arange(len(vector)), "value": vector}))
-
 
 def _shared_flights(cells: DataFrame, levels: Measured) -> Measured:
     """The off-diagonal normal equations: the ``flights`` that two coefficients have in common."""
@@ -44,32 +36,51 @@ def _shared_flights(cells: DataFrame, levels: Measured) -> Measured:
     return pin(grouped.agg(F.sum("flights").alias("flights")))
 
 
-def _product_with(matrix: Measured) -> _Product:
-    """Multiplication by the sparse matrix: local if it was measured to be small, else a join."""
-    if matrix.is_small:
-        equation, index, flights = (column.to_numpy() for column in matrix.df.toArrow().columns)
-        return lambda vector: np.bincount(equation, flights * vector[index], len(vector))
-
-    def on_cluster(vector: np.ndarray) -> np.ndarray:
-        terms = matrix.df.join(_as_table(matrix.df.sparkSession, vector), "index")
-        sums = terms.groupBy("equation").agg(F.sum(F.col("flights") * F.col("value"))).toArrow()
-        return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(vector))
-
-    return on_cluster
-
-
-def _solve(diagonal: np.ndarray, off_diagonal: _Product, target: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system by conjugate gradients, scaled by its diagonal."""
-    solution, residual = np.zeros(len(target)), target
-    direction = residual / diagonal
+def _solve_locally(equations: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``index``, from its ``diagonal`` and ``target`` and the rest."""
+    _, diagonal, residual = (c.to_numpy() for c in equations.toArrow().sort_by("index").columns)
+    equation, index, flights = (column.to_numpy() for column in matrix.toArrow().columns)
+    effect, direction = np.zeros(len(diagonal)), residual / diagonal
     error = first_error = residual @ direction
     while error > _RELATIVE_RESIDUAL**2 * first_error:
-        change = diagonal * direction + off_diagonal(direction)
+        pushed = np.bincount(equation, flights * direction[index], len(diagonal))
+        change = diagonal * direction + pushed
         length = error / (direction @ change)
-        solution, residual = solution + length * direction, residual - length * change
+        effect, residual = effect + length * direction, residual - length * change
         error, last_error = residual @ (residual / diagonal), error
         direction = residual / diagonal + error / last_error * direction
-    return solution
+    solution = pa.table({"index": np.arange(len(effect)), "effect": effect})
+    return matrix.sparkSession.createDataFrame(solution)
+
+
+def _solve_on_cluster(equations: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Like :func:`_solve_locally`, with each vector a column; only their inner products leave."""
+    diagonal, direction, residual, change = map(
+        F.col, ("diagonal", "direction", "residual", "change")
+    )
+    state = equations.withColumnRenamed("target", "residual").withColumns(
+        {"effect": F.lit(0.0), "direction": residual / diagonal}
+    )
+    weighted_error = F.zeroifnull(F.sum(residual * residual / diagonal))
+    error = first_error = state.agg(weighted_error).first()[0]
+    while error > _RELATIVE_RESIDUAL**2 * first_error:
+        pushed = matrix.join(state.select("index", "direction"), "index").select(
+            F.col("equation").alias("index"), (F.col("flights") * direction).alias("change")
+        )
+        carried = [F.max(name).alias(name) for name in state.drop("index").columns]
+        state = checkpoint(
+            state.withColumn("change", diagonal * direction)
+            .unionByName(pushed, allowMissingColumns=True)
+            .groupBy("index")
+            .agg(*carried, F.sum(change).alias("change"))
+        )
+        length = error / state.agg(F.sum(direction * change)).first()[0]
+        state = state.withColumns(
+            {"effect": F.col("effect") + length * direction, "residual": residual - length * change}
+        ).drop("change")
+        error, last_error = state.agg(weighted_error).first()[0], error
+        state = state.withColumn("direction", residual / diagonal + error / last_error * direction)
+    return state.select("index", "effect")
 
 
 def delay_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
@@ -87,14 +98,14 @@ def delay_effects(flights: DataFrame, penalty: float = 100.0) -> DataFrame:
     )
     numbered = number_rows(totals, ["factor", "code"], "index")
     levels = pin(numbered.withColumn("index", F.col("index") - 1))
-    if levels.rows > _MAX_COEFFICIENTS:
-        raise ValueError(f"{levels.rows} distinct codes: these columns cannot be flight codes")
-
-    sums = levels.df.select("index", "flights", "minutes").toArrow().sort_by("index")
-    counts, minutes = sums["flights"].to_numpy(), sums["minutes"].to_numpy()
-    mean = float(minutes.sum() / max(counts.sum(), 1))
-    product = _product_with(_shared_flights(cells, levels))
-    effects = _solve(counts + penalty, product, minutes - mean * counts)
-    return levels.df.join(_as_table(flights.sparkSession, effects), "index").select(
-        "factor", "code", "flights", (mean + F.col("value")).alias("adjusted_delay")
+    mean = levels.df.agg(F.zeroifnull(F.sum("minutes") / F.sum("flights"))).first()[0]
+    equations = levels.df.select(
+        "index",
+        (F.col("flights") + float(penalty)).alias("diagonal"),
+        (F.col("minutes") - mean * F.col("flights")).alias("target"),
+    )
+    matrix = _shared_flights(cells, levels)
+    solve = _solve_locally if matrix.is_small else _solve_on_cluster
+    return levels.df.join(solve(equations, matrix.df), "index").select(
+        "factor", "code", "flights", (mean + F.col("effect")).alias("adjusted_delay")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flightlens.functions.numbers import shrunk_ratio
@@ -22,16 +22,6 @@ from flightlens.storage.workspace import checkpoint
 _LEVEL_HALF_LIFE_DAYS = 7
 _RHYTHM_HALF_LIFE_DAYS = 21
 _PRIOR_DEPARTURES = 200.0
-_FLOOD_RATIO = 3
-
-
-def _without_floods(daily: DataFrame) -> DataFrame:
-    """Scale any day with several times the usual traffic, such as a placeholder date, to usual."""
-    totals = daily.groupBy("flight_date").agg(F.sum("departures").alias("total"))
-    usual = F.lit(totals.agg(F.median("total")).first()[0])
-    ratio = F.sum("departures").over(Window.partitionBy("flight_date")) / usual
-    excess = F.when(ratio > _FLOOD_RATIO, ratio).otherwise(1)
-    return daily.withColumn("departures", F.col("departures") / excess)
 
 
 def _fading(start: date, half_life_days: int) -> Column:
@@ -102,10 +92,9 @@ def forecast_departures(flights: DataFrame, start: date, days: int = 28) -> Data
         .agg(F.count("*").alias("departures"))
     )
     is_past = F.col("flight_date") < start
-    past, flown = daily.where(is_past), daily.where(~is_past)
-    if past.isEmpty():
-        return past.withColumn("forecast", F.lit(0.0))
-    history = checkpoint(_without_floods(past))
+    history, flown = daily.where(is_past), daily.where(~is_past)
+    if history.isEmpty():
+        return history.withColumn("forecast", F.lit(0.0))
     week = checkpoint(_with_surprises(_usual_week(history, start), history, start))
 
     repeated = F.try_divide(F.sum(F.col("last") * F.col("before")), F.sum(F.pow("before", 2)))

@@ -28,6 +28,8 @@ _HASH_BUCKETS = 2**15
 # The ridge penalty, in flights: a code needs about this many to get half of its raw effect.
 _PRIOR_FLIGHTS = 20.0
 _LEAST_PROBABILITY = 1e-6
+# Spark ML wants a number of iterations. Both losses are convex, so the tolerance ends the fit.
+_UNLIMITED = 2**31 - 1
 
 
 def _ontime_features() -> dict[str, Column]:
@@ -69,20 +71,26 @@ def _training_rows(
     return rows, rows.agg(F.sum("weight")).first()[0]
 
 
-def _fit(rows: DataFrame, estimator: Estimator, path: str) -> None:
+def _fit(rows: DataFrame, estimator: Estimator, path: str) -> list[float]:
     features = rows.drop("label", "weight").columns
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASH_BUCKETS)
-    estimator.setParams(weightCol="weight", standardization=False, tol=1e-4, maxIter=20)
-    Pipeline(stages=[hasher, estimator]).fit(rows).save(path)
+    estimator.setParams(weightCol="weight", standardization=False, tol=1e-4, maxIter=_UNLIMITED)
+    model = Pipeline(stages=[hasher, estimator]).fit(rows)
+    model.save(path)
+    return model.stages[-1].summary.objectiveHistory
 
 
-def train_ontime_model(flights: DataFrame, path: str) -> None:
-    """Learn the chance of an on-time departure from the schedule alone; save it to a new path."""
+def train_ontime_model(flights: DataFrame, path: str) -> list[float]:
+    """Learn the chance of an on-time departure from the schedule alone; save it to a new path.
+
+    Returns the loss after each iteration.
+    """
     known = flights.where(present("dep_delay")).select(*ONTIME_INPUTS, "dep_delay").distinct()
     ontime = left_on_time().cast("double")
     rows, count = _training_rows(known, _ontime_features(), ontime, is_class=True)
     # A flight adds at most a quarter to the curvature of the log loss.
-    _fit(rows, LogisticRegression(family="binomial", regParam=_PRIOR_FLIGHTS / 4 / count), path)
+    penalty = _PRIOR_FLIGHTS / 4 / count
+    return _fit(rows, LogisticRegression(family="binomial", regParam=penalty), path)
 
 
 def score_ontime(flights: DataFrame, path: str) -> DataFrame:
@@ -93,14 +101,18 @@ def score_ontime(flights: DataFrame, path: str) -> DataFrame:
     return scored.select(*flights.columns, probability.alias("probability"))
 
 
-def train_arrival_model(flights: DataFrame, path: str) -> None:
-    """Learn the minutes lost or made up between departure and arrival; save it to a new path."""
+def train_arrival_model(flights: DataFrame, path: str) -> list[float]:
+    """Learn the minutes lost or made up between departure and arrival; save it to a new path.
+
+    Returns the loss after each iteration.
+    """
     known = flights.where(present("dep_delay", "leg_delay")).select(*ARRIVAL_INPUTS, "leg_delay")
     lost = F.col("leg_delay") - F.col("dep_delay")
     rows, count = _training_rows(known.distinct(), _arrival_features(), lost, is_class=False)
     # Spark divides a linear regression's penalty by the spread of the label.
     spread = rows.agg(F.stddev_pop("label")).first()[0]
-    _fit(rows, LinearRegression(solver="l-bfgs", regParam=_PRIOR_FLIGHTS * spread / count), path)
+    penalty = _PRIOR_FLIGHTS * spread / count
+    return _fit(rows, LinearRegression(solver="l-bfgs", regParam=penalty), path)
 
 
 def score_arrival_delay(flights: DataFrame, path: str) -> DataFrame:

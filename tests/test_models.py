@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flightlens.models import (
@@ -93,6 +94,14 @@ def test_arrival_model_beats_a_constant_correction(spark):
     assert error <= 0.96 * np.linalg.norm(baseline - later.leg_delay)
 
 
+@pytest.mark.parametrize("train", [prediction.train_ontime_model, prediction.train_arrival_model])
+def test_the_tolerance_ends_a_fit(spark, tmp_path, train):
+    losses = train(read_flights(spark, data_dir("sf0.01")), f"{tmp_path}/model")
+    fitted = PipelineModel.load(f"{tmp_path}/model").stages[-1]
+    assert 2 < len(losses) < fitted.getMaxIter()
+    assert losses[-2] - losses[-1] <= fitted.getTol() * losses[0]
+
+
 @pytest.mark.parametrize("delays", [[], [0, 0], [0, 10, 20]])
 def test_odd_flights_still_get_a_score(spark, tmp_path, delays):
     past = make_flights(spark, [{"dep_delay": delay} for delay in delays])
@@ -109,12 +118,19 @@ def test_odd_flights_still_get_a_score(spark, tmp_path, delays):
     assert [np.isfinite(row.predicted_delay) for row in arrivals] == [True] * 3
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
-def test_forecast_beats_repeating_the_last_week(spark, scale):
+@pytest.mark.parametrize(
+    ("scale", "flown"),
+    [
+        ("sf0.001", "true"),
+        ("sf0.1", "true"),
+        pytest.param("sf0.1", "flight_date >= '2024-03-01' OR flight_id % 4 = 0", id="growing"),
+    ],
+)
+def test_forecast_beats_repeating_the_last_week(spark, scale, flown):
     folder, start = data_dir(scale), plans.FIRST_FORECAST_DATE
-    sql = "SELECT origin, flight_date, count(*) FROM flights GROUP BY ALL"
+    sql = f"SELECT origin, flight_date, count(*) FROM flights WHERE {flown} GROUP BY ALL"
     counts = {(o, day): n for o, day, n in connect(folder).sql(sql).fetchall() if o and day}
-    rows = plans.forecast_airport_departures(spark, folder).collect()
+    rows = forecast.forecast_departures(read_flights(spark, folder).where(flown), start).collect()
     assert len(rows) == 28 * len({origin for origin, day in counts if day < start})
 
     error = naive_error = 0
@@ -152,11 +168,6 @@ def flooded(spark):
     return flights.withColumns({"origin": F.lit("JFK"), **delays})
 
 
-def test_one_flooded_day_does_not_bend_the_forecast(flooded):
-    days = forecast.forecast_departures(flooded, date(2024, 5, 1), days=7).collect()
-    assert [row.forecast for row in days] == pytest.approx([200] * 7)
-
-
 def test_one_flooded_day_does_not_make_the_others_unusual(flooded):
     flagged = anomalies.unusual_airport_days(flooded).select("flight_date", "measure")
     assert tuples(flagged) == [(date(2024, 1, 10), "departures")]
@@ -182,6 +193,17 @@ def test_fewer_kinds_than_clusters(spark, kinds):
     assert {row.cluster for row in clustered} == set(range(kinds))
 
 
+def test_a_loose_grouping_is_reported(spark):
+    # Two clusters explain under half of the variance of these five points.
+    rows = [
+        {"origin": f"{late}{early}", "dep_delay": int(n < late), "dep_time": f"{8 + 9 * (n < early):02d}00"}
+        for late, early in [(5, 10), (10, 6), (8, 1), (2, 1), (0, 6)]
+        for n in range(10)
+    ]
+    with pytest.warns(UserWarning, match="half of the variance"):
+        assert clustering.cluster_airports(make_flights(spark, rows), 2, 1).count() == 5
+
+
 def test_recommendations_find_held_out_routes(spark):
     flights = read_flights(spark, data_dir("sf0.1")).where("origin <> dest AND carrier IS NOT NULL")
     service = ["carrier", F.least("origin", "dest"), F.greatest("origin", "dest")]
