@@ -17,6 +17,7 @@ from flightlens.storage.workspace import checkpoint
 # A row takes one word, plus one per column, plus the padded content of its other values.
 _WORD_BYTES = 8
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,15 @@ def pin(df: DataFrame) -> Measured:
     return measure(checkpoint(df))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` thinned, during its scan, to the keys of ``wanted`` if those are few; else all."""
+    wanted_keys = pin(wanted.select(*keys).distinct())
+    if not wanted_keys.is_small:
+        return table
+    return table.join(wanted_keys.join_side, list(keys), "left_semi")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], row_weight: int) -> DataFrame:
     """The keys with too many rows for one task, and the ``_salts`` to spread each over.
 
     Only the largest keys are listed, ten per partition, which bounds the list for broadcasting.
@@ -63,7 +72,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     spark = rows.sparkSession
     limit, tasks = max_group_rows(spark), task_count(spark)
-    sizes = rows.groupBy(F.struct(*keys).alias("_key")).agg(F.count("*").alias("_rows"))
+    weight = F.count("*") * row_weight
+    sizes = rows.groupBy(F.struct(*keys).alias("_key")).agg(weight.alias("_rows"))
     largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(10 * tasks)
     salts = F.least(F.ceil(F.col("_rows") / limit), F.lit(tasks))
     return checkpoint(largest.select("_key", salts.alias("_salts")))
@@ -76,16 +86,18 @@ def join_lookup(
     how: Literal["inner", "left"],
     spread_by: Sequence[str],
     census: DataFrame | None = None,
+    census_weight: int = 1,
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a ``lookup`` with few rows per key.
 
     A small lookup is broadcast. Otherwise the rows of each hot key are spread by a hash of
     ``spread_by``, and only the lookup rows of those keys are copied to meet them. Hot keys are
-    looked for in ``census``, any table with the same keys that is cheaper to read than ``rows``.
+    looked for in ``census``, any table with the same keys that is cheaper to read than ``rows``;
+    each of its rows stands for ``census_weight`` rows of the result.
     """
     if lookup.is_small:
         return rows.join(lookup.join_side, list(keys), how)
-    hot_keys = F.broadcast(_hot_keys(rows if census is None else census, keys))
+    hot_keys = F.broadcast(_hot_keys(rows if census is None else census, keys, census_weight))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -119,9 +131,27 @@ def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 
     Adaptive execution sizes partitions by input and would run such a join in a handful of tasks.
-    The caller's aggregation must bound each key's rows, for example to one per airport.
+    Here each key's rows are gathered, cut into blocks of bounded output and dealt out before they
+    are multiplied. The caller's aggregation must bound them, for example to one per airport.
     """
-    tasks = task_count(left.sparkSession)
-    return left.repartition(tasks, *keys).join(
-        right.repartition(tasks, *keys).hint("merge"), list(keys)
+    spark = left.sparkSession
+
+    def gathered(side: DataFrame, name: str) -> DataFrame:
+        rows = F.collect_list(F.struct(*side.drop(*keys).columns)).alias(name)
+        return side.repartition(*keys).groupBy(*keys).agg(rows)
+
+    block_output = max_group_rows(spark) // _BLOCKS_PER_TASK
+    block = F.greatest((block_output / F.size("_right")).cast("int"), F.lit(1))
+    # Sorting gives a retried task the same blocks.
+    ordered = F.when(F.size("_left") > block, F.sort_array("_left")).otherwise(F.col("_left"))
+    return (
+        gathered(left, "_left")
+        .join(gathered(right, "_right").hint("merge"), list(keys))
+        .withColumn("_left", ordered)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("_left"), block)))
+        .withColumn("_left", F.slice("_left", F.col("_start"), block))
+        .repartition(task_count(spark), *keys, "_start")
+        .select(*keys, F.inline("_left"), "_right")
+        .select("*", F.inline("_right"))
+        .drop("_right")
     )
