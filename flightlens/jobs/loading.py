@@ -30,6 +30,17 @@ def triage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_triaged(lines: DataFrame, path: str) -> tuple[str, DataFrame]:
+    """Parse lines once, under a new ``path``: the folder of those loaded, and those quarantined."""
+    spark = lines.sparkSession
+    triage_lines(lines).write.partitionBy("status").parquet(path)
+    loaded, quarantined = (f"{path}/status={status}" for status in (LOADED, QUARANTINED))
+    for folder in (loaded, quarantined):
+        folders.make_folder(spark, folder)
+    useless = spark.read.schema(LOADED_SCHEMA).parquet(quarantined)
+    return loaded, useless.select("file_name", "raw_line")
+
+
 def load_flight_lines(lines: DataFrame, path: str) -> DataFrame:
     """Load lines into the new folder ``path`` in one pass, and return the written table.
 
@@ -37,15 +48,11 @@ def load_flight_lines(lines: DataFrame, path: str) -> DataFrame:
     ``quarantine/`` as unchanged text. Both appear together or not at all.
     """
     spark = lines.sparkSession
-    reader = spark.read.schema(LOADED_SCHEMA)
     with (
         folders.staged_folder(spark, path) as staged,
         folders.temporary_path(spark, staged, "triage") as triaged,
     ):
-        triage_lines(lines).write.partitionBy("status").parquet(triaged)
-        loaded, quarantined = (f"{triaged}/status={status}" for status in (LOADED, QUARANTINED))
-        for folder in (loaded, quarantined):
-            folders.make_folder(spark, folder)
-        reader.parquet(quarantined).select("raw_line").write.text(f"{staged}/quarantine")
-        folders.publish(spark, loaded, f"{staged}/flights")
-    return reader.parquet(f"{path}/flights")
+        loaded_folder, useless = write_triaged(lines, triaged)
+        useless.select("raw_line").write.text(f"{staged}/quarantine")
+        folders.publish(spark, loaded_folder, f"{staged}/flights")
+    return spark.read.schema(LOADED_SCHEMA).parquet(f"{path}/flights")

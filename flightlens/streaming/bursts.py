@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlens.functions import schedule
 from flightlens.functions.numbers import floor_div
 from flightlens.functions.predicates import present
+from flightlens.operators.joins import narrowed
 from flightlens.operators.ranges import number_runs
-from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.sinks.period_table import PeriodTable
 from flightlens.storage.workspace import checkpoint
 from flightlens.streaming.base import StreamJob
 
-_BURSTS = "origin string, first bigint, last bigint, flights bigint, delay_minutes double"
+_PIECES = "origin string, day date, first long, last long, flights long, delay_minutes double"
+_ORIGIN_DAY = ["origin", "day"]
+
+
+def _merged() -> list[Column]:
+    """The aggregates that make one burst of several pieces."""
+    merges = {"first": F.min, "last": F.max, "flights": F.sum, "delay_minutes": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]
 
 
 class DelayBursts(StreamJob):
@@ -22,6 +30,7 @@ class DelayBursts(StreamJob):
 
     Spark's session windows can be updated only by dropping late rows or by rewriting all sessions
     in every batch. This job instead merges each batch into the stored bursts that it touches.
+    They are stored cut at midnight, so a batch needs only the origins and days of its own reports.
     """
 
     columns = ("origin", "flight_date", "dep_time", "dep_delay")
@@ -29,7 +38,7 @@ class DelayBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 60) -> None:
         super().__init__(spark, path)
         self.gap_minutes = gap_minutes
-        self.table = KeyedTable(spark, f"{path}/bursts", _BURSTS, ["origin", "first"])
+        self.table = PeriodTable(spark, f"{path}/days", _PIECES, ["origin", "first"], F.col("day"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         late = stream.where(present("origin") & schedule.is_scheduled() & (F.col("dep_delay") > 0))
@@ -39,7 +48,8 @@ class DelayBursts(StreamJob):
     def _fragments(self, departures: DataFrame) -> DataFrame:
         """Departures summed over slots so short that each slot lies within one burst."""
         slot = floor_div(F.col("minute"), self.gap_minutes + 1).alias("slot")
-        fragments = departures.groupBy("origin", slot).agg(
+        day = schedule.minute_to_date(F.col("minute")).alias("day")
+        fragments = departures.groupBy("origin", day, slot).agg(
             F.min("minute").alias("first"),
             F.max("minute").alias("last"),
             F.count("*").alias("flights"),
@@ -48,38 +58,30 @@ class DelayBursts(StreamJob):
         return fragments.drop("slot")
 
     def _merge(self, departures: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        if self.table.last_label() == label:
-            return
         fragments = checkpoint(self._fragments(departures))
-        first, last = fragments.agg(F.min("first"), F.max("last")).first()
-        if first is None:
+        periods = self.table.periods_of(fragments)
+        if not periods:
             return
-        nearby = self.table.read().where(
-            (F.col("last") >= first - self.gap_minutes)
-            & (F.col("first") <= last + self.gap_minutes)
-        )
+        nearby = narrowed(self.table.read(periods), fragments, _ORIGIN_DAY)
         pieces = nearby.withColumn("is_new", F.lit(False)).unionByName(
             fragments.withColumn("is_new", F.lit(True))
         )
-        burst = Window.partitionBy("origin", "run")
+        burst = Window.partitionBy(*_ORIGIN_DAY, "run")
         touched = (
-            number_runs(pieces, ["origin"], "first", "last", self.gap_minutes)
+            number_runs(pieces, _ORIGIN_DAY, "first", "last", self.gap_minutes)
             .withColumns({"start": F.min("first").over(burst), "grew": F.max("is_new").over(burst)})
             .where("grew")
         )
-        merged = touched.groupBy("origin", F.col("start").alias("first")).agg(
-            F.max("last").alias("last"),
-            F.sum("flights").alias("flights"),
-            F.sum("delay_minutes").alias("delay_minutes"),
-        )
+        merged = touched.groupBy(*_ORIGIN_DAY, "run").agg(*_merged())
         absorbed = touched.where(~F.col("is_new") & (F.col("first") != F.col("start")))
-        self.table.upsert(merged, removed=absorbed, label=label)
+        self.table.upsert(batch_id, periods, merged, removed=absorbed)
 
     def result(self) -> DataFrame:
         """The bursts of at least two flights. Single flights are stored too, as they may grow."""
         return (
-            self.table.read()
+            number_runs(self.table.read(), ["origin"], "first", "last", self.gap_minutes)
+            .groupBy("origin", "run")
+            .agg(*_merged())
             .where(F.col("flights") >= 2)
             .select(
                 "origin",

@@ -17,8 +17,8 @@ from flightlens.analytics.legs import (
     second_legs,
 )
 from flightlens.functions.keys import hash_first
-from flightlens.operators.joins import join_expanding
-from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.operators.joins import join_expanding, narrowed
+from flightlens.sinks.period_table import PeriodTable
 from flightlens.storage.workspace import checkpoint
 from flightlens.streaming.base import StreamJob
 
@@ -41,25 +41,26 @@ class Itineraries(StreamJob):
     """Upserts the trips that each batch creates or improves.
 
     A stream-stream join would have to remember every flight and would emit every pair. This job
-    remembers only the best leg of each route and day, in a table of its own.
+    remembers only the best leg of each route and day, in a table of its own. A batch reads back
+    just the hubs and days that it has a report for.
     """
 
     columns = LEG_FIELDS
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.legs = KeyedTable(spark, f"{path}/legs", _LEGS, LEG_GROUP)
-        self.trips = KeyedTable(spark, f"{path}/trips", _TRIPS, TRIP)
+        self.legs = PeriodTable(spark, f"{path}/legs", _LEGS, LEG_GROUP, F.col("leg1_date"))
+        self.trips = PeriodTable(spark, f"{path}/trips", _TRIPS, TRIP, F.col("leg1_date"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._match)
 
     def _match(self, flights: DataFrame, batch_id: int) -> None:
         reported = checkpoint(best_legs(keyed_legs(flights)).drop("flights"))
-        first_date, last_date = reported.agg(F.min("leg1_date"), F.max("leg1_date")).first()
-        if first_date is None:
+        periods = self.legs.periods_of(reported)
+        if not periods:
             return
-        known = self.legs.read().where(F.col("leg1_date").between(first_date, last_date))
+        known = narrowed(self.legs.read(periods), reported, CONNECTION)
         # On a tie the known leg wins, so "improved" holds only for new and strictly better legs.
         best = F.min(F.struct("delay", "dep_time", F.col("in_batch").alias("improved")))
         legs = checkpoint(
@@ -71,12 +72,10 @@ class Itineraries(StreamJob):
         )
         improved, unchanged = legs.where("improved"), legs.where(~F.col("improved"))
         # Trips go first: until the legs are saved too, a repeated batch finds the same ones.
-        label = f"batch{batch_id}"
-        if self.trips.last_label() != label:
-            trips = _trips(improved, legs).union(_trips(unchanged, improved))
-            is_new = F.col("leg1_is_new") | F.col("leg2_is_new")
-            self.trips.upsert(trips, is_new=is_new, label=label)
-        self.legs.upsert(improved)
+        trips = _trips(improved, legs).union(_trips(unchanged, improved))
+        is_new = F.col("leg1_is_new") | F.col("leg2_is_new")
+        self.trips.upsert(batch_id, periods, trips, is_new=is_new)
+        self.legs.upsert(batch_id, periods, improved, is_new=F.col("is_new"))
 
     def result(self) -> DataFrame:
         return self.trips.read()

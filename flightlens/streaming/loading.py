@@ -7,44 +7,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlens.functions.predicates import present
-from flightlens.jobs.loading import LOADED, LOADED_SCHEMA, QUARANTINED, triage_lines
+from flightlens.jobs.loading import LOADED_SCHEMA, write_triaged
 from flightlens.sources.flight_files import FLIGHT_FIELDS
+from flightlens.storage import folders
 from flightlens.streaming.base import StreamJob
 
+_OUTPUTS = ("flights", "quarantine")
+
 
 class FlightLoader(StreamJob):
-    """Appends typed flights to ``lines/status=loaded`` and useless lines to ``=quarantined``.
+    """Appends typed flights to the table ``flights/`` and useless lines to ``quarantine/``.
 
-    One file sink writes both folders, so a batch is parsed once and lands in both or in neither.
+    A batch is parsed once and appears in each table as a partition ``batch=<id>``, by one rename.
+    A repeated batch adds only what is still missing.
     """
 
     source = "flight_lines"
     columns = ("file_name", "raw_line")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = triage_lines(stream).writeStream.format("parquet").partitionBy("status")
-        return writer.option("path", f"{self.path}/lines")
+        for output in _OUTPUTS:
+            folders.make_folder(self.spark, f"{self.path}/{output}")
+        return stream.writeStream.foreachBatch(self._load)
 
-    def _written(self) -> DataFrame:
-        reader = self.spark.read.schema(f"{LOADED_SCHEMA}, status string")
-        return reader.parquet(f"{self.path}/lines")
+    def _load(self, lines: DataFrame, batch_id: int) -> None:
+        flights, quarantine = (f"{self.path}/{output}/batch={batch_id}" for output in _OUTPUTS)
+        if folders.exists(self.spark, flights):
+            return
+        with folders.temporary_path(self.spark, self.path, "triage") as triaged:
+            loaded_folder, useless = write_triaged(lines, triaged)
+            if not folders.exists(self.spark, quarantine):
+                with folders.staged_folder(self.spark, quarantine) as staged:
+                    useless.write.parquet(staged)
+            folders.publish(self.spark, loaded_folder, flights)
 
     def flights(self) -> DataFrame:
         """The typed flights loaded so far, each with its file name."""
-        return self._written().where(F.col("status") == LOADED).drop("status")
+        return self.spark.read.schema(LOADED_SCHEMA).parquet(f"{self.path}/flights").drop("batch")
 
     def quarantine(self) -> DataFrame:
         """The quarantined lines, unchanged, each with its file name."""
-        return self._written().where(F.col("status") == QUARANTINED).select(*self.columns)
+        reader = self.spark.read.schema("file_name string, raw_line string")
+        return reader.parquet(f"{self.path}/quarantine").drop("batch")
 
     def result(self) -> DataFrame:
         """Per input file, the lines ``loaded``, those ``complete`` and those ``quarantined``."""
         return (
-            self._written()
+            self.flights()
+            .select("file_name", present(*FLIGHT_FIELDS).alias("is_complete"))
+            .unionByName(self.quarantine().select("file_name"), allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
-                F.count_if(F.col("status") == LOADED).alias("loaded"),
-                F.count_if(present(*FLIGHT_FIELDS)).alias("complete"),
-                F.count_if(F.col("status") == QUARANTINED).alias("quarantined"),
+                F.count("is_complete").alias("loaded"),
+                F.count_if("is_complete").alias("complete"),
+                F.count_if(F.isnull("is_complete")).alias("quarantined"),
             )
         )

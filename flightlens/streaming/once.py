@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flightlens.analytics.itineraries import TRIP
-from flightlens.operators.joins import join_lookup, measure
+from flightlens.operators.joins import join_lookup, measure, narrowed, pin
 from flightlens.sinks.serving import trip_key
 from flightlens.storage import folders
 from flightlens.storage.workspace import checkpoint
@@ -84,9 +84,18 @@ class TripLookups(StreamJob):
         folder = f"{self._answers}/batch-{batch_id}"
         if folders.exists(self.spark, folder):
             return
-        answers = join_lookup(requests, self._trips, ["comp"], "left", spread_by=["request_id"])
         with folders.staged_folder(self.spark, folder) as staged:
-            answers.fillna(False, ["found"]).write.parquet(staged)
+            self.look_up(requests).write.parquet(staged)
+
+    def matching_trips(self, requests: DataFrame) -> DataFrame:
+        """The part of the store that a batch needs, picked out without shuffling the store."""
+        return narrowed(self._trips.df, requests, ["comp"])
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """The answers to a stored batch of ``request_id`` and ``comp``."""
+        trips = self._trips if self._trips.is_small else pin(self.matching_trips(requests))
+        answers = join_lookup(requests, trips, ["comp"], "left", spread_by=["request_id"])
+        return answers.fillna(False, ["found"])
 
     def result(self) -> DataFrame:
         schema = (

@@ -1,4 +1,7 @@
-"""Running aggregates whose changed rows are upserted after every batch."""
+"""Running aggregates whose changed rows are upserted after every batch.
+
+Updates carry whole totals rather than increments, so repeating one is harmless.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +13,12 @@ from flightlens.analytics.delays import ROUTE_DELAY_FIELDS, route_carrier_mean_d
 from flightlens.functions import schedule
 from flightlens.functions.numbers import floor_div
 from flightlens.functions.predicates import left_on_time, present
-from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.sinks.period_table import PeriodTable
 from flightlens.sinks.serving import ROUTE_CARRIERS, route_carrier_rows
+from flightlens.storage.workspace import checkpoint
 from flightlens.streaming.base import STATE_ON_DISK, StreamJob
 
 
-def _upsert_updates(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Updates carry whole totals rather than increments, so repeating one is harmless."""
-    writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda updated, batch_id: table.upsert(updated))
-
-
 class RouteCarrierMeans(StreamJob):
     """Keeps the mean arrival delay of every route and carrier current in the serving table."""
 
@@ -31,7 +29,8 @@ class RouteCarrierMeans(StreamJob):
         self.table = ROUTE_CARRIERS.open(spark, path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return _upsert_updates(route_carrier_rows(route_carrier_mean_delay(stream)), self.table)
+        writer = route_carrier_rows(route_carrier_mean_delay(stream)).writeStream
+        return writer.outputMode("update").foreachBatch(lambda means, _: self.table.upsert(means))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -54,7 +53,8 @@ class HourlyDepartures(StreamJob):
             "origin string, hour_start timestamp, departures bigint, ontime_departures bigint, "
             "late_reports bigint"
         )
-        self.table = KeyedTable(spark, f"{path}/hours", schema, ["origin", "hour_start"])
+        day = schedule.utc_date("hour_start")
+        self.table = PeriodTable(spark, f"{path}/hours", schema, ["origin", "hour_start"], day)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         leaves = F.col("leaves")
@@ -71,7 +71,12 @@ class HourlyDepartures(StreamJob):
                 F.count_if(is_late).alias("late_reports"),
             )
         )
-        return _upsert_updates(hours, self.table)
+        return hours.writeStream.outputMode("update").foreachBatch(self._save)
+
+    def _save(self, updates: DataFrame, batch_id: int) -> None:
+        # Even a batch that was saved before must be computed, or its state is not.
+        hours = checkpoint(updates)
+        self.table.upsert(batch_id, self.table.periods_of(hours), hours)
 
     def result(self) -> DataFrame:
         return self.table.read()

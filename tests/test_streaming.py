@@ -1,13 +1,15 @@
 """Streaming jobs fed by hand, with every batch repeated as it would be after a crash."""
 
-from datetime import date, datetime, timezone
+from dataclasses import replace
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.sinks.period_table import PeriodTable
 from flightlens.sources.tables import SCHEMAS
+from flightlens.storage import folders
 from flightlens.streaming.bursts import DelayBursts
 from flightlens.streaming.itineraries import Itineraries
 from flightlens.streaming.leaderboards import (
@@ -99,7 +101,7 @@ def test_legs_match_in_either_order_and_only_improve(spark, path):
 
 
 def test_a_crash_between_saving_trips_and_legs(spark, path, monkeypatch):
-    job, upsert = Itineraries(spark, path), KeyedTable.upsert
+    job, upsert = Itineraries(spark, path), PeriodTable.upsert
 
     def fail_on_legs(table, *arguments, **options):
         if table is job.legs:
@@ -108,7 +110,7 @@ def test_a_crash_between_saving_trips_and_legs(spark, path, monkeypatch):
 
     onward = {"origin": "ORD", "flight_date": MARCH_10, "dep_time": "1500"}
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
-        patch.setattr(KeyedTable, "upsert", fail_on_legs)
+        patch.setattr(PeriodTable, "upsert", fail_on_legs)
         deliver(job, [{}, {**onward, "dest": "LAX"}])
     trips = deliver(job, [{**onward, "dest": "SFO"}])
     assert tuples(trips.select("origin", "dest")) == [("JFK", "LAX"), ("JFK", "SFO")]
@@ -126,6 +128,39 @@ def test_a_late_report_joins_two_bursts(spark, path):
     assert bursts_after("1000", "0730") == [("0730", "1100", 6, 60)]
 
 
+def test_a_burst_runs_on_through_midnight_and_into_the_next_period(spark, path):
+    job, times = DelayBursts(spark, path), [(6, "2310"), (7, "0100"), (6, "2400")]
+    rows = [{"flight_date": date(2024, 3, d), "dep_time": t, "dep_delay": 1} for d, t in times]
+    assert tuples(deliver(job, rows[:2])) == []
+    assert tuples(deliver(job, rows[2:]).select("flights")) == [(3,)]
+    assert len(list(Path(job.table.path).glob("period=*"))) == 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "name"), [(Itineraries, "legs"), (DelayBursts, "table"), (HourlyDepartures, "table")]
+)
+def test_a_batch_reads_and_compacts_only_its_own_periods(spark, path, job_type, name):
+    def reports(days_ago, time):
+        days = [MARCH_8 - timedelta(ago) for ago in days_ago]
+        return [{"flight_date": day, "dep_time": time, "dep_delay": 5} for day in days]
+
+    job = job_type(spark, path)
+    setattr(job, name, table := replace(getattr(job, name), compact_after=1))
+    deliver(job, reports(range(100), "0830"))
+    touched = {"period=2024-03-07", "period=2024-01-25"}
+    files = Path(table.path).glob("period=*/*/*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parts[-3] not in touched}
+    assert len(others) > 10
+    # The other periods are deliberately corrupted for this batch, so reading any would fail it.
+    for file in others:
+        file.write_bytes(b"unreadable")
+    deliver(job, reports([0, 40], "0800"))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert {f.parent.name for f in Path(table.path).glob("period=*/*snapshot*")} == touched
+    assert table.read().count() == 100
+
+
 def test_redeliveries_in_later_batches_are_dropped(spark, path):
     job = DistinctFlights(spark, path)
     deliver(job, [{"flight_id": 1}] * 5)
@@ -155,3 +190,18 @@ def test_lines_are_loaded_or_quarantined_once(spark, path):
     assert tuples(deliver(job, [(3, "b", " "), (4, "a", ",,UA")])) == [("a", 2, 1, 1)]
     assert tuples(job.flights().select("file_name", "carrier")) == [("a", "AA"), ("a", "UA")]
     assert tuples(job.quarantine()) == [("a", " junk ")]
+    assert tuples(spark.read.parquet(f"{path}/flights").select("carrier")) == [("AA",), ("UA",)]
+
+
+def test_a_crash_between_the_quarantine_and_the_flights(spark, path, monkeypatch):
+    job, publish = FlightLoader(spark, path), folders.publish
+
+    def fail_on_flights(session, staged, target):
+        if "/flights/" in target:
+            raise OSError("disk gone")
+        publish(session, staged, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        patch.setattr(folders, "publish", fail_on_flights)
+        deliver(job, [(1, "a", ",,AA"), (2, "a", "junk")])
+    assert tuples(deliver(job, [(3, "a", ",,UA")])) == [("a", 2, 0, 1)]
