@@ -18,16 +18,11 @@ _LARGEST_COUNT = 10**_DIGITS - 1
 
 
 def _count_lines(totals: DataFrame) -> DataFrame:
-    """Totals as rows that the next run accepts.
-
-    Lines of one key add up, so a total with too many digits is spread over several. A code that is
-    empty or holds a tab or line break cannot be a key, and is saved as a JSON array instead.
-    """
-    airport, movements = F.col("airport"), F.col("movements")
+    """Totals as rows that the next run accepts: one with too many digits is spread over several."""
+    movements = F.col("movements")
     saved_before = F.sequence(F.lit(0), F.greatest(movements - 1, F.lit(0)), F.lit(_LARGEST_COUNT))
-    key = F.when(airport.rlike(rf"\A{_KEY}\z"), airport).otherwise(F.to_json(F.array(airport)))
     return totals.withColumn("saved_before", F.explode(saved_before)).select(
-        key.alias("airport"),
+        "airport",
         F.least(movements - F.col("saved_before"), F.lit(_LARGEST_COUNT)).alias("movements"),
     )
 
@@ -36,7 +31,9 @@ def merge_airport_counts(saved_lines: DataFrame, flights: DataFrame, path: str)
     """Add the movements of new ``flights`` to saved ``airport<TAB>movements`` lines.
 
     The new folder ``path`` gets ``totals/``, in the same format, and ``rejected/``, with the
-    unreadable lines as they came. Returns airport, saved_movements, new_movements and movements.
+    unreadable lines as they came. A code that is empty or holds a tab or line break cannot be a
+    key, so its total goes to ``set_aside/`` as JSON. Returns all airports with saved_movements,
+    new_movements and movements.
     """
     spark, line = flights.sparkSession, F.col("raw_line")
     folders.require_absent(spark, path)
@@ -53,5 +50,8 @@ def merge_airport_counts(saved_lines: DataFrame, flights: DataFrame, path: str)
     )
     with folders.staged_folder(spark, path) as staged:
         saved_lines.where(~line.rlike(_COUNT_LINE)).select(line).write.text(f"{staged}/rejected")
-        write_key_value_text(_count_lines(totals), "airport", "movements", f"{staged}/totals")
+        fits_a_line = F.col("airport").rlike(rf"\A{_KEY}\z")
+        totals.where(~fits_a_line).select("airport", "movements").write.json(f"{staged}/set_aside")
+        lines = _count_lines(totals.where(fits_a_line))
+        write_key_value_text(lines, "airport", "movements", f"{staged}/totals")
     return totals

@@ -15,7 +15,7 @@ from tests.support import make_flights, text_lines, tuples
 def test_saved_counts_can_be_carried_into_the_next_run(spark, tmp_path):
     bad = ["", "JFK\tn/a", "JFK 3"]
     (tmp_path / "old.txt").write_text("\n".join([*["JFK\t9999999999"] * 2, "OLD\t0", *bad]))
-    flights = make_flights(spark, [{}, {"origin": "X\nORD\t500", "dest": None}])
+    flights = make_flights(spark, [{}, {"origin": "X\nORD\t500", "dest": ""}])
 
     def merge(source, run):
         lines = read_lines(spark, str(tmp_path / source))
@@ -26,6 +26,8 @@ def test_saved_counts_can_be_carried_into_the_next_run(spark, tmp_path):
     assert totals["JFK"] == (19_999_999_999, 1, 20_000_000_000)
     assert totals["ORD"] == (1, 1, 2)
     assert totals["OLD"] == (0, 0, 0)
+    assert set(totals) == {"JFK", "ORD", "OLD", "", "X\nORD\t500"}
+    assert tuples(spark.read.json(f"{tmp_path}/first/set_aside")) == [("", 1), ("X\nORD\t500", 1)]
     assert sorted(text_lines(tmp_path / "first" / "rejected")) == bad
     assert text_lines(tmp_path / "second" / "rejected") == []
 
