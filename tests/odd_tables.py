@@ -143,10 +143,15 @@ def _tables(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
+def write_table(folder: Path, name: str, rows: list[tuple] | list[dict]) -> None:
+    """Write one stored table into ``folder``."""
+    columns = [column.split() for column in SCHEMAS[name].split(", ")]
+    schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+
+
 def write_odd_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
     """Write every stored table into ``folder``; with ``empty``, without any rows."""
     for name, rows in _tables(random.Random(seed)).items():
-        columns = [column.split() for column in SCHEMAS[name].split(", ")]
-        schema = pa.schema([(column, _TYPES[kind]) for column, kind in columns])
-        records = [] if empty else [dict(zip(schema.names, row)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        write_table(folder, name, [] if empty else rows)
