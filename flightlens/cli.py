@@ -21,7 +21,7 @@ from flightlens.operators.malformed import OnMalformed
 from flightlens.operators.ranking import Ties
 from flightlens.plans.catalog import all_plans
 from flightlens.session import build_session
-from flightlens.sinks.remote import DEFAULT_KEYSPACE, RemoteStore
+from flightlens.sinks.remote import DEFAULT_KEYSPACE, RemoteStore, create_statement
 from flightlens.sinks.serving import ITINERARIES
 from flightlens.sources.flight_files import read_lines, stream_lines
 from flightlens.sources.tables import read_parquet, stream_parquet
@@ -30,6 +30,7 @@ from flightlens.streaming import bursts, itineraries, leaderboards, loading, onc
 log = logging.getLogger(__name__)
 
 _SERVING_TABLES = {job.table.name: job.table for job in SERVING_JOBS}
+_CORRECTED_FLIGHTS = "corrected_flights"
 _STREAMS = {
     "load_flight_files": loading.FlightLoader,
     "top_airports": leaderboards.AirportLeaderboard,
@@ -90,11 +91,22 @@ def _import(session: _Session, args: argparse.Namespace) -> None:
 
 
 def _export(session: _Session, args: argparse.Namespace) -> None:
-    """Write the current rows of a serving table as plain files."""
-    table = _SERVING_TABLES[args.name].open(session(), args.served)
+    """Write the current rows of a serving table, or of the corrected flights, as plain files."""
+    if args.name == _CORRECTED_FLIGHTS:
+        table = open_flight_table(session(), args.served)
+    else:
+        table = _SERVING_TABLES[args.name].open(session(), args.served)
+    if table.last_label() is None:
+        raise ValueError(f"{table.path} holds no table")
     table.read().write.format(args.format).save(args.output)
 
 
+def _remote_schema(session: _Session, args: argparse.Namespace) -> None:
+    """Print the CQL that creates the four serving tables in a database."""
+    for table in _SERVING_TABLES.values():
+        print(f"{create_statement(table, args.keyspace)};")
+
+
 def _list(session: _Session, args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, plan in all_plans().items():
@@ -190,11 +202,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--served", required=True, **served)
 
     option = command("export", _export)
-    option("name", choices=list(_SERVING_TABLES))
-    option("--served", required=True, **served)
+    option("name", choices=[*_SERVING_TABLES, _CORRECTED_FLIGHTS])
+    option("--served", "--table", required=True, help="the --output of run, or --table of correct")
     option("--output", required=True, help="a new folder")
     option("--format", **file_format)
 
+    option = command("remote-schema", _remote_schema)
+    option("--keyspace", default=DEFAULT_KEYSPACE)
+
     command("list", _list)
 
     option = command("query", _query)

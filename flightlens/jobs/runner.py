@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ def run_label(spark: SparkSession, paths: list[str], target: Target, options: Jo
     return hashlib.sha256(repr((files, remote, options)).encode()).hexdigest()[:16]
 
 
+@contextmanager
+def _noting_failure(name: str, failed: list[str]) -> Iterator[None]:
+    try:
+        yield
+    except Exception:
+        log.exception("%s failed", name)
+        failed.append(name)
+
+
 def run_jobs(
     spark: SparkSession,
     names: Sequence[str],
@@ -37,27 +47,29 @@ def run_jobs(
     """Run the named jobs on the flight files at ``paths`` and return the names that failed.
 
     Outputs carry the label of their run. Jobs that this same run finished before are skipped; a
-    report folder of any other run is refused. One job's failure does not stop the others.
+    report folder of any other run is refused. Targets are checked before any input is parsed, and
+    one job's failure does not stop the others.
     """
     label = run_label(spark, paths, target, options)
     jobs = [JOBS[name] for name in dict.fromkeys(names)]
     pending = [job for job in jobs if not job.is_done(spark, target, label)]
     log.info("run %s: %d of %d jobs to do", label, len(pending), len(jobs))
+    failed = []
+    for job in pending:
+        with _noting_failure(job.name, failed):
+            job.check(spark, target)
+    pending = [job for job in pending if job.name not in failed]
     if not pending:
-        return []
+        return failed
 
     fields = [name for name in FLIGHT_FIELDS if any(name in job.fields for job in pending)]
     flights = read_flight_files(spark, paths, fields, options.header, options.legacy)
-    failed = []
     with temporary_scratch(spark, "typed-flights") as typed_flights:
         if len(pending) > 1:
             # Parsing dominates every job, so it is done once and the jobs read typed columns.
             flights = write_and_read(flights, typed_flights)
         for job in pending:
-            try:
+            with _noting_failure(job.name, failed):
                 job.run(flights, target, options, label)
                 log.info("%s finished", job.name)
-            except Exception:
-                log.exception("%s failed", job.name)
-                failed.append(job.name)
     return failed

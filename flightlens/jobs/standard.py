@@ -57,6 +57,10 @@ class ReportJob:
     fields: Sequence[str]
     compute: Computation
 
+    def check(self, spark: SparkSession, target: Target) -> None:
+        """Fail at once if the report's folder is taken."""
+        folders.require_absent(spark, self._path(target))
+
     def run(self, flights: DataFrame, target: Target, options: JobOptions, label: str = "") -> None:
         """Write the report; fails if its folder exists."""
         text.write_report(self.compute(flights, options), self._path(target), label)
@@ -82,27 +86,40 @@ class ServingJob:
     compute: Computation
     table: serving.ServingTable
 
+    def check(self, spark: SparkSession, target: Target) -> None:
+        """Fail at once if the remote table could not take the results."""
+        if target.remote:
+            target.remote.check(self.table)
+
     def run(self, flights: DataFrame, target: Target, options: JobOptions, label: str = "") -> None:
         """Upsert the results. Running twice leaves the same table."""
         spark, rows = flights.sparkSession, self.compute(flights, options)
         if target.remote:
+            self._record(spark, target, f"started-{label}")
             target.remote.publish(rows, self.table)
-            folders.touch(spark, self._receipt(target, label))
+            self._record(spark, target, f"finished-{label}")
         else:
             self.table.open(spark, target.folder).upsert(rows, label=label)
 
     def is_done(self, spark: SparkSession, target: Target, label: str) -> bool:
-        """Whether the run with this label has finished the job."""
+        """Whether the run with this label has finished the job, and no other has written since."""
         if target.remote:
-            return folders.exists(spark, self._receipt(target, label))
+            return self._last_event(spark, target)[1] == f"finished-{label}"
         return self.table.open(spark, target.folder).last_label() == label
 
     def read(self, spark: SparkSession, target: Target) -> DataFrame:
         """The whole serving table in the target's folder."""
         return self.table.open(spark, target.folder).read()
 
-    def _receipt(self, target: Target, label: str) -> str:
-        return f"{target.folder}/_published/{self.name}-{label}"
+    def _last_event(self, spark: SparkSession, target: Target) -> tuple[int, str]:
+        """The number and name of the latest entry in the log of remote publications."""
+        entries = folders.child_names(spark, f"{target.folder}/_published/{self.name}")
+        number, _, event = max(entries, default="0").partition("-")
+        return int(number), event
+
+    def _record(self, spark: SparkSession, target: Target, event: str) -> None:
+        number = self._last_event(spark, target)[0] + 1
+        folders.touch(spark, f"{target.folder}/_published/{self.name}/{number:010d}-{event}")
 
 
 def _best_last(ranking: DataFrame, key: str, value: str) -> DataFrame:

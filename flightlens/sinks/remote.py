@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from typing import TYPE_CHECKING, Protocol
+from typing import TYPE_CHECKING, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -32,12 +32,23 @@ DEFAULT_KEYSPACE = "aviation"
 TextRow = tuple[str | None, ...]
 
 
+class RemoteColumn(NamedTuple):
+    """A column of a remote table."""
+
+    name: str
+    type: str
+    is_key: bool
+
+
 class Connection(Protocol):
     """What a task needs from a database client."""
 
     def execute_many(self, statement: str, rows: Sequence[TextRow]) -> None:
         """Run the statement once per row; raise ``ConnectionError`` if a retry could help."""
 
+    def describe(self, keyspace: str, table: str) -> list[RemoteColumn] | None:
+        """A table's columns, none if it is missing; ``None`` if there is no database to ask."""
+
     def close(self) -> None:
         """Release the connection."""
 
@@ -50,7 +61,7 @@ class CassandraConnection:
             import cassandra.cluster
             import cassandra.concurrent
         except ImportError as error:
-            raise RuntimeError("install flightlens[remote] on every executor") from error
+            raise RuntimeError("install flightlens[remote] on every machine") from error
         self._client = cassandra
         self._hosts = host.split(",")
         self._concurrency = concurrency
@@ -67,9 +78,7 @@ class CassandraConnection:
             client.cluster.NoHostAvailable,
         )
         try:
-            if self._session is None:
-                self._cluster = client.cluster.Cluster(self._hosts)
-                self._session = self._cluster.connect()
+            self._open()
             if statement not in self._prepared:
                 self._prepared[statement] = self._session.prepare(statement)
             client.concurrent.execute_concurrent_with_args(
@@ -79,6 +88,21 @@ class CassandraConnection:
             self.close()
             raise ConnectionError(str(error)) from error
 
+    def describe(self, keyspace: str, table: str) -> list[RemoteColumn]:
+        self._open()
+        rows = self._session.execute(
+            "SELECT column_name, type, kind FROM system_schema.columns "
+            "WHERE keyspace_name = %s AND table_name = %s",
+            (keyspace, table),
+        )
+        key_kinds = ("partition_key", "clustering")
+        return [RemoteColumn(name, cql_type, kind in key_kinds) for name, cql_type, kind in rows]
+
+    def _open(self) -> None:
+        if self._session is None:
+            self._cluster = self._client.cluster.Cluster(self._hosts)
+            self._session = self._cluster.connect()
+
     def close(self) -> None:
         if self._cluster is not None:
             self._cluster.shutdown()
@@ -98,6 +122,9 @@ class DryRunConnection:
             if len(row) != values + keys or not all(row[values:]):
                 raise ValueError(f"{self.host} would reject {row!r} for: {statement}")
 
+    def describe(self, keyspace: str, table: str) -> None:
+        return None
+
     def close(self) -> None:
         pass
 
@@ -106,6 +133,13 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def create_statement(table: ServingTable, keyspace: str = DEFAULT_KEYSPACE) -> str:
+    """The CQL that creates a serving table; the first key column is the partition key."""
+    columns = ", ".join(f"{_quoted(name)} text" for name in table.remote_column_names)
+    target = f"{_quoted(keyspace)}.{_quoted(table.remote_name)}"
+    return f"CREATE TABLE {target} ({columns}, PRIMARY KEY ({', '.join(map(_quoted, table.keys))}))"
+
+
 @dataclass(frozen=True)
 class RemoteStore:
     """A keyspace at ``host``, which may list several contact points separated by commas."""
@@ -117,6 +151,25 @@ class RemoteStore:
     attempts: int = 5
     first_wait_seconds: float = 0.5
 
+    def check(self, table: ServingTable) -> None:
+        """Raise ``ValueError`` unless the remote table has the key and columns that upserts need."""
+        with closing(self.connect(self.host)) as connection:
+            columns = connection.describe(self.keyspace, table.remote_name)
+        if columns is None:
+            return
+        keys = sorted(column.name for column in columns if column.is_key)
+        lacking = set(table.remote_column_names) - {c.name for c in columns if c.type == "text"}
+        if not columns:
+            fault = "does not exist"
+        elif keys != sorted(table.keys):
+            fault = f"is keyed by ({', '.join(keys)}), not by ({', '.join(table.keys)})"
+        elif lacking:
+            fault = f"lacks the text columns {', '.join(sorted(lacking))}"
+        else:
+            return
+        needed = create_statement(table, self.keyspace)
+        raise ValueError(f"{self.keyspace}.{table.remote_name} {fault}; it must be: {needed}")
+
     def publish(self, rows: DataFrame, table: ServingTable, journal: str | None = None) -> None:
         """Upsert ``rows`` into the table's remote form.
 

@@ -23,6 +23,12 @@ class ServingTable:
     remote_name: str
     remote_columns: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def remote_column_names(self) -> list[str]:
+        """The names of all columns in the remote database."""
+        names = [column.split()[0] for column in SCHEMAS[self.name].split(", ")]
+        return [self.remote_columns.get(name, name) for name in names]
+
     def open(self, spark: SparkSession, folder: str) -> KeyedTable:
         """This table's Parquet form inside ``folder``."""
         return KeyedTable(spark, f"{folder}/{self.name}", SCHEMAS[self.name], self.keys)

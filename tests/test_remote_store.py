@@ -9,16 +9,18 @@ from unittest.mock import MagicMock
 
 import pytest
 
+from flightlens import cli
+from flightlens.jobs import runner
 from flightlens.jobs.runner import run_jobs
 from flightlens.jobs.standard import Target
 from flightlens.plans import standard_jobs
-from flightlens.sinks.remote import CassandraConnection, DryRunConnection, RemoteStore
-from flightlens.sinks.serving import ROUTE_CARRIERS
+from flightlens.sinks.remote import CassandraConnection, DryRunConnection, RemoteColumn, RemoteStore
+from flightlens.sinks.serving import ORIGIN_CARRIERS, ROUTE_CARRIERS
 from flightlens.sources.tables import SCHEMAS
 from tests.support import connect, data_dir
 
 
-def flaky_store(folder, faults, **options):
+def flaky_store(folder, faults, columns=None, **options):
     """A store whose connections log writes to ``folder`` and drop the first acknowledgements."""
 
     def open_connection(host):
@@ -29,7 +31,9 @@ def flaky_store(folder, faults, **options):
             if remaining_faults:
                 raise ConnectionError(f"timeout {remaining_faults.pop()}")
 
-        return SimpleNamespace(execute_many=execute_many, close=lambda: None)
+        return SimpleNamespace(
+            execute_many=execute_many, describe=lambda *_: columns, close=lambda: None
+        )
 
     return RemoteStore("db.example", connect=open_connection, first_wait_seconds=0, **options)
 
@@ -74,15 +78,72 @@ def test_a_resumed_run_does_not_publish_again(spark, ten_flights_dir, tmp_path):
     )
 
 
+@pytest.mark.parametrize("faults_in_between", [0, 1])
+def test_an_earlier_input_can_be_published_again(spark, tmp_path, faults_in_between):
+    def publish(mean, faults=0):
+        target = Target(f"{tmp_path}/out", flaky_store(tmp_path, faults, attempts=1))
+        failed = run_jobs(spark, ["serve_route_carriers"], [f"{tmp_path}/{mean}.csv"], target)
+        assert len(failed) == faults
+
+    for mean in (10, 99):
+        (tmp_path / f"{mean}.csv").write_text(f"2024-03-08,,AA,,JFK,,ORD,,0800,,0,,0,{mean}")
+    publish(10)
+    publish(99, faults_in_between)
+    publish(10)
+    publish(10)
+    in_order_of_timestamp = sorted(received(tmp_path))
+    assert [row[0] for _, _, row in in_order_of_timestamp] == ["10.0", "99.0", "10.0"]
+
+
+@pytest.mark.parametrize(
+    ("columns", "fault"),
+    [
+        ([], "does not exist"),
+        ([("text", True), ("text", False), ("text", False)], "keyed by (airport), not by"),
+        ([("text", True), ("text", True), ("int", False)], "lacks the text columns fcount"),
+    ],
+)
+def test_an_unfit_table_fails_before_the_scan(
+    spark, ten_flights_dir, tmp_path, monkeypatch, caplog, columns, fault
+):
+    described = [RemoteColumn(n, *rest) for n, rest in zip(["airport", "carier", "fcount"], columns)]
+    target = Target(f"{tmp_path}/out", flaky_store(tmp_path, 0, described))
+    monkeypatch.delattr(runner, "read_flight_files")
+    jobs = ["serve_origin_carriers"]
+    assert run_jobs(spark, jobs, [ten_flights_dir], target) == jobs
+    assert fault in caplog.text and "CREATE TABLE" in caplog.text
+
+
+def test_the_statements_that_create_the_tables(capsys):
+    assert cli.main(["remote-schema", "--keyspace", "k"]) == 0
+    assert capsys.readouterr().out.replace('"', "").replace(" text", "").splitlines() == [
+        "CREATE TABLE k.q2_1 (airport, carier, fcount, PRIMARY KEY (airport, carier));",
+        "CREATE TABLE k.q2_2 (airport, destination, fcount, PRIMARY KEY (airport, destination));",
+        "CREATE TABLE k.q2_3_new (airport, destination, carrier, avg, "
+        "PRIMARY KEY (airport, destination, carrier));",
+        "CREATE TABLE k.q3_2 (comp, origin, odate, otime, connectionport, ddate, dtime, "
+        "destination, delay, PRIMARY KEY (comp));",
+    ]
+
+
 def test_a_dry_run_reports_every_fresh_row(spark):
     folder = data_dir("sf0.01")
+    ranked = "SELECT * EXCLUDE (rank) FROM {} WHERE rank <= 10".format
+    fresh = {
+        "aviation.q2_1": ranked(standard_jobs.FRESH_ORIGIN_CARRIERS_SQL),
+        "aviation.q2_2": ranked(standard_jobs.FRESH_ORIGIN_DESTINATIONS_SQL),
+        "aviation.q2_3_new": ranked(standard_jobs.FRESH_ROUTE_CARRIERS_SQL),
+        "aviation.q3_2": standard_jobs.SERVE_ITINERARIES_SQL,
+    }
+    connection = connect(folder)
+    connection.sql(
+        f"CREATE OR REPLACE VIEW itinerary_store AS FROM '{folder}/itinerary_store.parquet' LIMIT 0"
+    )
     sent = standard_jobs.publish_to_remote_store(spark, folder).collect()
-    fresh = f"SELECT * FROM {standard_jobs.FRESH_ORIGIN_CARRIERS_SQL} WHERE rank <= 10"
-    carriers = [(*r.row_key, *r.row_values) for r in sent if r.remote_table == "aviation.q2_1"]
-    assert len({row.remote_table for row in sent}) == 4
-    assert sorted(carriers) == sorted(
-        (airport, carrier, str(count))
-        for airport, carrier, count, _ in connect(folder).sql(fresh).fetchall()
+    assert sorted((r.remote_table, *r.row_key, *r.row_values) for r in sent) == sorted(
+        (table, *map(str, row))
+        for table, sql in fresh.items()
+        for row in connection.sql(sql).fetchall()
     )
 
 
@@ -91,13 +152,25 @@ def test_a_dry_run_rejects_a_missing_key():
         DryRunConnection("host").execute_many("UPDATE t SET v = ? WHERE k = ?", [("1", None)])
 
 
-def test_the_client_reconnects_after_a_timeout(monkeypatch):
+@pytest.fixture
+def client(monkeypatch):
     client = MagicMock(Unavailable=EOFError, Timeout=TimeoutError, OperationTimedOut=EOFError)
     client.cluster.NoHostAvailable = EOFError
-    client.concurrent.execute_concurrent_with_args.side_effect = [TimeoutError(), None, None]
     for module in ("cassandra", "cassandra.cluster", "cassandra.concurrent"):
         monkeypatch.setitem(sys.modules, module, client)
+    return client
 
+
+def test_a_fitting_table_passes_the_check(client):
+    execute = client.cluster.Cluster().connect().execute
+    kinds = {"airport": "partition_key", "carier": "clustering", "fcount": "regular"}
+    execute.return_value = [(name, "text", kind) for name, kind in kinds.items()]
+    RemoteStore("db.example").check(ORIGIN_CARRIERS)
+    assert execute.call_args.args[1] == ("aviation", "q2_1")
+
+
+def test_the_client_reconnects_after_a_timeout(client):
+    client.concurrent.execute_concurrent_with_args.side_effect = [TimeoutError(), None, None]
     connection = CassandraConnection("one,two")
     with pytest.raises(ConnectionError):
         connection.execute_many("UPDATE", [("1",)])
