@@ -9,7 +9,7 @@ from flightlens.functions import schedule
 from flightlens.functions.predicates import is_cancelled, present
 from flightlens.operators.ranges import Frame, count_lower_in_range, over_axis
 from flightlens.operators.sequences import in_sequence
-from flightlens.storage.workspace import spool
+from flightlens.storage.workspace import checkpoint, spool
 
 _HUB_CARRIER = ("hub", "carrier")
 
@@ -64,7 +64,12 @@ def missed_connections(
     # Arrivals without a connection, and departures that waited for everyone, are done with here.
     matters = F.when(inbound, F.col("onward") > 0).otherwise(F.col("value") < F.col("last_ready"))
     seen = over_axis(movements, _HUB_CARRIER, "minute", (max_gap, max_gap), surroundings)
-    relevant = spool(seen.where(matters).drop("leaving", "last_ready"), "hub-movements")
+    with spool(seen.where(matters).drop("leaving", "last_ready"), "hub-movements") as relevant:
+        return checkpoint(_count_missed(relevant, min_gap, max_gap))
+
+
+def _count_missed(relevant: DataFrame, min_gap: int, max_gap: int) -> DataFrame:
+    inbound, minute = F.col("inbound"), F.col("minute")
     arrivals, departures = relevant.where(inbound), relevant.where(~inbound)
 
     # Nothing scheduled after this can leave too early, so most arrivals get an empty range.
@@ -108,13 +113,12 @@ def rebook_cancelled_flights(flights: DataFrame) -> DataFrame:
     flown = F.when(F.col("cancelled_id").isNull(), F.struct("minute", "flight_id"))
     # Within a minute the cancelled flights come first, so that they see only later departures.
     backwards = [F.desc("minute"), F.asc_nulls_last("cancelled_id")]
-    scanned = in_sequence(spool(timeline, "route-timelines"), route, backwards)
-    return (
-        scanned.look_back(latest={"next": flown})
-        .rows.where(present("cancelled_id"))
-        .select(
-            "flight_id",
-            F.col("next.flight_id").alias("next_flight_id"),
-            (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
+    with spool(timeline, "route-timelines") as stored:
+        scanned = in_sequence(stored, route, backwards).look_back(latest={"next": flown})
+        return checkpoint(
+            scanned.rows.where(present("cancelled_id")).select(
+                "flight_id",
+                F.col("next.flight_id").alias("next_flight_id"),
+                (F.col("next.minute") - F.col("minute")).alias("wait_minutes"),
+            )
         )
-    )

@@ -11,7 +11,9 @@ from flightlens.analytics.legs import CONNECTION, keyed_legs
 from flightlens.functions import schedule
 from flightlens.functions.keys import hash_first
 from flightlens.functions.predicates import fully_on_time, present
+from flightlens.operators.joins import pin
 from flightlens.operators.ranking import number_rows
+from flightlens.session import task_count
 from flightlens.storage.workspace import checkpoint
 
 # 2**13 entries per sketch give a standard error of about one percent.
@@ -140,7 +142,8 @@ def carrier_overlap(flights: DataFrame) -> DataFrame:
     """For every two carriers, the estimated Jaccard similarity of the route-months they fly.
 
     Flights are reduced to markets, which spreads a dominant carrier over all tasks, and those to
-    one theta sketch per carrier. Only the result rows pair carriers up.
+    one theta sketch per carrier. The pairs, one per result row, are dealt out over the tasks as
+    bare numbers before the sketches are joined to them.
     """
     market = F.xxhash64("origin", "dest", schedule.flight_month())
     sketches = (
@@ -150,16 +153,17 @@ def carrier_overlap(flights: DataFrame) -> DataFrame:
         .groupBy("carrier")
         .agg(F.theta_sketch_agg("market", _SKETCH_BITS).alias("sketch"))
     )
-    numbered = number_rows(sketches, ["carrier"], "number")
-    earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    rivals = numbered.where(F.col("number") > 1).select(
-        F.col("carrier").alias("carrier_b"),
-        F.col("sketch").alias("sketch_b"),
-        earlier_numbers.alias("number"),
+    numbered = pin(number_rows(sketches, ["carrier"], "number").select("number", "carrier", "sketch"))
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number_a")
+    rivals = (
+        numbered.df.where(F.col("number") > 1)
+        .select(earlier, F.col("number").alias("number_b"))
+        .repartition(task_count(flights.sparkSession), "number_a", "number_b")
+        .join(numbered.join_side.toDF("number_b", "carrier_b", "sketch_b"), "number_b")
     )
     both = F.theta_sketch_estimate(F.theta_intersection("sketch", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch", "sketch_b", _SKETCH_BITS))
-    return rivals.join(numbered, "number").select(
+    return rivals.join(numbered.join_side, F.col("number") == F.col("number_a")).select(
         F.col("carrier").alias("carrier_a"),
         "carrier_b",
         F.least(both / either, F.lit(1.0)).alias("overlap"),

@@ -8,6 +8,7 @@ network is searched by joins instead, one level per checkpointed pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.traffic import flight_endpoints
-from flightlens.functions.predicates import present
 from flightlens.network.route_arrays import RouteArrays
 from flightlens.network.routes import route_counts
-from flightlens.operators.joins import Measured, measure
-from flightlens.session import task_count
+from flightlens.operators.joins import Measured, join_lookup, measure
+from flightlens.session import overridden, task_count
 from flightlens.storage.workspace import checkpoint
 
+_VISIT = ["start", "airport"]
+
 
 def _search_in_tasks(
     routes: Measured, search: Callable[[RouteArrays, str], pa.RecordBatch], schema: str
@@ -38,41 +40,52 @@ def _search_in_tasks(
     return starts.mapInArrow(search_all, schema)
 
 
-def _send_along(moving: DataFrame, resting: DataFrame, routes: DataFrame) -> DataFrame:
-    """Pass the ``amount`` of each moving row along the routes, within the search of its ``start``.
+def send_along(moving: DataFrame, routes: Measured, searches: int) -> DataFrame:
+    """Pass the ``amount`` of each row from its airport along the routes, within its ``start``.
 
-    Returns per start and airport the amount ``received`` and the one ``held`` by a resting row.
+    A hub may be reached by all ``searches`` at once, so its work is spread over tasks by start.
     """
-    sent = moving.join(routes.toDF("airport", "next"), "airport").select(
-        "start", F.col("next").alias("airport"), F.col("amount").alias("received")
-    )
-    held = resting.select("start", "airport", F.col("amount").alias("held"))
-    return (
-        sent.unionByName(held, allowMissingColumns=True)
-        .groupBy("start", "airport")
-        .agg(F.sum("received").alias("received"), F.max("held").alias("held"))
-    )
-
-
-def _levels_by_joins(routes: Measured) -> list[DataFrame]:
-    """For 1, 2, ... legs: start, airport and the ``amount`` of such paths. The last is empty."""
-    starts = routes.df.select("origin", "origin", F.lit(1.0)).toDF("start", "airport", "amount")
-    levels = [checkpoint(starts.distinct())]
+    onward = replace(routes, df=routes.df.toDF("airport", "next"))
+    sent = join_lookup(moving, onward, ["airport"], "inner", ["start"], onward.df, searches)
+    return sent.select("start", F.col("next").alias("airport"), "amount")
+
+
+def _received(moving: DataFrame, routes: Measured, searches: int) -> DataFrame:
+    sent = send_along(moving, routes, searches)
+    return sent.groupBy(*_VISIT).agg(F.sum("amount").alias("amount"))
+
+
+def _keep_partitioned(level: DataFrame) -> DataFrame:
+    """A checkpoint that later joins need not shuffle; adaptive plans forget their partitioning."""
+    with overridden(level.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(level)
+
+
+def first_visits(arrivals: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The ``arrivals`` that no earlier level holds. All are partitioned alike, so none moves."""
+    return arrivals.join(reduce(DataFrame.union, levels).hint("merge"), _VISIT, "left_anti")
+
+
+def levels_by_joins(routes: Measured) -> list[DataFrame]:
+    """For 0, 1, ... legs: start, airport and the ``amount`` of such paths. The last is empty."""
+    starts = routes.df.select("origin", "origin").toDF(*_VISIT)
+    levels = [_keep_partitioned(checkpoint(starts).distinct().withColumn("amount", F.lit(1.0)))]
+    searches = levels[0].count()
     while len(levels) == 1 or not levels[-1].isEmpty():
-        arrivals = _send_along(levels[-1], reduce(DataFrame.union, levels), routes.join_side)
-        unvisited = arrivals.where(F.col("held").isNull()).drop("held")
-        levels.append(checkpoint(unvisited.withColumnRenamed("received", "amount")))
-    return levels[1:]
+        arrivals = _received(levels[-1], routes, searches)
+        levels.append(_keep_partitioned(first_visits(arrivals, levels)))
+    return levels
 
 
 def _shares_by_joins(routes: Measured) -> Iterator[DataFrame]:
     """Level by level from the farthest, each airport's ``share`` in the paths from each start."""
-    *levels, credited = _levels_by_joins(routes)
-    paths, credit_per_path = F.col("held"), F.zeroifnull("received")
+    starts, *levels, credited = levels_by_joins(routes)
+    backwards, searches = replace(routes, df=routes.df.select("dest", "origin")), starts.count()
+    paths, credit_per_path = F.col("paths"), F.zeroifnull("amount")
     for level in reversed(levels):
         credited = checkpoint(
-            _send_along(credited, level, routes.join_side.select("dest", "origin"))
-            .where(present("held"))
+            level.withColumnRenamed("amount", "paths")
+            .join(_received(credited, backwards, searches).hint("merge"), _VISIT, "left")
             .withColumns({"amount": 1 / paths + credit_per_path, "share": paths * credit_per_path})
         )
         yield credited.select("airport", "share")
@@ -85,7 +98,7 @@ def fewest_legs(flights: DataFrame) -> DataFrame:
         return _search_in_tasks(routes, RouteArrays.legs, "origin string, dest string, legs int")
     levels = [
         level.select("start", "airport", F.lit(legs)).toDF("origin", "dest", "legs")
-        for legs, level in enumerate(_levels_by_joins(routes), start=1)
+        for legs, level in enumerate(levels_by_joins(routes)[1:], start=1)
     ]
     return reduce(DataFrame.union, levels)
 

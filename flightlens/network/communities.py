@@ -7,12 +7,14 @@ modularity rises with every pass; the search ends when no two linked communities
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightlens.network.routes import both_directions, route_counts
 from flightlens.operators.joins import Measured, pin
-from flightlens.storage.workspace import checkpoint, spool
+from flightlens.storage.workspace import checkpoint, temporary_scratch, write_and_read
 
 
 def _mergers(links: DataFrame, flight_ends: float) -> DataFrame:
@@ -63,14 +65,15 @@ def airport_communities(flights: DataFrame) -> DataFrame:
     flight_ends = 2.0 * (routes.agg(F.sum("flights")).first()[0] or 0)
     links = both_directions(routes, "community", "target")
     members = links.select(F.col("community").alias("airport"), "community").distinct()
-    while True:
-        # Flights within a community stay as a link to itself, which keeps its volume whole.
-        totals = links.groupBy("community", "target").agg(F.sum("flights").alias("flights"))
-        links = spool(totals, "community-links")
-        mergers = pin(_mergers(links, flight_ends))
-        if not mergers.rows:
-            break
-        links = _merged(_merged(links, "community", mergers), "target", mergers)
-        members = _merged(members, "community", mergers)
+    with temporary_scratch(flights.sparkSession, "community-links") as folder:
+        for number in count():
+            # Flights within a community stay as a link to itself, which keeps its volume whole.
+            totals = links.groupBy("community", "target").agg(F.sum("flights").alias("flights"))
+            links = write_and_read(totals, f"{folder}/{number}")
+            mergers = pin(_mergers(links, flight_ends))
+            if not mergers.rows:
+                break
+            links = _merged(_merged(links, "community", mergers), "target", mergers)
+            members = _merged(members, "community", mergers)
     lowest_code = F.min("airport").over(Window.partitionBy("community"))
     return members.select("airport", lowest_code.alias("community"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.analytics.legs import LAYOVER_DAYS
@@ -14,14 +14,19 @@ from flightlens.functions.predicates import links_two_airports, present
 from flightlens.functions.schedule import MINUTES_PER_DAY
 from flightlens.network.routes import busiest_origin
 from flightlens.operators.iteration import until_settled
-from flightlens.operators.joins import Measured
-from flightlens.storage.workspace import checkpoint, spool
+from flightlens.operators.joins import Measured, measure
+from flightlens.storage.workspace import checkpoint, temporary_scratch
 
 
-def _timetable(flights: DataFrame) -> DataFrame:
+def _week() -> Column:
+    return F.trunc("leaves_on", "week").alias("week")
+
+
+def _timetable(flights: DataFrame, path: str) -> DataFrame:
     """Per route and departure: its ``flights``, and when it ``leaves`` and first ``lands``.
 
     Both are minutes since the start of ``leaves_on``, which for 2400 is the day after flight_date.
+    The table is written to ``path``, partitioned by the ``week`` of that day.
     """
     leaves_on = schedule.minute_to_date(schedule.departure_minute()).alias("leaves_on")
     leaves = schedule.departure_minute_of_day() % MINUTES_PER_DAY
@@ -29,30 +34,37 @@ def _timetable(flights: DataFrame) -> DataFrame:
         flights.where(links_two_airports() & schedule.is_scheduled() & (F.col("block_minutes") > 0))
         .groupBy("origin", "dest", "flight_date", leaves_on, leaves.alias("leaves"))
         .agg(F.min(leaves + F.col("block_minutes")).alias("lands"), F.count("*").alias("flights"))
+        .select("*", _week())
     )
-    return spool(departures, "timetable")
+    departures.hint("rebalance", "week").write.partitionBy("week").parquet(path)
+    return flights.sparkSession.read.schema(departures.schema).parquet(path)
 
 
 def _onward(timetable: DataFrame, arrivals: Measured, days: int, change_minutes: int) -> DataFrame:
-    """The arrivals that one more flight can add to the given ones."""
-    if arrivals.is_small:
-        # Late passes start from a handful of airports, and drop all other flights on sight.
-        origins = arrivals.df.select(F.col("airport").alias("origin")).distinct()
-        timetable = timetable.join(F.broadcast(origins), "origin", "left_semi")
+    """The arrivals that one more flight can add to the given ones.
+
+    Each traveller asks for their airport's flights on the days that they have left. Only the weeks
+    asked for are read, so the late passes, with few travellers, see little of the timetable.
+    """
     elapsed = F.col("day") * MINUTES_PER_DAY
-    return (
-        timetable.withColumn("day", F.explode(F.lit(list(range(days)))))
+    waiting = measure(
+        arrivals.df.withColumn("day", F.explode(F.lit(list(range(days)))))
         .select(
-            F.date_sub("leaves_on", "day").alias("start_date"),
-            F.col("origin").alias("airport"),
-            "dest",
-            (elapsed + F.col("leaves")).alias("leaves"),
-            (elapsed + F.col("lands")).alias("lands"),
+            "start_date",
+            F.col("airport").alias("origin"),
+            F.date_add("start_date", "day").alias("leaves_on"),
+            elapsed.alias("elapsed"),
+            (F.col("arrival_minutes") + change_minutes - elapsed).alias("ready"),
         )
-        .where(F.col("lands") <= days * MINUTES_PER_DAY)
-        .join(arrivals.join_side, ["start_date", "airport"])
-        .where(F.col("leaves") >= F.col("arrival_minutes") + change_minutes)
-        .select("start_date", "dest", "lands", "changed")
+        .where(F.col("ready") < MINUTES_PER_DAY)
+    )
+    weeks = waiting.df.agg(F.collect_set(_week())).first()[0]
+    lands = F.col("elapsed") + F.col("lands")
+    return (
+        timetable.where(F.col("week").isin(weeks))
+        .join(waiting.join_side, ["origin", "leaves_on"])
+        .where((F.col("leaves") >= F.col("ready")) & (lands <= days * MINUTES_PER_DAY))
+        .select("start_date", "dest", lands, F.lit(True))
     )
 
 
@@ -62,7 +74,11 @@ def earliest_arrivals(flights: DataFrame, days: int = 3, change_minutes: int = 4
     Journeys may change planes any number of times but must land within ``days``. All start dates
     are searched together, and each pass extends only the journeys that the last one improved.
     """
-    timetable = _timetable(flights)
+    with temporary_scratch(flights.sparkSession, "timetable") as path:
+        return _search(_timetable(flights, path), days, change_minutes)
+
+
+def _search(timetable: DataFrame, days: int, change_minutes: int) -> DataFrame:
     busiest = busiest_origin(timetable).first()
     source = busiest.airport if busiest else None
     earliest = F.min("arrival_minutes")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flightlens import cli
 from flightlens.jobs import standard
+from flightlens.jobs.runner import run_label
 from flightlens.jobs.standard import JobOptions, ReportJob, ServingJob, Target
 from flightlens.plans.shared_sql import (
     LEGACY_LINES_SQL,
@@ -239,18 +240,23 @@ SELECT *, 0 AS exit_status FROM (
 def run_flight_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The output sizes of all seven jobs, run from the command line with N=3.
 
-    The run stops after its fourth job. Starting it again completes the other three.
+    The run stops after its fourth job. Starting it again completes the other three. A job that
+    is still unfinished then has ``exit_status`` 1 and no size.
     """
     target = _new_target(spark, data_dir, standard.SERVING_JOBS)
     with temporary_text_files(spark, data_dir, "flight_lines") as files:
         command = ["run", "--input", files, "--output", target.folder, "-n", "3"]
-        first_status = cli.main([*command, "--jobs", *list(standard.JOBS)[:4]], spark)
-        status = cli.main(command, spark) or first_status
-    sizes = [
-        job.read(spark, target).agg(F.lit(name).alias("job"), F.count("*").alias("output_rows"))
-        for name, job in standard.JOBS.items()
-    ]
-    return reduce(DataFrame.union, sizes).withColumn("exit_status", F.lit(status))
+        cli.main([*command, "--jobs", *list(standard.JOBS)[:4]], spark)
+        cli.main(command, spark)
+        label = run_label(spark, [files], target, JobOptions(n=3))
+
+    def outcome(job: ReportJob | ServingJob) -> DataFrame:
+        if job.is_done(spark, target, label):
+            return job.read(spark, target).agg(F.lit(job.name), F.count("*"), F.lit(0))
+        return spark.range(1).select(F.lit(job.name), F.lit(None).cast("long"), F.lit(1))
+
+    outcomes = reduce(DataFrame.union, map(outcome, standard.JOBS.values()))
+    return outcomes.toDF("job", "output_rows", "exit_status")
 
 
 def publish_to_remote_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,10 +267,8 @@ def publish_to_remote_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     host = spark.conf.get(REMOTE_HOST, None)
     store = RemoteStore(host) if host else RemoteStore("dry-run", connect=DryRunConnection)
-    with temporary_text_files(spark, data_dir, "flight_lines") as files:
-        flights = spool(read_flight_files(spark, files), "typed-flights")
 
-    def publish(job: ServingJob) -> DataFrame:
+    def publish(job: ServingJob, flights: DataFrame) -> DataFrame:
         journal = scratch_path(spark, "published")
         store.publish(job.compute(flights, JobOptions()), job.table, journal)
         sent = spark.read.parquet(journal)
@@ -275,4 +279,8 @@ def publish_to_remote_store(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(not host).alias("dry_run"),
         )
 
-    return reduce(DataFrame.union, map(publish, standard.SERVING_JOBS))
+    with (
+        temporary_text_files(spark, data_dir, "flight_lines") as files,
+        spool(read_flight_files(spark, files), "typed-flights") as flights,
+    ):
+        return reduce(DataFrame.union, [publish(job, flights) for job in standard.SERVING_JOBS])

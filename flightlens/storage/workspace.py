@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spool(df: DataFrame, purpose: str) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: for large results read a few columns at a time."""
-    return write_and_read(df, scratch_path(df.sparkSession, purpose))
+@contextmanager
+def spool(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Hold ``df`` as Parquet for a ``with`` block: for large results read a few columns at a time.
+
+    The files are removed afterwards, so whatever is derived from them must be stored by then.
+    """
+    with temporary_scratch(df.sparkSession, purpose) as path:
+        yield write_and_read(df, path)

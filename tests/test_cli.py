@@ -4,6 +4,7 @@ import pytest
 
 from flightlens import cli
 from flightlens.jobs.standard import JOBS, ServingJob, Target
+from flightlens.plans.standard_jobs import run_flight_jobs
 from tests.support import data_dir, make_flights, text_lines, tuples
 
 
@@ -67,6 +68,20 @@ def test_another_runs_report_is_refused_but_other_jobs_go_on(run, tmp_path):
     assert text_lines(tmp_path / "top_ontime_carriers") == ["DL\t1", "AA\t3"]
 
 
+def test_each_job_has_its_own_status(spark, monkeypatch):
+    serve = ServingJob.run
+
+    def fail_one(job, *arguments):
+        if job.name == "serve_route_carriers":
+            raise OSError("disk gone")
+        serve(job, *arguments)
+
+    monkeypatch.setattr(ServingJob, "run", fail_one)
+    outcomes = run_flight_jobs(spark, data_dir("sf0.001"))
+    assert tuples(outcomes.where("exit_status <> 0")) == [("serve_route_carriers", None, 1)]
+    assert outcomes.count() == 7
+
+
 def test_failures_exit_with_one(spark, run, tmp_path):
     assert cli.main(["run", "--input", f"{tmp_path}/none", "--output", str(tmp_path)], spark) == 1
     assert run(tmp_path, "-n", "0") == 1
@@ -107,6 +122,12 @@ def test_jobs_with_saved_state(spark, odd_dir, tmp_path):
     feed = ["--table", f"{tmp_path}/table", "--corrections", corrections]
     assert cli.main(["correct", *feed], spark) == 1
     assert cli.main(["correct", *feed, *flights], spark) == cli.main(["correct", *feed], spark) == 0
+    export = ["export", "corrected_flights", "--output", f"{tmp_path}/plain", "--table"]
+    assert cli.main([*export, f"{tmp_path}/no-table"], spark) == 1
+    assert cli.main([*export, f"{tmp_path}/table"], spark) == 0
+    exported = spark.read.parquet(f"{tmp_path}/plain")
+    assert exported.count() == exported.select("flight_id").distinct().count()
+    assert tuples(exported.select("action").distinct()) == [("inserted",), ("kept",), ("replaced",)]
 
     refresh = ["refresh-rankings", *flights, "--state", f"{tmp_path}/routes", "--quarters"]
     assert cli.main([*refresh, "2024-02-01"], spark) == 1
@@ -129,4 +150,4 @@ def test_stream(spark, ten_flights_dir, tmp_path):
     text = ["load_flight_files", "--inbox", ten_flights_dir, "--output", f"{tmp_path}/text"]
     assert cli.main(["stream", *typed], spark) == cli.main(["stream", *text], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/typed/flights").count() == 1
-    assert spark.read.parquet(f"{tmp_path}/text/lines").count() == 10
+    assert spark.read.parquet(f"{tmp_path}/text/flights").count() == 10

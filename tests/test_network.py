@@ -120,6 +120,15 @@ def test_betweenness(flights, at_both_sizes):
     assert dict(tuples(all_pairs.airport_betweenness(flights))) == pytest.approx(expected)
 
 
+def test_joins_and_arrays_agree_on_a_stored_table(spark, request):
+    flights = read_flights(spark, data_dir("sf0.001"))
+    legs, shares = tuples(all_pairs.fewest_legs(flights)), all_pairs.airport_betweenness(flights)
+    shares = dict(shares.collect())
+    request.getfixturevalue("as_if_huge")
+    assert tuples(all_pairs.fewest_legs(flights)) == legs
+    assert dict(all_pairs.airport_betweenness(flights).collect()) == pytest.approx(shares)
+
+
 def test_components(flights, at_both_sizes):
     expected = []
     for network, neighbours in monthly_neighbours(flights.collect(), "carrier").items():

@@ -1,15 +1,19 @@
 """Properties of the executed plans on which the jobs' behaviour at scale rests."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from flightlens.analytics import delays, itineraries
+from flightlens.analytics import delays, estimates, itineraries
+from flightlens.network import all_pairs
 from flightlens.operators.joins import join_lookup, measure
 from flightlens.plans.catalog import all_plans
-from flightlens.session import overridden
+from flightlens.session import MAX_BROADCAST_BYTES, overridden
 from flightlens.sources.flight_files import read_flight_files
+from flightlens.sources.tables import read_flights, read_table
+from flightlens.streaming.once import TripLookups
 from tests.support import data_dir
 
 
@@ -27,6 +31,10 @@ def query(spark, name):
     return all_plans()[name].run(spark, data_dir("sf0.01"))
 
 
+def rows_per_task(df):
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -74,7 +82,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, as_if_huge):
     lookup = measure(spark.range(10).select(F.col("id").cast("int").alias("key")))
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = join_lookup(rows.checkpoint(), lookup, ["key"], "inner", spread_by=["id"])
-        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+        sizes = rows_per_task(joined)
     assert sum(sizes) == 8000
     assert max(sizes) < 4000
 
@@ -90,3 +98,54 @@ def test_a_hub_with_a_trillion_pairs(spark):
     choices = itineraries.best_two_leg_itineraries(flights, n=3).collect()
     assert itineraries.connect_legs(flights).first().pairs == 10**12
     assert sorted((row.rank, row.delay) for row in choices) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_hub_with_a_thousand_spokes_each_way_is_spread_over_tasks(spark):
+    flights = spark.range(2000).selectExpr(
+        "if(id % 2 = 0, string(id), 'HUB') AS origin",
+        "if(id % 2 = 0, 'HUB', string(id)) AS dest",
+        "if(id % 2 = 0, DATE '2024-03-08', DATE '2024-03-10') AS flight_date",
+        "if(id % 2 = 0, '0800', '1500') AS dep_time",
+        "double(id) AS leg_delay",
+    )
+    trips = itineraries.best_two_leg_itineraries(flights)
+    sizes = rows_per_task(trips)
+    assert sum(sizes) == trips.select("origin", "dest").distinct().count() == 1_000_000
+    assert max(sizes) < 400_000
+
+
+def test_carrier_pairs_are_spread_over_tasks(spark):
+    sizes = rows_per_task(estimates.carrier_overlap(read_flights(spark, data_dir("sf0.001"))))
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_searches_through_a_hub_are_spread_and_visits_stay_put(spark, final_plan, as_if_huge):
+    spokes = spark.range(100).selectExpr("string(id) AS origin", "'HUB' AS dest")
+    routes = measure(spokes.union(spokes.select("dest", "origin")).checkpoint())
+    levels = all_pairs.levels_by_joins(routes)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = rows_per_task(all_pairs.send_along(levels[1], routes, searches=101))
+    assert sum(sizes) == 100 * 100 + 100
+    assert max(sizes) < sum(sizes) / 2
+    assert "Exchange" not in final_plan(all_pairs.first_visits(levels[2], levels[:2]))
+
+
+def test_a_small_batch_does_not_shuffle_a_large_store(spark, final_plan, tmp_path):
+    store = read_table(spark, data_dir("sf0.01"), "itinerary_store")
+    requests = store.limit(1).select(F.lit(1).alias("request_id"), "comp").checkpoint()
+    with overridden(spark, {MAX_BROADCAST_BYTES: "1000"}):
+        job = TripLookups(spark, str(tmp_path), store)
+        picking, answering = map(final_plan, (job.matching_trips(requests), job.look_up(requests)))
+    assert "FileScan" in picking and "FileScan" not in answering
+    assert "Exchange hashpartitioning" not in picking + answering
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["missed_connections", "rebook_cancelled_flights", "earliest_arrivals", "airport_communities"],
+)
+def test_intermediate_tables_are_removed(spark, odd_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert all_plans()[name].run(spark, odd_dir).count()
+    assert set(shared.iterdir()) == before
