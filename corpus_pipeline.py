@@ -7,12 +7,16 @@ sources are allowed throughout, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightlens.llm import decontamination, jaccard_join, line_dedup, quality, segmentation
 from flightlens.llm.queries import SENTENCEPIECE_MODEL, fertility_vocabularies, read_corpus_table
 from flightlens.llm.vocabularies import read_vocabulary
+from flightlens.session import build_session
+from flightlens.storage.folders import require_absent
 from flightlens.storage.workspace import scratch_path, temporary_scratch, write_and_read
 
 
@@ -45,7 +49,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by sampled SentencePiece encodings; a null text has one without ids."""
     others = [name for name in docs.columns if name != "text"]
-    return segmentation.sample_segmentations(docs, read_vocabulary(SENTENCEPIECE_MODEL), keep=others)
+    vocabulary = read_vocabulary(SENTENCEPIECE_MODEL)
+    return segmentation.sample_segmentations(docs, vocabulary, keep=others)
 
 
 STAGES = [
@@ -57,14 +62,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_corpus(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, writing and rereading each result as Parquet.
 
-    Only the last result stays in the shared folder.
+    The last result goes to the new folder ``output``; the others are removed afterwards.
     """
+    require_absent(spark, output)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (_, last_stage) = STAGES
     with temporary_scratch(spark, "corpus") as folder:
         for name, stage in filters:
             docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return write_and_read(last_stage(spark, docs, sf_dir), scratch_path(spark, last_name))
+        return write_and_read(last_stage(spark, docs, sf_dir), output)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like :func:`write_corpus`, with the result left in the shared folder."""
+    return write_corpus(spark, sf_dir, scratch_path(spark, "encoded-corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="holds documents and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="a new folder")
+    arguments = parser.parse_args()
+    write_corpus(build_session(), arguments.tables, arguments.output)
