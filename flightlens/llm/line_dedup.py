@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.frames import document_key, exact_share, settle
@@ -22,73 +22,97 @@ _DIGEST = ["high_digest", "low_digest"]
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write hashes as Parquet. They defeat its dictionaries, but zstd finds the frequent ones."""
-    options = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
-    df.write.options(**options).parquet(path, compression="zstd")
+    """Write a table of hashes as Parquet, without the dictionaries that they would defeat."""
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _word_sets(docs: DataFrame) -> DataFrame:
-    """A row for each line with a word: a unique ``id``, its ``place``, its ``words`` and digest."""
-    line = F.col("line")
-    # Splitting at one plain character is much faster than splitting by a pattern.
-    pieces = F.split(F.lower(F.regexp_replace(line, r"[\t-\r]", " ")), " ")
-    hashes = F.transform(pieces, lambda piece: F.xxhash64(piece))
-    return (
-        docs.select(document_key(docs).alias("key"), "text")
-        .select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        .where(F.btrim(line, F.lit(" \t\v\f\r")) != "")
+def _normalized() -> Column:
+    """The text in lower case, with plain spaces, at which it splits far faster than by pattern."""
+    text, other_space = F.col("text"), r"[\t\x0B-\r]"
+    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " "))
+    return F.lower(spaced.otherwise(text))
+
+
+def _word_set(line: Column) -> Column:
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+
+
+def _summaries(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
+    """For each line with a word: a unique ``id``, its ``place``, its digest and its summary."""
+    words = texts.select(F.explode(F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")))
+    lines = (
+        texts.select("key", F.posexplode(F.split(_normalized(), "\n")).alias("number", "line"))
+        .where(F.ltrim("line") != "")
         .select(
-            F.monotonically_increasing_id().alias("id"),
             F.struct("key.*", "number").alias("place"),
-            F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("words"),
+            _word_set(F.col("line")).alias("words"),
         )
         .withColumns(dict(zip(_DIGEST, (F.xxhash64("words"), F.hash("words")))))
     )
+    occurrences = words.select(F.xxhash64("col").alias("word"))
+    return summarize_sets(lines, occurrences, threshold, rarity_bits)
+
+
+def _key_of_place() -> Column:
+    return F.struct("place.rank", "place.text_hash").alias("key")
+
+
+def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Read the ``words`` of a few lines again, which is cheaper than keeping those of all."""
+    by_text = wanted.groupBy(_key_of_place()).agg(F.collect_list(F.struct("*")).alias("wanted"))
+    return (
+        texts.join(measure(settle(by_text)).join_side, "key")
+        .select("wanted", F.split(_normalized(), "\n").alias("lines"))
+        .select("lines", F.inline_outer("wanted"))
+        .select("id", "place", F.get("lines", "place.number").alias("line"))
+        .distinct()
+        .select("id", "place", _word_set(F.col("line")).alias("words"))
+    )
 
 
-def _duplicate_places(docs: DataFrame, threshold: Fraction, buckets: int, folder: str) -> DataFrame:
+def _duplicate_places(texts: DataFrame, threshold: Fraction, bits: int, folder: str) -> DataFrame:
     """Equal lines are settled by their 96-bit digest, and only the first of them is joined."""
-    lines = _stored(_word_sets(docs), f"{folder}/lines")
+    lines = _stored(_summaries(texts, threshold, bits), f"{folder}/lines")
     groups = lines.groupBy(*_DIGEST).agg(
         F.min(F.struct("place", "id")).alias("first"), F.count("*").alias("copies")
     )
     first = F.col("first.id").alias("first_id"), F.xxhash64("first.place").alias("first_place")
     repeated = measure(settle(groups.where("copies > 1").select(*_DIGEST, *first, "copies")))
-
-    summaries = summarize_sets(lines, threshold, buckets)
     distinct = (
-        join_lookup(summaries, repeated, _DIGEST, "left", spread_by=["id"], census=lines)
+        join_lookup(lines, repeated, _DIGEST, "left", spread_by=["id"])
         .where(F.col("id") == F.coalesce("first_id", "id"))
         .drop(*_DIGEST, "first_id", "first_place")
         .fillna({"copies": 1})
     )
-    similar = later_matches(lines, _stored(distinct, f"{folder}/distinct"), threshold)
+    distinct = _stored(distinct, f"{folder}/distinct")
+    similar = later_matches(distinct, lambda wanted: _with_words(wanted, texts), threshold)
     copies = join_lookup(lines, repeated, _DIGEST, "inner", spread_by=["id"])
     equal = copies.where(F.xxhash64("place") != F.col("first_place"))
     return equal.select("place").union(similar.select("place"))
 
 
 def find_duplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_buckets: int = 1 << 20
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
 ) -> DataFrame:
     """The ``key`` of each document with duplicate lines, and their ``numbers``, counted from 0.
 
     A line is a duplicate if its Jaccard similarity to any earlier line, kept or not, is at least
     ``threshold``. Lines without a word never are. Rows with the same id and text are one document.
-    More ``rarity_buckets`` mean fewer candidates on a large vocabulary, and the same result.
+    More ``rarity_bits`` mean fewer candidates on a large vocabulary, and the same result.
     """
-    key = F.struct("place.rank", "place.text_hash").alias("key")
+    texts = docs.select(document_key(docs).alias("key"), "text")
     numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
     with temporary_scratch(docs.sparkSession, "lines") as folder:
-        places = _duplicate_places(docs, exact_share(threshold), rarity_buckets, folder)
-        return settle(places.groupBy(key).agg(numbers))
+        places = _duplicate_places(texts, exact_share(threshold), rarity_bits, folder)
+        return settle(places.groupBy(_key_of_place()).agg(numbers))
 
 
 def remove_duplicate_lines(
     docs: DataFrame,
     threshold: float = 0.8,
-    rarity_buckets: int = 1 << 20,
+    rarity_bits: int = 20,
     report: str | None = "removed_lines",
 ) -> DataFrame:
     """Every row of ``docs`` without the lines of :func:`find_duplicate_lines` in its ``text``.
@@ -98,7 +122,7 @@ def remove_duplicate_lines(
     """
     own = f"_{unique_token()}"
     key, numbers, lines = f"{own}_key", f"{own}_numbers", f"{own}_lines"
-    found = measure(find_duplicate_lines(docs, threshold, rarity_buckets).toDF(key, numbers))
+    found = measure(find_duplicate_lines(docs, threshold, rarity_bits).toDF(key, numbers))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
     shortened = F.array_join(F.transform(remaining, lambda at: F.col(lines)[at]), "\n")
     return (

@@ -11,6 +11,7 @@ Only built-in expressions are used, so no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 
@@ -19,10 +20,13 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.frames import settle
 from flightlens.operators.joins import measure
+from flightlens.session import overridden
 
 # Larger sets need wider signatures: each width in 64-bit words, and the sizes that it serves.
-_SIZES_BY_WIDTH = {1: range(1, 64), 2: range(64, 128), 4: range(128, 2**30)}
+_SIZES_BY_WIDTH = {1: range(1, 96), 2: range(96, 224), 4: range(224, 2**30)}
 _WIDEST = max(_SIZES_BY_WIDTH)
+# The join runs in passes by size, so only a part of its shuffle is on disk at a time.
+_PASSES = ((1, range(1, 48)), (4, _SIZES_BY_WIDTH[4]), (1, range(48, 96)), (2, _SIZES_BY_WIDTH[2]))
 _LEVEL_BITS = 7
 _FIRST_CROWD = 32
 _CROWD_GROWTH = 16
@@ -49,14 +53,14 @@ def _folded(parts: list[Column], width: int) -> list[Column]:
 
 def _signature(words: Column) -> Column:
     """An array of 64-bit parts in which each word of the set flips one bit."""
+    one = F.lit(1).cast("long")
 
     def part(index: int, width: int) -> Column:
         def flip(bits: Column, word: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-            if width == 1:
-                return bits.bitwiseXOR(bit)
-            is_here = word.bitwiseAND(64 * (width - 1)) == 64 * index
-            return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
+            # A shift uses only the low six bits of its distance.
+            flipped = bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(word)))
+            is_here = word.bitwiseAND(width - 1) == index
+            return F.when(is_here, flipped).otherwise(bits) if width > 1 else flipped
 
         return F.aggregate(words, F.lit(0).cast("long"), flip)
 
@@ -64,39 +68,49 @@ def _signature(words: Column) -> Column:
     return _by_width(F.size(words), choices)
 
 
-def _frequency_levels(sets: DataFrame, buckets: int) -> DataFrame:
-    """One row with an array: for each bucket of words, the logarithm of how often they occur."""
+def _bucket(word: Column, bucket_bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - bucket_bits)
+
+
+def _frequency_levels(occurrences: DataFrame, bucket_bits: int) -> DataFrame:
+    """One row with an array: for each bucket of words, their log frequency in the top bits."""
+    spark = occurrences.sparkSession
     counts = (
-        sets.select(F.explode("words").alias("word"))
-        .select(F.pmod("word", F.lit(buckets)).alias("bucket"))
-        .union(sets.sparkSession.range(buckets))
+        occurrences.select(_bucket(F.col("word"), bucket_bits).alias("bucket"))
         .groupBy("bucket")
         .count()
+        .join(spark.range(1 << bucket_bits).selectExpr("int(id) AS bucket"), "bucket", "right")
     )
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(2**_LEVEL_BITS - 1))
-    in_order = F.sort_array(F.collect_list(F.shiftleft("bucket", _LEVEL_BITS) + level))
-    return counts.agg(F.transform(in_order, lambda entry: (entry % 2**_LEVEL_BITS).cast("byte")))
+    level = F.least(F.floor(3 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(2**_LEVEL_BITS - 1))
+    in_order = F.sort_array(F.collect_list(F.col("bucket").cast("long") * 2**_LEVEL_BITS + level))
+    levels = F.transform(in_order, lambda x: F.shiftleft(x % 2**_LEVEL_BITS, 63 - _LEVEL_BITS))
+    # The buckets are bounded, so they may all live in the faster first level of Spark's hash map.
+    with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}):
+        return settle(counts.agg(levels.alias("table")))
 
 
-def summarize_sets(sets: DataFrame, threshold: Fraction, rarity_buckets: int) -> DataFrame:
+def summarize_sets(
+    sets: DataFrame, occurrences: DataFrame, threshold: Fraction, bucket_bits: int
+) -> DataFrame:
     """Replace ``words``, distinct 64-bit hashes, by their ``size``, ``prefix`` and ``signature``.
 
-    Rarity is counted over all sets in a table of ``rarity_buckets`` bytes. Words that share a
-    bucket look more common than they are, which costs candidates but never a match.
+    Each set also gets a unique ``id``. Rarity is counted over ``occurrences``, a row per ``word``,
+    in ``2 ** bucket_bits`` buckets. Words that share a bucket look more common than they are, which
+    costs candidates but no match.
     """
 
     def by_rarity(word: Column) -> Column:
-        level = F.get("levels", F.pmod(word, F.lit(rarity_buckets)).cast("int")).cast("long")
-        tiebreak = F.shiftrightunsigned(word, _LEVEL_BITS + 1)
+        level = F.col("levels")[_bucket(word, bucket_bits)]
         # Spark sorts an array far faster if it knows that there is no null in it.
-        return F.coalesce(F.shiftleft(level, 63 - _LEVEL_BITS).bitwiseOR(tiebreak), F.lit(0))
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, _LEVEL_BITS + 1)), F.lit(0))
 
     size = F.size("words")
     ordered = F.sort_array(F.transform("words", by_rarity))
     prefix = F.slice(ordered, 1, size - _at_least(threshold, size) + 1)
-    levels = settle(_frequency_levels(sets, rarity_buckets)).scalar()
-    # The table is used just once, so the optimizer puts the subquery there and not in each row.
-    return sets.withColumn("levels", levels).select(
+    sets = sets.withColumn("id", F.monotonically_increasing_id())
+    # Spark allows no subquery inside a lambda. As a column that is used once, and cannot sink
+    # below the ids, it still ends up there rather than being copied into every row.
+    return sets.withColumn("levels", _frequency_levels(occurrences, bucket_bits).scalar()).select(
         *sets.drop("words").columns,
         size.alias("size"),
         F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
@@ -146,27 +160,30 @@ def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> D
         b["size"] >= _at_least(threshold, a["size"]),
         F.least(a["size"] - a["at"], b["size"] - b["at"]) >= overlap,
         _by_width(b["size"], differing) <= both - 2 * overlap,
-        # Sets that also share the word before have met there already.
-        F.coalesce(a["previous"] != b["previous"], F.lit(True)),
     ]
+    if "previous" in a:
+        # Sets that also share the word before have met there already.
+        passes.append(F.coalesce(a["previous"] != b["previous"], F.lit(True)))
     pairs = larger.alias("a").join(smaller.alias("b"), passes)
     return pairs.select(a["id"].alias("a"), b["id"].alias("b"))
 
 
 def _candidates_within(summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates among ``summaries``, in one pass for each signature width."""
+    """The candidates among ``summaries``, in passes by the size of the smaller set."""
     size, passes = F.col("size"), []
-    for width, sizes in _SIZES_BY_WIDTH.items():
+    for width, sizes in _PASSES:
         larger = summaries.where(size.between(sizes.start, int(sizes.stop / threshold)))
+        larger = _as_larger(larger, threshold, width).drop("previous")
         smaller = summaries.where(size.between(sizes.start, sizes.stop - 1))
-        entries = _as_larger(larger, threshold, width), _as_smaller(smaller, threshold, width)
-        passes.append(settle(_candidates(entries[0], entries[1].hint("merge"), threshold)))
+        smaller = _as_smaller(smaller, threshold, width).hint("merge")
+        passes.append(settle(_candidates(larger, smaller, threshold)))
     return reduce(lambda a, b: a.union(b), passes)
 
 
 def _candidates_between(few: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates with one set from each side; ``few`` is stored, and broadcast if it fits."""
-    larger, smaller = (measure(side(few, threshold)).join_side for side in (_as_larger, _as_smaller))
+    larger = measure(_as_larger(few, threshold)).join_side
+    smaller = measure(_as_smaller(few, threshold)).join_side
     return _candidates(larger, _as_smaller(many, threshold), threshold).union(
         _candidates(_as_larger(many, threshold), smaller, threshold)
     )
@@ -176,13 +193,15 @@ def _with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
     return rows.join(measure(ids.select("id")).join_side, "id", how)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _verify(
+    pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: Fraction
+) -> DataFrame:
     """The ``id`` and ``place`` of the later set of each pair that is truly similar."""
     pairs = settle(pairs.distinct())
-    needed = settle(_with_ids(sets, pairs.select(F.explode(F.array("a", "b")).alias("id"))))
+    needed = settle(sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id"))))
     for side in "ab":
-        origin = F.struct("place", "id").alias(f"origin_{side}")
-        named = needed.select(F.col("id").alias(side), origin, F.col("words").alias(f"words_{side}"))
+        named = needed.select("id", F.struct("place", "id"), "words")
+        named = named.toDF(side, f"origin_{side}", f"words_{side}")
         pairs = pairs.join(named.hint("merge"), side)
     both = F.size("words_a") + F.size("words_b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
@@ -192,7 +211,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
 
 
 def _leaders(summaries: DataFrame, crowd: int) -> DataFrame:
-    """The ids of the earliest and the most copied of every ``crowd`` with two rare words in common."""
+    """The earliest and the most copied of any ``crowd`` or more sets that share two rare words."""
     return (
         summaries.groupBy(F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2)))
         .agg(
@@ -200,31 +219,39 @@ def _leaders(summaries: DataFrame, crowd: int) -> DataFrame:
             F.array(F.min_by("id", "place.rank"), F.max_by("id", "copies")).alias("ids"),
         )
         .where(F.col("members") >= crowd)
-        .select(F.explode(F.array_distinct("ids")).alias("id"))
+        .select(F.explode(F.array_distinct("ids")).alias("id"), "members")
     )
 
 
-def later_matches(sets: DataFrame, summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``id`` and ``place`` of every set whose similarity to an earlier one reaches ``threshold``.
+def later_matches(
+    summaries: DataFrame, with_words: Callable[[DataFrame], DataFrame], threshold: Fraction
+) -> DataFrame:
+    """The ``id`` and ``place`` of every set at least ``threshold`` similar to an earlier one.
 
-    ``sets`` is a stored table of a unique ``id``, the ``words`` and a ``place``, a struct that
-    starts with a numeric ``rank`` and gives the order. ``summaries`` is the stored result of
-    :func:`summarize_sets` for the sets to compare, with the number of ``copies`` of each.
+    ``summaries`` is the stored result of :func:`summarize_sets`. Each has a unique ``id``, its
+    number of ``copies`` and a ``place``, a struct that starts with a numeric ``rank`` and gives the
+    order. ``with_words`` adds the ``words`` to rows of ``id`` and ``place``, for verification.
 
     A crowd of near copies is not compared in pairs. All sets are first held against the crowds'
     leaders, which settles most members. Two settled sets need no comparison, but each is still
     compared with every unsettled one, so no match is lost.
     """
-    sets = sets.select("id", "place", "words")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return with_words(_with_ids(summaries, ids).select("id", "place"))
+
     matches, unsettled, untried, crowd = [], summaries, summaries, _FIRST_CROWD
     while not (leaders := settle(_leaders(untried, crowd))).isEmpty():
         pairs = _candidates_between(settle(_with_ids(summaries, leaders)), unsettled, threshold)
-        matches.append(_verify(pairs, sets, threshold))
+        matches.append(_verify(pairs, sets_of, threshold))
         unsettled = _with_ids(unsettled, matches[-1], "left_anti")
-        untried = _with_ids(untried, matches[-1].select("id").union(leaders), "left_anti")
+        tried = matches[-1].select("id").union(leaders.select("id"))
+        untried = _with_ids(untried, tried, "left_anti")
         crowd *= _CROWD_GROWTH
+        if leaders.where(F.col("members") >= crowd).isEmpty():
+            break
     pairs = _candidates_within(unsettled, threshold)
     for settled in matches:
         followers = settle(_with_ids(summaries, settled))
         pairs = pairs.union(_candidates_between(followers, unsettled, threshold))
-    return reduce(lambda a, b: a.union(b), matches, _verify(pairs, sets, threshold))
+    return reduce(lambda a, b: a.union(b), matches, _verify(pairs, sets_of, threshold))

@@ -30,7 +30,8 @@ def crowded_corpus():
         words = prose(seed, size).split()
         for _ in range(12):
             kept = chance.sample(words, size - chance.randint(0, size // 4))
-            lines.append(" ".join(kept + prose(len(lines) + 99, chance.randint(0, size // 6)).split()))
+            added = prose(len(lines) + 99, chance.randint(0, size // 6)).split()
+            lines.append(" ".join(kept + added))
     for seed in (50, 51):
         lines += [edited(prose(seed, 40), at, chance.randint(0, 5)) for at in range(150)]
     chance.shuffle(lines)
@@ -42,8 +43,8 @@ def test_equals_comparing_all_pairs(spark, request, threshold, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
     rows, threshold = crowded_corpus(), Fraction(threshold)
-    result = remove_duplicate_lines(table(spark, rows), float(threshold), rarity_buckets=4096)
-    assert {row.doc_id: row.removed_lines for row in result.collect()} == brute_force(rows, threshold)
+    result = remove_duplicate_lines(table(spark, rows), float(threshold), rarity_bits=12)
+    assert dict(result.select("doc_id", "removed_lines").collect()) == brute_force(rows, threshold)
 
 
 def test_worked_example_and_odd_rows(spark):
@@ -55,14 +56,14 @@ def test_worked_example_and_odd_rows(spark):
     ]
     expected = [(2, "\nown line\n\na b c x"), (1, "e d c b a"), (3, ""), (None, "nameless")]
     docs = with_clashes(table(spark, rows + ODD_ROWS))
-    result = remove_duplicate_lines(docs, rarity_buckets=64)
+    result = remove_duplicate_lines(docs, rarity_bits=6)
     assert result.columns == docs.columns
     found = result.select("doc_id", "text").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected + ODD_ROWS, key=repr)
 
 
 def test_empty_table(spark):
-    assert remove_duplicate_lines(table(spark, []), rarity_buckets=64).collect() == []
+    assert remove_duplicate_lines(table(spark, []), rarity_bits=6).collect() == []
 
 
 def test_stored_documents(spark):
@@ -73,6 +74,6 @@ def test_stored_documents(spark):
 
 def test_the_rarity_table_is_not_copied_into_rows(spark, capsys):
     sets = spark.range(5).selectExpr("array(id, id + 1) AS words")
-    summarize_sets(sets, Fraction(4, 5), 64).explain()
+    summarize_sets(sets, spark.range(9).toDF("word"), Fraction(4, 5), 6).explain()
     plan = capsys.readouterr().out
     assert "Subquery" in plan and "levels" not in plan and "Python" not in plan
