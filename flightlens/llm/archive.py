@@ -41,7 +41,7 @@ def write_archive(records: Records, path: str) -> None:
     """Store ``records`` in a new archive, which appears at ``path`` only once it is complete.
 
     Payloads are merged only if their bytes are equal. Should two different ones share an address,
-    a ``ValueError`` is raised. Repeated records stay repeated, and no records make an empty archive.
+    a ``ValueError`` is raised. Repeated records stay repeated, and an archive may be empty.
     """
     spark = records.headers.sparkSession
     with staged_folder(spark, path) as staged:

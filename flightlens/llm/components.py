@@ -29,6 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if parents.where((root < node) & (root < F.col("highest"))).isEmpty():
             return parents.select("node", "root")
         parent_of = measure(parents.select("node", "root")).join_side
-        moved = edges.join(parent_of.toDF("a", "over_a"), "a").join(parent_of.toDF("b", "over_b"), "b")
+        for end in "ab":
+            edges = edges.join(parent_of.toDF(end, f"over_{end}"), end)
         near_end = F.when(F.col("over_a") == b, a).otherwise(F.col("over_a"))
-        edges = settle(moved.select(near_end.alias("a"), F.col("over_b").alias("b")).distinct())
+        edges = settle(edges.select(near_end.alias("a"), F.col("over_b").alias("b")).distinct())

@@ -112,7 +112,7 @@ def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
 
 def _seed_filter(items: DataFrame, seed_count: int) -> np.ndarray:
-    """A Bloom filter of the items' seeds, of 32 MiB at most. If it fills up, it only passes more."""
+    """A Bloom filter of the items' seeds, of 32 MiB at most. A full one only passes more."""
     blocks = min(1 << (seed_count * _FILTER_BITS_PER_SEED // 64).bit_length(), _MAX_FILTER_BLOCKS)
     filled = (
         items.select(F.inline(F.arrays_zip("seeds", "bits")))
@@ -172,9 +172,8 @@ def _tile_pairs(batch: pa.RecordBatch, min_match: int) -> Columns:
         text = tokens[first:last].view(np.uint64)
         tiles = greedy_tiles(text, places[first:last], item, min_match)
         covered.append(sum(tile.length for tile in tiles))
-        spans.append(
-            [(starts[first + at], ends[first + at + n - 1], there, n) for at, there, n in sorted(tiles)]
-        )
+        placed = [(first + here, there, length) for here, there, length in sorted(tiles)]
+        spans.append([(starts[at], ends[at + n - 1], there, n) for at, there, n in placed])
     return covered, spans
 
 
@@ -243,5 +242,5 @@ def flag_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_leaks` finds nothing, with their columns unchanged."""
+    """The rows of ``docs`` in which :func:`find_leaks` finds nothing, with all their columns."""
     return drop_documents(docs, find_leaks(docs, benchmark, min_match, min_coverage))

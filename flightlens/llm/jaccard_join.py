@@ -134,8 +134,8 @@ def _place_in_cells(texts: DataFrame, forest: Forest, cell_shingles: int) -> Dat
     leaves = texts.select("node", F.explode("labels").alias("label")).select("node", subtree)
     shared = leaves.groupBy("subtree").agg(F.min("node").alias("home"), F.count("*").alias("size"))
     shared = measure(settle(shared.where("size > 1").drop("size")))
-    homes = leaves.join(shared.join_side, "subtree").groupBy("node").agg(F.min("home").alias("home"))
-    housed = settle(texts.join(homes, "node"))
+    homes = leaves.join(shared.join_side, "subtree").groupBy("node")
+    housed = settle(texts.join(homes.agg(F.min("home").alias("home")), "node"))
     parts = F.ceil(F.sum(F.col("shingles") + _TEXT_WEIGHT) / cell_shingles).alias("parts")
     sizes = measure(settle(housed.groupBy("home").agg(parts)))
     cell = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts"))
@@ -192,7 +192,7 @@ def _lowest_connected(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
 def _compare_cells(
     cell: pa.Array, other: pa.Array | None, forest: Forest, depth: int, done_depth: int
 ) -> Columns | None:
-    """The links between two cells, or within one, that match at ``depth`` but not ``done_depth``."""
+    """The links of two cells, or within one, that match at ``depth`` but not ``done_depth``."""
     members = cell if other is None else pa.concat_arrays([cell, other])
     labels = members.field("labels").flatten().to_numpy().reshape(-1, forest.trees)
     left, right = slice(len(cell)), slice(0 if other is None else len(cell), None)
@@ -218,8 +218,10 @@ def _links_at(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            pairs = zip(batch["members"], batch["others"])
-            found = (_compare_cells(a.values, b.values, forest, depth, done_depth) for a, b in pairs)
+            found = (
+                _compare_cells(cell.values, other.values, forest, depth, done_depth)
+                for cell, other in zip(batch["members"], batch["others"])
+            )
             if found := [links for links in found if links]:
                 yield [np.concatenate(column) for column in zip(*found)]
 
@@ -247,8 +249,8 @@ def _links(cells: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """For the ``digest`` of each text with a copy or a link: its links and its class's ``first``."""
-    totals = links.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("texts", "documents")))
+    """By ``digest``, each text with a copy or a link: its links and its class's ``first``."""
+    totals = links.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("texts", "documents")))
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classed = settle(
         texts.join(totals.join(roots, "node"), "node", "left")
@@ -283,10 +285,11 @@ def jaccard_join(
     """
     forest = Forest(exact_share(threshold), shingle_words, trees, target_recall)
     signed = settle(_sign(docs, forest))
+    first_copy = F.min(F.struct("key", "shingles", "labels"))
     texts = settle(
         signed.where("shingles > 0")
         .groupBy("digest")
-        .agg(F.min(F.struct("key", "shingles", "labels")).alias("first"), F.count("*").alias("copies"))
+        .agg(first_copy.alias("first"), F.count("*").alias("copies"))
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
     )
     members = settle(_place_in_cells(texts, forest, cell_shingles))
@@ -304,7 +307,9 @@ def jaccard_join(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+) -> DataFrame:
     """The first row of each class of :func:`jaccard_join`, with its columns unchanged.
 
     Of rows with the same id and text one stays, unless the text has no word.

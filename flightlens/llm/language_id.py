@@ -139,7 +139,8 @@ def train_language_network(
     """
     text = text_column()
     spare = F.greatest(F.length(text) - excerpt_chars, F.lit(0))
-    excerpt = F.substring(text, (F.pmod(F.xxhash64(text), spare + 1) + 1).cast("int"), excerpt_chars)
+    start = F.pmod(F.xxhash64(text), spare + 1).cast("int") + 1
+    excerpt = F.substring(text, start, excerpt_chars)
     examples = labelled.select(F.col("lang").cast("string").alias("label"), text)
     sample = balanced_sample(examples, excerpt, max_examples).toArrow()
     sample = sample.filter(pc.match_substring_regex(sample["content"], _LETTER))

@@ -109,7 +109,7 @@ class Predictor:
         return np.log10(total)
 
     def add_statistics(self, slots: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> None:
-        """Add how often each weight was right to ``totals[0]``, and was expected to ``totals[1]``."""
+        """Add each weight's observed count to ``totals[0]`` and its expected to ``totals[1]``."""
         width = len(self.class_prior)
         for factor, _, rows, truth, shares in self.predictions(slots, bounds):
             # Taken as complex numbers, two floats are added at each scattered step.

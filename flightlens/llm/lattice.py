@@ -107,7 +107,8 @@ class Lattice:
         content = np.insert(content, bounds[:-1][filled], ord(" "))
         self.text_bounds = bounds + bounds_of(filled)
         is_cut = np.ones(len(content) + 1, bool)
-        is_cut[1:-1] = ~pieces.within_a_piece.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        neighbours = content[:-1].astype(np.uint16) << 8 | content[1:]
+        is_cut[1:-1] = ~pieces.within_a_piece.take(neighbours)
         is_cut[self.text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         segments = byte_strings(content, cuts).dictionary_encode()

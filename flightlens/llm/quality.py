@@ -40,7 +40,9 @@ _REPEAT_WINDOW = 3
 _ENTROPY_WINDOW = 128
 _SLICE_BYTES = 1 << 22
 # Scripts, as the Unicode names of their letters begin; the last stands for all others.
-_SCRIPTS = "LATIN GREEK CYRILLIC HEBREW ARABIC DEVANAGARI THAI HANGUL HIRAGANA KATAKANA CJK OTHER".split()
+_SCRIPTS = (
+    "LATIN GREEK CYRILLIC HEBREW ARABIC DEVANAGARI THAI HANGUL HIRAGANA KATAKANA CJK OTHER"
+).split()
 _FERTILITY = ("chars_per_token", "fallback_share", "token_entropy")
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -156,6 +158,7 @@ def _measure(texts: list[str], encoders: Sequence[WordEncoder]) -> Columns:
     distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
     tokens, fallbacks, entropy = np.mean([_fertility(words, distinct, e) for e in encoders], axis=0)
     tokens = np.maximum(tokens, 1)
+    fertility = characters / tokens, fallbacks / tokens, entropy
     return [
         n_words,
         characters,
@@ -163,7 +166,7 @@ def _measure(texts: list[str], encoders: Sequence[WordEncoder]) -> Columns:
         [_duplicate_lines(text) for text in texts],
         _repeated_words(words),
         _main_scripts(words, word_lengths),
-        *(pa.array(x, mask=n_words == 0) for x in (characters / tokens, fallbacks / tokens, entropy)),
+        *(pa.array(values, mask=n_words == 0) for values in fertility),
     ]
 
 
@@ -222,7 +225,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """One verdict per row of ``docs``: ``doc_id``, ``key`` and the measures of :func:`measure_texts`.
+    """A verdict for each row, with ``doc_id``, ``key`` and the measures of :func:`measure_texts`.
 
     ``base_failed`` marks texts that are too short or too repetitive, null and empty ones among
     them. The others are ``kept`` if they lie within the ``bands``, whose edges count as inside;

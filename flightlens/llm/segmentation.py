@@ -56,8 +56,9 @@ class _Search:
         steps = np.flatnonzero(path >= 0)
         edges = path.take(steps).astype(np.intp)
         spent = bounds_of(lattice.costs.take(edges))
-        bounds, first_free = np.searchsorted(steps, lattice.text_bounds), np.searchsorted(steps, places)
+        bounds = np.searchsorted(steps, lattice.text_bounds)
 
+        first_free = np.searchsorted(steps, places)
         hopeless = np.searchsorted(spent, spent[first_free] + _HOPELESS_COST)
         counts = np.minimum(hopeless, bounds[1:]) - first_free
         texts, forks = owners(bounds_of(counts)), ranges(first_free, counts)
@@ -81,7 +82,8 @@ class _Search:
         if not self._paths:
             return path, starts, nodes
         for parent, earlier in enumerate(self._paths):
-            shared = ranges(starts, (best["place"] - starts) * (exists & (best["parent"] == parent)))
+            descends = exists & (best["parent"] == parent)
+            shared = ranges(starts[descends], (best["place"] - starts)[descends])
             path[shared] = earlier[shared]
         places, best = ends.copy(), best[exists]
         path[best["place"]] = best["edge"]
@@ -156,7 +158,8 @@ def sample_segmentations(
     pieces = Pieces(vocabulary)
 
     def sample(batch: pa.RecordBatch) -> Columns:
-        return sample_batch(pieces, batch["text"], batch["seed"].to_numpy().view(np.uint64), samples)
+        seeds = batch["seed"].to_numpy().view(np.uint64)
+        return sample_batch(pieces, batch["text"], seeds, samples)
 
     row_seed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("seed")
     schema = f"{_SAMPLES}, round_trip boolean"

@@ -86,7 +86,7 @@ def train_url_model(
     each step. Without any labelled row, every URL scores 0.5 and is allowed.
     """
     untrained = UrlModel(tuple(sizes), np.zeros(buckets + 1))
-    known = labelled.where(F.isnotnull("url")).select("url", F.col("blocked").cast("int").alias("label"))
+    known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
     sample = balanced_sample(known, F.col("url"), max_examples)
     host, path = host_and_path(F.col("content"))
     examples = settle(

@@ -55,7 +55,8 @@ def _rank_encoder(ranks: dict[bytes, int]) -> WordEncoder:
     is_fragment = np.zeros(encoding.n_vocab, bool)
     for token, rank in ranks.items():
         is_fragment[rank] = token.decode(errors="ignore").encode() != token
-    return WordEncoder(lambda words: [encoding.encode_ordinary(f" {w}") for w in words], is_fragment)
+    encode = encoding.encode_ordinary
+    return WordEncoder(lambda words: [encode(f" {word}") for word in words], is_fragment)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> Vocabulary:

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,6 @@ def test_most_frequent_never_splits_a_tie(spark):
 def test_a_sample_is_bounded_and_keeps_the_rare_label(spark):
     rows = [("common" if at >= 10 else "rare", str(at)) for at in range(2000)] + [(None, "x")]
     sample = balanced_sample(table(spark, rows, "label string, text string"), F.col("text"), 200)
-    counts = {(row.label, row.weight): row[2] for row in sample.groupBy("label", "weight").count().collect()}
+    counts = Counter((row.label, row.weight) for row in sample.collect())
     assert counts[("rare", 1.0)] == 10
     assert 70 < counts[("common", 19.9)] < 130

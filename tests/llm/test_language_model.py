@@ -37,7 +37,8 @@ def brackets(seed, matching=True):
     chance = random.Random(seed)
     kinds = [chance.randrange(4) for _ in range(20)]
     return " ".join(
-        f"open{kind} fill{chance.randrange(12)} close{(kind + (not matching)) % 4}" for kind in kinds
+        f"open{kind} fill{chance.randrange(12)} close{(kind + (not matching)) % 4}"
+        for kind in kinds
     )
 
 

@@ -19,7 +19,8 @@ def test_counts_of_odd_rows_equal_the_sql(spark, vocabulary):
     measured = tuples(measure_texts(with_clashes(docs), [vocabulary], keep=["doc_id"]))
     expected = run_sql(queries.QUALITY_BASE_RULES_SQL, documents=docs)
     assert [row[:6] for row in measured] == [row[:6] for row in expected]
-    assert [row[1:6] for row in measured[-5:-2]] == [(4, 4, 0, 0, 4), (10, 10, 0, 0, 6), (4, 17, 5, 1, 0)]
+    by_hand = [(4, 4, 0, 0, 4), (10, 10, 0, 0, 6), (4, 17, 5, 1, 0)]
+    assert [row[1:6] for row in measured[-5:-2]] == by_hand
 
 
 def test_fertility_equals_tokenising_the_whole_text(spark, vocabulary):

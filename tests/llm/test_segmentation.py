@@ -49,7 +49,8 @@ def test_asking_for_enough_samples_lists_every_segmentation_once(pieces, process
     expected = all_segmentations(pieces, processor, "the in")
     (samples,) = draw(pieces, ["the in"], len(expected) + 3)
     assert len(samples) == len(expected)
-    assert {tuple(s["ids"]): np.exp(s["log_probability"]) for s in samples} == pytest.approx(expected)
+    found = {tuple(sample["ids"]): np.exp(sample["log_probability"]) for sample in samples}
+    assert found == pytest.approx(expected)
     assert {s["log_inclusion"] for s in samples} == {0}
 
 
@@ -70,8 +71,11 @@ def test_samples_are_drawn_without_replacement_with_unbiased_inclusion(pieces, p
         assert estimates[path] == pytest.approx(chance, rel=0.06)
 
 
+any_text = st.text(max_size=30) | st.text("the ▁\n\r;", max_size=30)
+
+
 @settings(deadline=None, database=None, max_examples=50)
-@given(st.lists(st.text(max_size=30) | st.text("the ▁\n\r;", max_size=30), min_size=1, max_size=4))
+@given(st.lists(any_text, min_size=1, max_size=4))
 def test_samples_are_distinct_and_the_public_decoder_reads_them(pieces, processor, texts):
     for text, samples in zip(texts, draw(pieces, texts, 4)):
         assert len({tuple(sample["ids"]) for sample in samples}) == len(samples) > 0

@@ -45,6 +45,7 @@ def test_empty_tables(spark, model):
 def test_stored_documents_when_held_out(spark):
     truth = {row["doc_id"]: row["toxic"] for row in stored("labels", "sf0.1")}
     rows = queries.toxicity_scores(spark, data_dir("sf0.1")).where("held_out").collect()
-    predicted, actual = np.array([(r.predicted, truth[r.doc_id]) for r in rows if r.doc_id in truth]).T
+    labelled = [(row.predicted, truth[row.doc_id]) for row in rows if row.doc_id in truth]
+    predicted, actual = np.transpose(labelled)
     assert predicted @ actual / predicted.sum() > 0.95
     assert predicted @ actual / actual.sum() > 0.85

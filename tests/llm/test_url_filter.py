@@ -55,7 +55,7 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, model, capsys):
     ]
     expected = {
         "http://A.Example.COM/en/x?q=/#f": ("a.example.com", "/en/x", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "x://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/casino": ("notexample.com", "/en/casino", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=http://b/": ("example.com", "", None, "allow"),

@@ -76,7 +76,8 @@ def test_foreign_files_are_restored_byte_for_byte(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/a.warc").write_bytes(b"".join(FOREIGN_RECORDS))
     (tmp_path / "in/b.warc.gz").write_bytes(b"".join(map(gzip.compress, FOREIGN_RECORDS)))
-    write_archive(warc.split_records(warc.read_warc_files(spark, f"{tmp_path}/in")), f"{tmp_path}/a")
+    records = warc.read_warc_files(spark, f"{tmp_path}/in")
+    write_archive(warc.split_records(records), f"{tmp_path}/a")
     restored = read_archive(spark, f"{tmp_path}/a").collect()
     assert sorted(row.record for row in restored) == sorted(FOREIGN_RECORDS * 2)
     payloads = spark.read.parquet(f"{tmp_path}/a/payloads").collect()
