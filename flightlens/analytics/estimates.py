@@ -153,7 +153,8 @@ def carrier_overlap(flights: DataFrame) -> DataFrame:
         .groupBy("carrier")
         .agg(F.theta_sketch_agg("market", _SKETCH_BITS).alias("sketch"))
     )
-    numbered = pin(number_rows(sketches, ["carrier"], "number").select("number", "carrier", "sketch"))
+    in_order = number_rows(sketches, ["carrier"], "number")
+    numbered = pin(in_order.select("number", "carrier", "sketch"))
     earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("number_a")
     rivals = (
         numbered.df.where(F.col("number") > 1)

@@ -93,7 +93,8 @@ class PeriodTable:
         return folders.child_names(self.spark, f"{self.path}/_committed/{step}")
 
     def _partitions(self, folder: str) -> list[str]:
-        return [name.split("=")[1] for name in folders.child_names(self.spark, folder) if "=" in name]
+        names = folders.child_names(self.spark, folder)
+        return [name.split("=")[1] for name in names if "=" in name]
 
     def _live_writes(self, periods: Sequence[str] | None) -> dict[str, list[str]]:
         """Per period, the folders of its latest snapshot, if any, and of the changes after it."""
@@ -108,5 +109,6 @@ class PeriodTable:
         return live
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, change string, period string, write string")
+        schema = f"{self.schema}, change string, period string, write string"
+        reader = self.spark.read.schema(schema)
         return reader.option("basePath", self.path).parquet(*paths) if paths else reader.parquet()

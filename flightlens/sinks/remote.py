@@ -152,7 +152,7 @@ class RemoteStore:
     first_wait_seconds: float = 0.5
 
     def check(self, table: ServingTable) -> None:
-        """Raise ``ValueError`` unless the remote table has the key and columns that upserts need."""
+        """Raise ``ValueError`` unless the remote table has the key and columns needed."""
         with closing(self.connect(self.host)) as connection:
             columns = connection.describe(self.keyspace, table.remote_name)
         if columns is None:

@@ -226,7 +226,8 @@ def test_monthly_top_airports(answer):
 
 def test_carrier_network_pareto(answer):
     flights = [{"dest": code} for code in "ABCD"] + [{"carrier": "UA", "dest": c} for c in "ABC"]
-    assert answer([*flights, {"carrier": None}, {"carrier": "DL", "origin": None, "dest": None}]) == [
+    flights += [{"carrier": None}, {"carrier": "DL", "origin": None, "dest": None}]
+    assert answer(flights) == [
         ("AA", MARCH, 5, 8, 4, 4, 0.5),
         ("UA", MARCH, 4, 6, 0, 6, 0),
     ]

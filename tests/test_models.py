@@ -196,8 +196,8 @@ def test_fewer_kinds_than_clusters(spark, kinds):
 def test_a_loose_grouping_is_reported(spark):
     # Two clusters explain under half of the variance of these five points.
     rows = [
-        {"origin": f"{late}{early}", "dep_delay": int(n < late), "dep_time": f"{8 + 9 * (n < early):02d}00"}
-        for late, early in [(5, 10), (10, 6), (8, 1), (2, 1), (0, 6)]
+        {"origin": f"{x}{y}", "dep_delay": int(n < x), "dep_time": "1700" if n < y else "0800"}
+        for x, y in [(5, 10), (10, 6), (8, 1), (2, 1), (0, 6)]
         for n in range(10)
     ]
     with pytest.warns(UserWarning, match="half of the variance"):

@@ -106,7 +106,8 @@ def test_an_earlier_input_can_be_published_again(spark, tmp_path, faults_in_betw
 def test_an_unfit_table_fails_before_the_scan(
     spark, ten_flights_dir, tmp_path, monkeypatch, caplog, columns, fault
 ):
-    described = [RemoteColumn(n, *rest) for n, rest in zip(["airport", "carier", "fcount"], columns)]
+    names = ["airport", "carier", "fcount"]
+    described = [RemoteColumn(name, *rest) for name, rest in zip(names, columns)]
     target = Target(f"{tmp_path}/out", flaky_store(tmp_path, 0, described))
     monkeypatch.delattr(runner, "read_flight_files")
     jobs = ["serve_origin_carriers"]

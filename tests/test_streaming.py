@@ -137,7 +137,8 @@ def test_a_burst_runs_on_through_midnight_and_into_the_next_period(spark, path):
 
 
 @pytest.mark.parametrize(
-    ("job_type", "name"), [(Itineraries, "legs"), (DelayBursts, "table"), (HourlyDepartures, "table")]
+    ("job_type", "name"),
+    [(Itineraries, "legs"), (DelayBursts, "table"), (HourlyDepartures, "table")],
 )
 def test_a_batch_reads_and_compacts_only_its_own_periods(spark, path, job_type, name):
     def reports(days_ago, time):
