@@ -11,6 +11,7 @@ Tokens are lower-cased runs of letters and digits, hashed to 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from flightlens.operators.joins import join_lookup, measure
 
 _FILTER_BITS_PER_SEED = 128
 _MAX_FILTER_BLOCKS = 1 << 22
+# A seed in more items than this is part of a template.
+_TEMPLATE_ITEMS = 8
 _TILES = "array<struct<start: int, end: int, item_token: int, tokens: int>>"
 
 
@@ -111,8 +114,39 @@ def _tokenized_items(benchmark: DataFrame, min_match: int) -> DataFrame:
     return annotate(items, tokenize, schema, keep=["item", "item_id"])
 
 
-def _seed_filter(items: DataFrame, seed_count: int) -> np.ndarray:
+def _is_enough(tokens: Column, share: Fraction) -> Column:
+    """Whether so many tokens make up ``share`` of an item's ``size``."""
+    size = F.col("size").cast("long")
+    return tokens.cast("long") * share.denominator >= size * share.numerator
+
+
+def _joining_seeds(items: DataFrame, min_match: int, share: Fraction) -> DataFrame:
+    """The seeds of which a leak must have one, each with the tokens of its item's ``template``.
+
+    Benchmarks wrap many items in the same words, and joining on those would pair every document
+    that has them with every such item. They are left out wherever they cannot make a leak alone.
+    """
+    seeds = items.select("item", "size", F.posexplode("seeds").alias("at", "seed"))
+    common = seeds.groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    common = measure(settle(common.where(F.col("items") > _TEMPLATE_ITEMS)))
+    is_common, at = F.isnotnull("items"), F.col("at")
+    covered = F.flatten(F.collect_list(F.when(is_common, F.sequence(at, at + min_match - 1))))
+    joining = F.when(_is_enough(F.col("template"), share), F.col("all")).otherwise(F.col("own"))
+    return (
+        seeds.join(common.join_side, "seed", "left")
+        .groupBy("item", "size")
+        .agg(
+            F.size(F.array_distinct(covered)).alias("template"),
+            F.collect_list("seed").alias("all"),
+            F.collect_list(F.when(~is_common, F.col("seed"))).alias("own"),
+        )
+        .select("item", "size", "template", F.explode(joining).alias("seed"))
+    )
+
+
+def _seed_filter(items: DataFrame) -> np.ndarray:
     """A Bloom filter of the items' seeds, of 32 MiB at most. A full one only passes more."""
+    seed_count = items.agg(F.zeroifnull(F.sum(F.size("seeds")))).first()[0]
     blocks = min(1 << (seed_count * _FILTER_BITS_PER_SEED // 64).bit_length(), _MAX_FILTER_BLOCKS)
     filled = (
         items.select(F.inline(F.arrays_zip("seeds", "bits")))
@@ -189,19 +223,15 @@ def find_leaks(
     nothing. Repeated rows of either table count once.
     """
     share = exact_share(min_coverage)
-
-    def enough(tokens: str) -> Column:
-        return F.col(tokens).cast("long") * share.denominator >= F.col("size") * share.numerator
-
     items = settle(_tokenized_items(benchmark, min_match)).withColumn("size", F.size("item_tokens"))
-    item_seeds = measure(items.select("item", "size", F.explode("seeds").alias("seed")))
-    suspects = settle(_suspect_passages(docs, _seed_filter(items, item_seeds.rows), min_match))
+    item_seeds = measure(settle(_joining_seeds(items, min_match, share)))
+    suspects = settle(_suspect_passages(docs, _seed_filter(items), min_match))
     seeds = suspects.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     candidates = (
         join_lookup(seeds, item_seeds, ["seed"], "inner", spread_by=["key"])
-        .groupBy("key", "item", "size")
-        .agg((F.count("*") * min_match).alias("coverable"))
-        .where(enough("coverable"))
+        .groupBy("key", "item", "size", "template")
+        .count()
+        .where(_is_enough(F.col("template") + F.col("count") * min_match, share))
         .join(suspects.drop("seeds").hint("merge"), "key")
     )
     whole_items = measure(items.select("item", "item_id", "item_tokens"))
@@ -214,7 +244,8 @@ def find_leaks(
         inputs=["tokens", "places", "starts", "ends", "item_tokens"],
     )
     coverage = (F.col("covered") / F.col("size")).alias("coverage")
-    return tiled.where(enough("covered")).select("key", "item_id", coverage, "tiles")
+    leaks = tiled.where(_is_enough(F.col("covered"), share))
+    return leaks.select("key", "item_id", coverage, "tiles")
 
 
 def flag_contamination(

@@ -7,9 +7,14 @@ from hypothesis import strategies as st
 
 from flightlens.llm import queries
 from flightlens.llm.arrays import mix
-from flightlens.llm.decontamination import drop_contaminated, flag_contamination, greedy_tiles
+from flightlens.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    flag_contamination,
+    greedy_tiles,
+)
 from tests.llm.corpora import ODD_ROWS, prose, stored, table, with_clashes
-from tests.support import data_dir
+from tests.support import data_dir, tuples
 
 ITEMS = "item_id long, text string"
 SENTENCES = [prose(seed, 6) for seed in range(4)]
@@ -73,6 +78,15 @@ def test_leaks_are_found_however_they_are_arranged(spark):
     assert [shuffled[tile.start : tile.end] for tile in leaks[2].tiles] == SENTENCES[::-1]
 
 
+def test_a_shared_template_counts_towards_coverage(spark):
+    template = prose(20, 12)
+    items = [(n, f"{template} {prose(100 + n, 20)}") for n in range(20)] + [(20, f"{template} x")]
+    docs = [(1, template), (2, f"{prose(107, 4)} and {template}")]
+    leaks = find_leaks(table(spark, docs), table(spark, items, ITEMS))
+    found = tuples(leaks.select("key.rank", "item_id", "coverage"))
+    assert found == [(1, 20, 12 / 13), (2, 7, 0.5), (2, 20, 12 / 13)]
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, [(1, ITEM)]), table(spark, [(1, ITEM)], ITEMS)
     assert drop_contaminated(docs, items.limit(0)).collect() == docs.collect()
