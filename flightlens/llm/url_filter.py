@@ -39,17 +39,15 @@ class UrlModel:
 
     def features(self, host: Column, path: Column) -> Column:
         """The distinct places in ``weights`` that a URL switches on, that of the bias included."""
-        buckets = len(self.weights) - 1
+        buckets = F.lit(len(self.weights) - 1)
 
         def grams(text: Column, part: str, size: int) -> Column:
-            def bucket(start: Column) -> Column:
-                return F.pmod(F.hash(F.lit(part), F.substring(text, start, size)), F.lit(buckets))
-
-            return F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), bucket)
+            found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{size}}}))"), 1)
+            return F.transform(found, lambda gram: F.pmod(F.hash(F.lit(part), gram), buckets))
 
         parts = {"host": host, "path": F.lower(path)}
         arrays = [grams(text, part, size) for part, text in parts.items() for size in self.sizes]
-        return F.array_distinct(F.concat(*arrays, F.array(F.lit(buckets))))
+        return F.array_distinct(F.concat(*arrays, F.array(buckets)))
 
     def log_odds(self, features: Column) -> Column:
         """The log-odds that a URL with these features should be blocked."""

@@ -61,7 +61,7 @@ def test_the_longest_fitting_rule_overrides_the_model(spark, model, capsys):
         "http://example.com?to=http://b/": ("example.com", "", None, "allow"),
         "http://tie.org/": ("tie.org", "/", "tie.org/", "block"),
         "x://É-casino.example/\n": ("É-casino.example", "/\n", None, "block"),
-        "http://a.com/" + "p" * 20_000: ("a.com", "/" + "p" * 20_000, "com/", "allow"),
+        "http://a.com/" + "p" * 500_000: ("a.com", "/" + "p" * 500_000, "com/", "allow"),
         **dict.fromkeys(["example.com/en/", "", None], ("", "", None, "allow")),
     }
     pages = with_clashes(table(spark, [(url,) for url in [*expected, *expected]], "url string"))
