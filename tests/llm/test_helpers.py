@@ -10,10 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flightlens.llm.arrays import HashIndex, mix, sums
+from flightlens.llm.batches import annotate, strings
 from flightlens.llm.components import connected_components
 from flightlens.llm.frames import balanced_sample, exact_share, most_frequent
 from flightlens.llm.optimize import minimize
 from flightlens.llm.words import ascii_lower, split_words
+from flightlens.session import overridden
 from tests.llm.corpora import table
 
 
@@ -49,6 +51,16 @@ def test_thresholds_outside_the_range_are_refused(threshold):
         exact_share(threshold)
 
 
+def test_any_other_column_is_carried_along_and_broken_text_is_readable(spark):
+    # The text is deliberately not valid UTF-8.
+    others = ["now() AS twice", "map(1, array(2)) AS twice", "NULL AS none", "1.5 AS `a.b`"]
+    with overridden(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        docs = spark.range(1).selectExpr("string(x'61ff') AS text", "0 AS COPY", *others)
+        copied = annotate(docs, lambda batch: [strings(batch["text"])], "copy string")
+        assert copied.dtypes == [*docs.drop("COPY").dtypes, ("copy", "string")]
+        assert copied.drop("text").first()[1:] == ({1: [2]}, None, 1.5, "a\ufffd")
+
+
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((299, leaf) for leaf in range(200, 210)), (500, 500)]

@@ -63,12 +63,13 @@ def test_samples_are_drawn_without_replacement_with_unbiased_inclusion(pieces, p
     for (first, second), count in pairs.most_common(15):
         expected = rows * chances[first] * chances[second] / (1 - chances[first])
         assert abs(count - expected) < 4 * expected**0.5
-    estimates = Counter()
-    for sample in (sample for samples in drawn for sample in samples):
-        weight = np.exp(sample["log_probability"] - sample["log_inclusion"])
-        estimates[tuple(sample["ids"])] += weight / rows
-    for path, chance in Counter(chances).most_common(5):
-        assert estimates[path] == pytest.approx(chance, rel=0.06)
+    estimates = {path: np.zeros(rows) for path, _ in Counter(chances).most_common(5)}
+    for row, samples in enumerate(drawn):
+        for ids, log_probability, log_inclusion in map(dict.values, samples):
+            if tuple(ids) in estimates:
+                estimates[tuple(ids)][row] = np.exp(log_probability - log_inclusion)
+    for path, weights in estimates.items():
+        assert abs(weights.mean() - chances[path]) < 3 * weights.std() / rows**0.5
 
 
 any_text = st.text(max_size=30) | st.text("the ▁\n\r;", max_size=30)
