@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from flightlens.operators.joins import drop_superseded
 from flightlens.storage import folders
 
 _MARKER = "_COMMITTED"
-_CHANGE, _VERSION = "_change", "_version"
+_VERSION = "_version"
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-(\w*)-\w+")
 
 
@@ -56,32 +56,21 @@ class KeyedTable:
         rows = parts[-1]
         if len(parts) > 1:
             older = reduce(DataFrame.union, parts[:-1])
-            rewrites = reduce(DataFrame.union, parts[1:]).where(F.col(_CHANGE) != "insert")
+            rewrites = reduce(DataFrame.union, parts[1:])
             rows = rows.unionByName(drop_superseded(older, rewrites, self.keys, _VERSION))
-        return rows.where(F.col(_CHANGE) != "delete").drop(_CHANGE, _VERSION)
+        return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._conform(rows), "snapshot", label)
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        removed: DataFrame | None = None,
-        is_new: Column | bool = False,
-        label: str = "",
-    ) -> None:
-        """Insert or replace ``rows`` and delete the ``removed`` rows, all in one commit.
-
-        Between them the two may name a key only once. Keys that they do not name stay as they
-        are. ``is_new`` marks rows whose key is certainly not in the table yet, which spares readers
-        looking for it. A ``label`` names the write, so that a restarted job can see it was made.
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Insert or replace ``rows``, which may name a key only once, in one commit.
+
+        Keys that they do not name stay as they are. A ``label`` names the write, so that a
+        restarted job can see it was made.
         """
-        change = F.when(F.lit(is_new), "insert").otherwise("upsert")
-        changes = self._conform(rows, change.alias(_CHANGE))
-        if removed is not None:
-            changes = changes.union(self._conform(removed, F.lit("delete")))
-        self._commit(changes, "changes", label)
+        self._commit(self._conform(rows), "changes", label)
         if len(self._live_commits()) > self.compact_after:
             self.compact()
 
@@ -94,9 +83,9 @@ class KeyedTable:
         commits = self._live_commits()
         return commits[-1].label if commits else None
 
-    def _conform(self, rows: DataFrame, *extra: Column) -> DataFrame:
+    def _conform(self, rows: DataFrame) -> DataFrame:
         fields = StructType.fromDDL(self.schema)
-        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields], *extra)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in fields])
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"\w*", label):
@@ -119,6 +108,5 @@ class KeyedTable:
         return commits[::-1]
 
     def _read_commit(self, commit: _Commit) -> DataFrame:
-        """A subfolder's rows with their kind of change, which a snapshot does not store."""
-        rows = self.spark.read.schema(f"{self.schema}, {_CHANGE} string").parquet(commit.path)
-        return rows.fillna("insert", [_CHANGE]).withColumn(_VERSION, F.lit(commit.version))
+        rows = self.spark.read.schema(self.schema).parquet(commit.path)
+        return rows.withColumn(_VERSION, F.lit(commit.version))

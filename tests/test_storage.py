@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flightlens.session import MAX_BROADCAST_BYTES, overridden
 from flightlens.sinks.keyed_table import KeyedTable
+from flightlens.sinks.period_table import PeriodTable
 from flightlens.sinks.text import write_key_value_text, write_report
 from flightlens.sources.key_value import read_key_value_text, read_report
 from flightlens.storage.folders import temporary_path
@@ -14,6 +15,7 @@ from flightlens.storage.workspace import scratch_path, shared_folder
 from tests.support import text_lines, tuples
 
 SCHEMA = "key string, value int"
+PERIOD = ["2024-03-07"]
 
 
 def failing_midway(spark):
@@ -76,18 +78,26 @@ def test_the_last_write_of_a_key_wins(spark, table, at_both_sizes):
     assert tuples(table.read()) == [("a", 1), ("b", None), ("c", 7), ("n", None)]
 
 
-def test_removed_keys_are_gone_until_written_again(spark, table):
+@pytest.fixture
+def one_period(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path), SCHEMA, ["key"], F.to_date(F.lit(*PERIOD)))
+    table.upsert(0, PERIOD, spark.createDataFrame([("a", 1), ("b", 2), ("n", None)], SCHEMA))
+    return table
+
+
+def test_removed_keys_are_gone_until_written_again(spark, one_period):
     row_a, row_c = (spark.createDataFrame([(key, 5)], SCHEMA) for key in "ac")
-    table.upsert(row_c, removed=row_a)
-    assert tuples(table.read()) == [("b", 2), ("c", 5), ("n", None)]
-    table.upsert(row_a, removed=row_c)
-    assert tuples(table.read()) == [("a", 5), ("b", 2), ("n", None)]
+    one_period.upsert(1, PERIOD, row_c, removed=row_a)
+    assert tuples(one_period.read()) == [("b", 2), ("c", 5), ("n", None)]
+    one_period.upsert(2, PERIOD, row_a, removed=row_c)
+    assert tuples(one_period.read()) == [("a", 5), ("b", 2), ("n", None)]
 
 
-def test_rows_marked_as_new_can_be_replaced_later(spark, table):
-    table.upsert(spark.createDataFrame([("a", 5), ("c", 5)], SCHEMA), is_new=F.col("key") == "c")
-    table.upsert(spark.createDataFrame([("c", 6)], SCHEMA))
-    assert tuples(table.read()) == [("a", 5), ("b", 2), ("c", 6), ("n", None)]
+def test_rows_marked_as_new_can_be_replaced_later(spark, one_period):
+    rows = spark.createDataFrame([("a", 5), ("c", 5)], SCHEMA)
+    one_period.upsert(1, PERIOD, rows, is_new=F.col("key") == "c")
+    one_period.upsert(2, PERIOD, spark.createDataFrame([("c", 6)], SCHEMA))
+    assert tuples(one_period.read()) == [("a", 5), ("b", 2), ("c", 6), ("n", None)]
 
 
 def test_large_changes_over_a_small_snapshot(spark, table):
@@ -120,3 +130,18 @@ def test_compaction_keeps_rows_label_and_open_readers(spark, table):
     assert tuples(table.read()) == [("a", 2), ("b", 2), ("n", None)]
     assert table.last_label() == "write2"
     assert tuples(opened_before) == [("a", 1), ("b", 2), ("n", None)]
+
+
+def test_a_period_table_takes_a_batch_once_and_only_if_it_was_committed(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, SCHEMA)
+
+    table = PeriodTable(spark, f"{tmp_path}/table", SCHEMA, ["key"], F.to_date("key"), 1)
+    days = ["1969-12-31", "2024-03-08"]
+    table.upsert(0, days, rows((days[0], 1), (days[1], 1)))
+    orphan = rows((days[0], 99)).withColumn("change", F.lit("upsert"))
+    orphan.write.parquet(f"{table.path}/period={days[0]}/write=0000000001-changes-orphan")
+    for value in (2, 3):
+        table.upsert(1, days[1:], rows((days[1], value)))
+    assert tuples(table.read()) == [(days[0], 1), (days[1], 2)]
+    assert tuples(table.read(days[1:])) == [(days[1], 2)]
