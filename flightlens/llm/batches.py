@@ -77,6 +77,8 @@ def map_batches(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(_slices(batches, slice_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        # Workers are reused, and would otherwise carry this task's peak into all later ones.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -25,7 +25,6 @@ from flightlens.llm.batches import Columns, annotate, flat_values, lists, string
 from flightlens.llm.lattice import COST_UNIT, Lattice, Pieces
 from flightlens.llm.vocabularies import Vocabulary
 
-_SLICE_BYTES = 1 << 21
 # Gumbel noise from 53 random bits spans less than 41, so turns this much less likely cannot win.
 _HOPELESS_COST = int(50 / COST_UNIT)
 _SAMPLES = "samples array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>"
@@ -163,7 +162,7 @@ def sample_segmentations(
 
     row_seed = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("seed")
     schema = f"{_SAMPLES}, round_trip boolean"
-    return annotate(docs, sample, schema, keep, [text_column(), row_seed], _SLICE_BYTES)
+    return annotate(docs, sample, schema, keep, [text_column(), row_seed])
 
 
 def decode_ids(
