@@ -100,11 +100,18 @@ class HashIndex:
         return np.where(found == wanted, self._places.take(at), -1)
 
 
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the hash base, as a table of products rather than one long chain."""
+    low = np.cumprod(np.full(min(count, 1024), _GOLDEN, np.uint64))
+    high = np.cumprod(np.append(np.uint64(1), np.full(count // len(low), low[-1])))
+    return np.outer(high, low).ravel()[:count]
+
+
 class RangeHashes:
     """Karp-Rabin hashes of any ranges of one array, in constant time each."""
 
     def __init__(self, values: np.ndarray) -> None:
-        powers = np.cumprod(np.full(len(values) + 1, _GOLDEN, np.uint64))
+        powers = _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[:-1], out=self._sums[1:])
         self._falling_powers = powers[::-1]

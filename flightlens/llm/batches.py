@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -13,10 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flightlens.llm.arrays import bounds_of, run_bounds
+from flightlens.llm.frames import freeing_shuffles
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 1 << 19
+_BLOCK_NUMBERS = 2048
 
 
 def text_column() -> Column:
@@ -26,7 +30,8 @@ def text_column() -> Column:
 
 def strings(texts: pa.Array) -> list[str]:
     """Python strings, with U+FFFD in place of any bytes that are not UTF-8."""
-    return [raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()]
+    contents = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [content.decode("utf-8", "replace") for content in contents]
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +88,41 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def sum_over_batches(
+    df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The array of 32-bit floats that results from ``add(batch, array)`` for every batch.
+
+    Each task fills an array of its own. The cluster sums those block by block, so only one array
+    is collected however many tasks there are.
+    """
+    block_size = math.gcd(_BLOCK_NUMBERS, math.prod(shape))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = np.zeros(shape, np.float32)
+        for batch in batches:
+            add(batch, totals)
+        blocks = totals.reshape(-1, block_size)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield used, [blocks[number].tobytes() for number in used]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        blocks = defaultdict(lambda: np.zeros(block_size))
+        for batch in batches:
+            for number, values in zip(batch["block"].to_pylist(), batch["values"]):
+                blocks[number] += np.frombuffer(values.as_buffer(), np.float32)
+        yield list(blocks), [block.astype(np.float32).tobytes() for block in blocks.values()]
+
+    schema = "block int, values binary"
+    with freeing_shuffles(df.sparkSession):
+        partial = map_batches(df, gather, schema).repartition("block")
+        summed = map_batches(partial, add_up, schema).collect()
+    totals = np.zeros(shape, np.float32)
+    for number, values in summed:
+        totals.reshape(-1, block_size)[number] = np.frombuffer(values, np.float32)
+    return totals
+
+
 def annotate(
     df: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],

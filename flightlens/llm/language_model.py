@@ -13,7 +13,6 @@ last comes from the counts of the whole vocabulary, a table that stays on the cl
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,8 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.arrays import HashIndex, bounds_of, combine, ranges, sums
-from flightlens.llm.batches import Columns, annotate, lists, map_batches, text_column
-from flightlens.llm.frames import freeing_shuffles, most_frequent, settle
+from flightlens.llm.batches import (
+    Columns,
+    annotate,
+    lists,
+    map_batches,
+    sum_over_batches,
+    text_column,
+)
+from flightlens.llm.frames import most_frequent, settle
 from flightlens.llm.words import ascii_lower, split_words
 
 SMOOTHING = 0.1
@@ -35,7 +41,6 @@ _END = 0
 _COUNTING_SLICE_BYTES = 1 << 20
 _TOKENS_PER_FLUSH = 1 << 21
 _TOKENS_AT_ONCE = 2048
-_BLOCK_ROWS = 64
 _LEARNING_RATE = 0.7
 _PRIOR_CURVATURE = 3.0
 
@@ -174,33 +179,12 @@ def _assign_slots(vocabulary: DataFrame, slots: int, max_cached: int) -> Slots:
 
 def _summed_statistics(texts: DataFrame, slots: Slots, predictor: Predictor) -> np.ndarray:
     """The observed and expected counts of all weights; their difference is the gradient."""
-    shape = (2, *predictor.gains.shape)
-    block_size = math.gcd(_BLOCK_ROWS, shape[-2]) * shape[-1]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(shape, np.float32)
-        for batch in batches:
-            hashes, spellings, bounds = _tokenize(batch["text"])
-            predictor.add_statistics(slots.look_up(hashes, spellings)[0], bounds, totals)
-        blocks = totals.reshape(-1, block_size)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield used, [blocks[number].tobytes() for number in used]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = defaultdict(lambda: np.zeros(block_size))
-        for batch in batches:
-            for number, values in zip(batch["block"].to_pylist(), batch["values"]):
-                blocks[number] += np.frombuffer(values.as_buffer(), np.float32)
-        yield list(blocks), [block.astype(np.float32).tobytes() for block in blocks.values()]
-
-    schema = "block int, values binary"
-    with freeing_shuffles(texts.sparkSession):
-        partial = map_batches(texts, gather, schema).repartition("block")
-        summed = map_batches(partial, add_up, schema).collect()
-    totals = np.zeros(shape, np.float32)
-    for number, values in summed:
-        totals.reshape(-1, block_size)[number] = np.frombuffer(values, np.float32)
-    return totals
+
+    def add(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        hashes, spellings, bounds = _tokenize(batch["text"])
+        predictor.add_statistics(slots.look_up(hashes, spellings)[0], bounds, totals)
+
+    return sum_over_batches(texts, add, (2, *predictor.gains.shape))
 
 
 def train_language_model(

@@ -1,0 +1,71 @@
+"""The summaries that the set join needs of each line, made on NumPy batches.
+
+Spark interprets a lambda once per word, which makes the built-in form of this step several times
+as expensive. The two forms use different hashes and lead to the same matches.
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flightlens.llm.arrays import bounds_of, mix, owners, ranges, sums
+from flightlens.llm.batches import Columns, annotate, lists, strings, sum_over_batches, text_column
+from flightlens.llm.set_join import SIGNATURE_PARTS
+from flightlens.llm.words import Words, ascii_lower, lower, split_words
+
+_SUMMARY = "high_digest long, low_digest int, size int, prefix array<int>, signature array<long>"
+
+
+def _buckets(words: Words, buckets: int) -> np.ndarray:
+    return words.hashes.view(np.int64) & (buckets - 1)
+
+
+def frequency_levels(docs: DataFrame, bucket_bits: int) -> np.ndarray:
+    """For each hash bucket of words, the logarithm of how often they occur in the ``text``."""
+
+    def count(batch: pa.RecordBatch, totals: np.ndarray) -> None:
+        np.add.at(totals, _buckets(split_words(batch["text"], lower), len(totals)), np.float32(1))
+
+    counts = sum_over_batches(docs.select(text_column()), count, (1 << bucket_bits,))
+    return (3 * np.log2(counts + 1)).astype(np.uint8)
+
+
+def _summarize(lines: pa.Array, levels: np.ndarray, threshold: Fraction) -> Columns:
+    # Whole lines are lower-cased, as in verification: some letters depend on their neighbours.
+    words = split_words([line.lower() for line in strings(lines)], ascii_lower)
+    level = levels.take(_buckets(words, len(levels))).astype(np.uint64)
+    keys = level << np.uint64(56) | words.hashes >> np.uint64(8)
+    order, line_of = np.argsort(keys), owners(words.bounds).astype(np.min_scalar_type(len(lines)))
+    keys = keys.take(order.take(np.argsort(line_of.take(order), kind="stable")))
+    is_distinct = np.append(True, keys[1:] != keys[:-1])
+    is_distinct[words.bounds[:-1]] = True
+    keys, sizes = keys[is_distinct], sums(is_distinct, words.bounds)
+    bounds = bounds_of(sizes)
+
+    lengths = sizes + (-sizes * threshold.numerator // threshold.denominator) + 1
+    prefixes = keys.take(ranges(bounds[:-1], lengths)).astype(np.int32)
+    part, bit = np.divmod(keys.astype(np.uint16) % (64 * SIGNATURE_PARTS), 64)
+    flips = np.int64(1) << bit
+    signatures = [
+        np.bitwise_xor.reduceat(flips * (part == at), bounds[:-1]) for at in range(SIGNATURE_PARTS)
+    ]
+    return [
+        sums(keys.view(np.int64), bounds),
+        sums(mix(keys).view(np.int64), bounds).astype(np.int32),
+        sizes,
+        lists(prefixes, bounds_of(lengths)),
+        lists(np.ravel(signatures, "F"), np.arange(len(bounds)) * SIGNATURE_PARTS),
+    ]
+
+
+def summarize_lines(lines: DataFrame, levels: np.ndarray, threshold: Fraction) -> DataFrame:
+    """For each ``text``, a line with a word: its ``place``, a unique ``id``, digest and summary."""
+    summaries = annotate(
+        lines, lambda batch: _summarize(batch["text"], levels, threshold), _SUMMARY, keep=["place"]
+    )
+    return summaries.withColumn("id", F.monotonically_increasing_id())

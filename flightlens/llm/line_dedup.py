@@ -2,7 +2,10 @@
 
 Lines end at ``\\n``. A line is compared as the set of its lower-cased words, which are separated
 by ASCII white space and hashed to 64 bits. Earlier means a lower ``doc_id``, then a lower line
-number. Only built-in expressions are used.
+number.
+
+By default only built-in expressions are used. With ``native=False`` the two passes over all words
+run on NumPy batches instead, which is faster; the join and its verification are the same.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.frames import document_key, exact_share, settle
+from flightlens.llm.line_arrays import frequency_levels, summarize_lines
 from flightlens.llm.set_join import later_matches, summarize_sets
 from flightlens.operators.joins import join_lookup, measure
 from flightlens.storage.folders import unique_token
@@ -39,20 +43,28 @@ def _word_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _summaries(texts: DataFrame, threshold: Fraction, rarity_bits: int) -> DataFrame:
+def _lines(texts: DataFrame, text: Column) -> DataFrame:
+    """The ``place`` and ``text`` of each line with a word."""
+    return (
+        texts.select("key", F.posexplode(F.split(text, "\n")).alias("number", "text"))
+        .where(F.col("text").rlike(r"\S"))
+        .select(F.struct("key.*", "number").alias("place"), "text")
+    )
+
+
+def _summaries(texts: DataFrame, threshold: Fraction, rarity_bits: int, native: bool) -> DataFrame:
     """For each line with a word: a unique ``id``, its ``place``, its digest and its summary."""
-    words = texts.select(F.explode(F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")))
-    lines = (
-        texts.select("key", F.posexplode(F.split(_normalized(), "\n")).alias("number", "line"))
-        .where(F.ltrim("line") != "")
-        .select(
-            F.struct("key.*", "number").alias("place"),
-            _word_set(F.col("line")).alias("words"),
-        )
+    if not native:
+        levels = frequency_levels(texts, rarity_bits)
+        return summarize_lines(_lines(texts, F.col("text")), levels, threshold)
+    words = F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")
+    occurrences = texts.select(F.explode(words)).select(F.xxhash64("col").alias("word"))
+    sets = (
+        _lines(texts, _normalized())
+        .select("place", _word_set(F.col("text")).alias("words"))
         .withColumns(dict(zip(_DIGEST, (F.xxhash64("words"), F.hash("words")))))
     )
-    occurrences = words.select(F.xxhash64("col").alias("word"))
-    return summarize_sets(lines, occurrences, threshold, rarity_bits)
+    return summarize_sets(sets, occurrences, threshold, rarity_bits)
 
 
 def _key_of_place() -> Column:
@@ -72,9 +84,11 @@ def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _duplicate_places(texts: DataFrame, threshold: Fraction, bits: int, folder: str) -> DataFrame:
+def _duplicate_places(
+    texts: DataFrame, summaries: DataFrame, threshold: Fraction, folder: str
+) -> DataFrame:
     """Equal lines are settled by their 96-bit digest, and only the first of them is joined."""
-    lines = _stored(_summaries(texts, threshold, bits), f"{folder}/lines")
+    lines = _stored(summaries, f"{folder}/lines")
     groups = lines.groupBy(*_DIGEST).agg(
         F.min(F.struct("place", "id")).alias("first"), F.count("*").alias("copies")
     )
@@ -94,7 +108,7 @@ def _duplicate_places(texts: DataFrame, threshold: Fraction, bits: int, folder:
 
 
 def find_duplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20, native: bool = True
 ) -> DataFrame:
     """The ``key`` of each document with duplicate lines, and their ``numbers``, counted from 0.
 
@@ -103,9 +117,11 @@ def find_duplicate_lines(
     More ``rarity_bits`` mean fewer candidates on a large vocabulary, and the same result.
     """
     texts = docs.select(document_key(docs).alias("key"), "text")
+    share = exact_share(threshold)
+    summaries = _summaries(texts, share, rarity_bits, native)
     numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
     with temporary_scratch(docs.sparkSession, "lines") as folder:
-        places = _duplicate_places(texts, exact_share(threshold), rarity_bits, folder)
+        places = _duplicate_places(texts, summaries, share, folder)
         return settle(places.groupBy(_key_of_place()).agg(numbers))
 
 
@@ -113,6 +129,7 @@ def remove_duplicate_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     rarity_bits: int = 20,
+    native: bool = True,
     report: str | None = "removed_lines",
 ) -> DataFrame:
     """Every row of ``docs`` without the lines of :func:`find_duplicate_lines` in its ``text``.
@@ -122,7 +139,7 @@ def remove_duplicate_lines(
     """
     own = f"_{unique_token()}"
     key, numbers, lines = f"{own}_key", f"{own}_numbers", f"{own}_lines"
-    found = measure(find_duplicate_lines(docs, threshold, rarity_bits).toDF(key, numbers))
+    found = measure(find_duplicate_lines(docs, threshold, rarity_bits, native).toDF(key, numbers))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
     shortened = F.array_join(F.transform(remaining, lambda at: F.col(lines)[at]), "\n")
     return (

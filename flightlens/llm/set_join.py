@@ -24,7 +24,7 @@ from flightlens.session import overridden
 
 # Larger sets need wider signatures: each width in 64-bit words, and the sizes that it serves.
 _SIZES_BY_WIDTH = {1: range(1, 96), 2: range(96, 224), 4: range(224, 2**30)}
-_WIDEST = max(_SIZES_BY_WIDTH)
+SIGNATURE_PARTS = max(_SIZES_BY_WIDTH)
 # The join runs in passes by size, so only a part of its shuffle is on disk at a time.
 _PASSES = ((1, range(1, 48)), (4, _SIZES_BY_WIDTH[4]), (1, range(48, 96)), (2, _SIZES_BY_WIDTH[2]))
 _LEVEL_BITS = 7
@@ -120,7 +120,7 @@ def summarize_sets(
 
 def _entries(summaries: DataFrame, length: Column, least_size: Column, width: int) -> DataFrame:
     """A row for each of a set's first ``length`` words and each size band from ``least_size``."""
-    parts = [F.coalesce(F.get("signature", at), F.lit(0)) for at in range(_WIDEST)]
+    parts = [F.coalesce(F.get("signature", at), F.lit(0)) for at in range(SIGNATURE_PARTS)]
     bits = {f"bits{at}": part for at, part in enumerate(_folded(parts, width))}
     bands = F.sequence(F.floor(F.log2(least_size)), F.floor(F.log2("size")))
     return (
@@ -135,15 +135,15 @@ def _entries(summaries: DataFrame, length: Column, least_size: Column, width: in
     )
 
 
-def _as_larger(summaries: DataFrame, threshold: Fraction, width: int = _WIDEST) -> DataFrame:
-    return _entries(summaries, F.size("prefix"), _at_least(threshold, F.col("size")), width)
+def _as_larger(sets: DataFrame, threshold: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
+    return _entries(sets, F.size("prefix"), _at_least(threshold, F.col("size")), width)
 
 
-def _as_smaller(summaries: DataFrame, threshold: Fraction, width: int = _WIDEST) -> DataFrame:
+def _as_smaller(sets: DataFrame, threshold: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
     """The smaller set of a pair must share more of its words, so a shorter prefix will do."""
     size = F.col("size")
     length = size - _at_least(2 * threshold / (1 + threshold), size) + 1
-    return _entries(summaries, length, size, width)
+    return _entries(sets, length, size, width)
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:

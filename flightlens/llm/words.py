@@ -16,14 +16,14 @@ SPACE = ord(" ")
 _ASCII = 128
 
 
-def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _code_points(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts and their bounds, with a space added after each text."""
-    decoded = strings(texts)
+    decoded = texts if isinstance(texts, list) else strings(texts)
     points = np.frombuffer(" ".join([*decoded, ""]).encode("utf-32-le"), np.uint32)
     return points, bounds_of([len(text) + 1 for text in decoded])
 
 
-def map_characters(points: np.ndarray, rule: Callable[[str], int]) -> np.ndarray:
+def _map_characters(points: np.ndarray, rule: Callable[[str], int]) -> np.ndarray:
     """Apply ``rule`` to every character, calling it only once for each distinct one."""
     known = np.concatenate([np.arange(_ASCII), tally(points[points >= _ASCII])[0]])
     table = np.zeros(known[-1] + 1, np.uint32)
@@ -75,10 +75,10 @@ class Words:
         return RangeHashes(self.hashes).of(firsts, firsts + widths), firsts, bounds_of(counts)
 
 
-def split_words(texts: pa.Array, rule: Callable[[str], int]) -> Words:
+def split_words(texts: pa.Array | list[str], rule: Callable[[str], int]) -> Words:
     """Rewrite each character by ``rule``, split at spaces and hash each word to 64 bits."""
-    points, point_bounds = code_points(texts)
-    points = map_characters(points, rule)
+    points, point_bounds = _code_points(texts)
+    points = _map_characters(points, rule)
     edges = np.flatnonzero(np.diff(points != SPACE, prepend=False))
     starts, ends = edges[::2].copy(), edges[1::2].copy()
     hashes = RangeHashes(points + np.uint32(1)).of(starts, ends)

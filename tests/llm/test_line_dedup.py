@@ -38,32 +38,35 @@ def crowded_corpus():
     return [(at, "\n".join(lines[at::60])) for at in range(60)]
 
 
+@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize(("threshold", "huge"), [("4/5", False), ("3/5", True)])
-def test_equals_comparing_all_pairs(spark, request, threshold, huge):
+def test_equals_comparing_all_pairs(spark, request, threshold, huge, native):
     if huge:
         request.getfixturevalue("as_if_huge")
     rows, threshold = crowded_corpus(), Fraction(threshold)
-    result = remove_duplicate_lines(table(spark, rows), float(threshold), rarity_bits=12)
+    result = remove_duplicate_lines(table(spark, rows), float(threshold), 12, native)
     assert dict(result.select("doc_id", "removed_lines").collect()) == brute_force(rows, threshold)
 
 
-def test_worked_example_and_odd_rows(spark):
+@pytest.mark.parametrize("native", [True, False])
+def test_worked_example_and_odd_rows(spark, native):
     rows = [
         (2, "a b c d\n\nown line\n\nOwn\tLINE \na b c x"),
-        (1, "e d c b a"),
-        (3, "a b c d e"),
+        (1, "e d c b a\nΩΣ"),
+        (3, "a b c d e\nως"),
         (None, "own line\nnameless"),
     ]
-    expected = [(2, "\nown line\n\na b c x"), (1, "e d c b a"), (3, ""), (None, "nameless")]
+    expected = [(2, "\nown line\n\na b c x"), (1, "e d c b a\nΩΣ"), (3, ""), (None, "nameless")]
     docs = with_clashes(table(spark, rows + ODD_ROWS))
-    result = remove_duplicate_lines(docs, rarity_bits=6)
+    result = remove_duplicate_lines(docs, rarity_bits=6, native=native)
     assert result.columns == docs.columns
     found = result.select("doc_id", "text").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected + ODD_ROWS, key=repr)
 
 
-def test_empty_table(spark):
-    assert remove_duplicate_lines(table(spark, []), rarity_bits=6).collect() == []
+@pytest.mark.parametrize("native", [True, False])
+def test_empty_table(spark, native):
+    assert remove_duplicate_lines(table(spark, []), rarity_bits=6, native=native).collect() == []
 
 
 def test_stored_documents(spark):
