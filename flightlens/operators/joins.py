@@ -136,17 +136,21 @@ def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     """
     spark = left.sparkSession
 
-    def gathered(side: DataFrame, name: str) -> DataFrame:
-        rows = F.collect_list(F.struct(*side.drop(*keys).columns)).alias(name)
-        return side.repartition(*keys).groupBy(*keys).agg(rows)
+    def packed(side: DataFrame, name: str) -> DataFrame:
+        return side.select(*keys, F.struct(*side.drop(*keys).columns).alias(name))
 
     block_output = max_group_rows(spark) // _BLOCKS_PER_TASK
     block = F.greatest((block_output / F.size("_right")).cast("int"), F.lit(1))
     # Sorting gives a retried task the same blocks.
     ordered = F.when(F.size("_left") > block, F.sort_array("_left")).otherwise(F.col("_left"))
     return (
-        gathered(left, "_left")
-        .join(gathered(right, "_right").hint("merge"), list(keys))
+        packed(left, "_left")
+        .unionByName(packed(right, "_right"), allowMissingColumns=True)
+        .dropna(subset=list(keys))
+        .repartition(*keys)
+        .groupBy(*keys)
+        .agg(F.collect_list("_left").alias("_left"), F.collect_list("_right").alias("_right"))
+        .where((F.size("_left") > 0) & (F.size("_right") > 0))
         .withColumn("_left", ordered)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("_left"), block)))
         .withColumn("_left", F.slice("_left", F.col("_start"), block))
