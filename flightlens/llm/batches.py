@@ -21,6 +21,7 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 1 << 19
 _BLOCK_NUMBERS = 2048
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_column() -> Column:
@@ -75,7 +76,13 @@ def map_batches(
     schema: str | StructType,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Like ``mapInArrow``, for a ``task`` that takes small batches and yields lists of columns."""
+    """Like ``mapInArrow``, for a ``task`` that takes small batches and yields lists of columns.
+
+    Spark's own batches of texts reach 64 MB, in buffers outside the heap that an executor is slow
+    to give back. Unless the session names a size, it is therefore set to 4 MB.
+    """
+    if df.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
