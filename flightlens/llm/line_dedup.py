@@ -10,6 +10,7 @@ run on NumPy batches instead, which is faster; the join and its verification are
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,53 +19,54 @@ from pyspark.sql import functions as F
 from flightlens.llm.frames import document_key, exact_share, settle
 from flightlens.llm.line_arrays import frequency_levels, summarize_lines
 from flightlens.llm.set_join import later_matches, summarize_sets
-from flightlens.operators.joins import join_lookup, measure
+from flightlens.operators.joins import Measured, join_lookup, measure
+from flightlens.session import overridden
 from flightlens.storage.folders import unique_token
 from flightlens.storage.workspace import temporary_scratch
 
 _DIGEST = ["high_digest", "low_digest"]
+# Hashes defeat dictionaries, compression and statistics alike.
+_PLAIN_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+# The stored tables are read many times, a few columns at a time, which small tasks make slow.
+_LARGE_SPLITS = {"spark.sql.files.maxPartitionBytes": "256m"}
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a table of hashes as Parquet, without the dictionaries that they would defeat."""
-    df.write.option("parquet.enable.dictionary", "false").parquet(path)
+    df.write.options(**_PLAIN_PARQUET).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _normalized() -> Column:
-    """The text in lower case, with plain spaces, at which it splits far faster than by pattern."""
-    text, other_space = F.col("text"), r"[\t\x0B-\r]"
-    spaced = F.when(text.rlike(other_space), F.regexp_replace(text, other_space, " "))
-    return F.lower(spaced.otherwise(text))
+def _spaced(text: Column) -> Column:
+    """The text with plain spaces in its lines, at which it splits far faster than by pattern."""
+    for space in "\t\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return text
 
 
-def _word_set(line: Column) -> Column:
-    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+def _word_set(spaced_line: Column) -> Column:
+    hashes = F.transform(F.split(F.lower(spaced_line), " "), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _lines(texts: DataFrame, text: Column) -> DataFrame:
-    """The ``place`` and ``text`` of each line with a word."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` and spaced ``text`` of each line with a word."""
+    lines = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "text")
     return (
-        texts.select("key", F.posexplode(F.split(text, "\n")).alias("number", "text"))
-        .where(F.col("text").rlike(r"\S"))
+        texts.select("key", lines)
+        .where(F.trim("text") != "")
         .select(F.struct("key.*", "number").alias("place"), "text")
     )
 
 
-def _summaries(texts: DataFrame, threshold: Fraction, rarity_bits: int, native: bool) -> DataFrame:
-    """For each line with a word: a unique ``id``, its ``place``, its digest and its summary."""
-    if not native:
-        levels = frequency_levels(texts, rarity_bits)
-        return summarize_lines(_lines(texts, F.col("text")), levels, threshold)
-    words = F.split(F.replace(_normalized(), F.lit("\n"), F.lit(" ")), " ")
-    occurrences = texts.select(F.explode(words)).select(F.xxhash64("col").alias("word"))
-    sets = (
-        _lines(texts, _normalized())
-        .select("place", _word_set(F.col("text")).alias("words"))
-        .withColumns(dict(zip(_DIGEST, (F.xxhash64("words"), F.hash("words")))))
-    )
-    return summarize_sets(sets, occurrences, threshold, rarity_bits)
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The ``place``, ``words`` and 96-bit digest of each line with a word."""
+    sets = _lines(texts).select("place", _word_set(F.col("text")).alias("words"))
+    return sets.withColumns(dict(zip(_DIGEST, (F.xxhash64("words"), F.hash("words")))))
 
 
 def _key_of_place() -> Column:
@@ -76,35 +78,65 @@ def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     by_text = wanted.groupBy(_key_of_place()).agg(F.collect_list(F.struct("*")).alias("wanted"))
     return (
         texts.join(measure(settle(by_text)).join_side, "key")
-        .select("wanted", F.split(_normalized(), "\n").alias("lines"))
+        .select("wanted", F.split("text", "\n").alias("lines"))
         .select("lines", F.inline_outer("wanted"))
         .select("id", "place", F.get("lines", "place.number").alias("line"))
         .distinct()
-        .select("id", "place", _word_set(F.col("line")).alias("words"))
+        .select("id", "place", _word_set(_spaced(F.col("line"))).alias("words"))
     )
 
 
-def _duplicate_places(
-    texts: DataFrame, summaries: DataFrame, threshold: Fraction, folder: str
-) -> DataFrame:
-    """Equal lines are settled by their 96-bit digest, and only the first of them is joined."""
-    lines = _stored(summaries, f"{folder}/lines")
-    groups = lines.groupBy(*_DIGEST).agg(
-        F.min(F.struct("place", "id")).alias("first"), F.count("*").alias("copies")
-    )
-    first = F.col("first.id").alias("first_id"), F.xxhash64("first.place").alias("first_place")
-    repeated = measure(settle(groups.where("copies > 1").select(*_DIGEST, *first, "copies")))
-    distinct = (
-        join_lookup(lines, repeated, _DIGEST, "left", spread_by=["id"])
-        .where(F.col("id") == F.coalesce("first_id", "id"))
-        .drop(*_DIGEST, "first_id", "first_place")
-        .fillna({"copies": 1})
+def _repeated(lines: DataFrame) -> Measured:
+    """Each digest that several lines have, with their number and the earliest of them."""
+    lines = lines.withColumn("rank", F.col("place.rank"))
+    counts = lines.groupBy(*_DIGEST).agg(F.min("rank").alias("rank"), F.count("*").alias("copies"))
+    groups = (
+        lines.join(measure(settle(counts.where("copies > 1"))).join_side, [*_DIGEST, "rank"])
+        .groupBy(*_DIGEST, "copies")
+        .agg(F.min(F.struct("place", "row")).alias("first"))
     )
-    distinct = _stored(distinct, f"{folder}/distinct")
-    similar = later_matches(distinct, lambda wanted: _with_words(wanted, texts), threshold)
-    copies = join_lookup(lines, repeated, _DIGEST, "inner", spread_by=["id"])
-    equal = copies.where(F.xxhash64("place") != F.col("first_place"))
-    return equal.select("place").union(similar.select("place"))
+    first = F.col("first.row").alias("first_row"), F.xxhash64("first.place").alias("first_place")
+    return measure(settle(groups.select(*_DIGEST, *first, "copies")))
+
+
+def _split_off_copies(
+    lines: DataFrame, summarize: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The summary of the first line with each digest, and the ``place`` of every later one."""
+    repeated = _repeated(lines)
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return (
+            join_lookup(rows, repeated, _DIGEST, "left", spread_by=["row"], census=lines)
+            .where(F.col("row") == F.coalesce("first_row", "row"))
+            .drop(*_DIGEST, "row", "first_row", "first_place")
+            .fillna({"copies": 1})
+        )
+
+    # A shuffle should move the short summaries, but a broadcast can spare the copies their making.
+    summaries = summarize(firsts(lines)) if repeated.is_small else firsts(summarize(lines))
+    copies = join_lookup(lines, repeated, _DIGEST, "inner", spread_by=["row"])
+    return summaries, copies.where(F.xxhash64("place") != F.col("first_place")).select("place")
+
+
+def _store_summaries(
+    texts: DataFrame, threshold: Fraction, rarity_bits: int, native: bool, path: str
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`_split_off_copies` of all lines, stored. Their words are kept only until then."""
+    if native:
+        lines = _word_sets(texts)
+    else:
+        lines = summarize_lines(_lines(texts), frequency_levels(texts, rarity_bits), threshold)
+    with temporary_scratch(texts.sparkSession, "words") as scratch:
+        lines = _stored(lines.withColumn("row", F.monotonically_increasing_id()), scratch)
+
+        def summarize(sets: DataFrame) -> DataFrame:
+            occurrences = lines.select(F.explode("words").alias("word"))
+            return summarize_sets(sets, occurrences, threshold, rarity_bits)
+
+        with overridden(texts.sparkSession, _LARGE_SPLITS):
+            summaries, copies = _split_off_copies(lines, summarize if native else lambda done: done)
+            return _stored(summaries, path), settle(copies)
 
 
 def find_duplicate_lines(
@@ -118,10 +150,12 @@ def find_duplicate_lines(
     """
     texts = docs.select(document_key(docs).alias("key"), "text")
     share = exact_share(threshold)
-    summaries = _summaries(texts, share, rarity_bits, native)
     numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
-    with temporary_scratch(docs.sparkSession, "lines") as folder:
-        places = _duplicate_places(texts, summaries, share, folder)
+    with temporary_scratch(docs.sparkSession, "lines") as path:
+        summaries, copies = _store_summaries(texts, share, rarity_bits, native, path)
+        with overridden(docs.sparkSession, _LARGE_SPLITS):
+            similar = later_matches(summaries, lambda wanted: _with_words(wanted, texts), share)
+        places = copies.union(similar.select("place"))
         return settle(places.groupBy(_key_of_place()).agg(numbers))
 
 

@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that resemble an earlier line of the corpus."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    cleaned = line_dedup.remove_duplicate_lines(docs, native=False)
+    cleaned = line_dedup.remove_duplicate_lines(docs)
     n_removed = F.size("removed_lines").cast("long").alias("n_removed")
     return cleaned.select("doc_id", "text", n_removed, "removed_lines")
 

@@ -20,16 +20,20 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.frames import settle
 from flightlens.operators.joins import measure
-from flightlens.session import overridden
+from flightlens.session import overridden, task_count
 
 # Larger sets need wider signatures: each width in 64-bit words, and the sizes that it serves.
 _SIZES_BY_WIDTH = {1: range(1, 96), 2: range(96, 224), 4: range(224, 2**30)}
 SIGNATURE_PARTS = max(_SIZES_BY_WIDTH)
 # The join runs in passes by size, so only a part of its shuffle is on disk at a time.
 _PASSES = ((1, range(1, 48)), (4, _SIZES_BY_WIDTH[4]), (1, range(48, 96)), (2, _SIZES_BY_WIDTH[2]))
-_LEVEL_BITS = 7
 _FIRST_CROWD = 32
 _CROWD_GROWTH = 16
+# The buckets are bounded, so they may all live in the faster first level of Spark's hash map.
+_COUNTING = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -51,42 +55,40 @@ def _folded(parts: list[Column], width: int) -> list[Column]:
     return [reduce(lambda a, b: a.bitwiseXOR(b), parts[at::width]) for at in range(width)]
 
 
-def _signature(words: Column) -> Column:
-    """An array of 64-bit parts in which each word of the set flips one bit."""
-    one = F.lit(1).cast("long")
+def _signature(keys: Column) -> Column:
+    """An array of 64-bit parts in which each key flips one bit."""
 
-    def part(index: int, width: int) -> Column:
-        def flip(bits: Column, word: Column) -> Column:
-            # A shift uses only the low six bits of its distance.
-            flipped = bits.bitwiseXOR(F.call_function("shiftleft", one, F.hash(word)))
-            is_here = word.bitwiseAND(width - 1) == index
-            return F.when(is_here, flipped).otherwise(bits) if width > 1 else flipped
+    def flip(bits: Column, key: Column) -> Column:
+        # A shift uses only the low six bits of its distance; the next ones choose the part.
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), key))
 
-        return F.aggregate(words, F.lit(0).cast("long"), flip)
+    def part(index: int, width: int) -> Column:
+        own = F.filter(keys, lambda key: key.bitwiseAND(64 * (width - 1)) == 64 * index)
+        return F.aggregate(own if width > 1 else keys, F.lit(0).cast("long"), flip)
 
     choices = {w: F.array(*(part(index, w) for index in range(w))) for w in _SIZES_BY_WIDTH}
-    return _by_width(F.size(words), choices)
+    return _by_width(F.size(keys), choices)
 
 
 def _bucket(word: Column, bucket_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - bucket_bits)
+    return F.shiftrightunsigned(word, 64 - bucket_bits).cast("int")
 
 
-def _frequency_levels(occurrences: DataFrame, bucket_bits: int) -> DataFrame:
-    """One row with an array: for each bucket of words, their log frequency in the top bits."""
-    spark = occurrences.sparkSession
+def _rarity_ranks(occurrences: DataFrame, bucket_bits: int) -> DataFrame:
+    """One row with an array: for each bucket of words, its rank by count in an int's top bits."""
+    spark, buckets = occurrences.sparkSession, 1 << bucket_bits
     counts = (
         occurrences.select(_bucket(F.col("word"), bucket_bits).alias("bucket"))
         .groupBy("bucket")
         .count()
-        .join(spark.range(1 << bucket_bits).selectExpr("int(id) AS bucket"), "bucket", "right")
+        .join(spark.range(buckets).selectExpr("int(id) AS bucket"), "bucket", "right")
     )
-    level = F.least(F.floor(3 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(2**_LEVEL_BITS - 1))
-    in_order = F.sort_array(F.collect_list(F.col("bucket").cast("long") * 2**_LEVEL_BITS + level))
-    levels = F.transform(in_order, lambda x: F.shiftleft(x % 2**_LEVEL_BITS, 63 - _LEVEL_BITS))
-    # The buckets are bounded, so they may all live in the faster first level of Spark's hash map.
-    with overridden(spark, {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19"}):
-        return settle(counts.agg(levels.alias("table")))
+    count = F.least(F.zeroifnull("count"), F.lit(2**62 // buckets))
+    by_count = F.sort_array(F.collect_list(count * buckets + F.col("bucket")))
+    by_bucket = F.sort_array(F.transform(by_count, lambda x, rank: x % buckets * buckets + rank))
+    ranks = F.transform(by_bucket, lambda x: (x % buckets * (2**32 // buckets) - 2**31).cast("int"))
+    with overridden(spark, _COUNTING):
+        return settle(counts.agg(ranks.alias("table")))
 
 
 def summarize_sets(
@@ -95,98 +97,93 @@ def summarize_sets(
     """Replace ``words``, distinct 64-bit hashes, by their ``size``, ``prefix`` and ``signature``.
 
     Each set also gets a unique ``id``. Rarity is counted over ``occurrences``, a row per ``word``,
-    in ``2 ** bucket_bits`` buckets. Words that share a bucket look more common than they are, which
-    costs candidates but no match.
+    in ``2 ** bucket_bits`` buckets, and each word becomes a 32-bit key that sorts by it. Words that
+    share a bucket or a key cost candidates but no match.
     """
 
     def by_rarity(word: Column) -> Column:
-        level = F.col("levels")[_bucket(word, bucket_bits)]
+        rest = word.bitwiseAND(2 ** (32 - bucket_bits) - 1).cast("int")
         # Spark sorts an array far faster if it knows that there is no null in it.
-        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, _LEVEL_BITS + 1)), F.lit(0))
+        return F.coalesce(F.col("levels")[_bucket(word, bucket_bits)].bitwiseOR(rest), F.lit(0))
 
-    size = F.size("words")
-    ordered = F.sort_array(F.transform("words", by_rarity))
-    prefix = F.slice(ordered, 1, size - _at_least(threshold, size) + 1)
     sets = sets.withColumn("id", F.monotonically_increasing_id())
+    others, size = sets.drop("words").columns, F.size("keys")
+    prefix = F.slice("keys", 1, size - _at_least(threshold, size) + 1)
     # Spark allows no subquery inside a lambda. As a column that is used once, and cannot sink
     # below the ids, it still ends up there rather than being copied into every row.
-    return sets.withColumn("levels", _frequency_levels(occurrences, bucket_bits).scalar()).select(
-        *sets.drop("words").columns,
-        size.alias("size"),
-        F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
-        _signature(F.col("words")).alias("signature"),
+    return (
+        sets.withColumn("levels", _rarity_ranks(occurrences, bucket_bits).scalar())
+        .select(*others, F.sort_array(F.transform("words", by_rarity)).alias("keys"))
+        .select(
+            *others,
+            size.alias("size"),
+            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            _signature(F.col("keys")).alias("signature"),
+        )
     )
 
 
-def _entries(summaries: DataFrame, length: Column, least_size: Column, width: int) -> DataFrame:
-    """A row for each of a set's first ``length`` words and each size band from ``least_size``."""
+def _entries(summaries: DataFrame, share: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
+    """A row for each word of a set's prefix: any ``share`` of its words includes one of them."""
+    size = F.col("size")
     parts = [F.coalesce(F.get("signature", at), F.lit(0)) for at in range(SIGNATURE_PARTS)]
     bits = {f"bits{at}": part for at, part in enumerate(_folded(parts, width))}
-    bands = F.sequence(F.floor(F.log2(least_size)), F.floor(F.log2("size")))
+    prefix = F.slice("prefix", 1, size - _at_least(share, size) + 1)
+    previous = F.get("prefix", F.col("at") - 1).alias("previous")
     return (
-        summaries.withColumns({**bits, "prefix": F.slice("prefix", 1, length)})
-        .select("id", "size", *bits, "prefix", F.explode(bands).alias("band"))
+        summaries.withColumns({**bits, "prefix": prefix})
         .select("*", F.posexplode_outer("prefix").alias("at", "word"))
-        .select(
-            F.hash("word", "band").alias("entry"),
-            F.get("prefix", F.col("at") - 1).alias("previous"),
-            *("id", "size", "at", *bits),
-        )
+        .select("word", previous, "id", "size", "at", *bits)
     )
 
 
-def _as_larger(sets: DataFrame, threshold: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
-    return _entries(sets, F.size("prefix"), _at_least(threshold, F.col("size")), width)
-
-
-def _as_smaller(sets: DataFrame, threshold: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
-    """The smaller set of a pair must share more of its words, so a shorter prefix will do."""
-    size = F.col("size")
-    length = size - _at_least(2 * threshold / (1 + threshold), size) + 1
-    return _entries(sets, length, size, width)
+def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction, which: Column) -> DataFrame:
+    """The ids of entries ``a`` and ``b`` that meet, pass every filter and satisfy ``which``."""
+    a, b = ({name: F.col(f"{side}.{name}") for name in left.columns} for side in "ab")
 
+    def reaches(part: Column, share: Fraction, whole: Column) -> Column:
+        return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 
-def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids ``a`` and ``b`` of the entries that meet and pass every filter."""
-    a, b = ({name: F.col(f"{side}.{name}") for name in larger.columns} for side in "ab")
-    both = a["size"] + b["size"]
-    overlap = _at_least(threshold / (1 + threshold), both)
+    both, least = a["size"] + b["size"], F.least(a["size"], b["size"])
+    overlap = threshold / (1 + threshold)
     flipped = [a[name].bitwiseXOR(b[name]) for name in a if name.startswith("bits")]
     widths = [width for width in _SIZES_BY_WIDTH if width <= len(flipped)]
     differing = {width: sum(map(F.bit_count, _folded(flipped, width))) for width in widths}
     passes = [
-        a["entry"] == b["entry"],
-        (b["size"] < a["size"]) | ((b["size"] == a["size"]) & (b["id"] < a["id"])),
-        b["size"] >= _at_least(threshold, a["size"]),
-        F.least(a["size"] - a["at"], b["size"] - b["at"]) >= overlap,
-        _by_width(b["size"], differing) <= both - 2 * overlap,
+        a["word"] == b["word"],
+        reaches(both - _by_width(least, differing), 2 * overlap, both),
+        reaches(least, threshold, F.greatest(a["size"], b["size"])),
+        reaches(F.least(a["size"] - a["at"], b["size"] - b["at"]), overlap, both),
+        which,
     ]
     if "previous" in a:
         # Sets that also share the word before have met there already.
         passes.append(F.coalesce(a["previous"] != b["previous"], F.lit(True)))
-    pairs = larger.alias("a").join(smaller.alias("b"), passes)
-    return pairs.select(a["id"].alias("a"), b["id"].alias("b"))
+    pairs = left.alias("a").join(right.alias("b"), passes)
+    return pairs.select(F.least(a["id"], b["id"]), F.greatest(a["id"], b["id"])).toDF("a", "b")
 
 
 def _candidates_within(summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates among ``summaries``, in passes by the size of the smaller set."""
+    """The candidates among ``summaries``, in passes by the size of the smaller set.
+
+    The smaller set of a pair must share more of its words, so a shorter prefix will do for it.
+    """
     size, passes = F.col("size"), []
+    in_order = F.expr("b.size < a.size OR b.size = a.size AND b.id < a.id")
     for width, sizes in _PASSES:
-        larger = summaries.where(size.between(sizes.start, int(sizes.stop / threshold)))
-        larger = _as_larger(larger, threshold, width).drop("previous")
+        larger = summaries.where(size.between(sizes.start, int((sizes.stop - 1) / threshold)))
+        in_reach = size - F.col("at") >= _at_least(threshold / (1 + threshold), size + sizes.start)
+        larger = _entries(larger, threshold, width).where(in_reach).drop("previous")
         smaller = summaries.where(size.between(sizes.start, sizes.stop - 1))
-        smaller = _as_smaller(smaller, threshold, width).hint("merge")
-        passes.append(settle(_candidates(larger, smaller, threshold)))
-    return reduce(lambda a, b: a.union(b), passes)
+        smaller = _entries(smaller, 2 * threshold / (1 + threshold), width).hint("merge")
+        passes.append(settle(_candidates(larger, smaller, threshold, in_order)))
+    return reduce(lambda a, b: a.union(b), passes).coalesce(task_count(summaries.sparkSession))
 
 
 def _candidates_between(few: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates with one set from each side; ``few`` is stored, and broadcast if it fits."""
-    larger = measure(_as_larger(few, threshold)).join_side
-    smaller = measure(_as_smaller(few, threshold)).join_side
-    return _candidates(larger, _as_smaller(many, threshold), threshold).union(
-        _candidates(_as_larger(many, threshold), smaller, threshold)
-    )
+    few = measure(_entries(few, threshold)).join_side
+    return _candidates(_entries(many, threshold), few, threshold, F.expr("a.id != b.id"))
 
 
 def _with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -210,16 +207,20 @@ def _verify(
     return settle(later.select("later.id", "later.place").distinct())
 
 
+def _crowd_key() -> Column:
+    return F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2))
+
+
 def _leaders(summaries: DataFrame, crowd: int) -> DataFrame:
     """The earliest and the most copied of any ``crowd`` or more sets that share two rare words."""
     return (
-        summaries.groupBy(F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2)))
+        summaries.groupBy(_crowd_key().alias("crowd"))
         .agg(
             F.count("*").alias("members"),
             F.array(F.min_by("id", "place.rank"), F.max_by("id", "copies")).alias("ids"),
         )
         .where(F.col("members") >= crowd)
-        .select(F.explode(F.array_distinct("ids")).alias("id"), "members")
+        .select(F.explode(F.array_distinct("ids")).alias("id"), "crowd", "members")
     )
 
 
@@ -246,10 +247,12 @@ def later_matches(
         matches.append(_verify(pairs, sets_of, threshold))
         unsettled = _with_ids(unsettled, matches[-1], "left_anti")
         tried = matches[-1].select("id").union(leaders.select("id"))
-        untried = _with_ids(untried, tried, "left_anti")
         crowd *= _CROWD_GROWTH
-        if leaders.where(F.col("members") >= crowd).isEmpty():
+        large = measure(leaders.where(F.col("members") >= crowd).select("crowd"))
+        if not large.rows:
             break
+        untried = untried.join(large.join_side, _crowd_key() == F.col("crowd"), "left_semi")
+        untried = _with_ids(untried, tried, "left_anti")
     pairs = _candidates_within(unsettled, threshold)
     for settled in matches:
         followers = settle(_with_ids(summaries, settled))
