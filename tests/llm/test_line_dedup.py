@@ -6,7 +6,8 @@ import pytest
 
 from flightlens.llm import queries
 from flightlens.llm.line_dedup import remove_duplicate_lines
-from flightlens.llm.set_join import summarize_sets
+from flightlens.llm.set_join import later_matches, summarize_sets
+from flightlens.storage.workspace import checkpoint
 from tests.llm.corpora import ODD_ROWS, edited, prose, stored, table, with_clashes
 from tests.support import data_dir
 
@@ -69,6 +70,28 @@ def test_empty_table(spark, native):
     assert remove_duplicate_lines(table(spark, []), rarity_bits=6, native=native).collect() == []
 
 
+@pytest.mark.parametrize("native", [True, False])
+def test_all_ascii_white_space_separates_words(spark, native):
+    blank = " \t\v\f\r"
+    rows = [(1, f"a b c d e\n{blank}"), (2, f"{blank}\na\tb\vc\fd\re\r\na\xa0b\xa0c d e")]
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    result = remove_duplicate_lines(table(spark, rows), rarity_bits=6, native=native)
+    assert dict(result.select("doc_id", "removed_lines").collect()) == {1: [], 2: [1]}
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
+def test_words_with_equal_keys_neither_lose_nor_make_a_match(spark):
+    # These hashes differ only in the middle bits, which a key leaves out.
+    members = [range(1, 6), range(1, 5), range(11, 16)]
+    rows = [((rank,), 1, [word << 32 for word in words]) for rank, words in enumerate(members)]
+    sets = spark.createDataFrame(rows, "place struct<rank: long>, copies long, words array<long>")
+    occurrences, threshold = sets.selectExpr("explode(words) AS word"), Fraction(4, 5)
+    summaries = checkpoint(summarize_sets(sets, occurrences, threshold, 6))
+    assert len({key for row in summaries.collect() for key in row.prefix}) == 1
+    matches = later_matches(summaries, lambda wanted: wanted.join(sets, "place"), threshold)
+    assert [row.place.rank for row in matches.collect()] == [1]
+
+
 def test_stored_documents(spark):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored("documents", "sf0.001")]
     result = queries.deduplicated_lines(spark, data_dir("sf0.001")).collect()
