@@ -32,12 +32,15 @@ _PLAIN_PARQUET = {
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
 }
+# Parquet's two-level lists spare the writer a nested group for every word.
+_FLAT_LISTS = {"spark.sql.parquet.writeLegacyFormat": "true"}
 # The stored tables are read many times, a few columns at a time, which small tasks make slow.
 _LARGE_SPLITS = {"spark.sql.files.maxPartitionBytes": "256m"}
 
 
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.options(**_PLAIN_PARQUET).parquet(path)
+    with overridden(df.sparkSession, _FLAT_LISTS):
+        df.write.options(**_PLAIN_PARQUET).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
