@@ -44,24 +44,19 @@ def _stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _spaced(text: Column) -> Column:
-    """The text with plain spaces in its lines, at which it splits far faster than by pattern."""
-    for space in "\t\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return text
-
-
-def _word_set(spaced_line: Column) -> Column:
-    hashes = F.transform(F.split(F.lower(spaced_line), " "), lambda word: F.xxhash64(word))
+def _word_set(line: Column) -> Column:
+    # A line splits far faster at plain spaces than by pattern.
+    space = F.when(line.rlike(r"[\t-\r]"), r"[ \t-\r]").otherwise(" ")
+    hashes = F.transform(F.split(F.lower(line), space), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The ``place`` and spaced ``text`` of each line with a word."""
-    lines = F.posexplode(F.split(_spaced(F.col("text")), "\n")).alias("number", "text")
+    """The ``place`` and ``text`` of each line with a word."""
+    lines = F.posexplode(F.split("text", "\n")).alias("number", "text")
     return (
         texts.select("key", lines)
-        .where(F.trim("text") != "")
+        .where(F.ltrim("text", F.lit(" \t\v\f\r")) != "")
         .select(F.struct("key.*", "number").alias("place"), "text")
     )
 
@@ -85,7 +80,7 @@ def _with_words(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         .select("lines", F.inline_outer("wanted"))
         .select("id", "place", F.get("lines", "place.number").alias("line"))
         .distinct()
-        .select("id", "place", _word_set(_spaced(F.col("line"))).alias("words"))
+        .select("id", "place", _word_set(F.col("line")).alias("words"))
     )
 
 
