@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.frames import document_key, exact_share, settle
 from flightlens.llm.line_arrays import frequency_levels, summarize_lines
-from flightlens.llm.set_join import later_matches, summarize_sets
+from flightlens.llm.set_join import for_storage, later_matches, summarize_sets
 from flightlens.operators.joins import Measured, join_lookup, measure
 from flightlens.session import overridden
 from flightlens.storage.folders import unique_token
@@ -133,7 +133,7 @@ def _store_summaries(
             return summarize_sets(sets, occurrences, threshold, rarity_bits)
 
         with overridden(texts.sparkSession, _LARGE_SPLITS):
-            summaries, copies = _split_off_copies(lines, summarize if native else lambda done: done)
+            summaries, copies = _split_off_copies(lines, summarize if native else for_storage)
             return _stored(summaries, path), settle(copies)
 
 

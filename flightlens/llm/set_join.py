@@ -11,9 +11,10 @@ Only built-in expressions are used, so no Python runs on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ from flightlens.session import overridden, task_count
 # Larger sets need wider signatures: each width in 64-bit words, and the sizes that it serves.
 _SIZES_BY_WIDTH = {1: range(1, 96), 2: range(96, 224), 4: range(224, 2**30)}
 SIGNATURE_PARTS = max(_SIZES_BY_WIDTH)
+_BITS = [f"bits{at}" for at in range(SIGNATURE_PARTS)]
 # The join runs in passes by size, so only a part of its shuffle is on disk at a time.
-_PASSES = ((1, range(1, 48)), (4, _SIZES_BY_WIDTH[4]), (1, range(48, 96)), (2, _SIZES_BY_WIDTH[2]))
+# Each has the signature width that it needs, and the limits of its bands of sizes.
+_PASSES = ((1, (1, 6, 12, 24, 48, 96)), (4, (96, 224, 2**30)))
 _FIRST_CROWD = 32
 _CROWD_GROWTH = 16
 # The buckets are bounded, so they may all live in the faster first level of Spark's hash map.
@@ -94,7 +97,7 @@ def _rarity_ranks(occurrences: DataFrame, bucket_bits: int) -> DataFrame:
 def summarize_sets(
     sets: DataFrame, occurrences: DataFrame, threshold: Fraction, bucket_bits: int
 ) -> DataFrame:
-    """Replace ``words``, distinct 64-bit hashes, by their ``size``, ``prefix`` and ``signature``.
+    """Replace ``words``, distinct 64-bit hashes, by their ``size``, ``prefix`` and signature.
 
     Each set also gets a unique ``id``. Rarity is counted over ``occurrences``, a row per ``word``,
     in ``2 ** bucket_bits`` buckets, and each word becomes a 32-bit key that sorts by it. Words that
@@ -111,7 +114,7 @@ def summarize_sets(
     prefix = F.slice("keys", 1, size - _at_least(threshold, size) + 1)
     # Spark allows no subquery inside a lambda. As a column that is used once, and cannot sink
     # below the ids, it still ends up there rather than being copied into every row.
-    return (
+    return for_storage(
         sets.withColumn("levels", _rarity_ranks(occurrences, bucket_bits).scalar())
         .select(*others, F.sort_array(F.transform("words", by_rarity)).alias("keys"))
         .select(
@@ -123,17 +126,26 @@ def summarize_sets(
     )
 
 
-def _entries(summaries: DataFrame, share: Fraction, width: int = SIGNATURE_PARTS) -> DataFrame:
-    """A row for each word of a set's prefix: any ``share`` of its words includes one of them."""
-    size = F.col("size")
-    parts = [F.coalesce(F.get("signature", at), F.lit(0)) for at in range(SIGNATURE_PARTS)]
-    bits = {f"bits{at}": part for at, part in enumerate(_folded(parts, width))}
-    prefix = F.slice("prefix", 1, size - _at_least(share, size) + 1)
+def for_storage(summaries: DataFrame) -> DataFrame:
+    """Give each part of the ``signature`` a column, and name the ``crowd`` by two rare words."""
+    bits = {name: F.zeroifnull(F.get("signature", at)) for at, name in enumerate(_BITS)}
+    crowd = F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2))
+    return summaries.withColumns({**bits, "crowd": crowd}).drop("signature")
+
+
+def _entries(summaries: DataFrame, overlap: Column, width: int, band: Column) -> DataFrame:
+    """A row for each word of a set's prefix: any ``overlap`` of its words include one of them.
+
+    The word is marked with the ``band``, so that it meets only the entries of that band.
+    """
+    bits = dict(zip(_BITS, _folded([F.col(name) for name in _BITS], width)))
+    prefix = F.slice("prefix", 1, F.col("size") - overlap + 1)
+    word = F.col("word").bitwiseXOR(band).alias("word")
     previous = F.get("prefix", F.col("at") - 1).alias("previous")
     return (
         summaries.withColumns({**bits, "prefix": prefix})
         .select("*", F.posexplode_outer("prefix").alias("at", "word"))
-        .select("word", previous, "id", "size", "at", *bits)
+        .select(word, previous, "id", "size", "at", *bits)
     )
 
 
@@ -163,27 +175,43 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: Fraction, which: C
     return pairs.select(F.least(a["id"], b["id"]), F.greatest(a["id"], b["id"])).toDF("a", "b")
 
 
-def _candidates_within(summaries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The candidates among ``summaries``, in passes by the size of the smaller set.
+def _banded_candidates(
+    summaries: DataFrame, threshold: Fraction, width: int, limits: Sequence[int]
+) -> DataFrame:
+    """The candidates whose smaller set lies in a band of sizes between two of the ``limits``.
 
-    The smaller set of a pair must share more of its words, so a shorter prefix will do for it.
+    A pair meets in the band of its smaller set, which must share more of its words, so a shorter
+    prefix will do for it. The larger set visits every band that it can reach, with as much of its
+    prefix as the smallest partner there calls for.
     """
-    size, passes = F.col("size"), []
+    size, start = F.col("size"), F.col("start")
+    bands = F.array(*(F.struct(*map(F.lit, band)) for band in pairwise(limits)))
+
+    def entries(least_partner: Column) -> DataFrame:
+        visits = (
+            summaries.where((size >= limits[0]) & (least_partner < limits[-1]))
+            .select("*", F.inline(bands).alias("start", "stop"))
+            .where((size >= start) & (least_partner < F.col("stop")))
+        )
+        overlap = _at_least(threshold / (1 + threshold), size + F.greatest(least_partner, start))
+        return _entries(visits, overlap, width, start).drop("previous")
+
+    larger, smaller = entries(_at_least(threshold, size)), entries(size).hint("merge")
     in_order = F.expr("b.size < a.size OR b.size = a.size AND b.id < a.id")
-    for width, sizes in _PASSES:
-        larger = summaries.where(size.between(sizes.start, int((sizes.stop - 1) / threshold)))
-        in_reach = size - F.col("at") >= _at_least(threshold / (1 + threshold), size + sizes.start)
-        larger = _entries(larger, threshold, width).where(in_reach).drop("previous")
-        smaller = summaries.where(size.between(sizes.start, sizes.stop - 1))
-        smaller = _entries(smaller, 2 * threshold / (1 + threshold), width).hint("merge")
-        passes.append(settle(_candidates(larger, smaller, threshold, in_order)))
+    return _candidates(larger, smaller, threshold, in_order)
+
+
+def _candidates_within(summaries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates among ``summaries``."""
+    passes = [settle(_banded_candidates(summaries, threshold, *part)) for part in _PASSES]
     return reduce(lambda a, b: a.union(b), passes).coalesce(task_count(summaries.sparkSession))
 
 
 def _candidates_between(few: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates with one set from each side; ``few`` is stored, and broadcast if it fits."""
-    few = measure(_entries(few, threshold)).join_side
-    return _candidates(_entries(many, threshold), few, threshold, F.expr("a.id != b.id"))
+    overlap = _at_least(threshold, F.col("size"))
+    few, many = (_entries(side, overlap, SIGNATURE_PARTS, F.lit(0)) for side in (few, many))
+    return _candidates(many, measure(few).join_side, threshold, F.expr("a.id != b.id"))
 
 
 def _with_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -207,14 +235,10 @@ def _verify(
     return settle(later.select("later.id", "later.place").distinct())
 
 
-def _crowd_key() -> Column:
-    return F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2))
-
-
 def _leaders(summaries: DataFrame, crowd: int) -> DataFrame:
     """The earliest and the most copied of any ``crowd`` or more sets that share two rare words."""
     return (
-        summaries.groupBy(_crowd_key().alias("crowd"))
+        summaries.groupBy("crowd")
         .agg(
             F.count("*").alias("members"),
             F.array(F.min_by("id", "place.rank"), F.max_by("id", "copies")).alias("ids"),
@@ -251,7 +275,7 @@ def later_matches(
         large = measure(leaders.where(F.col("members") >= crowd).select("crowd"))
         if not large.rows:
             break
-        untried = untried.join(large.join_side, _crowd_key() == F.col("crowd"), "left_semi")
+        untried = untried.join(large.join_side, "crowd", "left_semi")
         untried = _with_ids(untried, tried, "left_anti")
     pairs = _candidates_within(unsettled, threshold)
     for settled in matches:
