@@ -4,8 +4,7 @@ Lines end at ``\\n``. A line is compared as the set of its lower-cased words, wh
 by ASCII white space and hashed to 64 bits. Earlier means a lower ``doc_id``, then a lower line
 number.
 
-By default only built-in expressions are used. With ``native=False`` the two passes over all words
-run on NumPy batches instead, which is faster; the join and its verification are the same.
+Only built-in expressions are used, so no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightlens.llm.frames import document_key, exact_share, settle
-from flightlens.llm.line_arrays import frequency_levels, summarize_lines
-from flightlens.llm.set_join import for_storage, later_matches, summarize_sets
+from flightlens.llm.set_join import later_matches, summarize_sets
 from flightlens.operators.joins import Measured, join_lookup, measure
 from flightlens.session import overridden
 from flightlens.storage.folders import unique_token
@@ -118,27 +116,23 @@ def _split_off_copies(
 
 
 def _store_summaries(
-    texts: DataFrame, threshold: Fraction, rarity_bits: int, native: bool, path: str
+    texts: DataFrame, threshold: Fraction, rarity_bits: int, path: str
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`_split_off_copies` of all lines, stored. Their words are kept only until then."""
-    if native:
-        lines = _word_sets(texts)
-    else:
-        lines = summarize_lines(_lines(texts), frequency_levels(texts, rarity_bits), threshold)
     with temporary_scratch(texts.sparkSession, "words") as scratch:
-        lines = _stored(lines.withColumn("row", F.monotonically_increasing_id()), scratch)
+        lines = _stored(_word_sets(texts).withColumn("row", F.monotonically_increasing_id()), scratch)
 
         def summarize(sets: DataFrame) -> DataFrame:
             occurrences = lines.select(F.explode("words").alias("word"))
             return summarize_sets(sets, occurrences, threshold, rarity_bits)
 
         with overridden(texts.sparkSession, _LARGE_SPLITS):
-            summaries, copies = _split_off_copies(lines, summarize if native else for_storage)
+            summaries, copies = _split_off_copies(lines, summarize)
             return _stored(summaries, path), settle(copies)
 
 
 def find_duplicate_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20, native: bool = True
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = 20
 ) -> DataFrame:
     """The ``key`` of each document with duplicate lines, and their ``numbers``, counted from 0.
 
@@ -150,7 +144,7 @@ def find_duplicate_lines(
     share = exact_share(threshold)
     numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
     with temporary_scratch(docs.sparkSession, "lines") as path:
-        summaries, copies = _store_summaries(texts, share, rarity_bits, native, path)
+        summaries, copies = _store_summaries(texts, share, rarity_bits, path)
         with overridden(docs.sparkSession, _LARGE_SPLITS):
             similar = later_matches(summaries, lambda wanted: _with_words(wanted, texts), share)
         places = copies.union(similar.select("place"))
@@ -161,7 +155,6 @@ def remove_duplicate_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     rarity_bits: int = 20,
-    native: bool = True,
     report: str | None = "removed_lines",
 ) -> DataFrame:
     """Every row of ``docs`` without the lines of :func:`find_duplicate_lines` in its ``text``.
@@ -171,7 +164,7 @@ def remove_duplicate_lines(
     """
     own = f"_{unique_token()}"
     key, numbers, lines = f"{own}_key", f"{own}_numbers", f"{own}_lines"
-    found = measure(find_duplicate_lines(docs, threshold, rarity_bits, native).toDF(key, numbers))
+    found = measure(find_duplicate_lines(docs, threshold, rarity_bits).toDF(key, numbers))
     remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
     shortened = F.array_join(F.transform(remaining, lambda at: F.col(lines)[at]), "\n")
     return (

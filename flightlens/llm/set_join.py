@@ -99,9 +99,10 @@ def summarize_sets(
 ) -> DataFrame:
     """Replace ``words``, distinct 64-bit hashes, by their ``size``, ``prefix`` and signature.
 
-    Each set also gets a unique ``id``. Rarity is counted over ``occurrences``, a row per ``word``,
-    in ``2 ** bucket_bits`` buckets, and each word becomes a 32-bit key that sorts by it. Words that
-    share a bucket or a key cost candidates but no match.
+    Each set also gets a unique ``id``, and a ``crowd`` that near copies tend to share. Rarity is
+    counted over ``occurrences``, a row per ``word``, in ``2 ** bucket_bits`` buckets, and each word
+    becomes a 32-bit key that sorts by it. Words that share a bucket or a key cost candidates but no
+    match.
     """
 
     def by_rarity(word: Column) -> Column:
@@ -114,7 +115,7 @@ def summarize_sets(
     prefix = F.slice("keys", 1, size - _at_least(threshold, size) + 1)
     # Spark allows no subquery inside a lambda. As a column that is used once, and cannot sink
     # below the ids, it still ends up there rather than being copied into every row.
-    return for_storage(
+    return (
         sets.withColumn("levels", _rarity_ranks(occurrences, bucket_bits).scalar())
         .select(*others, F.sort_array(F.transform("words", by_rarity)).alias("keys"))
         .select(
@@ -123,16 +124,12 @@ def summarize_sets(
             F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
             _signature(F.col("keys")).alias("signature"),
         )
+        .withColumns({name: F.zeroifnull(F.get("signature", at)) for at, name in enumerate(_BITS)})
+        .withColumn("crowd", F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2)))
+        .drop("signature")
     )
 
 
-def for_storage(summaries: DataFrame) -> DataFrame:
-    """Give each part of the ``signature`` a column, and name the ``crowd`` by two rare words."""
-    bits = {name: F.zeroifnull(F.get("signature", at)) for at, name in enumerate(_BITS)}
-    crowd = F.xxhash64(F.slice(F.sort_array("prefix"), 1, 2))
-    return summaries.withColumns({**bits, "crowd": crowd}).drop("signature")
-
-
 def _entries(summaries: DataFrame, overlap: Column, width: int, band: Column) -> DataFrame:
     """A row for each word of a set's prefix: any ``overlap`` of its words include one of them.
 

@@ -39,18 +39,29 @@ def crowded_corpus():
     return [(at, "\n".join(lines[at::60])) for at in range(60)]
 
 
-@pytest.mark.parametrize("native", [True, False])
 @pytest.mark.parametrize(("threshold", "huge"), [("4/5", False), ("3/5", True)])
-def test_equals_comparing_all_pairs(spark, request, threshold, huge, native):
+def test_equals_comparing_all_pairs(spark, request, threshold, huge):
     if huge:
         request.getfixturevalue("as_if_huge")
     rows, threshold = crowded_corpus(), Fraction(threshold)
-    result = remove_duplicate_lines(table(spark, rows), float(threshold), 12, native)
+    result = remove_duplicate_lines(table(spark, rows), float(threshold), 12)
     assert dict(result.select("doc_id", "removed_lines").collect()) == brute_force(rows, threshold)
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_worked_example_and_odd_rows(spark, native):
+@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 3), Fraction(1)], ids=str)
+def test_pairs_on_the_threshold_are_found_across_every_size_band(spark, threshold):
+    rows = []
+    for size in [edge + step for edge in (6, 12, 24, 48, 96, 224) for step in (-1, 0, 1)]:
+        for excess in (0, 1):
+            words = [f"w{size}x{excess}x{at}" for at in range(int(size / threshold) + excess)]
+            pair = [" ".join(words[:size]), " ".join(reversed(words))]
+            rows.append((len(rows), "\n".join(pair if size % 2 else pair[::-1])))
+    result = remove_duplicate_lines(table(spark, rows), float(threshold), 12)
+    expected = {doc_id: [] if doc_id % 2 else [1] for doc_id, _ in rows}
+    assert dict(result.select("doc_id", "removed_lines").collect()) == expected
+
+
+def test_worked_example_and_odd_rows(spark):
     rows = [
         (2, "a b c d\n\nown line\n\nOwn\tLINE \na b c x"),
         (1, "e d c b a\nΩΣ"),
@@ -59,23 +70,21 @@ def test_worked_example_and_odd_rows(spark, native):
     ]
     expected = [(2, "\nown line\n\na b c x"), (1, "e d c b a\nΩΣ"), (3, ""), (None, "nameless")]
     docs = with_clashes(table(spark, rows + ODD_ROWS))
-    result = remove_duplicate_lines(docs, rarity_bits=6, native=native)
+    result = remove_duplicate_lines(docs, rarity_bits=6)
     assert result.columns == docs.columns
     found = result.select("doc_id", "text").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected + ODD_ROWS, key=repr)
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_empty_table(spark, native):
-    assert remove_duplicate_lines(table(spark, []), rarity_bits=6, native=native).collect() == []
+def test_empty_table(spark):
+    assert remove_duplicate_lines(table(spark, []), rarity_bits=6).collect() == []
 
 
-@pytest.mark.parametrize("native", [True, False])
-def test_all_ascii_white_space_separates_words(spark, native):
+def test_all_ascii_white_space_separates_words(spark):
     blank = " \t\v\f\r"
     rows = [(1, f"a b c d e\n{blank}"), (2, f"{blank}\na\tb\vc\fd\re\r\na\xa0b\xa0c d e")]
     split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    result = remove_duplicate_lines(table(spark, rows), rarity_bits=6, native=native)
+    result = remove_duplicate_lines(table(spark, rows), rarity_bits=6)
     assert dict(result.select("doc_id", "removed_lines").collect()) == {1: [], 2: [1]}
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
 
