@@ -119,8 +119,9 @@ def _store_summaries(
     texts: DataFrame, threshold: Fraction, rarity_bits: int, path: str
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`_split_off_copies` of all lines, stored. Their words are kept only until then."""
+    numbered = _word_sets(texts).withColumn("row", F.monotonically_increasing_id())
     with temporary_scratch(texts.sparkSession, "words") as scratch:
-        lines = _stored(_word_sets(texts).withColumn("row", F.monotonically_increasing_id()), scratch)
+        lines = _stored(numbered, scratch)
 
         def summarize(sets: DataFrame) -> DataFrame:
             occurrences = lines.select(F.explode("words").alias("word"))

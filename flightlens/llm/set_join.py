@@ -25,8 +25,7 @@ from flightlens.session import overridden, task_count
 
 # Larger sets need wider signatures: each width in 64-bit words, and the sizes that it serves.
 _SIZES_BY_WIDTH = {1: range(1, 96), 2: range(96, 224), 4: range(224, 2**30)}
-SIGNATURE_PARTS = max(_SIZES_BY_WIDTH)
-_BITS = [f"bits{at}" for at in range(SIGNATURE_PARTS)]
+_BITS = [f"bits{at}" for at in range(max(_SIZES_BY_WIDTH))]
 # The join runs in passes by size, so only a part of its shuffle is on disk at a time.
 # Each has the signature width that it needs, and the limits of its bands of sizes.
 _PASSES = ((1, (1, 6, 12, 24, 48, 96)), (4, (96, 224, 2**30)))
@@ -207,7 +206,7 @@ def _candidates_within(summaries: DataFrame, threshold: Fraction) -> DataFrame:
 def _candidates_between(few: DataFrame, many: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates with one set from each side; ``few`` is stored, and broadcast if it fits."""
     overlap = _at_least(threshold, F.col("size"))
-    few, many = (_entries(side, overlap, SIGNATURE_PARTS, F.lit(0)) for side in (few, many))
+    few, many = (_entries(side, overlap, len(_BITS), F.lit(0)) for side in (few, many))
     return _candidates(many, measure(few).join_side, threshold, F.expr("a.id != b.id"))
 
 

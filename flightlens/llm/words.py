@@ -16,9 +16,9 @@ SPACE = ord(" ")
 _ASCII = 128
 
 
-def _code_points(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts and their bounds, with a space added after each text."""
-    decoded = texts if isinstance(texts, list) else strings(texts)
+    decoded = strings(texts)
     points = np.frombuffer(" ".join([*decoded, ""]).encode("utf-32-le"), np.uint32)
     return points, bounds_of([len(text) + 1 for text in decoded])
 
@@ -75,7 +75,7 @@ class Words:
         return RangeHashes(self.hashes).of(firsts, firsts + widths), firsts, bounds_of(counts)
 
 
-def split_words(texts: pa.Array | list[str], rule: Callable[[str], int]) -> Words:
+def split_words(texts: pa.Array, rule: Callable[[str], int]) -> Words:
     """Rewrite each character by ``rule``, split at spaces and hash each word to 64 bits."""
     points, point_bounds = _code_points(texts)
     points = _map_characters(points, rule)
