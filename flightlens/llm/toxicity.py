@@ -95,13 +95,12 @@ def _clean_gram_counts(clean: DataFrame, sizes: Sequence[int], known: np.ndarray
     return np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), size)
 
 
-def _telling_grams(counts: np.ndarray, min_evidence: float, max_features: int) -> np.ndarray:
-    """The n-grams that are most surely more common in toxic texts, by the G-test."""
+def _telling_grams(counts: np.ndarray, min_evidence: float) -> np.ndarray:
+    """All n-grams that are surely more common in toxic texts, by the G-test."""
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
     surprise = np.divide(counts, expected, out=np.ones_like(expected), where=counts > 0)
     evidence = 2 * (counts * np.log(surprise)).sum(axis=0) * (counts[1] > expected[1])
-    strongest = np.argsort(-evidence, kind="stable")[:max_features]
-    return strongest[evidence[strongest] >= min_evidence]
+    return np.flatnonzero(evidence >= min_evidence)
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -144,24 +143,23 @@ def train_toxicity_model(
     sizes: Sequence[int] = (4, 5, 6, 7, 8),
     max_vocabulary: int = 1 << 18,
     min_evidence: float = 7.0,
-    max_features: int = 2048,
     penalty: float = 3.0,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Train a classifier on ``text`` and ``toxic`` (0 or 1); rows with other labels are left out.
 
     The vocabulary is the ``max_vocabulary`` n-grams of the given ``sizes`` that most toxic texts
-    have. Their log-count ratios are counted over all rows, repeated ones included. Those that reach
-    ``min_evidence`` in a G-test become features, the strongest ``max_features`` at most. Their
-    weights are fitted on at most ``max_examples`` rows, under an L2 ``penalty``. Without any
-    labelled row, no text is called toxic.
+    have. Their log-count ratios are counted over all rows, repeated ones included. All that reach
+    ``min_evidence`` in a G-test become features. Their weights are fitted on at most
+    ``max_examples`` rows, under an L2 ``penalty``. Without any labelled row, no text is called
+    toxic.
     """
     label = F.col("toxic").cast("int")
     examples = labelled.where(label.isin(0, 1)).select(label.alias("label"), text_column())
     in_toxic = _toxic_gram_counts(examples.where("label = 1"), sizes)
     known, toxic_counts = most_frequent(in_toxic, max_vocabulary)
     counts = np.stack([_clean_gram_counts(examples.where("label = 0"), sizes, known), toxic_counts])
-    telling = _telling_grams(counts, min_evidence, max_features)
+    telling = _telling_grams(counts, min_evidence)
     ratios, index = log_count_ratios(counts)[telling], HashIndex(known[telling])
 
     def find_features(batch: pa.RecordBatch) -> Columns:

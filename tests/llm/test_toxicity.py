@@ -1,9 +1,11 @@
+import zlib
+
 import numpy as np
 import pytest
 
 from flightlens.llm import queries
 from flightlens.llm.toxicity import log_count_ratios, score_toxicity, train_toxicity_model
-from tests.llm.corpora import ODD_ROWS, prose, stored, table, with_clashes
+from tests.llm.corpora import ODD_ROWS, edited, prose, stored, table, with_clashes
 from tests.support import data_dir
 
 LABELLED = "text string, toxic int"
@@ -49,3 +51,18 @@ def test_stored_documents_when_held_out(spark):
     predicted, actual = np.transpose(labelled)
     assert predicted @ actual / predicted.sum() > 0.95
     assert predicted @ actual / actual.sum() > 0.85
+
+
+def test_copies_of_one_toxic_document_do_not_crowd_out_other_insults(spark):
+    texts = {doc["doc_id"]: doc["text"] for doc in stored("documents", "sf0.1")}
+    training, held_out = [], []
+    for row in stored("labels", "sf0.1"):
+        fold = training if zlib.crc32(str(row["doc_id"]).encode()) % 5 else held_out
+        fold.append((texts[row["doc_id"]], row["toxic"]))
+    # Exact and near copies, made up for the test, are a third of the training rows.
+    copies = [(edited(texts[7678], seed, seed % 2 * 3), 1) for seed in range(len(training) // 2)]
+    model = train_toxicity_model(table(spark, training + copies, LABELLED))
+    scored = score_toxicity(table(spark, held_out, LABELLED), model)
+    predicted, actual = np.transpose(scored.select("predicted", "toxic").collect())
+    assert predicted @ actual / actual.sum() > 0.85
+    assert predicted @ actual / predicted.sum() > 0.95
