@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from flightlens.llm.arrays import HashIndex, RangeHashes, bounds_of, owners, ranges, sums, tally
 from flightlens.llm.batches import Columns, annotate, flat_values, lists, map_batches, text_column
-from flightlens.llm.frames import balanced_sample, most_frequent, settle
+from flightlens.llm.frames import balanced_sample, freeing_shuffles, settle
 from flightlens.llm.optimize import minimize
 from flightlens.llm.words import SPACE, lower_alphanumeric, split_words
 
 _SLICE_BYTES = 1 << 20
 _SHORT_TEXT_WORDS = 100
+_BITS_PER_GRAM = 8
+_MAX_BITMAP_BLOCKS = 1 << 22
+_CLASSES = ("clean", "toxic")
 
 
 @dataclass(frozen=True)
@@ -66,41 +69,64 @@ class _Grams:
         return pairs & 0xFFFFFFFF, np.log1p(counts), np.searchsorted(pairs, text_floors)
 
 
-def _toxic_gram_counts(toxic: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """For the ``hash`` of each n-gram, the ``count`` of the texts that have it."""
+def _partial_counts(
+    texts: DataFrame, sizes: Sequence[int], bitmap: np.ndarray | None = None
+) -> DataFrame:
+    """Per batch, each n-gram's ``hash`` and ``count`` of texts; with a ``bitmap``, those in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             grams = _Grams(batch["text"], sizes)
             encoded = pa.array(grams.hashes.view(np.int64)).dictionary_encode()
-            yield encoded.dictionary, np.bincount(grams.per_text(encoded.indices.to_numpy())[0])
-
-    partial = map_batches(toxic, count, "hash long, count long", _SLICE_BYTES)
-    return settle(partial.groupBy("hash").agg(F.sum("count").alias("count")))
-
-
-def _clean_gram_counts(clean: DataFrame, sizes: Sequence[int], known: np.ndarray) -> np.ndarray:
-    """For each ``known`` n-gram, the number of texts that have it."""
-    index, size = HashIndex(known), len(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            grams = _Grams(batch["text"], sizes)
-            counts += np.bincount(grams.per_text(index.find(grams.hashes))[0], minlength=size)
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    partial = map_batches(clean, count, "gram int, count long", _SLICE_BYTES)
-    totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), size)
+            hashes = encoded.dictionary.to_numpy()
+            counts = np.bincount(grams.per_text(encoded.indices.to_numpy())[0])
+            if bitmap is not None:
+                counts *= bitmap.take((hashes >> 6) & (len(bitmap) - 1)) >> (hashes & 63) & 1
+            yield hashes[counts > 0], counts[counts > 0]
+
+    return map_batches(texts, count, "hash long, count long", _SLICE_BYTES)
+
+
+def _bitmap(grams: DataFrame) -> np.ndarray:
+    """One bit set for each ``hash``, in 32 MiB at most. A crowded bitmap only passes more."""
+    blocks = min(1 << (grams.count() * _BITS_PER_GRAM // 64).bit_length(), _MAX_BITMAP_BLOCKS)
+    filled = (
+        grams.groupBy(F.shiftright("hash", 6).bitwiseAND(blocks - 1).alias("block"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(hash & 63))")).alias("bits"))
+        .toArrow()
+    )
+    bitmap = np.zeros(blocks, np.int64)
+    bitmap[filled["block"].to_numpy()] = filled["bits"].to_numpy()
+    return bitmap
+
+
+def _gram_counts(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """For the ``hash`` of every n-gram of a toxic text, its ``clean`` and ``toxic`` texts."""
+    in_toxic = _partial_counts(examples.where("label = 1"), sizes)
+    in_toxic = settle(in_toxic.groupBy("hash").agg(F.sum("count").alias("toxic")))
+    with freeing_shuffles(examples.sparkSession):
+        in_clean = _partial_counts(examples.where("label = 0"), sizes, _bitmap(in_toxic))
+    return settle(
+        in_toxic.unionByName(in_clean.toDF("hash", "clean"), allowMissingColumns=True)
+        .groupBy("hash")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _CLASSES))
+        .where("toxic > 0")
+    )
 
 
-def _telling_grams(counts: np.ndarray, min_evidence: float) -> np.ndarray:
-    """All n-grams that are surely more common in toxic texts, by the G-test."""
-    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
-    surprise = np.divide(counts, expected, out=np.ones_like(expected), where=counts > 0)
-    evidence = 2 * (counts * np.log(surprise)).sum(axis=0) * (counts[1] > expected[1])
-    return np.flatnonzero(evidence >= min_evidence)
+def _telling_grams(counted: DataFrame, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams that a G-test finds more common in toxic texts: hashes and log-count ratios."""
+    totals = counted.agg(*(F.zeroifnull(F.sum(name)) for name in _CLASSES)).first()
+    share = (F.col("clean") + F.col("toxic")) / max(sum(totals), 1)
+    clean, toxic = (
+        F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (share * total))).otherwise(0)
+        for name, total in zip(_CLASSES, totals)
+    )
+    telling = counted.where((toxic > 0) & (2 * (clean + toxic) >= min_evidence))
+    telling = telling.toArrow().sort_by("hash")
+    counts = np.stack([telling[name].to_numpy() for name in _CLASSES])
+    with_rest = np.column_stack([counts, np.array(totals) - counts.sum(axis=1)])
+    return telling["hash"].to_numpy().view(np.uint64), log_count_ratios(with_rest)[:-1]
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
@@ -141,26 +167,21 @@ def _fit(sample: pa.Table, ratios: np.ndarray, penalty: float) -> tuple[np.ndarr
 def train_toxicity_model(
     labelled: DataFrame,
     sizes: Sequence[int] = (4, 5, 6, 7, 8),
-    max_vocabulary: int = 1 << 18,
     min_evidence: float = 7.0,
     penalty: float = 3.0,
     max_examples: int = 20_000,
 ) -> ToxicityModel:
     """Train a classifier on ``text`` and ``toxic`` (0 or 1); rows with other labels are left out.
 
-    The vocabulary is the ``max_vocabulary`` n-grams of the given ``sizes`` that most toxic texts
-    have. Their log-count ratios are counted over all rows, repeated ones included. All that reach
-    ``min_evidence`` in a G-test become features. Their weights are fitted on at most
-    ``max_examples`` rows, under an L2 ``penalty``. Without any labelled row, no text is called
-    toxic.
+    N-grams of the given ``sizes`` are counted on the cluster over all rows, repeated ones included.
+    All that reach ``min_evidence`` in a G-test become features, however rare. Their weights are
+    fitted on at most ``max_examples`` rows, under an L2 ``penalty``. Without any labelled row, no
+    text is called toxic.
     """
     label = F.col("toxic").cast("int")
     examples = labelled.where(label.isin(0, 1)).select(label.alias("label"), text_column())
-    in_toxic = _toxic_gram_counts(examples.where("label = 1"), sizes)
-    known, toxic_counts = most_frequent(in_toxic, max_vocabulary)
-    counts = np.stack([_clean_gram_counts(examples.where("label = 0"), sizes, known), toxic_counts])
-    telling = _telling_grams(counts, min_evidence)
-    ratios, index = log_count_ratios(counts)[telling], HashIndex(known[telling])
+    telling, ratios = _telling_grams(_gram_counts(examples, sizes), min_evidence)
+    index = HashIndex(telling)
 
     def find_features(batch: pa.RecordBatch) -> Columns:
         grams = _Grams(batch["text"], sizes)
@@ -176,7 +197,7 @@ def train_toxicity_model(
     content = F.struct("text_hash", "features", "counts", "length")
     sample = balanced_sample(settle(described), content, max_examples)
     fitted = _fit(sample.select("content.*", "label", "weight").toArrow(), ratios, penalty)
-    return ToxicityModel(tuple(sizes), known[telling], *fitted)
+    return ToxicityModel(tuple(sizes), telling, *fitted)
 
 
 def score_toxicity(

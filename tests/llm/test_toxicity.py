@@ -66,3 +66,12 @@ def test_copies_of_one_toxic_document_do_not_crowd_out_other_insults(spark):
     predicted, actual = np.transpose(scored.select("predicted", "toxic").collect())
     assert predicted @ actual / actual.sum() > 0.85
     assert predicted @ actual / predicted.sum() > 0.95
+
+
+def test_a_rare_insult_is_learnt_among_many_commoner_grams(spark):
+    # "Grobnix" is an insult made up for the test; over 300,000 n-grams are in more toxic texts.
+    rows = [(prose(seed, 1000), label) for seed in range(32) for label in [0] * 14 + [1] * 7]
+    rows += [("grobnix", 1)] * 6 + [(prose(seed, 1), 0) for seed in range(100, 130)]
+    model = train_toxicity_model(table(spark, rows, LABELLED))
+    scored = score_toxicity(table(spark, enumerate(["grobnix", "harmless"])), model).collect()
+    assert [row.predicted for row in scored] == [1, 0]
