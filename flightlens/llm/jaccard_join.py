@@ -234,24 +234,34 @@ def _links_at(
     return settle(map_batches(tasks.select("members", "others"), compare, _LINKS))
 
 
-def _links(cells: DataFrame, members: DataFrame, forest: Forest) -> DataFrame:
-    """Shorten the prefix until the links found so far show the target recall to be met."""
+def _links(cells: DataFrame, members: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The links and each linked node's ``root``, from a prefix short enough for the target recall.
+
+    The target must hold over the links and also over the classes, each counted once by its weakest
+    link. A crowd of near copies can have nearly all the links, but it is only one class.
+    """
     depth = forest.deepest
     links = _links_at(cells, members, forest, depth, done_depth=depth + 1)
     # All links of a row count as its weakest, which can only understate the recall.
     similarity = F.floor(F.col("weakest") * _SIMILARITY_STEPS) / _SIMILARITY_STEPS
+    weakest = F.min("weakest").alias("weakest")
     while True:
         found = dict(links.groupBy(similarity).agg(F.sum("texts") / 2).collect())
         done_depth, depth = depth, forest.depth_needed(found, depth)
         if depth == done_depth:
-            return links
+            roots = connected_components(links.select("node", "root").toDF("a", "b"))
+            if depth > forest.shallowest:
+                nodes = links.groupBy("node").agg(weakest).join(roots, "node")
+                classes = nodes.groupBy("root").agg(weakest).groupBy(similarity).count()
+                depth = forest.depth_needed(dict(classes.collect()), depth)
+            if depth == done_depth:
+                return links, roots
         links = links.union(_links_at(cells, members, forest, depth, done_depth))
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(texts: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
     """By ``digest``, each text with a copy or a link: its links and its class's ``first``."""
     totals = links.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("texts", "documents")))
-    roots = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     classed = settle(
         texts.join(totals.join(roots, "node"), "node", "left")
         .where("copies > 1 OR texts > 0")
@@ -293,8 +303,8 @@ def jaccard_join(
         .select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
     )
     members = settle(_place_in_cells(texts, forest, cell_shingles))
-    links = _links(settle(_pack_cells(docs, members)), members, forest)
-    classes = measure(settle(_classes(texts, links)))
+    links, roots = _links(settle(_pack_cells(docs, members)), members, forest)
+    classes = measure(settle(_classes(texts, links, roots)))
     rows = signed.select("doc_id", "key", "digest")
     first = F.coalesce("first", "key")
     return join_lookup(rows, classes, ["digest"], "left", spread_by=["key"]).select(

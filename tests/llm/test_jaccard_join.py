@@ -2,11 +2,13 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightlens.llm import queries
 from flightlens.llm.arrays import mix
 from flightlens.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_join
+from flightlens.llm.words import lower, split_words
 from tests.llm.corpora import ODD_ROWS, edited, prose, stored, table, with_clashes
 from tests.support import data_dir, tuples
 
@@ -79,3 +81,18 @@ def test_the_prefix_is_shortened_only_as_far_as_the_links_require():
     assert FOREST.depth_needed({0.99: 10_000}, 8) == 8
     assert FOREST.depth_needed({0.84: 10_000}, 8) == 6
     assert FOREST.depth_needed({0.8: 10_000}, 8) == FOREST.depth_needed({}, 8) == 5
+
+
+def test_a_crowd_of_near_copies_does_not_end_the_search_for_other_pairs(spark):
+    def labels(words):
+        texts = pa.array([prose(seed, words) for seed in range(4000)])
+        shingles, _, bounds = split_words(texts, lower).windows(5)
+        return FOREST.labels(shingles, bounds[:-1])
+
+    # Pairs right at the threshold that share no whole label, so only a shorter prefix finds them.
+    hidden = np.flatnonzero((labels(14) != labels(12)).all(axis=1)).tolist()
+    assert hidden
+    crowd = [f"{prose(5000, 200)} ending{number}" for number in range(60)]
+    rows = list(enumerate(crowd + [prose(seed, words) for seed in hidden for words in (14, 12)]))
+    result = jaccard_join(table(spark, rows))
+    assert tuples(result.select("doc_id", "class_id", "n_links")) == brute_force(rows)
