@@ -6,8 +6,9 @@ slots by their first two characters. Slots are binned into classes by frequency,
 
     P(token | context) = P(class | context) * P(slot | class, context) * P(token | slot).
 
-The first two factors are softmaxes over hashed n-gram and skip features of the slots before. The
-last comes from the counts of the whole vocabulary, a table that stays on the cluster.
+The first two factors are softmaxes over hashed n-gram and skip features. Each feature is taken of
+the whole words before and again of their slots, which stand in for words too rare to learn from.
+The last factor comes from the counts of the whole vocabulary, a table that stays on the cluster.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ _TOKENS_PER_FLUSH = 1 << 21
 _TOKENS_AT_ONCE = 2048
 _LEARNING_RATE = 0.7
 _PRIOR_CURVATURE = 3.0
+_MIN_HASH_BITS = 13
 
 
 @dataclass(frozen=True)
@@ -72,6 +74,7 @@ class Predictor:
     """The two softmaxes, as prior probabilities and what each feature multiplies them by.
 
     ``gains[factor, feature, row]`` are exponentiated weights, so no token needs an exponential.
+    The features of whole words come first, then the same features of slots.
     """
 
     features: Sequence[Sequence[int]]
@@ -79,19 +82,21 @@ class Predictor:
     slot_prior: np.ndarray
     gains: np.ndarray
 
-    def _contexts(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """``contexts[feature, token]``: a hash of the slots that the feature looks back at."""
-        contexts = np.zeros((len(self.features), len(slots)), np.uint64)
+    def _contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """``contexts[feature, token]``: a hash of the tokens that the feature looks back at."""
+        contexts = np.zeros((len(self.features), len(tokens)), np.uint64)
         for context, distances in zip(contexts, self.features):
             for distance in distances:
-                earlier = np.roll(slots, distance)
+                earlier = np.roll(tokens.view(np.int64), distance)
                 earlier[ranges(bounds[:-1], np.minimum(np.diff(bounds), distance))] = -1
                 context[:] = combine(context, earlier)
         return contexts
 
-    def predictions(self, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    def predictions(
+        self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple]:
         """Per factor and run of tokens: factor, run, weight rows, true choices, probabilities."""
-        contexts = self._contexts(slots, bounds)
+        contexts = np.concatenate([self._contexts(tokens, bounds) for tokens in (hashes, slots)])
         classes, members = np.divmod(slots, len(self.class_prior))
         row_mask = self.gains.shape[2] - 1
         ones = np.ones(len(self.class_prior), np.float32)
@@ -106,17 +111,21 @@ class Predictor:
                 shares *= (1 / (shares @ ones))[:, None]
                 yield factor, run, rows[:, run], truth[run], shares
 
-    def log10_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log10 probability of each slot, given those before it in its text."""
+    def log10_probabilities(
+        self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """The log10 probability of each slot, given the ``hashes`` of the tokens before it."""
         total = np.ones(len(slots))
-        for _, run, _, truth, shares in self.predictions(slots, bounds):
+        for _, run, _, truth, shares in self.predictions(hashes, slots, bounds):
             total[run] *= shares[np.arange(len(truth)), truth]
         return np.log10(total)
 
-    def add_statistics(self, slots: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> None:
+    def add_statistics(
+        self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, totals: np.ndarray
+    ) -> None:
         """Add each weight's observed count to ``totals[0]`` and its expected to ``totals[1]``."""
         width = len(self.class_prior)
-        for factor, _, rows, truth, shares in self.predictions(slots, bounds):
+        for factor, _, rows, truth, shares in self.predictions(hashes, slots, bounds):
             # Taken as complex numbers, two floats are added at each scattered step.
             pairs = shares.view(np.complex64).ravel()
             for observed, expected, wanted in zip(*totals[:, factor], rows):
@@ -182,25 +191,31 @@ def _summed_statistics(texts: DataFrame, slots: Slots, predictor: Predictor) ->
 
     def add(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         hashes, spellings, bounds = _tokenize(batch["text"])
-        predictor.add_statistics(slots.look_up(hashes, spellings)[0], bounds, totals)
+        predictor.add_statistics(hashes, slots.look_up(hashes, spellings)[0], bounds, totals)
 
     return sum_over_batches(texts, add, (2, *predictor.gains.shape))
 
 
+def _hash_bits(tokens: int) -> int:
+    """Bits for more rows than the root of the tokens, as a vocabulary grows by Heaps' law."""
+    return max(math.isqrt(tokens).bit_length(), _MIN_HASH_BITS)
+
+
 def train_language_model(
     docs: DataFrame,
     features: Sequence[Sequence[int]] = FEATURES,
     classes: int = 32,
-    hash_bits: int = 13,
+    hash_bits: int | None = None,
     updates: int = 4,
     max_cached: int = 1 << 20,
 ) -> LanguageModel:
     """Train a model on every token of the ``text`` column; repeated rows count each time.
 
     There are ``classes`` classes of as many slots, and ``2 ** hash_bits`` rows of weights for each
-    feature and softmax. The texts are dealt into ``updates`` batches. For each, the cluster sums
-    the gradient, and every weight moves by it divided by its curvature so far. Tasks hold the
-    counts of at most ``max_cached`` tokens. Without any row, all tokens are equally likely.
+    feature and softmax; by default the rows grow with the corpus. The texts are dealt into
+    ``updates`` batches. For each, the cluster sums the gradient, and every weight moves by it
+    divided by its curvature so far. Tasks hold the counts of at most ``max_cached`` tokens. Without
+    any row, all tokens are equally likely.
     """
     if classes % 2:
         raise ValueError(f"the number of classes must be even, not {classes}")
@@ -212,12 +227,13 @@ def train_language_model(
     tokens, distinct_tokens = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     slots = _assign_slots(vocabulary, classes**2, max_cached)
 
+    hash_bits = _hash_bits(tokens) if hash_bits is None else hash_bits
     masses = slots.masses.reshape(classes, classes)
     predictor = Predictor(
         features,
         (masses.sum(axis=1) / masses.sum()).astype(np.float32),
         (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32),
-        np.ones((2, len(features), 1 << hash_bits, classes), np.float32),
+        np.ones((2, 2 * len(features), 1 << hash_bits, classes), np.float32),
     )
     curvature = np.full_like(predictor.gains, _PRIOR_CURVATURE)
     for update in range(updates):
@@ -243,7 +259,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         numbers, places = slots.look_up(hashes, spellings)
         is_rare, log_counts = places < 0, np.zeros(len(places))
         log_counts[~is_rare] = np.log10(slots.counts.take(places[~is_rare]) + SMOOTHING)
-        fit = predictor.log10_probabilities(numbers, bounds) - np.log10(slots.masses).take(numbers)
+        fit = predictor.log10_probabilities(hashes, numbers, bounds)
+        fit -= np.log10(slots.masses).take(numbers)
         rare = lists(hashes[is_rare].view(np.int64), bounds_of(sums(is_rare, bounds)))
         return np.diff(bounds), sums(log_counts, bounds), sums(fit, bounds), rare
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from flightlens.llm import queries
-from flightlens.llm.language_model import score_texts, train_language_model
+from flightlens.llm.language_model import _hash_bits, score_texts, train_language_model
 from tests.llm.corpora import ODD_ROWS, stored, table, with_clashes
 from tests.support import data_dir
 
@@ -56,7 +56,7 @@ def test_skip_features_learn_what_bigrams_cannot(spark, bracket_texts):
     assert bigram[0].score == pytest.approx(bigram[1].score, abs=2)
 
     slots = np.column_stack([np.tile([3, 20], (64, 1)), np.arange(64)]).ravel()
-    scores = models[1].predictor.log10_probabilities(slots, np.arange(0, 193, 3))
+    scores = models[1].predictor.log10_probabilities(slots, slots, np.arange(0, 193, 3))
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -89,3 +89,18 @@ def test_stored_documents_beat_the_unigram_model_when_held_out(spark):
         assert (row.n_tokens, row.n_known, row.base_score) == expected(texts[row.doc_id])
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, total)
     assert np.mean([(r.score - r.base_score) / r.n_tokens for r in result if r.held_out]) > 0.2
+
+
+def test_words_that_share_a_slot_are_different_contexts(spark):
+    common = " ".join(f"word{number}" for number in range(40))
+    texts = [f"{common} {seed}" for seed in range(300)]
+    texts += [f"rare{seed % 2} word{seed % 2} {seed}" for seed in range(200)]
+    model = train_language_model(table(spark, enumerate(texts)), **SMALL)
+    unseen = table(spark, enumerate(["rare0 word0 rare1 word1", "rare1 word0 rare0 word1"]))
+    usual, exchanged = score_texts(unseen, model).orderBy("doc_id").collect()
+    assert usual.base_score == pytest.approx(exchanged.base_score)
+    assert usual.score > exchanged.score + 1
+
+
+def test_the_weight_tables_grow_with_the_corpus():
+    assert [_hash_bits(tokens) for tokens in (0, 10**6, 10**8, 10**10)] == [13, 13, 14, 17]
