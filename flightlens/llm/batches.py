@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,9 +22,11 @@ from flightlens.llm.arrays import bounds_of, run_bounds
 from flightlens.llm.frames import freeing_shuffles
 
 Columns = Sequence[np.ndarray | pa.Array | list]
+Value = TypeVar("Value")
 
 SLICE_BYTES = 1 << 19
 _BLOCK_NUMBERS = 2048
+_BLOCKS_AT_ONCE = 64
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -95,39 +101,54 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+@contextmanager
+def shared_with_tasks(spark: SparkSession, value: Value) -> Iterator[Callable[[], Value]]:
+    """Broadcast a value with large arrays for a ``with`` block; tasks call the result to get it.
+
+    Caught in a task's closure, the arrays would be copied several times and never released. Here
+    they are released afterwards, so whatever is derived from them must be stored by then.
+    """
+    buffers = []
+    # A broadcast cannot carry this package's classes, so it takes only the arrays' memory.
+    outline = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    arrays = spark.sparkContext.broadcast(buffers)
+    try:
+        yield lambda: pickle.loads(outline, buffers=arrays.value)
+    finally:
+        arrays.destroy()
+
+
 def sum_over_batches(
     df: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The array of 32-bit floats that results from ``add(batch, array)`` for every batch.
+) -> DataFrame:
+    """The ``shape[0]`` arrays of 32-bit floats that ``add(batch, arrays)`` fills from all batches.
 
-    Each task fills an array of its own. The cluster sums those block by block, so only one array
-    is collected however many tasks there are.
+    Each task fills arrays of its own. The cluster sums those block by block and keeps them as a
+    table: ``sums`` has the bytes of one ``block`` of every array. Blocks of zeros are left out.
     """
-    block_size = math.gcd(_BLOCK_NUMBERS, math.prod(shape))
+    block_size = math.gcd(_BLOCK_NUMBERS, math.prod(shape[1:]))
+
+    def rows(numbers: Sequence[int], blocks: np.ndarray | dict) -> Iterator[Columns]:
+        for start in range(0, len(numbers), _BLOCKS_AT_ONCE):
+            some = numbers[start : start + _BLOCKS_AT_ONCE]
+            yield some, [blocks[number].astype(np.float32).tobytes() for number in some]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(shape, np.float32)
         for batch in batches:
             add(batch, totals)
-        blocks = totals.reshape(-1, block_size)
-        used = np.flatnonzero(blocks.any(axis=1))
-        yield used, [blocks[number].tobytes() for number in used]
+        blocks = totals.reshape(shape[0], -1, block_size).swapaxes(0, 1)
+        yield from rows(np.flatnonzero(blocks.any(axis=(1, 2))), blocks)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = defaultdict(lambda: np.zeros(block_size))
+        blocks = defaultdict(lambda: np.zeros(shape[0] * block_size))
         for batch in batches:
-            for number, values in zip(batch["block"].to_pylist(), batch["values"]):
+            for number, values in zip(batch["block"].to_pylist(), batch["sums"]):
                 blocks[number] += np.frombuffer(values.as_buffer(), np.float32)
-        yield list(blocks), [block.astype(np.float32).tobytes() for block in blocks.values()]
-
-    schema = "block int, values binary"
-    with freeing_shuffles(df.sparkSession):
-        partial = map_batches(df, gather, schema).repartition("block")
-        summed = map_batches(partial, add_up, schema).collect()
-    totals = np.zeros(shape, np.float32)
-    for number, values in summed:
-        totals.reshape(-1, block_size)[number] = np.frombuffer(values, np.float32)
-    return totals
+        yield from rows(list(blocks), blocks)
+
+    schema = "block int, sums binary"
+    return map_batches(map_batches(df, gather, schema).repartition("block"), add_up, schema)
 
 
 def annotate(

@@ -14,8 +14,8 @@ The last factor comes from the counts of the whole vocabulary, a table that stay
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,11 @@ from flightlens.llm.batches import (
     annotate,
     lists,
     map_batches,
+    shared_with_tasks,
     sum_over_batches,
     text_column,
 )
-from flightlens.llm.frames import most_frequent, settle
+from flightlens.llm.frames import freeing_shuffles, most_frequent, settle
 from flightlens.llm.words import ascii_lower, split_words
 
 SMOOTHING = 0.1
@@ -45,6 +46,10 @@ _TOKENS_AT_ONCE = 2048
 _LEARNING_RATE = 0.7
 _PRIOR_CURVATURE = 3.0
 _MIN_HASH_BITS = 13
+_WEIGHTS_PER_TOKEN = 2
+# A task counts in 32-bit floats, which are exact up to here.
+_MAX_TASK_TOKENS = 1 << 24
+_FETCH_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -82,56 +87,84 @@ class Predictor:
     slot_prior: np.ndarray
     gains: np.ndarray
 
-    def _contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """``contexts[feature, token]``: a hash of the tokens that the feature looks back at."""
-        contexts = np.zeros((len(self.features), len(tokens)), np.uint64)
-        for context, distances in zip(contexts, self.features):
-            for distance in distances:
-                earlier = np.roll(tokens.view(np.int64), distance)
-                earlier[ranges(bounds[:-1], np.minimum(np.diff(bounds), distance))] = -1
-                context[:] = combine(context, earlier)
-        return contexts
-
-    def predictions(
+    @property
+    def column_pairs(self) -> np.ndarray:
+        """A view of the gains by factor, feature, pair of columns, row and column of the pair.
+
+        Statistics are summed in this order, as one pair of columns fits the processor's cache.
+        """
+        return self.gains.reshape(*self.gains.shape[:3], -1, 2).swapaxes(2, 3)
+
+    def _contexts(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Per feature, for each token: a hash of the tokens that the feature looks back at."""
+
+        def earlier(values: np.ndarray, distance: int) -> np.ndarray:
+            moved = np.roll(values[:-1], distance)
+            moved[ranges(bounds[:-1], np.minimum(np.diff(bounds), distance))] = values[-1]
+            return moved
+
+        # The value added at the end stands for whatever lies before the start of a text.
+        padded, nothing = np.append(tokens.view(np.int64), -1), np.zeros(1, np.uint64)
+        alone = combine(nothing, padded)
+        for distances in self.features:
+            context = earlier(alone, distances[0]) if distances else nothing.repeat(len(tokens))
+            for distance in distances[1:]:
+                context = combine(context, earlier(padded, distance))
+            yield context
+
+    def _choices(
         self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray
     ) -> Iterator[tuple]:
-        """Per factor and run of tokens: factor, run, weight rows, true choices, probabilities."""
-        contexts = np.concatenate([self._contexts(tokens, bounds) for tokens in (hashes, slots)])
+        """Per factor: each feature's weight rows, the true choices, and the predictions."""
+        contexts = [*self._contexts(hashes, bounds), *self._contexts(slots, bounds)]
         classes, members = np.divmod(slots, len(self.class_prior))
         row_mask = self.gains.shape[2] - 1
-        ones = np.ones(len(self.class_prior), np.float32)
         for factor, truth in enumerate((classes, members)):
-            rows = (combine(contexts, classes) if factor else contexts).view(np.int64) & row_mask
-            for start in range(0, len(slots), _TOKENS_AT_ONCE):
-                run = slice(start, start + _TOKENS_AT_ONCE)
-                shares = self.gains[factor, 0].take(rows[0, run], axis=0)
-                for table, wanted in zip(self.gains[factor, 1:], rows[1:, run]):
-                    shares *= table.take(wanted, axis=0)
-                shares *= self.slot_prior.take(classes[run], axis=0) if factor else self.class_prior
-                shares *= (1 / (shares @ ones))[:, None]
-                yield factor, run, rows[:, run], truth[run], shares
+            keys = (combine(context, classes) if factor else context for context in contexts)
+            rows = [key.view(np.int64) & row_mask for key in keys]
+            yield rows, truth, self._predictions(factor, rows, classes)
+
+    def _predictions(
+        self, factor: int, rows: Sequence[np.ndarray], classes: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each run of tokens, the odds of their choices, and the scale that makes them sum to 1."""
+        ones = np.ones(len(self.class_prior), np.float32)
+        for start in range(0, len(classes), _TOKENS_AT_ONCE):
+            run = slice(start, start + _TOKENS_AT_ONCE)
+            odds = self.gains[factor, 0].take(rows[0][run], axis=0)
+            for table, wanted in zip(self.gains[factor, 1:], rows[1:]):
+                odds *= table.take(wanted[run], axis=0)
+            odds *= self.slot_prior.take(classes[run], axis=0) if factor else self.class_prior
+            yield run, odds, 1 / (odds @ ones)
 
     def log10_probabilities(
         self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
         """The log10 probability of each slot, given the ``hashes`` of the tokens before it."""
         total = np.ones(len(slots))
-        for _, run, _, truth, shares in self.predictions(hashes, slots, bounds):
-            total[run] *= shares[np.arange(len(truth)), truth]
+        for _, truth, predictions in self._choices(hashes, slots, bounds):
+            for run, odds, scale in predictions:
+                total[run] *= odds[np.arange(len(odds)), truth[run]] * scale
         return np.log10(total)
 
     def add_statistics(
         self, hashes: np.ndarray, slots: np.ndarray, bounds: np.ndarray, totals: np.ndarray
     ) -> None:
-        """Add each weight's observed count to ``totals[0]`` and its expected to ``totals[1]``."""
-        width = len(self.class_prior)
-        for factor, _, rows, truth, shares in self.predictions(hashes, slots, bounds):
-            # Taken as complex numbers, two floats are added at each scattered step.
-            pairs = shares.view(np.complex64).ravel()
+        """Add each weight's observed count to ``totals[0]`` and its expected to ``totals[1]``.
+
+        Both are laid out like :attr:`column_pairs`.
+        """
+        # Taken as complex numbers, two floats are added at each scattered step.
+        pairs = np.empty((len(self.class_prior) // 2, len(slots)), np.complex64)
+        for factor, (rows, truth, predictions) in enumerate(self._choices(hashes, slots, bounds)):
+            for run, odds, scale in predictions:
+                odds *= scale[:, None]
+                pairs[:, run] = odds.view(np.complex64).T
+            true_columns = (truth >> 1) * (2 * self.gains.shape[2]) + (truth & 1)
             for observed, expected, wanted in zip(*totals[:, factor], rows):
-                np.add.at(observed.ravel(), wanted * width + truth, np.float32(1))
-                cells = (wanted * (width // 2))[:, None] + np.arange(width // 2)
-                np.add.at(expected.view(np.complex64).ravel(), cells.ravel(), pairs)
+                np.add.at(observed.ravel(), true_columns + 2 * wanted, np.float32(1))
+                for column, shares in zip(expected.view(np.complex64), pairs):
+                    np.add.at(column.ravel(), wanted, shares)
 
 
 @dataclass(frozen=True)
@@ -186,14 +219,66 @@ def _assign_slots(vocabulary: DataFrame, slots: int, max_cached: int) -> Slots:
     return Slots(HashIndex(hashes), counts, len(own), np.argsort(order), masses[order])
 
 
-def _summed_statistics(texts: DataFrame, slots: Slots, predictor: Predictor) -> np.ndarray:
+def _summed_statistics(
+    texts: DataFrame,
+    get_slots: Callable[[], Slots],
+    get_predictor: Callable[[], Predictor],
+    shape: tuple[int, ...],
+) -> DataFrame:
     """The observed and expected counts of all weights; their difference is the gradient."""
 
     def add(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         hashes, spellings, bounds = _tokenize(batch["text"])
-        predictor.add_statistics(hashes, slots.look_up(hashes, spellings)[0], bounds, totals)
+        numbers, _ = get_slots().look_up(hashes, spellings)
+        get_predictor().add_statistics(hashes, numbers, bounds, totals)
+
+    return sum_over_batches(texts, add, (2, *shape))
+
+
+def _step_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each block's new ``curvature``, and the ``change`` that multiplies its gains, if any."""
+
+    def stepped(block: int, sums: bytes | None, curvature: bytes | None) -> tuple:
+        if sums is None:
+            return block, curvature, None
+        observed, expected = np.frombuffer(sums, np.float32).reshape(2, -1)
+        before = _PRIOR_CURVATURE if curvature is None else np.frombuffer(curvature, np.float32)
+        after = before + (observed + expected) / 2
+        step = _LEARNING_RATE * (observed - expected) / after
+        return block, after.tobytes(), np.exp(step).tobytes()
+
+    for batch in batches:
+        yield [list(column) for column in zip(*(stepped(**row) for row in batch.to_pylist()))]
+
+
+def _apply_changes(gains: np.ndarray, steps: DataFrame) -> None:
+    """Multiply ``gains`` in place by the stored changes, fetched a partition at a time."""
+    changes = steps.select("block", "change").dropna()
+    for block, change in changes.coalesce(math.ceil(gains.nbytes / _FETCH_BYTES)).toLocalIterator():
+        multipliers = np.frombuffer(change, np.float32)
+        gains.flat[block * len(multipliers) : (block + 1) * len(multipliers)] *= multipliers
+
+
+def _gradient_tasks(tokens: int, weights: int) -> int:
+    """Tasks for one gradient. Each ships sums for all weights, so it takes tokens in proportion."""
+    return tokens // min(weights // _WEIGHTS_PER_TOKEN, _MAX_TASK_TOKENS) + 1
+
 
-    return sum_over_batches(texts, add, (2, *predictor.gains.shape))
+def _fit(texts: DataFrame, tokens: int, slots: Slots, predictor: Predictor, updates: int) -> None:
+    """Train the predictor's gains in place. Gradient and curvature stay on the cluster."""
+    spark, gains = texts.sparkSession, predictor.column_pairs
+    schema = "block int, curvature binary, change binary"
+    steps = spark.createDataFrame([], schema).limit(0)
+    with shared_with_tasks(spark, slots) as get_slots:
+        for update in range(updates):
+            dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)
+            dealt = dealt.coalesce(_gradient_tasks(tokens // updates, gains.size))
+            # Whether a DataFrame frees its shuffles is fixed when it is built, not when it runs.
+            with shared_with_tasks(spark, predictor) as get_predictor, freeing_shuffles(spark):
+                statistics = _summed_statistics(dealt, get_slots, get_predictor, gains.shape)
+                blocks = statistics.join(steps.drop("change"), "block", "full")
+                steps = settle(map_batches(blocks, _step_blocks, schema))
+            _apply_changes(gains, steps)
 
 
 def _hash_bits(tokens: int) -> int:
@@ -235,13 +320,7 @@ def train_language_model(
         (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32),
         np.ones((2, 2 * len(features), 1 << hash_bits, classes), np.float32),
     )
-    curvature = np.full_like(predictor.gains, _PRIOR_CURVATURE)
-    for update in range(updates):
-        dealt = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update)
-        observed, expected = _summed_statistics(dealt, slots, predictor)
-        curvature += (observed + expected) / 2
-        step = _LEARNING_RATE * (observed - expected) / curvature
-        predictor = replace(predictor, gains=predictor.gains * np.exp(step))
+    _fit(texts, tokens, slots, predictor, updates)
     return LanguageModel(vocabulary.drop("spelling"), tokens, distinct_tokens, slots, predictor)
 
 
@@ -252,9 +331,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with the same smoothing, for comparison. A null or empty text is just the end token. Tasks look
     up the frequent tokens themselves; the rest are joined with the vocabulary.
     """
-    slots, predictor = model.slots, model.predictor
 
     def score(batch: pa.RecordBatch) -> Columns:
+        slots, predictor = get_model()
         hashes, spellings, bounds = _tokenize(batch["text"])
         numbers, places = slots.look_up(hashes, spellings)
         is_rare, log_counts = places < 0, np.zeros(len(places))
@@ -265,8 +344,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return np.diff(bounds), sums(log_counts, bounds), sums(fit, bounds), rare
 
     schema = "n_tokens long, log_counts double, fit double, rare array<long>"
-    scored = annotate(docs, score, schema, keep=["doc_id"])
-    scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
+    with shared_with_tasks(docs.sparkSession, (model.slots, model.predictor)) as get_model:
+        scored = annotate(docs, score, schema, keep=["doc_id"])
+        scored = settle(scored.withColumn("row", F.monotonically_increasing_id()))
     found = (
         scored.select("row", F.explode("rare").alias("hash"))
         .join(model.vocabulary.hint("merge"), "hash")

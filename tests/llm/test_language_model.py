@@ -1,8 +1,10 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -104,3 +106,34 @@ def test_words_that_share_a_slot_are_different_contexts(spark):
 
 def test_the_weight_tables_grow_with_the_corpus():
     assert [_hash_bits(tokens) for tokens in (0, 10**6, 10**8, 10**10)] == [13, 13, 14, 17]
+
+
+def test_training_and_scoring_hold_the_weights_only_once(bracket_texts):
+    tracemalloc.start()
+    try:
+        model = train_language_model(bracket_texts, hash_bits=14, updates=2)
+        score_texts(bracket_texts, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * model.predictor.gains.nbytes
+
+
+def test_no_copy_of_the_model_stays_broadcast(spark, bracket_texts):
+    broadcasts = Path(spark.sparkContext._temp_dir)
+    before = set(broadcasts.iterdir())
+    scored = score_texts(bracket_texts, train_language_model(bracket_texts, updates=2, **SMALL))
+    assert set(broadcasts.iterdir()) <= before
+    assert len(scored.collect()) == 300
+
+
+def test_gradients_do_not_pile_up_on_disk(spark, bracket_texts):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    train_language_model(bracket_texts, updates=2)
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < 50_000
