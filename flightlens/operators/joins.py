@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -127,12 +128,37 @@ def drop_superseded(
     return rows.alias("row").join(other.alias("write"), [*same_key, is_later], "left_anti")
 
 
-def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _deal_apart(
+    blocks: DataFrame, sides: DataFrame, keys: Sequence[str], part: Column
+) -> DataFrame:
+    """Give the blocks of each ``part`` tasks of their own, as many as their output will fill."""
+    spark = blocks.sparkSession
+    sizes = sides.groupBy(*keys).agg((F.count("_left") * F.count("_right")).alias("_rows"))
+    filled = F.least(F.ceil(F.sum("_rows") / max_group_rows(spark)), F.lit(task_count(spark)))
+    tasks = dict(sizes.where(F.col("_rows") > 0).groupBy(part).agg(filled).collect())
+    if not tasks:
+        return blocks
+
+    def of_part(numbers: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(list(tasks)), F.lit(numbers))[part]
+
+    *first_tasks, total = accumulate(tasks.values(), initial=0)
+    task = of_part(first_tasks) + F.pmod(F.hash(*keys, "_start"), of_part(list(tasks.values())))
+    return blocks.repartitionById(total, task)
+
+
+def join_expanding(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], apart_by: Column | None = None
+) -> DataFrame:
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 
     Adaptive execution sizes partitions by input and would run such a join in a handful of tasks.
     Here each key's rows are gathered, cut into blocks of bounded output and dealt out before they
     are multiplied. The caller's aggregation must bound them, for example to one per airport.
+
+    ``apart_by`` is a non-null expression of the keys with few values, such as a week. Each task
+    then makes rows of one value only, which can be written by that value without being moved. The
+    sides are counted first for this, so they should be stored.
     """
     spark = left.sparkSession
 
@@ -143,19 +169,26 @@ def join_expanding(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     block = F.greatest((block_output / F.size("_right")).cast("int"), F.lit(1))
     # Sorting gives a retried task the same blocks.
     ordered = F.when(F.size("_left") > block, F.sort_array("_left")).otherwise(F.col("_left"))
-    return (
+    sides = (
         packed(left, "_left")
         .unionByName(packed(right, "_right"), allowMissingColumns=True)
         .dropna(subset=list(keys))
-        .repartition(*keys)
+    )
+    blocks = (
+        sides.repartition(*keys)
         .groupBy(*keys)
         .agg(F.collect_list("_left").alias("_left"), F.collect_list("_right").alias("_right"))
         .where((F.size("_left") > 0) & (F.size("_right") > 0))
         .withColumn("_left", ordered)
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.size("_left"), block)))
         .withColumn("_left", F.slice("_left", F.col("_start"), block))
-        .repartition(task_count(spark), *keys, "_start")
-        .select(*keys, F.inline("_left"), "_right")
+    )
+    if apart_by is None:
+        dealt = blocks.repartition(task_count(spark), *keys, "_start")
+    else:
+        dealt = _deal_apart(blocks, sides, keys, apart_by.cast("string"))
+    return (
+        dealt.select(*keys, F.inline("_left"), "_right")
         .select("*", F.inline("_right"))
         .drop("_right")
     )

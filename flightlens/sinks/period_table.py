@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.operators.joins import drop_superseded
+from flightlens.session import overridden
 from flightlens.storage import folders
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Spark's writer then sorts a task's rows by partition only once it has met a second partition.
+_SORT_ONLY_IF_MIXED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,9 +40,15 @@ class PeriodTable:
     period_days: int = 7
     compact_after: int = 16
 
+    @property
+    def period(self) -> Column:
+        """The first day of a row's period."""
+        days_in = F.pmod(F.unix_date(self.day), F.lit(self.period_days))
+        return F.date_sub(self.day, days_in)
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that ``rows`` fall into; the calendar bounds their number."""
-        return [row.period for row in rows.select(self._period()).distinct().collect()]
+        return [row[0] for row in rows.select(self.period.cast("string")).distinct().collect()]
 
     def read(self, periods: Sequence[str] | None = None) -> DataFrame:
         """The current rows of some periods, by default of all."""
@@ -58,35 +67,37 @@ class PeriodTable:
         rows: DataFrame,
         removed: DataFrame | None = None,
         is_new: Column | bool = False,
+        in_place: bool = False,
     ) -> None:
         """Insert or replace ``rows`` and delete the ``removed`` ones, all within ``periods``.
 
         Between them the two may name a key only once. ``is_new`` marks rows whose key is certainly
         not in the table yet. A batch that was written before is not written again.
+
+        Set ``in_place`` if each task holds rows of one period only. They then go straight to
+        their files, without a shuffle or a sort.
         """
         if not self._committed(f"{batch_id:010d}-{_CHANGES}"):
             changes = self._conform(rows, F.when(F.lit(is_new), "insert").otherwise("upsert"))
             if removed is not None:
                 changes = changes.union(self._conform(removed, F.lit("delete")))
-            self._write(changes, f"{batch_id:010d}-{_CHANGES}")
+            self._write(changes, f"{batch_id:010d}-{_CHANGES}", in_place)
         live = self._live_writes(periods)
         if crowded := [period for period in periods if len(live[period]) > self.compact_after]:
             snapshot = self._conform(self.read(crowded), F.lit("insert"))
             self._write(snapshot, f"{batch_id:010d}-{_SNAPSHOT}")
 
-    def _period(self) -> Column:
-        days_in = F.pmod(F.unix_date(self.day), F.lit(self.period_days))
-        return F.date_sub(self.day, days_in).cast("string").alias("period")
-
     def _conform(self, rows: DataFrame, *change: Column) -> DataFrame:
         columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
         return rows.select(*columns, *(kind.alias("change") for kind in change))
 
-    def _write(self, rows: DataFrame, step: str) -> None:
+    def _write(self, rows: DataFrame, step: str, in_place: bool = False) -> None:
         name = f"{step}-{folders.unique_token()}"
-        placed = rows.select("*", self._period(), F.lit(name).alias("write"))
-        writer = placed.hint("rebalance", "period").write.partitionBy("period", "write")
-        writer.mode("append").parquet(self.path)
+        placed = rows.withColumns({"period": self.period, "write": F.lit(name)})
+        if not in_place:
+            placed = placed.hint("rebalance", "period")
+        with overridden(rows.sparkSession, _SORT_ONLY_IF_MIXED if in_place else {}):
+            placed.write.partitionBy("period", "write").mode("append").parquet(self.path)
         folders.touch(self.spark, f"{self.path}/_committed/{step}/{name}")
 
     def _committed(self, step: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,11 +29,12 @@ _TRIPS = (
 )
 
 
-def _trips(first: DataFrame, second: DataFrame) -> DataFrame:
+def _trips(first: DataFrame, second: DataFrame, period: Column) -> DataFrame:
     return join_expanding(
         first_legs(first, leg1_time="dep_time", leg1_is_new="is_new"),
         second_legs(second, leg2_time="dep_time", delay="delay", leg2_is_new="is_new"),
         CONNECTION,
+        apart_by=period,
     )
 
 
@@ -71,10 +72,12 @@ class Itineraries(StreamJob):
             .select(*LEG_GROUP, "best.*", "is_new")
         )
         improved, unchanged = legs.where("improved"), legs.where(~F.col("improved"))
-        # Trips go first: until the legs are saved too, a repeated batch finds the same ones.
-        trips = _trips(improved, legs).union(_trips(unchanged, improved))
+        # Trips far outnumber their legs, so it is the legs that are dealt out by period.
+        period = self.trips.period
+        trips = _trips(improved, legs, period).union(_trips(unchanged, improved, period))
         is_new = F.col("leg1_is_new") | F.col("leg2_is_new")
-        self.trips.upsert(batch_id, periods, trips, is_new=is_new)
+        # Trips go first: until the legs are saved too, a repeated batch finds the same ones.
+        self.trips.upsert(batch_id, periods, trips, is_new=is_new, in_place=True)
         self.legs.upsert(batch_id, periods, improved, is_new=F.col("is_new"))
 
     def result(self) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics import delays, estimates, itineraries
 from flightlens.network import all_pairs
-from flightlens.operators.joins import join_lookup, measure
+from flightlens.operators.joins import join_expanding, join_lookup, measure
 from flightlens.plans.catalog import all_plans
-from flightlens.session import MAX_BROADCAST_BYTES, overridden
+from flightlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, overridden
 from flightlens.sources.flight_files import read_flight_files
 from flightlens.sources.tables import read_flights, read_table
 from flightlens.streaming.once import TripLookups
-from tests.support import data_dir
+from tests.support import data_dir, tuples
 
 
 @pytest.fixture
@@ -114,6 +114,21 @@ def test_a_hub_with_a_thousand_spokes_each_way_is_spread_over_tasks(spark):
     assert max(sizes) < 400_000
 
 
+def test_parts_of_a_join_get_their_own_tasks_by_their_size(spark):
+    keys = [0] * 100 + [1, 10, 10, 11, 20, None]
+    left = spark.createDataFrame(enumerate([*keys, 30]), "a int, key int")
+    right = spark.createDataFrame(enumerate([*keys, 40]), "b int, key int")
+    tens = F.floor(F.col("key") / 10)
+    with overridden(spark, {MAX_GROUP_ROWS: "2000"}):
+        joined = join_expanding(left, right, ["key"], apart_by=tens)
+        assert join_expanding(left, right.limit(0), ["key"], apart_by=tens).isEmpty()
+    assert tuples(joined) == tuples(left.join(right, "key"))
+    tasks, parts, sizes = zip(*joined.groupBy(F.spark_partition_id(), tens).count().collect())
+    assert len(set(tasks)) == len(tasks)
+    assert sorted(parts) == [0] * 6 + [1, 2]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_carrier_pairs_are_spread_over_tasks(spark):
     sizes = rows_per_task(estimates.carrier_overlap(read_flights(spark, data_dir("sf0.001"))))
     assert max(sizes) < sum(sizes) / 4

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightlens.sinks.period_table import PeriodTable
@@ -100,6 +101,27 @@ def test_legs_match_in_either_order_and_only_improve(spark, path):
     assert tuples(improved) == [(*trip, "0800", "2400", 1)]
 
 
+def test_trips_are_written_by_the_tasks_that_make_them(spark, path, monkeypatch, capsys):
+    job, write = Itineraries(spark, path), DataFrameWriter.parquet
+
+    def explain_trips(writer, folder):
+        if folder == job.trips.path:
+            writer._df.explain()
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_trips)
+    days = [date(1969, 12, 31), MARCH_8, date(2024, 3, 15)]
+    onward = {"origin": "ORD", "dest": "LAX", "dep_time": "1500"}
+    first = [{"flight_date": day} for day in days]
+    second = [{**onward, "flight_date": day + timedelta(2)} for day in days]
+    unusable = [{name: None} for name in job.columns] + [{"dep_time": ""}, {"dep_time": "0760"}]
+    trips = deliver(job, [*first, *first, *second, *unusable])
+    assert tuples(trips) == [("JFK", "ORD", "LAX", day, "0800", "1500", 0) for day in days]
+    assert len(trips.inputFiles()) == len(days)
+    after_pairing, pairing, _ = capsys.readouterr().out.partition("Generate")
+    assert pairing and "Exchange" not in after_pairing
+
+
 def test_a_crash_between_saving_trips_and_legs(spark, path, monkeypatch):
     job, upsert = Itineraries(spark, path), PeriodTable.upsert
 
