top_itinerary_choices: take both legs from one read of the shuffle

Symptom: The ranked flights were fetched, sorted and ranked twice, once to keep the first legs and once to keep the second.
Evidence: On 3M flights the first shuffle wrote 69 MB and the next stage read 138 MB, through a reused exchange under a union.
Fix: first_legs and second_legs now describe a join side instead of filtering the table, and join_expanding takes two sides of one table in a single pass. The other batch trip queries share this.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 827 -> 740 s, shuffle 1.35 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 302 -> 352 MB; at 6 GB of input CPU 1787 -> 1756 s, shuffle 4.35 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 61 -> 60 s, peak JVM execution memory of a task 470 -> 554 MB; with hot keys, at 1 GB of input CPU 839 -> 913 s, shuffle 1.33 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 43 -> 58 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -62,10 +62,7 @@ def _ranked_pairs(legs: DataFrame, n: int) -> DataFrame:
         (F.col("rank") - 1 - better).alias("equal_ahead"),
         F.count("*").over(_whole(by_merit)).alias("all"),
     )
-    # As in best_legs, "leg" is taken from an aggregate so that both sides share one scan.
-    placed = first_n_per_group(scored, group, ["merit", "dep_time"], n).withColumns(
-        {"place": place, "leg": F.max("leg").over(_whole(by_merit))}
-    )
+    placed = first_n_per_group(scored, group, ["merit", "dep_time"], n).withColumn("place", place)
     pairs = join_expanding(
         first_legs(placed, leg1_time="dep_time", first="place"),
         second_legs(placed, leg2_time="dep_time", delay="merit", second="place"),
@@ -154,10 +151,9 @@ def single_carrier_trips(flights: DataFrame) -> DataFrame:
         }
     )
     trips = join_expanding(
-        first_legs(offers, carrier="carrier", leg1_time="dep_time", leg1_carriers="carriers"),
+        first_legs(offers, leg1_time="dep_time", leg1_carriers="carriers"),
         second_legs(
             offers,
-            carrier="carrier",
             leg2_time="dep_time",
             delay="delay",
             extra_delay="extra_delay",

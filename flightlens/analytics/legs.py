@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flightlens.functions import schedule
 from flightlens.functions.keys import hash_first
+from flightlens.operators.joins import Side
 from flightlens.operators.malformed import drop_malformed
 
 LEG_FIELDS = ("flight_date", "origin", "dest", "dep_time", "leg_delay")
@@ -79,16 +80,16 @@ def best_legs(
     return best.select(*CONNECTION, "airport", *by, "flights", "best.*")
 
 
-def first_legs(legs: DataFrame, **columns: str) -> DataFrame:
+def first_legs(legs: DataFrame, **columns: str) -> Side:
     """The first legs by hub, leg1_date and origin, with ``new_name="column"`` for the rest."""
     return _side(legs, 1, origin="airport", **columns)
 
 
-def second_legs(legs: DataFrame, **columns: str) -> DataFrame:
+def second_legs(legs: DataFrame, **columns: str) -> Side:
     """The second legs by hub, leg1_date and dest, with ``new_name="column"`` for the rest."""
     return _side(legs, 2, dest="airport", **columns)
 
 
-def _side(legs: DataFrame, leg: int, /, **columns: str) -> DataFrame:
+def _side(legs: DataFrame, leg: int, /, **columns: str) -> Side:
     renamed = [F.col(column).alias(name) for name, column in columns.items()]
-    return legs.where(F.col("leg") == leg).select(*CONNECTION, *renamed)
+    return Side(legs, F.col("leg") == leg, renamed)

@@ -128,6 +128,30 @@ def drop_superseded(
     return rows.alias("row").join(other.alias("write"), [*same_key, is_later], "left_anti")
 
 
+@dataclass(frozen=True, eq=False)
+class Side:
+    """One side of a join: the keys and ``columns`` of those ``rows`` that meet ``condition``."""
+
+    rows: DataFrame
+    condition: Column
+    columns: Sequence[Column | str]
+
+
+def _stacked(left: DataFrame | Side, right: DataFrame | Side, keys: Sequence[str]) -> DataFrame:
+    """The rows of both sides in one table: the keys, and the rest as ``_left`` or ``_right``."""
+    left, right = (
+        side if isinstance(side, Side) else Side(side, F.lit(True), side.drop(*keys).columns)
+        for side in (left, right)
+    )
+    as_left = F.when(left.condition, F.struct(*left.columns)).alias("_left")
+    as_right = F.when(right.condition, F.struct(*right.columns)).alias("_right")
+    if left.rows is right.rows:
+        return left.rows.where(left.condition | right.condition).select(*keys, as_left, as_right)
+    left_rows = left.rows.where(left.condition).select(*keys, as_left)
+    right_rows = right.rows.where(right.condition).select(*keys, as_right)
+    return left_rows.unionByName(right_rows, allowMissingColumns=True)
+
+
 def _deal_apart(
     blocks: DataFrame, sides: DataFrame, keys: Sequence[str], part: Column
 ) -> DataFrame:
@@ -148,32 +172,28 @@ def _deal_apart(
 
 
 def join_expanding(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], apart_by: Column | None = None
+    left: DataFrame | Side,
+    right: DataFrame | Side,
+    keys: Sequence[str],
+    apart_by: Column | None = None,
 ) -> DataFrame:
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 
     Adaptive execution sizes partitions by input and would run such a join in a handful of tasks.
     Here each key's rows are gathered, cut into blocks of bounded output and dealt out before they
     are multiplied. The caller's aggregation must bound them, for example to one per airport.
+    Two :class:`Side` of the same table are taken from it in one pass.
 
     ``apart_by`` is a non-null expression of the keys with few values, such as a week. Each task
     then makes rows of one value only, which can be written by that value without being moved. The
     sides are counted first for this, so they should be stored.
     """
-    spark = left.sparkSession
-
-    def packed(side: DataFrame, name: str) -> DataFrame:
-        return side.select(*keys, F.struct(*side.drop(*keys).columns).alias(name))
-
+    sides = _stacked(left, right, keys).dropna(subset=list(keys))
+    spark = sides.sparkSession
     block_output = max_group_rows(spark) // _BLOCKS_PER_TASK
     block = F.greatest((block_output / F.size("_right")).cast("int"), F.lit(1))
     # Sorting gives a retried task the same blocks.
     ordered = F.when(F.size("_left") > block, F.sort_array("_left")).otherwise(F.col("_left"))
-    sides = (
-        packed(left, "_left")
-        .unionByName(packed(right, "_right"), allowMissingColumns=True)
-        .dropna(subset=list(keys))
-    )
     blocks = (
         sides.repartition(*keys)
         .groupBy(*keys)

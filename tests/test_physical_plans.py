@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics import delays, estimates, itineraries
 from flightlens.network import all_pairs
-from flightlens.operators.joins import join_expanding, join_lookup, measure
+from flightlens.operators.joins import Side, join_expanding, join_lookup, measure
 from flightlens.plans.catalog import all_plans
 from flightlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, overridden
 from flightlens.sources.flight_files import read_flight_files
@@ -58,6 +58,20 @@ def test_flights_are_scanned_once_and_stay_in_the_jvm(spark, final_plan, name):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize("name", ["best_two_leg_itineraries", "top_itinerary_choices"])
+def test_both_legs_come_from_one_read_of_the_shuffle(spark, final_plan, name):
+    assert not re.search("ReusedExchange|Union", final_plan(query(spark, name)))
+
+
+def test_two_sides_of_one_table_join_like_two_tables(spark, at_both_sizes):
+    values = [(key, value) for key in ("a", "", None) for value in (1, 1, 2, 3, None)]
+    rows = spark.createDataFrame([*values, ("lone", 1)], "key string, value int")
+    value = F.col("value")
+    sides = Side(rows, value <= 2, [value.alias("a")]), Side(rows, value >= 2, [value.alias("b")])
+    left, right = (rows.where(side.condition).select("key", *side.columns) for side in sides)
+    assert tuples(join_expanding(*sides, ["key"])) == tuples(left.join(right, "key"))
+
+
 def test_filters_and_columns_reach_the_scan(spark, final_plan):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(query(spark, "carrier_ontime_counts"))
