top_itinerary_choices: shuffle flights without helper columns

Symptom: Flights crossed three shuffles with columns that only helped to rank them: a random 64-bit sort key, a copy of the score and a nested record of four counters.
Evidence: On 3M flights (58 MB) the three shuffles wrote 69, 79 and 64 MB for 2.6M flights.
Fix: Shuffle only a flight's keys, delay and clock time, and count its place in the task that gathers its hub and day. Each leg is still cut to its best flights before the first shuffle, and busy hubs are still split into blocks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 827 -> 740 s, shuffle 1.35 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 302 -> 352 MB; at 6 GB of input CPU 1787 -> 1756 s, shuffle 4.35 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 61 -> 60 s, peak JVM execution memory of a task 470 -> 554 MB; with hot keys, at 1 GB of input CPU 839 -> 913 s, shuffle 1.33 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 43 -> 58 s, peak JVM execution memory of a task 302 -> 319 MB.

@@ -22,7 +22,7 @@ from flightlens.analytics.legs import (
 )
 from flightlens.functions.keys import hash_first
 from flightlens.operators.joins import join_expanding
-from flightlens.operators.ranking import Ties, first_n_per_group, is_collapsed
+from flightlens.operators.ranking import Ties, first_n_per_group, is_collapsed, rank_within
 
 TRIP = ("origin", "hub", "dest", "leg1_date")
 
@@ -45,34 +45,50 @@ def _best_pairs(legs: DataFrame) -> DataFrame:
     )
 
 
+def _shortlist(legs: DataFrame, n: int) -> DataFrame:
+    """The ``n`` best flights of each leg, with all those of a hub and day in one task."""
+    delay = per_leg(F.lit(0.0), F.col("leg_delay")).alias("delay")
+    bare = legs.select(*LEG_GROUP, delay, F.col("dep_time").try_cast("int").alias("hhmm"))
+    best = first_n_per_group(bare, LEG_GROUP, ["delay", "hhmm"], n).drop("rank")
+    # The next tasks hold each flight twice, to rank it and to gather it, so they take half as many.
+    partitions = 2 * int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return best.repartition(partitions, *CONNECTION)
+
+
 def _ranked_pairs(legs: DataFrame, n: int) -> DataFrame:
     """The first ``n`` pairs of each trip by second-leg delay, then first and second time.
 
     Only the ``n`` best flights of each leg can take part. A pair's rank follows from counting the
-    pairs ahead of it, which needs only each flight's place among its own leg's flights.
+    pairs ahead of it, which needs only each flight's place among its own leg's flights. The places
+    are counted where the join gathers the flights, so they do not have to travel there.
     """
-    merit = per_leg(F.col("dep_time").cast("double"), F.col("leg_delay"))
-    group = ["_hash", *LEG_GROUP]
-    scored = legs.withColumns({"merit": merit, "_hash": F.xxhash64(*LEG_GROUP)})
-    by_merit = Window.partitionBy(*group).orderBy("merit")
+    by_merit = Window.partitionBy(*LEG_GROUP).orderBy("merit")
     better = F.rank().over(by_merit) - 1
-    place = F.struct(
-        better.alias("better"),
-        F.count("*").over(by_merit.rangeBetween(0, 0)).alias("equal"),
-        (F.col("rank") - 1 - better).alias("equal_ahead"),
-        F.count("*").over(_whole(by_merit)).alias("all"),
+    place = {
+        "better": better,
+        "equal": F.count("*").over(by_merit.rangeBetween(0, 0)),
+        "equal_ahead": F.col("rank") - 1 - better,
+        "all": F.count("*").over(_whole(by_merit)),
+    }
+    placed = (
+        _shortlist(legs, n)
+        .withColumn("merit", per_leg(F.col("hhmm"), F.col("delay")))
+        .withColumn("rank", rank_within(LEG_GROUP, ["merit", "hhmm"]))
+        .withColumns(place)
+        .withColumn("dep_time", F.lpad(F.col("hhmm").cast("string"), 4, "0"))
     )
-    placed = first_n_per_group(scored, group, ["merit", "dep_time"], n).withColumn("place", place)
+    first = {f"first_{name}": name for name in place}
+    second = {f"second_{name}": name for name in place if name != "all"}
     pairs = join_expanding(
-        first_legs(placed, leg1_time="dep_time", first="place"),
-        second_legs(placed, leg2_time="dep_time", delay="merit", second="place"),
+        first_legs(placed, leg1_time="dep_time", **first),
+        second_legs(placed, leg2_time="dep_time", delay="merit", **second),
         CONNECTION,
+        colocated=True,
     )
-    first, second = F.col("first"), F.col("second")
-    lower_delay = second["better"] * first["all"]
-    earlier_first_leg = first["better"] * second["equal"]
-    earlier_second_leg = second["equal_ahead"] * first["equal"]
-    rank = lower_delay + earlier_first_leg + earlier_second_leg + first["equal_ahead"] + 1
+    lower_delay = F.col("second_better") * F.col("first_all")
+    earlier_first_leg = F.col("first_better") * F.col("second_equal")
+    earlier_second_leg = F.col("second_equal_ahead") * F.col("first_equal")
+    rank = lower_delay + earlier_first_leg + earlier_second_leg + F.col("first_equal_ahead") + 1
     return pairs.withColumn("rank", rank).where(F.col("rank") <= n)
 
 

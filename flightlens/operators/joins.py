@@ -176,13 +176,15 @@ def join_expanding(
     right: DataFrame | Side,
     keys: Sequence[str],
     apart_by: Column | None = None,
+    colocated: bool = False,
 ) -> DataFrame:
     """An inner join whose output is far larger than either of its pre-aggregated sides.
 
     Adaptive execution sizes partitions by input and would run such a join in a handful of tasks.
     Here each key's rows are gathered, cut into blocks of bounded output and dealt out before they
     are multiplied. The caller's aggregation must bound them, for example to one per airport.
-    Two :class:`Side` of the same table are taken from it in one pass.
+    Two :class:`Side` of the same table are taken from it in one pass. Set ``colocated`` if that
+    table is partitioned by the keys already.
 
     ``apart_by`` is a non-null expression of the keys with few values, such as a week. Each task
     then makes rows of one value only, which can be written by that value without being moved. The
@@ -195,7 +197,7 @@ def join_expanding(
     # Sorting gives a retried task the same blocks.
     ordered = F.when(F.size("_left") > block, F.sort_array("_left")).otherwise(F.col("_left"))
     blocks = (
-        sides.repartition(*keys)
+        (sides if colocated else sides.repartition(*keys))
         .groupBy(*keys)
         .agg(F.collect_list("_left").alias("_left"), F.collect_list("_right").alias("_right"))
         .where((F.size("_left") > 0) & (F.size("_right") > 0))

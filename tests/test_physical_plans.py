@@ -63,6 +63,13 @@ def test_both_legs_come_from_one_read_of_the_shuffle(spark, final_plan, name):
     assert not re.search("ReusedExchange|Union", final_plan(query(spark, name)))
 
 
+def test_flights_reach_their_hub_without_helper_columns(spark, capsys):
+    query(spark, "top_itinerary_choices").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    bare = ["hub", "leg1_date", "leg", "airport", "delay", "hhmm"]
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled[:-1]] == [bare, bare]
+
+
 def test_two_sides_of_one_table_join_like_two_tables(spark, at_both_sizes):
     values = [(key, value) for key in ("a", "", None) for value in (1, 1, 2, 3, None)]
     rows = spark.createDataFrame([*values, ("lone", 1)], "key string, value int")

@@ -64,3 +64,21 @@ def test_reduced_legs_give_the_same_trips_as_listing_every_pair(spark, n, rows):
     trips = itineraries.best_two_leg_itineraries(make_flights(spark, rows), n)
     columns = ["origin", "hub", "dest", "rank", "delay", "leg1_time", "leg2_time"]
     assert tuples(trips.select(*columns)) == expected
+
+
+def test_choices_keep_odd_values_and_repeats_and_skip_unusable_rows(spark):
+    early = {"origin": "", "dep_time": "0000"}
+    onward = {"origin": "ORD", "dest": "LAX", "flight_date": date(2024, 3, 10), "dep_time": "2400"}
+    rows = [early, early, {"origin": "", "dep_time": "0005"}, {**onward, "leg_delay": -0.5}]
+    rows += [{**onward, "dep_time": "1200", "leg_delay": float("nan")}]
+    rows += [{**onward, name: None} for name in (*onward, "leg_delay")]
+    rows += [{**early, "dep_time": time} for time in ("", "1", " 001", "0060", "noon")]
+    flights = make_flights(spark, rows)
+    choices = itineraries.best_two_leg_itineraries(flights, n=4)
+    assert tuples(choices.selectExpr("rank", "leg1_time", "leg2_time", "string(delay)")) == [
+        (1, "0000", "2400", "-0.5"),
+        (2, "0000", "2400", "-0.5"),
+        (3, "0005", "2400", "-0.5"),
+        (4, "0000", "1200", "NaN"),
+    ]
+    assert itineraries.best_two_leg_itineraries(flights.limit(0), n=4).isEmpty()
