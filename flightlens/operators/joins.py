@@ -111,17 +111,21 @@ def join_lookup(
 
 
 def drop_superseded(
-    rows: DataFrame, writes: DataFrame, keys: Sequence[str], version: str
+    rows: DataFrame, writes: DataFrame, keys: Sequence[str], version: str, many_writes: bool = False
 ) -> DataFrame:
     """The ``rows`` whose key has no higher ``version`` among the ``writes``.
 
     Both are stored tables with few rows per key. Neither is shuffled if the keys of either one are
-    measured to be small.
+    measured to be small. ``many_writes`` spares measuring writes that are known to be large.
     """
-    later = measure(writes.select(*keys, version))
-    other = later.join_side
-    if not later.is_small and (own := measure(rows.select(*keys))).is_small:
-        other = F.broadcast(later.df.join(own.join_side, list(keys), "left_semi"))
+    later = writes.select(*keys, version)
+    counted = None if many_writes else measure(later)
+    if counted and counted.is_small:
+        other = counted.join_side
+    elif (own := measure(rows.select(*keys))).is_small:
+        other = F.broadcast(later.join(own.join_side, list(keys), "left_semi"))
+    else:
+        other = later.hint("merge")
     left, right = ([F.col(f"{side}.{key}") for key in keys] for side in ("row", "write"))
     same_key = [a == b for a, b in zip(hash_first(*left), hash_first(*right))]
     is_later = F.col(f"write.{version}") > F.col(f"row.{version}")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightlens.operators.joins import drop_superseded
+from flightlens.session import max_broadcast_bytes
 from flightlens.storage import folders
 
 _MARKER = "_COMMITTED"
@@ -57,7 +58,9 @@ class KeyedTable:
         if len(parts) > 1:
             older = reduce(DataFrame.union, parts[:-1])
             rewrites = reduce(DataFrame.union, parts[1:])
-            rows = rows.unionByName(drop_superseded(older, rewrites, self.keys, _VERSION))
+            many_writes = self._has_bulk_changes(commits)
+            kept = drop_superseded(older, rewrites, self.keys, _VERSION, many_writes)
+            rows = rows.unionByName(kept)
         return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
@@ -107,6 +110,14 @@ class KeyedTable:
                     break
         return commits[::-1]
 
+    def _has_bulk_changes(self, commits: Sequence[_Commit]) -> bool:
+        """Whether the changes' files outweigh both the broadcast limit and the files they overlay.
+
+        Compressed sizes can rule a broadcast out like this, but can never allow one.
+        """
+        sizes = [folders.size_bytes(self.spark, commit.path) for commit in commits]
+        return sum(sizes[1:]) > max(sum(sizes[:-1]), max_broadcast_bytes(self.spark))
+
     def _read_commit(self, commit: _Commit) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(commit.path)
         return rows.withColumn(_VERSION, F.lit(commit.version))

@@ -41,6 +41,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files in a folder, none of which is opened."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and any missing folders above it."""
     file_system, location = _resolve(spark, path)

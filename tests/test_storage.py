@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from flightlens.operators import joins
 from flightlens.session import MAX_BROADCAST_BYTES, overridden
 from flightlens.sinks.keyed_table import KeyedTable
 from flightlens.sinks.period_table import PeriodTable
@@ -107,6 +108,24 @@ def test_large_changes_over_a_small_snapshot(spark, table):
         assert tuples(table.read()) == sorted([*rows, ("b", 2), ("n", None)])
 
 
+@pytest.mark.parametrize("limit", ["1000", "-1"])
+def test_bulk_changes_are_not_read_just_to_be_measured(spark, table, monkeypatch, limit):
+    kept = [(None, 1), ("", 2), ("twice", 3), ("twice", 3)]
+    changes = [(None, 0), *((f"k{number}", number) for number in range(5000))]
+    table.replace(spark.createDataFrame([*kept, ("k1", -1), ("k1", -1)], SCHEMA))
+    table.upsert(spark.createDataFrame(changes, SCHEMA))
+    measured, measure = [], joins.measure
+
+    def noting_files(df):
+        measured.extend(df.inputFiles())
+        return measure(df)
+
+    monkeypatch.setattr(joins, "measure", noting_files)
+    with overridden(spark, {MAX_BROADCAST_BYTES: limit}):
+        assert tuples(table.read()) == tuples(spark.createDataFrame(kept + changes, SCHEMA))
+    assert measured and all("-snapshot-" in file for file in measured)
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, table):
     before = tuples(table.read())
     with pytest.raises(Exception, match="stopped"):
