@@ -110,6 +110,13 @@ def join_lookup(
     return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _fits_hash_join(side: Measured, other: Measured) -> bool:
+    """Spark's own rule, on counted sizes: much the smaller side, and a small share per task."""
+    spark = side.df.sparkSession
+    share = side.size_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 3 * side.size_bytes <= other.size_bytes and share <= max_broadcast_bytes(spark)
+
+
 def drop_superseded(
     rows: DataFrame, writes: DataFrame, keys: Sequence[str], version: str, many_writes: bool = False
 ) -> DataFrame:
@@ -124,6 +131,9 @@ def drop_superseded(
         other = counted.join_side
     elif (own := measure(rows.select(*keys))).is_small:
         other = F.broadcast(later.join(own.join_side, list(keys), "left_semi"))
+    elif counted and _fits_hash_join(counted, own):
+        # A task holds only its share of the writes, and the rows pass by without being sorted.
+        other = later.hint("shuffle_hash")
     else:
         other = later.hint("merge")
     left, right = ([F.col(f"{side}.{key}") for key in keys] for side in ("row", "write"))

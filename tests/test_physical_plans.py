@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightlens.analytics import delays, estimates, itineraries
 from flightlens.network import all_pairs
-from flightlens.operators.joins import Side, join_expanding, join_lookup, measure
+from flightlens.operators.joins import Side, drop_superseded, join_expanding, join_lookup, measure
 from flightlens.plans.catalog import all_plans
 from flightlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, overridden
 from flightlens.sources.flight_files import read_flight_files
@@ -166,6 +166,18 @@ def test_searches_through_a_hub_are_spread_and_visits_stay_put(spark, final_plan
     assert "Exchange" not in final_plan(all_pairs.first_visits(levels[2], levels[:2]))
 
 
+@pytest.mark.parametrize(("limit", "sorts"), [("1000", False), ("100", True)])
+def test_old_rows_are_sorted_only_if_rewrites_overfill_the_tasks(spark, final_plan, limit, sorts):
+    old = [(key, 1) for key in (*range(1000), 5, 500, None)]
+    new = [(key, 2) for key in (*range(100), 7, None)] + [(600, 1)]
+    rows, writes = (spark.createDataFrame(pairs, "key int, version int") for pairs in (old, new))
+    settings = {MAX_BROADCAST_BYTES: limit, "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, settings):
+        kept = drop_superseded(rows, writes, ["key"], "version")
+        assert ("Sort" in final_plan(kept)) == sorts
+    assert tuples(kept) == tuples(rows.where("key IS NULL OR key >= 100"))
+
+
 def test_a_small_batch_does_not_shuffle_a_large_store(spark, final_plan, tmp_path):
     store = read_table(spark, data_dir("sf0.01"), "itinerary_store")
     requests = store.limit(1).select(F.lit(1).alias("request_id"), "comp").checkpoint()
